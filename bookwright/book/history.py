@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bookwright.book.rows import clean_updates, first_snapshot, heavy_levels
 from bookwright.functions.times import open_end, time_text
-from bookwright.operators.frames import first_per_key, stack
+from bookwright.operators.frames import finest_first, first_per_key, stack
 from bookwright.operators.heavy_keys import HeavyKeys
 from bookwright.operators.sequences import id_block, lead_skipping_nulls
 from bookwright.schemas import LEVEL, VERSION
@@ -141,7 +141,7 @@ def apply_corrections(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def _versions_within(rows: DataFrame, group: Sequence[str], precedence: Sequence[Column | str]) -> DataFrame:
     """The versions of each group taken alone; its last one has no end. All three windows share one sort."""
     update_id, quantity = F.col("lastupdateid"), F.col("qx_00")
-    by_id = Window.partitionBy(*group).orderBy(update_id)
+    by_id = Window.partitionBy(*finest_first(group)).orderBy(update_id)
     by_precedence = by_id.orderBy(update_id, *precedence)
     whole_group = by_precedence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     seed_id = F.max(F.when(F.col("is_seed"), update_id)).over(whole_group)

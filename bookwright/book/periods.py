@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.functions.times import MINUTE, plus_seconds, window_start
+from bookwright.operators.frames import finest_first
 from bookwright.schemas import LEVEL
 from bookwright.sources.scratch import materialize
 
@@ -46,7 +47,7 @@ def live_levels(versions: DataFrame, periods: DataFrame | None = None) -> DataFr
     if periods is None:
         periods = latest = materialize(latest)
     numbered = number_periods(periods)
-    in_order = Window.partitionBy(*LEVEL).orderBy("period_no")
+    in_order = Window.partitionBy(*finest_first(LEVEL)).orderBy("period_no")
     states = (
         latest.join(numbered, ["ticker", "period"])
         # A version that starts late but has a lower id than one already in force never takes effect.

@@ -17,7 +17,7 @@ LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 def depth_sequence_gaps(messages: DataFrame) -> DataFrame:
     """The depth messages whose predecessor never arrived. A replayed book cannot be trusted after one."""
     deliveries = well_formed(messages, "depth").select("ticker", "lastupdateid", "seq", "follows_id", "ts_e")
-    received = first_deliveries(deliveries, ("ticker", "lastupdateid"))
+    received = materialize(first_deliveries(deliveries, ("ticker", "lastupdateid")))
     neighbours = accumulate(
         received, by_id(["ticker"], "lastupdateid"), prev_id=previous("lastupdateid"), prev_time=previous("ts_e")
     )

@@ -68,14 +68,14 @@ def eastern_text_with_zone(instant: Column | str) -> Column:
 def is_time_text(text: Column, with_zone: bool = False) -> Column:
     """Whether text is a real time in ``TIME_FORMAT``, followed by a receipt time's zone suffix if asked."""
     has_form = text.rlike(rf"\A{_TIME_PATTERN}{_ZONE_PATTERN if with_zone else ''}\z")
-    return has_form & text.substr(1, 10).try_cast("date").isNotNull()
+    return has_form & _ascii_part(text, 1, 10).try_cast("date").isNotNull()
 
 
 def receipt_instant(text: Column) -> Column:
     """The instant of a valid receipt time. The offset counts; the zone's abbreviation does not."""
-    hhmm = text.substr(31, 5).try_cast("int")
+    hhmm = _ascii_part(text, 31, 5).try_cast("int")
     offset = (hhmm / 100).cast("int") * HOUR + hhmm % 100 * MINUTE
-    return plus_seconds(text.substr(1, 26).try_cast("timestamp"), -offset)
+    return plus_seconds(_ascii_part(text, 1, 26).try_cast("timestamp"), -offset)
 
 
 def eastern_instant(text: Column) -> Column:
@@ -86,3 +86,8 @@ def eastern_instant(text: Column) -> Column:
 def occurs_twice_in_eastern(text: Column) -> Column:
     """Whether Eastern clocks show this time again an hour later."""
     return F.from_utc_timestamp(plus_seconds(eastern_instant(text), HOUR), EASTERN) == text.try_cast("timestamp")
+
+
+def _ascii_part(text: Column, start: int, length: int) -> Column:
+    """A substring taken by bytes, which spares the walk over the characters."""
+    return text.cast("binary").substr(start, length).cast("string")

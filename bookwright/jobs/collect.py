@@ -24,8 +24,10 @@ from bookwright.sources.store import Layout, TableStore, Transaction
 ORDER_BOOK, REJECTS, REJECTED_RESPONSES = "order_book", "rejects", "rejected_responses"
 BATCH_LOG, KEPT_DEPTH, BATCHES = "batch_log", "kept_depth", "batches"
 
-_BY_TICKER_AND_BATCH = Layout(("ticker", "batch_start"))
-_BY_RECEIPT_DATE = Layout(("receipt_date",), sort_by=("ticker", "ts_p"))
+# A folder per batch, in whose files each ticker's rows lie together, so that filters on either skip the rest.
+# A folder per ticker as well would make thousands of files of a few rows in every batch.
+_BY_TICKER_AND_BATCH = Layout(("batch_start",), sort_by=("ticker", "ts_p"), spread_by=("ticker",))
+_BY_RECEIPT_DATE = Layout(("receipt_date",), sort_by=("ticker", "ts_p"), spread_by=("ticker",))
 _BATCH_KEY = ("batch_start", "ticker", "feed")
 
 

@@ -23,12 +23,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     This is an aggregate, not a window, so copies collapse before the shuffle however many there are.
     """
-    others = [name for name in rows.columns if name not in keys]
-    rank = order[0] if len(order) == 1 else F.struct(*order)
-    firsts = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), rank).alias("_first"))
+    rank = [part if isinstance(part, str) else part.alias(f"_rank_{i}") for i, part in enumerate(order)]
+    placed = {*keys, *(part for part in order if isinstance(part, str))}
+    whole = F.struct(*rank, *(name for name in rows.columns if name not in placed))
+    firsts = rows.groupBy(*finest_first(keys)).agg(F.min(whole).alias("_first"))
     return firsts.select(*(name if name in keys else f"_first.{name}" for name in rows.columns))
 
 
+def finest_first(keys: Sequence[str]) -> Sequence[str]:
+    """Keys that are listed from coarse to fine, in the order that sorts fastest.
+
+    Spark compares a cached prefix of the first sort column and reads whole rows only on a tie.
+    """
+    return keys[::-1]
+
+
 def highest_first(integer: Column | str) -> Column:
     """A sort key for `first_per_key` that reverses the order of integers and, unlike negation, cannot overflow."""
     return F.bitwise_not(integer)

@@ -3,3 +3,22 @@
 A plan only wires tables to library functions. Plans of jobs that write run against a fresh scratch folder and
 return what they stored; to keep the output, call the job with a target of your own.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bookwright.plans import audits, book, collectors, feeds, loaders, market, streams
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Plan]:
+    """All plans by name."""
+    return {
+        name: plan
+        for module in (feeds, collectors, loaders, book, audits, market, streams)
+        for name, plan in vars(module).items()
+        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,5 +1,7 @@
 """Session settings that the library depends on."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 # Results are wrong without these, so they are always set.
@@ -13,6 +15,7 @@ PREFERRED_SETTINGS = {
     # Market data compresses to a few bytes a row, so splits of the usual size would make very long tasks.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default encoding, this one has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -22,10 +25,22 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These cut the fixed cost of each query, and can only be chosen before the session starts.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 GROUP_ROWS_SETTING = "spark.bookwright.maxGroupRows"
 DEFAULT_GROUP_ROWS = 250_000
 
 
+def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session for the library, or join the running one. Where it runs is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName("bookwright").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure(SparkSession.getActiveSession() or builder.getOrCreate())
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for the library. Every table reader calls this."""
     for key, value in REQUIRED_SETTINGS.items():

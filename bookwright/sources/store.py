@@ -28,11 +28,13 @@ T = TypeVar("T")
 class Layout:
     """The columns that name a table's folders, and those by which the rows of each file are sorted.
 
-    Rebalancing before the write gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing before the write gives a small partition one file and spreads a large one over many tasks. Rows
+    that also agree on ``spread_by`` are kept together as far as their number allows.
     """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    spread_by: Sequence[str] = ()
     rebalance: bool = True
 
 
@@ -167,7 +169,7 @@ class Transaction:
     def _write(self, table: str, rows: DataFrame, layout: Layout) -> "Written":
         table_path, name = f"{self.store.folder.path}/{table}", self._new_name()
         if layout.partition_by and layout.rebalance:
-            rows = rows.hint("rebalance", *layout.partition_by)
+            rows = rows.hint("rebalance", *layout.partition_by, *layout.spread_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         rows.write.partitionBy(*layout.partition_by).parquet(f"{table_path}/{name}")

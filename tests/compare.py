@@ -1,10 +1,14 @@
 """Compare a DataFrame with the DuckDB statement of what it should hold."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from bookwright.plans import sql
 from bookwright.schemas import INPUT_TABLES
 
 # Differences of nearly equal doubles keep fewer digits than their operands.
@@ -19,11 +23,29 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(db.sql(statement))
 
 
+def stated(data_dir: str, name: str) -> pa.Table:
+    """The rows of one of the library's statements."""
+    return run_sql(data_dir, sql.statement(name))
+
+
+def assert_matches(actual: DataFrame | pa.Table, data_dir: str, name: str) -> None:
+    """The rows equal those of one of the library's statements."""
+    assert_same_table(actual, stated(data_dir, name))
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was executed."""
+    rows.toArrow()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order, with doubles equal to nine digits."""
     actual = _comparable(actual.toArrow() if isinstance(actual, DataFrame) else actual)
     expected = _comparable(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema == expected.schema, f"{actual.schema}\ninstead of\n{expected.schema}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]
