@@ -45,8 +45,8 @@ def live_levels(versions: DataFrame, periods: DataFrame | None = None) -> DataFr
         F.max_by("qx_00", "lastupdateid").alias("qx_00"), F.max("lastupdateid").alias("lastupdateid")
     )
     if periods is None:
-        periods = latest = materialize(latest)
-    numbered = number_periods(periods)
+        latest = materialize(latest)
+    numbered = number_periods(latest if periods is None else periods)
     in_order = Window.partitionBy(*finest_first(LEVEL)).orderBy("period_no")
     states = (
         latest.join(numbered, ["ticker", "period"])

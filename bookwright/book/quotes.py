@@ -29,6 +29,8 @@ from bookwright.schemas import VERSION
 from bookwright.session import max_group_rows
 from bookwright.sources.scratch import materialize
 
+_RANGES_PER_BLOCK = 32
+
 _QUOTE_SCHEMA = (
     "ticker string, lastupdateid bigint, micros bigint, "
     f"bid_px {AMOUNT}, bid_qty {AMOUNT}, ask_px {AMOUNT}, ask_qty {AMOUNT}"
@@ -90,10 +92,14 @@ def hourly_spreads(quotes: DataFrame) -> DataFrame:
 def _in_blocks(versions: DataFrame) -> DataFrame:
     """Number the blocks of each ticker from 0, and add each block's opening book as rows without an id."""
     limit = max_group_rows(versions.sparkSession)
-    large = versions.groupBy("ticker").count().where(F.col("count") > limit)
-    if large.isEmpty():
+    span = F.max("lastupdateid").cast("double") - F.min("lastupdateid") + 1
+    large = versions.groupBy("ticker").agg(F.count("*").alias("n"), span.alias("span")).where(F.col("n") > limit)
+    (ids_per_version,) = large.agg(F.min(F.col("span") / F.col("n"))).first()
+    if ids_per_version is None:
         return versions.withColumn("block", F.lit(0))
-    ranged = versions.withColumn("id_range", id_block("lastupdateid", DENSE_ID_BITS))
+    # Blocks are made of whole ranges of ids, narrow enough for the densest ticker to need many for one block.
+    bits = min(DENSE_ID_BITS, int(ids_per_version * limit / _RANGES_PER_BLOCK).bit_length())
+    ranged = versions.withColumn("id_range", id_block("lastupdateid", bits))
     sizes = ranged.groupBy("ticker", "id_range").count().join(large, "ticker", "left_semi")
     counted = accumulate(sizes, by_id(["ticker"], "id_range", bits=DENSE_ID_BITS), so_far=running_sum("count"))
     plan = materialize(counted.selectExpr("ticker", "id_range", f"(so_far - count) DIV {limit} AS period"))

@@ -15,6 +15,7 @@ from bookwright.functions.checks import all_of, first_failure, none_null
 from bookwright.operators.frames import first_per_key
 from bookwright.operators.heavy_keys import HeavyKeys, find_heavy_keys
 from bookwright.schemas import LEVEL, SIDES
+from bookwright.sources.scratch import materialize
 
 _TEXT_COLUMNS = ("source_file", "ticker", "side", "price", "quantity")
 SNAPSHOT_COLUMNS = (*_TEXT_COLUMNS, "ts_p", "lastupdateid")
@@ -26,13 +27,15 @@ def update_defect() -> Column:
     return first_failure(_update_checks())
 
 
-def clean_updates(updates: DataFrame, allow_null_quantity: bool = False) -> DataFrame:
+def clean_updates(updates: DataFrame) -> DataFrame:
     """The usable update rows, typed. Repeats stay."""
-    return updates.where(all_of(_update_checks(allow_null_quantity).values())).select(
-        *_typed_columns(),
-        times.receipt_instant(F.col("ts_p_text")).alias("ts_p"),
-        times.from_epoch(F.col("timestampevent")).alias("ts_e"),
-    )
+    return updates.where(all_of(_update_checks().values())).select(_typed_update_columns())
+
+
+def blank_updates(updates: DataFrame) -> DataFrame:
+    """The update rows that are usable but for a null quantity, typed. Only the loader's book heeds them."""
+    blanks = updates.where(F.isnull("quantity"))
+    return blanks.where(all_of(_update_checks(optional="quantity").values())).select(_typed_update_columns())
 
 
 def rejected_updates(updates: DataFrame) -> DataFrame:
@@ -40,6 +43,19 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
     return _rejected(updates, _update_checks())
 
 
+def sift_updates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`clean_updates` and `rejected_updates` from one materialized pass, for jobs that need both or read twice."""
+    is_bad = F.isnotnull("reason")
+    sifted = materialize(
+        updates.withColumn("reason", update_defect()).select(
+            is_bad.alias("is_bad"),
+            F.when(~is_bad, F.struct(*_typed_update_columns()).dropFields("price", "quantity")).alias("clean"),
+            F.when(is_bad, F.struct("*")).alias("rejected"),
+        )
+    )
+    return sifted.where("NOT is_bad").select("clean.*"), sifted.where("is_bad").select("rejected.*")
+
+
 def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     """The usable snapshot rows, typed. A snapshot has no event time, so its receipt stands in."""
     received = F.col("ts_p").cast("timestamp")
@@ -52,16 +68,12 @@ def rejected_snapshots(snapshots: DataFrame) -> DataFrame:
     return _rejected(snapshots, _level_checks(SNAPSHOT_COLUMNS))
 
 
-def first_snapshot(snapshots: DataFrame) -> DataFrame:
-    """The clean rows of each ticker's oldest snapshot. A level may be among them more than once."""
-    rows = clean_snapshots(snapshots)
-    oldest = rows.groupBy("ticker").agg(F.min("lastupdateid").alias("lastupdateid"))
-    return rows.join(oldest, ["ticker", "lastupdateid"], "left_semi")
-
-
 def seed_levels(snapshots: DataFrame) -> DataFrame:
-    """The levels that a ticker's book starts from: one row per level of its oldest snapshot."""
-    return first_per_key(first_snapshot(snapshots).drop("source_file"), LEVEL, ["ts_p", "qx_00", "price", "quantity"])
+    """The levels that a ticker's book starts from: one clean row per level of its oldest snapshot."""
+    rows = clean_snapshots(snapshots).drop("source_file")
+    oldest = rows.groupBy("ticker").agg(F.min("lastupdateid").alias("lastupdateid"))
+    candidates = rows.join(oldest, oldest.columns, "left_semi")
+    return first_per_key(candidates, LEVEL, ["ts_p", "qx_00", "price", "quantity"])
 
 
 def drop_repeats(updates: DataFrame) -> DataFrame:
@@ -146,18 +158,23 @@ def _typed_columns() -> list[Column | str]:
     return ["source_file", *_level(), quantity, "price", "quantity", "lastupdateid"]
 
 
+def _typed_update_columns() -> list[Column | str]:
+    received, happened = times.receipt_instant(F.col("ts_p_text")), times.from_epoch(F.col("timestampevent"))
+    return [*_typed_columns(), received.alias("ts_p"), happened.alias("ts_e")]
+
+
 def _level_checks(needed: tuple[str, ...]) -> dict[str, Column]:
     return {
-        "null_value": none_null(needed),
+        # Every row has a file name, and leaving it unchecked lets most queries leave it unread.
+        "null_value": none_null(name for name in needed if name != "source_file"),
         "bad_side": F.upper("side").isin(*SIDES),
         "bad_amount": is_amount(F.col("price")) & (F.isnull("quantity") | is_amount(F.col("quantity"))),
     }
 
 
-def _update_checks(allow_null_quantity: bool = False) -> dict[str, Column]:
-    optional = {"source_file", "quantity"} if allow_null_quantity else {"source_file"}
+def _update_checks(optional: str | None = None) -> dict[str, Column]:
     return {
-        **_level_checks(tuple(name for name in UPDATE_COLUMNS if name not in optional)),
+        **_level_checks(tuple(name for name in UPDATE_COLUMNS if name != optional)),
         "bad_time": times.is_epoch(F.col("timestampevent")) & times.is_time_text(F.col("ts_p_text"), with_zone=True),
     }
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bookwright.book.current import upsert_book
 from bookwright.book.history import HISTORY_COLUMNS, build_versions
-from bookwright.book.rows import clean_snapshots, clean_updates, first_snapshot, heavy_levels, seed_levels
+from bookwright.book.rows import blank_updates, clean_snapshots, clean_updates, heavy_levels, seed_levels
 from bookwright.functions.amounts import amount_value, is_amount
 from bookwright.functions.times import HOUR
 from bookwright.operators.frames import stack
@@ -36,13 +36,13 @@ def at_levels(rows: DataFrame, levels: DataFrame) -> DataFrame:
 def trace_levels(snapshots: DataFrame, updates: DataFrame, watch_list: DataFrame) -> DataFrame:
     """For each watched level, its rows in the raw tables and its state in the loaded book."""
     levels = watched_levels(watch_list)
-    changes = materialize(at_levels(clean_updates(updates, allow_null_quantity=True), levels))
-    book = upsert_book(at_levels(seed_levels(snapshots), levels), changes)
+    changes = materialize(at_levels(clean_updates(updates), levels))
+    book = upsert_book(at_levels(seed_levels(snapshots), levels), changes, at_levels(blank_updates(updates), levels))
     sightings = stack(
         [
             levels,
             at_levels(clean_snapshots(snapshots), levels).select(*LEVEL, F.lit(True).alias("in_snapshot")),
-            changes.where(F.isnotnull("qx_00")).select(*LEVEL, F.col("lastupdateid").alias("update_id")),
+            changes.select(*LEVEL, F.col("lastupdateid").alias("update_id")),
             book,
         ]
     )
@@ -60,6 +60,6 @@ def level_timelines(snapshots: DataFrame, updates: DataFrame, watch_list: DataFr
     """The versions of the watched levels, numbered (``step_no``) in the order in which they ended."""
     levels = watched_levels(watch_list)
     changes = materialize(at_levels(clean_updates(updates), levels))
-    versions = build_versions(at_levels(first_snapshot(snapshots), levels), changes, heavy_levels(changes))
+    versions = build_versions(at_levels(seed_levels(snapshots), levels), changes, heavy_levels(changes))
     by_end = by_time(LEVEL, "scd_to_date", "lastupdateid", seconds=HOUR)
     return accumulate(materialize(versions.select(*HISTORY_COLUMNS)), by_end, step_no=row_number())

@@ -12,7 +12,14 @@ from bookwright.plans import catalogue
 from bookwright.session import create_session
 from bookwright.sources.database import SETTINGS_PREFIX, Database
 from bookwright.sources.store import TableStore
-from bookwright.sources.tables import read_landed_folder, read_table, read_tables, stream_landed_folder, stream_table
+from bookwright.sources.tables import (
+    read_landed_folder,
+    read_table,
+    read_tables,
+    stream_landed_folder,
+    stream_message_lines,
+    stream_table,
+)
 from bookwright.streaming import book, candles, liquidations, trades
 from bookwright.streaming import collect as stream_collect
 
@@ -32,6 +39,7 @@ _STREAMED = ("l2_updates", "feed_messages")
 _OPTIONS = {
     "data": {"help": "folder with the input tables, each as <name>.parquet"},
     "folder": {"help": "folder with landed Feather files"},
+    "lines": {"help": "folder of text files with one message a line, read in place of the message table"},
     "target": {"help": "folder for the tables or files that the job writes"},
     "version": {"help": "tag that labels what this run writes"},
     "ticker": {"help": "process only this ticker"},
@@ -46,9 +54,12 @@ _OPTIONS = {
 }
 
 
-def ingest(spark: SparkSession, data, target, version="v1", batch_seconds=3600, ticker=None, every=None) -> None:
+def ingest(
+    spark: SparkSession, data, target, version="v1", batch_seconds=3600, ticker=None, lines=None, every=None
+) -> None:
     """Stream messages and downloaded books into one table per feed."""
-    streams = [stream_table(spark, data, name) for name in ("feed_messages", "book_responses")]
+    messages = stream_message_lines(spark, lines) if lines else stream_table(spark, data, "feed_messages")
+    streams = messages, stream_table(spark, data, "book_responses")
     thresholds, store = read_table(spark, data, "thresholds"), TableStore(spark, target)
     stream_collect.start_ingest(*streams, thresholds, store, version, batch_seconds, ticker, every).awaitTermination()
 
@@ -128,6 +139,11 @@ def repair_history(spark: SparkSession, data, target) -> None:
     history_table.repair(TableStore(spark, target), _history(spark, data))
 
 
+def compact_history(spark: SparkSession, target) -> None:
+    """Merge the many small partitions that frequent loads leave in the stored history."""
+    history_table.compact(TableStore(spark, target))
+
+
 def publish_history(spark: SparkSession, data, target) -> None:
     """Write history and book laid out by ticker and date."""
     history_table.publish(_history(spark, data), target)
@@ -178,6 +194,7 @@ _COMMANDS = (
     store_updates,
     merge_history,
     repair_history,
+    compact_history,
     publish_history,
     watch_folder,
     follow,

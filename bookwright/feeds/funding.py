@@ -27,7 +27,7 @@ LANDED_KEYS = FundingKeys()
 def exact_funding(messages: DataFrame, keys: FundingKeys = LANDED_KEYS) -> DataFrame:
     """The usable funding messages, with their values as decimals. Only the rate may be negative."""
     values = {
-        name: amount_value(F.expr(json_values.amount(json_values.raw(key), signed=name == "funding_rate")))
+        name: amount_value(F.expr(json_values.amount(key, signed=name == "funding_rate")))
         for name, key in keys._asdict().items()
     }
     typed = json_values.parse_payloads(messages, keys).withColumns(values).select("seq", "ticker", *values, "ts_p")

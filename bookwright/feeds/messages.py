@@ -44,9 +44,9 @@ def decode(messages: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
              WHEN token IS NULL THEN 'bad_stream'
              {" ".join(_field_defect(feed) for feed in feeds)} END
     """
-    judged = typed.selectExpr(*ENVELOPE, "feed", *feeds, f"{defect} AS defect", "payload")
+    checked = typed.selectExpr(*ENVELOPE, "feed", *feeds, f"{defect} AS defect", "payload")
     return (
-        compute_once(judged, "feed", *feeds, "defect")
+        compute_once(checked, "feed", *feeds, "defect")
         .where(F.coalesce(F.col("feed").isin(*feeds), F.isnotnull("defect")))
         .withColumn("payload", F.expr("if(defect IS NULL AND feed != 'aggTrade', NULL, payload)"))
     )
@@ -66,14 +66,14 @@ def all_well_formed(messages: DataFrame) -> DataFrame:
 def screen(messages: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Decode all feeds, and add the ``reason`` for which the collector sets a message aside.
 
-    Besides malformed messages, it sets aside aggregate trades that cannot be judged for lack of a threshold. Only
+    Besides malformed messages, it sets aside aggregate trades that cannot be sized up for lack of a threshold. Only
     messages with a reason keep their payload.
     """
-    is_unjudged = "feed = 'aggTrade' AND threshold_usd IS NULL"
+    lacks_threshold = "feed = 'aggTrade' AND threshold_usd IS NULL"
     return (
         decode(messages)
         .join(thresholds, "ticker", "left")
-        .withColumn("reason", F.expr(f"coalesce(defect, if({is_unjudged}, 'no_threshold', NULL))"))
+        .withColumn("reason", F.expr(f"coalesce(defect, if({lacks_threshold}, 'no_threshold', NULL))"))
         .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
         .drop("threshold_usd")
     )
@@ -85,14 +85,14 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 
 def _routed(messages: DataFrame, paths: Sequence[str]) -> DataFrame:
-    opened = parse_payloads(messages, ["stream", *paths]).withColumn("stream_name", F.expr(text(raw("stream"))))
+    opened = parse_payloads(messages, ["stream", *paths]).withColumn("stream_name", F.expr(text("stream")))
     named = opened.withColumn("token", F.expr("get(split(stream_name, '@'), 1)"))
     first_match = " ".join(f"WHEN contains(token, '{feed}') THEN '{feed}'" for feed in FEEDS)
     return named.withColumn("feed", F.expr(f"CASE {first_match} END"))
 
 
 def _typed_fields(feed: str) -> str:
-    values = [f"{field.read(raw(f'data.{field.path}'))} AS {name}" for name, field in FEED_LAYOUTS[feed].items()]
+    values = [f"{field.read(f'data.{field.path}')} AS {name}" for name, field in FEED_LAYOUTS[feed].items()]
     return f"CASE WHEN feed = '{feed}' THEN struct({', '.join(values)}) END"
 
 

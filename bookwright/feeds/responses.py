@@ -31,7 +31,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     if "defect" in responses.columns:
         return responses
     keys = [key for key, _ in _FIELDS.values()]
-    values = {name: F.expr(read(json_values.raw(key))) for name, (key, read) in _FIELDS.items()}
+    values = {name: F.expr(read(key)) for name, (key, read) in _FIELDS.items()}
     typed = json_values.parse_payloads(responses, keys).withColumns(values)
     checks = {
         "failed_call": F.isnull("http_status") | (F.col("http_status") == 200),
@@ -39,8 +39,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         "missing_field": none_null(json_values.raw(key) for key in keys),
         "bad_value": none_null(_FIELDS),
     }
-    judged = typed.select(*_ENVELOPE, "http_status", *_FIELDS, first_failure(checks).alias("defect"), "payload")
-    return compute_once(judged, *_FIELDS, "defect").withColumn("payload", F.expr("if(defect IS NULL, NULL, payload)"))
+    checked = typed.select(*_ENVELOPE, "http_status", *_FIELDS, first_failure(checks).alias("defect"), "payload")
+    return compute_once(checked, *_FIELDS, "defect").withColumn("payload", F.expr("if(defect IS NULL, NULL, payload)"))
 
 
 def books(responses: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def force_orders(messages: DataFrame) -> DataFrame:
 def event_times(messages: DataFrame) -> DataFrame:
     """One time for every JSON message: its event time, its transaction time if it has no event key, or its receipt."""
     has_event_key = F.expr(json_values.has_key("data.E"))
-    event, transaction = (F.expr(json_values.instant(json_values.raw(path))) for path in ("data.E", "data.T"))
+    event, transaction = (F.expr(json_values.instant(path)) for path in ("data.E", "data.T"))
     candidates = (
         json_values.parse_payloads(messages, ["data.E", "data.T"])
         .withColumn("key", F.when(F.isnotnull("document"), F.when(has_event_key, "E").otherwise("T")))
@@ -126,7 +126,8 @@ def reaching_threshold(
 ) -> DataFrame:
     """The rows whose exact worth reaches, or with ``inclusive=False`` exceeds, their ticker's threshold."""
     worth, limit = notional(quantity), F.col("threshold_usd")
-    return orders.join(thresholds, "ticker").where(worth >= limit if inclusive else worth > limit).select(orders.columns)
+    is_large = worth >= limit if inclusive else worth > limit
+    return orders.join(thresholds, "ticker").where(is_large).select(orders.columns)
 
 
 def distinct_trades(messages: DataFrame) -> DataFrame:

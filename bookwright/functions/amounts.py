@@ -49,3 +49,8 @@ def relative_change(value: Column, base: Column) -> Column:
     Whole numbers of the smallest unit are divided, so equal fractions give the very same double.
     """
     return ratio(((value - base) * 10**8).cast("bigint"), (base * 10**8).cast("bigint"))
+
+
+def clamp(value: Column, limit: float) -> Column:
+    """A value held between ``-limit`` and ``limit``. Null stays null."""
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)

@@ -1,20 +1,20 @@
 """Strict, typed access to JSON payloads with a single ``from_json`` per row.
 
-``from_json`` is fast but lenient in three ways, and `parse_payloads` closes each of them:
+``from_json`` is about twice as fast as parsing into variants, but lenient in three ways. `parse_payloads` closes
+each of them:
 
 * It reads a number into a string field as if it had been a string. So a blank is put after every quote first.
-  That is harmless between tokens, and makes strings, and only strings, begin with a blank.
-* It stops after the first complete value. So the payload is parsed inside a list, followed by its own hash; the
-  hash is in second place only if the payload was exactly one value.
-* It reports bad syntax and an unexpected shape alike. The slower variant parser decides those few rows.
-
-The readers turn the `raw` value at a path into a typed one, or null if it is of another kind. They take and
-return SQL text, because a feed has dozens of fields and one parsed expression is much cheaper to build than
-hundreds of column objects.
+  That is harmless between tokens, and makes keys and strings, and nothing else, begin with a blank.
+* It stops after the first complete value. So the payload is parsed inside a list, followed by a seal. The seal is
+  in second place only if the payload was exactly one value, and cannot be forged because its key has no blank.
+* It reports bad syntax and an unexpected shape alike. The variant parser decides those few rows.
+
+The readers give the typed value at a path, or null if it is of another kind. They return SQL text, because a feed
+has dozens of fields and one parsed expression is much cheaper to build than hundreds of column objects.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +31,12 @@ def parse_payloads(rows: DataFrame, paths: Iterable[str]) -> DataFrame:
     Pass whatever is derived from it through `compute_once` before filtering on it.
     """
     keys = [path.split(".") for path in paths]
-    stored, renamed = _members(keys, lambda key: f" {key}"), _members(keys, _field_name)
-    sealed = F.expr("""concat('{"items":[', replace(payload, '"', '" '), ',{"seal":', xxhash64(payload), '}]}')""")
-    parsed = F.from_json(sealed, f"items array<struct<{stored}, seal: bigint>>, trouble string", _STRICT)
+    marked, renamed = _members(keys, lambda key: f" {key}"), _members(keys, _field_name)
+    sealed = F.expr("""concat('{"items":[', replace(payload, '"', '" '), ',{"seal":true}]}')""")
+    parsed = F.from_json(sealed, f"items array<struct<{marked}, seal: boolean>>, trouble string", _STRICT)
     document = F.expr(f"""
-        CASE WHEN get(parsed.items, 1).seal = xxhash64(payload)
-              AND (parsed.trouble IS NULL OR try_parse_json(payload) IS NOT NULL)
-             THEN CAST(get(parsed.items, 0) AS struct<{renamed}, _seal: bigint>) END
+        CASE WHEN get(parsed.items, 1).seal AND (parsed.trouble IS NULL OR try_parse_json(payload) IS NOT NULL)
+             THEN CAST(get(parsed.items, 0) AS struct<{renamed}, _seal: boolean>) END
     """)
     return rows.withColumn("parsed", parsed).withColumn("document", document).drop("parsed")
 
@@ -48,39 +47,40 @@ def raw(path: str) -> str:
 
 
 def has_key(path: str) -> str:
-    """Whether a parsed path is present, even with a null. Only rows without a value are parsed again."""
-    return f"({raw(path)} IS NOT NULL OR try_variant_get(try_parse_json(payload), '$.{path}') IS NOT NULL)"
+    """Whether a path is present, even with a null. Only rows without a value are parsed again."""
+    return f"({raw(path)} IS NOT NULL OR {_parsed_again(path, 'variant')} IS NOT NULL)"
 
 
-def text(value: str) -> str:
-    """A JSON string."""
-    return f"""CASE WHEN startswith({value}, ' ') THEN replace(substr({value}, 2), '" ', '"') END"""
+def text(path: str) -> str:
+    """A JSON string. One with quotes inside has picked up blanks there, so it is parsed again."""
+    value = raw(path)
+    unmarked = f"""if(contains({value}, '"'), {_parsed_again(path, "string")}, substr({value}, 2))"""
+    return f"CASE WHEN startswith({value}, ' ') THEN {unmarked} END"
 
 
-def integer(value: str) -> str:
+def integer(path: str) -> str:
     """A JSON number without a point or an exponent that fits 64 bits."""
-    return f"CASE WHEN NOT startswith({value}, ' ') THEN try_cast({value} AS bigint) END"
+    return f"CASE WHEN NOT startswith({raw(path)}, ' ') THEN try_cast({raw(path)} AS bigint) END"
 
 
-def boolean(value: str) -> str:
+def boolean(path: str) -> str:
     """JSON true or false."""
-    return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return f"CASE {raw(path)} WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
-def instant(value: str) -> str:
+def instant(path: str) -> str:
     """The instant of a plausible integer of epoch milliseconds."""
-    millis = integer(value)
-    return f"CASE WHEN {millis} BETWEEN 1 AND {EPOCH_LIMIT - 1} THEN timestamp_millis({millis}) END"
+    return f"CASE WHEN {integer(path)} BETWEEN 1 AND {EPOCH_LIMIT - 1} THEN timestamp_millis({integer(path)}) END"
 
 
-def amount(value: str, signed: bool = False) -> str:
+def amount(path: str, signed: bool = False) -> str:
     """A string that holds an amount, unchanged."""
-    return rf"CASE WHEN {value} RLIKE r'\A {'-?' if signed else ''}{AMOUNT_PATTERN}\z' THEN ltrim({value}) END"
+    return rf"CASE WHEN {raw(path)} RLIKE r'\A {'-?' if signed else ''}{AMOUNT_PATTERN}\z' THEN ltrim({raw(path)}) END"
 
 
-def ladder(value: str) -> str:
+def ladder(path: str) -> str:
     """A list of ``[price, quantity]`` amounts, as strings ``price:quantity``. One bad entry spoils the list."""
-    entry = rf'\[" {AMOUNT_PATTERN}"," {AMOUNT_PATTERN}"\]'
+    value, entry = raw(path), rf'\[" {AMOUNT_PATTERN}"," {AMOUNT_PATTERN}"\]'
     joined = f"""replace(replace(btrim({value}, '[]" '), '"],[" ', ';'), '"," ', ':')"""
     return rf"""
         CASE WHEN {value} = '[]' THEN array()
@@ -88,12 +88,16 @@ def ladder(value: str) -> str:
     """
 
 
+def _parsed_again(path: str, kind: str) -> str:
+    return f"try_variant_get(try_parse_json(payload), '$.{path}', '{kind}')"
+
+
 def _field_name(key: str) -> str:
     """Spark's field names ignore case, but ``t`` and ``T`` are different keys."""
     return re.sub("[A-Z]", r"^\g<0>", key)
 
 
-def _members(paths: list[list[str]], name) -> str:
+def _members(paths: list[list[str]], name: Callable[[str], str]) -> str:
     """The fields of a struct type with a string at the end of each key path."""
     members = []
     for key in dict.fromkeys(path[0] for path in paths):

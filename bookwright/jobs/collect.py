@@ -18,7 +18,7 @@ from bookwright.functions.times import HOUR, MINUTE, window_start
 from bookwright.operators.frames import for_ticker, stack
 from bookwright.operators.sequences import accumulate, by_id, row_number
 from bookwright.operators.throttle import throttle
-from bookwright.sources.scratch import materialize
+from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore, Transaction
 
 ORDER_BOOK, REJECTS, REJECTED_RESPONSES = "order_book", "rejects", "rejected_responses"
@@ -116,6 +116,7 @@ def quarantine(messages: DataFrame, thresholds: DataFrame, output: str) -> Table
     return store
 
 
+@scratch_scope()
 def backfill(
     messages: DataFrame,
     responses: DataFrame,
@@ -132,6 +133,7 @@ def backfill(
     return store
 
 
+@scratch_scope()
 def throttled_collect(
     messages: DataFrame, thresholds: DataFrame, output: str, version: str, throttle_seconds: int = 5 * MINUTE
 ) -> TableStore:
@@ -161,6 +163,7 @@ def throttled_collect(
     return store
 
 
+@scratch_scope()
 def collect_count_batches(
     messages: DataFrame, responses: DataFrame, funding: DataFrame, output: str, batch_size: int = 120
 ) -> TableStore:

@@ -13,7 +13,7 @@ from bookwright.functions.times import OPEN_END, time_text
 from bookwright.jobs import run_log
 from bookwright.operators.frames import for_ticker, stack
 from bookwright.sources.exports import read_csv, read_feather, write_csv, write_feather, write_named_files
-from bookwright.sources.scratch import materialize
+from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import TableStore
 
 SNAPSHOTS = "snapshots"
@@ -28,6 +28,7 @@ _WRITERS = {"feather": write_feather, "csv": write_csv}
 _READERS = {"feather": read_feather, "csv": read_csv}
 
 
+@scratch_scope()
 def export_table(rows: DataFrame, output: str, formats: tuple[str, ...] = FORMATS) -> TableStore:
     """Write any table in each of the formats. The store's ``locations(format)`` names the folder."""
     store = TableStore(rows.sparkSession, output)
@@ -58,6 +59,7 @@ def history_control_totals(store: TableStore, schema: StructType) -> DataFrame:
     )
 
 
+@scratch_scope()
 def export_snapshots(responses: DataFrame, output: str, version: str, ticker: str | None = None) -> TableStore:
     """Write each usable downloaded book as a Feather and a CSV snapshot file, and log the others.
 

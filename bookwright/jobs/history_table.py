@@ -1,8 +1,8 @@
 """The stored history table, and the jobs that build, extend, repair and publish it.
 
-The table is laid out by ticker and by ``closed_in``, the commit that closed a version, which is 0 while it is
+The table is laid out by ticker and by ``closed_in``, the commit that stored a version as closed, or 0 while it is
 open. Extending the history replaces a ticker's open partition and adds one closed partition; closed versions are
-never rewritten, except by a repair.
+never rewritten, except by a repair or a compaction.
 """
 
 from functools import partial
@@ -18,7 +18,7 @@ from bookwright.feeds.messages import ENVELOPE, decode
 from bookwright.feeds.tables import depth_levels
 from bookwright.functions.amounts import total
 from bookwright.operators.frames import first_per_key
-from bookwright.sources.scratch import materialize
+from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore, Transaction, Written
 
 HISTORY, CORRECTIONS = "history", "corrections"
@@ -83,6 +83,13 @@ def repair(store: TableStore, authoritative: DataFrame) -> DataFrame:
     return changes
 
 
+def compact(store: TableStore) -> None:
+    """Merge each ticker's closed partitions into one. Every load adds another, so run this from time to time."""
+    with store.transaction() as tx:
+        replace_tickers(tx, read(store))
+
+
+@scratch_scope()
 def build_from_messages(messages: DataFrame, responses: DataFrame, target: str) -> TableStore:
     """Build and store the history straight from depth messages, seeded by each ticker's oldest downloaded book."""
     store = TableStore(messages.sparkSession, target)

@@ -19,7 +19,7 @@ from bookwright.jobs import history_table, run_log
 from bookwright.operators.frames import for_ticker, stack, without_matches
 from bookwright.schemas import LEVEL
 from bookwright.sources.feather import SNAPSHOT_FILES, UPDATE_FILES, decode_files, file_outcomes, stored_rows
-from bookwright.sources.scratch import materialize
+from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore, Transaction
 
 BOOK, SEEDS = "book", "seeds"
@@ -29,6 +29,7 @@ REJECTED_SNAPSHOTS, REJECTED_UPDATES = "rejected_snapshots", "rejected_updates"
 BOOK_LAYOUT = Layout(("ticker",), sort_by=("side", "px_00"))
 
 
+@scratch_scope()
 def load_snapshots(snapshots: DataFrame, target: str, version: str, ticker: str | None = None) -> TableStore:
     """Start each ticker afresh from its oldest snapshot. Tickers without one are left as they are.
 
@@ -59,6 +60,7 @@ def opening_history(store: TableStore) -> DataFrame:
     )
 
 
+@scratch_scope()
 def load_updates(
     snapshots: DataFrame, updates: DataFrame, target: str, version: str, ticker: str | None = None
 ) -> TableStore:
@@ -69,6 +71,7 @@ def load_updates(
     return store
 
 
+@scratch_scope()
 def load_files(
     files: DataFrame, target: str, version: str, reset: bool = False, ticker: str | None = None
 ) -> TableStore:
@@ -116,9 +119,10 @@ def _replay(tx: Transaction, snapshots: DataFrame, updates: DataFrame) -> list[D
         updates = without_matches(updates, store.read(LOADED_UPDATES), ["source_file", "ticker"])
     if store.has(BOOK):
         snapshots = snapshots.join(store.read(BOOK).select("ticker").distinct(), "ticker", "left_anti")
-    files, seed, heavy = tx.together(
-        lambda: tx.append(LOADED_UPDATES, updates.select("source_file", "ticker").distinct()).read(),
+    (clean, rejected), seed, files, heavy = tx.together(
+        lambda: book_rows.sift_updates(updates),
         lambda: materialize(book_rows.seed_levels(snapshots)),
+        lambda: tx.append(LOADED_UPDATES, updates.select("source_file", "ticker").distinct()).read(),
         lambda: book_rows.heavy_levels(updates),
     )
 
@@ -128,11 +132,10 @@ def _replay(tx: Transaction, snapshots: DataFrame, updates: DataFrame) -> list[D
         book = stack([seed, store.read(BOOK).join(touched, "ticker", "left_semi")])
         in_force = stack([seed, as_level_rows(history_table.read_open(store).join(touched, "ticker", "left_semi"))])
 
-    upserted = upsert_book(book, book_rows.clean_updates(updates, allow_null_quantity=True))
     versions, *_ = tx.together(
-        lambda: history_table.extend(tx, replay_files(in_force, book_rows.clean_updates(updates), heavy)),
-        partial(tx.replace_partitions, BOOK, upserted, BOOK_LAYOUT),
-        partial(tx.append, REJECTED_UPDATES, book_rows.rejected_updates(updates)),
+        lambda: history_table.extend(tx, replay_files(in_force, clean, heavy)),
+        lambda: tx.replace_partitions(BOOK, upsert_book(book, clean, book_rows.blank_updates(rejected)), BOOK_LAYOUT),
+        lambda: tx.append(REJECTED_UPDATES, rejected),
         *_seed_records(tx, snapshots, seed),
     )
     return [run_log.files_read(files), run_log.updates_applied(applied_counts(in_force, versions.read()))]

@@ -92,9 +92,11 @@ def rank_anomalies(activity: DataFrame, top: int = 20) -> DataFrame:
     def excess(name: str) -> Column:
         median, high = F.col(f"normal_{name}")[0], F.col(f"normal_{name}")[1]
         size = F.greatest(values[name] - median, F.lit(0.0)) / F.greatest(high - median, F.lit(_MIN_SPREAD))
-        return F.struct(size.alias("size"), F.lit(name).alias("signal"), F.lit(SIGNALS[name].suggests).alias("suggests"))
+        suggests = F.lit(SIGNALS[name].suggests)
+        return F.struct(size.alias("size"), F.lit(name).alias("signal"), suggests.alias("suggests"))
 
     score = F.sqrt(F.aggregate("excesses", F.lit(0.0), lambda squares, one: squares + one["size"] ** 2))
+    measures = minutes.drop("ticker", "minute_start").columns
     oddest_first = Window.partitionBy("ticker").orderBy(F.desc("score"), "minute_start")
     return (
         minutes.join(normal, "ticker")
@@ -103,7 +105,5 @@ def rank_anomalies(activity: DataFrame, top: int = 20) -> DataFrame:
         # Spark applies the limit on the rank before the shuffle, so no task receives a whole ticker.
         .withColumn("anomaly_rank", F.row_number().over(oddest_first))
         .where(F.col("anomaly_rank") <= top)
-        .select(
-            "ticker", "minute_start", "anomaly_rank", "score", "leading.signal", "leading.suggests", *minutes.columns[2:]
-        )
+        .select("ticker", "minute_start", "anomaly_rank", "score", "leading.signal", "leading.suggests", *measures)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.book.quotes import is_orderly
-from bookwright.functions.amounts import ratio
+from bookwright.functions.amounts import clamp, ratio
 from bookwright.operators.sequences import accumulate, by_id, last_known, next_known, previous
 from bookwright.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def fit_probability(training: DataFrame) -> Column:
     # Rounding hides the order in which partial sums arrived, so that reruns agree.
     weighted = (F.col(name) * round(float(weight), 5) for name, weight in zip(FEATURES, model.coefficients))
     log_odds = sum(weighted, F.lit(round(model.intercept, 5)))
-    return 1 / (1 + F.exp(-F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(F.lit(_MAX_LOG_ODDS), log_odds))))
+    return 1 / (1 + F.exp(-clamp(log_odds, _MAX_LOG_ODDS)))
 
 
 def score_last_day(quotes: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookwright.functions.amounts import clamp
 from bookwright.functions.times import DAY, window_start
 
 SERIES_PER_GROUP = 192
@@ -57,14 +58,14 @@ def pairwise_correlations(
         for side in "ab"
     }
 
-    def merged(x: str, y: str):
+    def merged(x: str, y: str) -> Column:
         return F.sum(F.col(x + y) + n * F.col(f"offset_{x}") * F.col(f"offset_{y}"))
 
-    def varies(side: str):
+    def varies(side: str) -> Column:
         return (F.max(side + side) > 0) | (F.min(f"mean_{side}") < F.max(f"mean_{side}"))
 
     quotient = F.try_divide(merged("a", "b"), F.sqrt(merged("a", "a")) * F.sqrt(merged("b", "b")))
-    correlation = F.when(varies("a") & varies("b"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), quotient)))
+    correlation = F.when(varies("a") & varies("b"), clamp(quotient, 1.0))
     return (
         moments.withColumns(offsets)
         .groupBy("a", "b")

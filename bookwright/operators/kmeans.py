@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookwright.functions.amounts import clamp
+
 MAX_FEATURES = 3
 
 # Cells are a quarter of a standard deviation wide at the mean and widen outwards, 49 to a feature at most.
@@ -24,7 +26,9 @@ _DIGITS = 9
 
 def standardised(rows: DataFrame, features: Sequence[str]) -> list[Column]:
     """The features scaled to mean 0 and variance 1 over all rows. A constant feature becomes 0."""
-    moments = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in features)).first()
+    moments = rows.agg(
+        *(F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in features)
+    ).first()
     return [
         (F.col(name) - _significant(mean)) / _significant(deviation) if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(features, moments)
@@ -39,7 +43,7 @@ def cluster_label(rows: DataFrame, coordinates: Sequence[Column], k: int) -> Col
     if len(coordinates) > MAX_FEATURES:
         raise ValueError(f"The grid is bounded for at most {MAX_FEATURES} features")
     point, mean = F.array(*coordinates), F.array(*map(F.avg, coordinates)).alias("mean")
-    cell = F.array(*(_cell_number(axis) for axis in coordinates)).alias("cell")
+    cell = F.array(*(clamp(F.floor(F.asinh(axis) * _CELLS_PER_UNIT), _OUTERMOST_CELL) for axis in coordinates))
     cells = sorted(rows.groupBy(cell).agg(F.count("*").alias("n"), mean).collect())
     if not cells:
         return F.lit(0)
@@ -70,15 +74,11 @@ def cluster_label(rows: DataFrame, coordinates: Sequence[Column], k: int) -> Col
     return nearest["label"]
 
 
-def _cell_number(axis: Column) -> Column:
-    return F.greatest(F.lit(-_OUTERMOST_CELL), F.least(F.lit(_OUTERMOST_CELL), F.floor(F.asinh(axis) * _CELLS_PER_UNIT)))
-
-
 def _nearest(coordinates: Sequence[Column], centres: np.ndarray) -> Column:
     def distance(centre: np.ndarray) -> Column:
         return sum(F.pow(axis - float(at), 2) for axis, at in zip(coordinates, centre))
 
-    options = [F.struct(distance(centre).alias("distance"), F.lit(i).alias("label")) for i, centre in enumerate(centres)]
+    options = [F.struct(distance(one).alias("distance"), F.lit(i).alias("label")) for i, one in enumerate(centres)]
     return F.array_min(F.array(*options))
 
 

@@ -8,6 +8,7 @@ from bookwright.book.history import HISTORY_COLUMNS, with_text_dates
 from bookwright.book.quotes import crossed_episodes
 from bookwright.book.replay import replay_history
 from bookwright.book.rows import clean_updates
+from bookwright.book.snapshots import reconcile_snapshots
 from bookwright.jobs import run_log as logs
 from bookwright.plans import inputs
 from bookwright.sources.scratch import materialize
@@ -53,7 +54,7 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replayed book against every later snapshot, which shows the damage done by lost updates."""
-    return audit.reconcile_snapshots(inputs.history(spark, data_dir), read_table(spark, data_dir, "l2_snapshots"))
+    return reconcile_snapshots(inputs.history(spark, data_dir), read_table(spark, data_dir, "l2_snapshots"))
 
 
 def crossed_book_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookwright.book import current, history, liquidity, periods, quotes, sizing, watch
+from bookwright.book import current, history, liquidity, periods, quotes, sizing, snapshots, watch
 from bookwright.book.history import HISTORY_COLUMNS, with_text_dates
 from bookwright.book.rows import clean_updates, seed_levels
 from bookwright.plans import inputs
@@ -14,6 +14,11 @@ def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_report(inputs.history(spark, data_dir))
 
 
+def resynced_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with every later snapshot applied, so that a lost update misleads only until the next one."""
+    return _as_report(snapshots.resynced_history(*inputs.book_files(spark, data_dir)))
+
+
 def seed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that each ticker's oldest snapshot opens."""
     return _as_report(history.opening_versions(seed_levels(read_table(spark, data_dir, "l2_snapshots"))))

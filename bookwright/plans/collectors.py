@@ -15,8 +15,8 @@ _COLLECTOR_INPUTS = ("feed_messages", "book_responses", "thresholds")
 
 def feed_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the feed tables from the archive, and count the stored rows of each feed, ticker and batch."""
-    store = collect.backfill(*read_tables(spark, data_dir, *_COLLECTOR_INPUTS), inputs.target(spark), inputs.VERSION_TAG)
-    return collect.stored_counts(store)
+    archive = read_tables(spark, data_dir, *_COLLECTOR_INPUTS)
+    return collect.stored_counts(collect.backfill(*archive, inputs.target(spark), inputs.VERSION_TAG))
 
 
 def batch_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def count_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each downloaded book as a Feather and a CSV file, and return control totals from those files."""
-    store = export.export_snapshots(read_table(spark, data_dir, "book_responses"), inputs.target(spark), inputs.VERSION_TAG)
-    return export.snapshot_control_totals(store)
+    responses = read_table(spark, data_dir, "book_responses")
+    return export.snapshot_control_totals(export.export_snapshots(responses, inputs.target(spark), inputs.VERSION_TAG))
 
 
 def history_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from bookwright.feeds import funding, health, messages, responses, tables
 from bookwright.jobs import collect
 from bookwright.market.candles import minute_candles, reconcile_candles
 from bookwright.plans import inputs
-from bookwright.sources.tables import read_table
+from bookwright.sources.tables import read_table, read_tables
 
 
 def route_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def route_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the messages that the collector cannot use, with the reason."""
-    store = collect.quarantine(inputs.messages(spark, data_dir), inputs.thresholds(spark, data_dir), inputs.target(spark))
+    store = collect.quarantine(*read_tables(spark, data_dir, "feed_messages", "thresholds"), inputs.target(spark))
     return store.read(collect.REJECTS)
 
 

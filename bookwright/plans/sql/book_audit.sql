@@ -7,7 +7,8 @@ WITH history AS (
 ), book AS (
     SELECT ticker, side, count(*) AS n_book_levels, count(*) FILTER ((b.qx_00 = h.qx_00) IS NOT TRUE) AS n_drifted
     FROM book_upsert b
-    LEFT JOIN (SELECT * FROM update_replay WHERE scd_to_date = '9999-12-31 23:59:59.999999') h USING (ticker, side, px_00)
+    LEFT JOIN (SELECT * FROM update_replay WHERE scd_to_date = '9999-12-31 23:59:59.999999') h
+        USING (ticker, side, px_00)
     GROUP BY ALL
 )
 SELECT ticker, side, coalesce(COLUMNS('^n_.*'), 0) AS '\0' FROM history FULL JOIN book USING (ticker, side)

@@ -1,7 +1,7 @@
 WITH applied AS (
     SELECT NULL AS source_file, ticker, side, px_00, lastupdateid, qx_00, ts_e FROM seed_levels
     UNION ALL
-    SELECT source_file, ticker, level_side, px_00, lastupdateid, qx_00, ts_e FROM judged_updates
+    SELECT source_file, ticker, level_side, px_00, lastupdateid, qx_00, ts_e FROM checked_updates
     WHERE ticker IS NOT NULL AND level_side IN ('BID', 'ASK') AND px_00 IS NOT NULL AND lastupdateid IS NOT NULL
       AND ts_p IS NOT NULL AND ts_e IS NOT NULL AND (quantity IS NULL OR qx_00 IS NOT NULL)
     QUALIFY row_number() OVER (

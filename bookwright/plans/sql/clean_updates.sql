@@ -1 +1 @@
-SELECT * REPLACE (level_side AS side) FROM judged_updates WHERE defect IS NULL
+SELECT * REPLACE (level_side AS side) FROM checked_updates WHERE defect IS NULL

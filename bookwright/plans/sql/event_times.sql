@@ -5,5 +5,6 @@ WITH stated AS (
     FROM routed_messages WHERE doc IS NOT NULL
 )
 SELECT seq, ticker, if(is_epoch, epoch_ms(millis), ts_p) AS ts_e, if(is_epoch, key, 'receipt') AS time_source,
-       replace(strftime(ts_e AT TIME ZONE 'UTC' AT TIME ZONE 'America/New_York', '%Y-%m-%d %H:%M:%S.%f'), '.', ',') AS ts_e_est
+       replace(strftime(ts_e AT TIME ZONE 'UTC' AT TIME ZONE 'America/New_York', '%Y-%m-%d %H:%M:%S.%f'), '.', ',')
+           AS ts_e_est
 FROM stated

@@ -5,5 +5,5 @@ SELECT m.seq, m.ticker, m.ts_p,
             WHEN NOT is_well_formed THEN 'bad_value'
             WHEN m.feed = 'aggTrade' AND t.ticker IS NULL THEN 'no_threshold' END AS reason,
        m.payload
-FROM routed_messages m LEFT JOIN judged_messages j USING (seq) LEFT JOIN thresholds t ON t.ticker = m.ticker
+FROM routed_messages m LEFT JOIN checked_messages j USING (seq) LEFT JOIN thresholds t ON t.ticker = m.ticker
 WHERE reason IS NOT NULL

@@ -1,4 +1,4 @@
-WITH stored AS (SELECT DISTINCT * FROM judged_updates)
+WITH stored AS (SELECT DISTINCT * FROM checked_updates)
 SELECT NULL::VARCHAR AS source_file, ticker, side, lastupdateid, 'INFO' AS log_level,
        format('Processed lastupdateid {}: {} rows inserted, {} rows updated', lastupdateid, n_inserted, n_closed)
            AS message

@@ -5,7 +5,8 @@ WITH RECURSIVE closes AS MATERIALIZED (
 ), state(ticker, bar_start, n, fast, slow, signal, gain, loss) AS (
     SELECT ticker, bar_start, n, close, close, 0::DOUBLE, NULL::DOUBLE, NULL::DOUBLE FROM closes WHERE n = 1
     UNION ALL
-    SELECT c.ticker, c.bar_start, c.n, (2 * close + 11 * fast) / 13 AS new_fast, (2 * close + 25 * slow) / 27 AS new_slow,
+    SELECT c.ticker, c.bar_start, c.n,
+           (2 * close + 11 * fast) / 13 AS new_fast, (2 * close + 25 * slow) / 27 AS new_slow,
            (2 * (new_fast - new_slow) + 8 * signal) / 10,
            coalesce((greatest(change, 0) + 13 * gain) / 14, greatest(change, 0)),
            coalesce((greatest(-change, 0) + 13 * loss) / 14, greatest(-change, 0))

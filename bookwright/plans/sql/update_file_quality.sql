@@ -4,4 +4,4 @@ SELECT source_file, count(*) AS n_rows,
        count(*) FILTER (defect = 'bad_amount') AS n_bad_amount, count(*) FILTER (defect = 'bad_time') AS n_bad_time,
        count(*) FILTER (defect IS NULL) AS n_good,
        min(lastupdateid) FILTER (defect IS NULL) AS min_id, max(lastupdateid) FILTER (defect IS NULL) AS max_id
-FROM judged_updates GROUP BY source_file
+FROM checked_updates GROUP BY source_file

@@ -1,6 +1,7 @@
 -- Each step finds, for every level, the next row in load order that acts on its open version.
 WITH RECURSIVE offered AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY ticker, side, px_00 ORDER BY source_file NULLS FIRST, lastupdateid) AS turn
+    SELECT *,
+           row_number() OVER (PARTITION BY ticker, side, px_00 ORDER BY source_file NULLS FIRST, lastupdateid) AS turn
     FROM (SELECT NULL AS source_file, ticker, side, px_00, lastupdateid, qx_00, ts_e FROM seed_levels
           UNION ALL
           SELECT source_file, ticker, side, px_00, lastupdateid, qx_00, ts_e FROM clean_updates

@@ -10,5 +10,6 @@ WITH candidates AS (
     SELECT *, lag(qx_00) OVER (PARTITION BY ticker, side, px_00 ORDER BY lastupdateid) AS previous_qty
     FROM candidates QUALIFY previous_qty IS DISTINCT FROM qx_00
 )
-SELECT * EXCLUDE (ts_e), ts_e AS starts, lead(ts_e) OVER (PARTITION BY ticker, side, px_00 ORDER BY lastupdateid) AS ends
+SELECT * EXCLUDE (ts_e), ts_e AS starts,
+       lead(ts_e) OVER (PARTITION BY ticker, side, px_00 ORDER BY lastupdateid) AS ends
 FROM changes

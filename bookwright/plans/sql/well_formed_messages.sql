@@ -1,3 +1,3 @@
 -- The usable messages with their data and event time.
 SELECT seq, ticker, ts_p, feed, doc -> '$.data' AS data, epoch_ms((doc ->> '$.data.E')::BIGINT) AS ts_e
-FROM judged_messages WHERE is_well_formed
+FROM checked_messages WHERE is_well_formed

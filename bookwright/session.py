@@ -1,9 +1,15 @@
-"""Session settings that the library depends on."""
+"""The Spark session, and the settings that the library depends on."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Results are wrong without these, so they are always set.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -12,8 +18,7 @@ REQUIRED_SETTINGS = {
 
 # These only affect speed, and give way to values that the user has chosen.
 PREFERRED_SETTINGS = {
-    # Market data compresses to a few bytes a row, so splits of the usual size would make very long tasks.
-    "spark.sql.files.maxPartitionBytes": "32m",
+    # Market data compresses to a few bytes a row, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default encoding, this one has statistics that let time filters skip row groups.
@@ -21,6 +26,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # The JVM interprets larger methods instead of compiling them, which makes wide decoders several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # By default every folder of a partitioned table is listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Split a skewed join partition even if a later step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -59,3 +66,10 @@ def max_group_rows(spark: SparkSession) -> int:
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

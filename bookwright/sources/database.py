@@ -9,13 +9,15 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import partial
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwright.session import is_single_process
+from bookwright.session import is_single_process, run_together
 from bookwright.sources.scratch import materialize, scratch_folder
 
 SETTINGS_PREFIX = "spark.bookwright.jdbc."
@@ -33,6 +35,10 @@ class SqlTable:
     key: Sequence[str] = ()
     split_by: str | None = None
 
+    def staging_twin(self) -> "SqlTable":
+        """A table with the same columns, no key and a new name."""
+        return replace(self, name=f"staged_{uuid.uuid4().hex[:16]}", key=())
+
     def create_statement(self) -> str:
         """The statement that creates the table."""
         parts = [f"{name} {kind}{' NOT NULL' if name in self.key else ''}" for name, kind in self.columns.items()]
@@ -42,7 +48,10 @@ class SqlTable:
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings from the caller. They may hold secrets, so they are left out of the object's text."""
+    """Connection settings from the caller. They may hold secrets, so they are left out of the object's text.
+
+    ``max_connections`` limits each read or write of one table.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -122,23 +131,13 @@ class Database:
 
         The rows are loaded into staging tables first; copies left there by retried tasks are ignored.
         """
-        staged, statements = [], []
+        staged = [(table.staging_twin(), table, rows) for table, rows in changes]
+        self.execute(*(staging.create_statement() for staging, *_ in staged))
         try:
-            for table, rows in changes:
-                staging = replace(table, name=f"staged_{uuid.uuid4().hex[:16]}", key=())
-                self.execute(staging.create_statement())
-                staged.append(staging.name)
-                self.append(staging, rows)
-                self.execute(f"CREATE INDEX {staging.name}_key ON {staging.name} ({', '.join(table.key)})")
-                same_key = " AND ".join(f"s.{name} = {table.name}.{name}" for name in table.key)
-                columns = ", ".join(table.columns)
-                statements += [
-                    f"DELETE FROM {table.name} WHERE EXISTS (SELECT 1 FROM {staging.name} s WHERE {same_key})",
-                    f"INSERT INTO {table.name} ({columns}) SELECT DISTINCT {columns} FROM {staging.name}",
-                ]
-            self.execute(*statements)
+            statements = run_together(self.spark, *(partial(self._stage, *one) for one in staged))
+            self.execute(*chain.from_iterable(statements))
         finally:
-            self.execute(*(f"DROP TABLE {name}" for name in staged))
+            self.execute(*(f"DROP TABLE {staging.name}" for staging, *_ in staged))
 
     def create_missing(self, *tables: SqlTable) -> None:
         """Create those of the tables that do not exist."""
@@ -165,6 +164,17 @@ class Database:
     def _options(self) -> dict[str, str | int]:
         return {**self.properties, "url": self.url, "numPartitions": self.max_connections}
 
+    def _stage(self, staging: SqlTable, table: SqlTable, rows: DataFrame) -> list[str]:
+        """Fill a staging table, and return the statements that move its rows into the real one."""
+        self.append(staging, rows)
+        same_key = " AND ".join(f"s.{name} = {table.name}.{name}" for name in table.key)
+        columns = ", ".join(table.columns)
+        return [
+            f"CREATE INDEX {staging.name}_key ON {staging.name} ({', '.join(table.key)})",
+            f"DELETE FROM {table.name} WHERE EXISTS (SELECT 1 FROM {staging.name} s WHERE {same_key})",
+            f"INSERT INTO {table.name} ({columns}) SELECT DISTINCT {columns} FROM {staging.name}",
+        ]
+
     def _stored_near(self, table: SqlTable, rows: DataFrame) -> DataFrame:
         """The stored rows that could clash with these: those within their range of the table's split column."""
         if table.split_by is None:

@@ -58,13 +58,6 @@ class Folder:
         """Create the folder if it is missing."""
         self._fs.mkdirs(self._root)
 
-    def create_temporary(self, prefix: str) -> str:
-        """Create a subfolder with a new, random name that is removed when the application ends."""
-        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return made.toString()
-
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -73,3 +66,17 @@ class Folder:
 
     def _name_of(self, status) -> str:
         return status.getPath().toString().removeprefix(f"{self.path}/")
+
+
+class TemporaryFolder(Folder):
+    """A folder that this object creates under a new, random name. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._root)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

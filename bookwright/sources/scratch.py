@@ -1,21 +1,44 @@
-"""Working space in the cluster's shared checkpoint folder, which outlives any executor."""
+"""Working space in the cluster's shared checkpoint folder, which outlives any executor.
+
+These randomly named folders are the only thing that the library ever removes.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.session import is_single_process
-from bookwright.sources.folders import Folder
+from bookwright.sources.folders import TemporaryFolder, escape_glob
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_folders")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new, empty folder under ``spark.checkpoint.dir``. It lasts as long as the `scratch_scope` or application."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_single_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).create_temporary(f"bookwright-{purpose}")
+    folder = TemporaryFolder(spark, shared, f"bookwright-{purpose}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the working space taken inside a block or a decorated function, so that long runs do not pile it up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -26,4 +49,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))

@@ -9,16 +9,15 @@ as they were and running readers are never disturbed. A store has one writer at
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bookwright.session import run_together
 from bookwright.sources.folders import Folder, escape_glob
 
 T = TypeVar("T")
@@ -161,10 +160,8 @@ class Transaction:
         self._batches[stream] = batch_no
 
     def together(self, *writes: Callable[[], T]) -> list[T]:
-        """Run writes to different tables side by side, so that small ones do not leave the cluster idle."""
-        with ThreadPoolExecutor(len(writes)) as pool:
-            running = [pool.submit(inheritable_thread_target(self.store.spark)(write)) for write in writes]
-            return [write.result() for write in running]
+        """Run writes side by side. No two of them may go to the same table."""
+        return run_together(self.store.spark, *writes)
 
     def _write(self, table: str, rows: DataFrame, layout: Layout) -> "Written":
         table_path, name = f"{self.store.folder.path}/{table}", self._new_name()

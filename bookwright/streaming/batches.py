@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bookwright.sources.scratch import materialize
+from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore, Transaction
 
 
@@ -32,7 +32,7 @@ def start_batches(
     def commit(batch: DataFrame, batch_no: int) -> None:
         store.refresh()
         if not store.has_batch(name, batch_no):
-            with store.transaction() as tx:
+            with scratch_scope(), store.transaction() as tx:
                 apply(tx, batch)
                 tx.mark_batch(name, batch_no)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookwright.book.current import BOOK_COLUMNS, newest_per_level
 from bookwright.book.history import HISTORY_COLUMNS, RECEIPT_ORDER, as_level_rows, build_versions, is_open
-from bookwright.book.rows import clean_updates, first_snapshot, heavy_levels, rejected_updates
+from bookwright.book.rows import clean_updates, heavy_levels, seed_levels, sift_updates
 from bookwright.jobs.load import BOOK_LAYOUT
 from bookwright.operators.frames import stack
 from bookwright.schemas import LEVEL, VERSION
@@ -27,12 +27,13 @@ def start_book(
     """Keep each level's row with the highest id. The first batch also brings in each ticker's oldest snapshot."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        rows = clean_updates(batch).withColumn("is_seed", F.lit(False))
+        clean, rejected = sift_updates(batch)
+        rows = clean.withColumn("is_seed", F.lit(False))
         if not store.has(LIVE_BOOK):
-            rows = stack([rows, first_snapshot(snapshots).withColumn("is_seed", F.lit(True))])
+            rows = stack([rows, seed_levels(snapshots).withColumn("is_seed", F.lit(True))])
         tx.together(
             partial(merge_into, tx, LIVE_BOOK, rows, BOOK_LAYOUT, newest_per_level),
-            partial(tx.append, REJECTS, rejected_updates(batch)),
+            partial(tx.append, REJECTS, rejected),
         )
 
     return start_batches(updates, store, LIVE_BOOK, apply, trigger_seconds)
@@ -59,7 +60,7 @@ def start_history(
         if store.has(OPEN):
             versions, untouched = _replay_touched_levels(tx, new, seen, closed)
         else:
-            versions = materialize(build_versions(first_snapshot(snapshots), new, heavy_levels(new)))
+            versions = materialize(build_versions(seed_levels(snapshots), new, heavy_levels(new)))
             untouched = versions.limit(0)
         tx.together(
             partial(closed.append, versions.where(~is_open())),

@@ -39,7 +39,8 @@ def update(update_id, price, quantity, seconds=0.0, file="l2_A_1.feather", ticke
 
 
 def snapshot(update_id, price, quantity, seconds=0.0, ticker="A", side="BID") -> tuple:
-    return f"l2s_{ticker}_{update_id}.feather", ticker, side, price, quantity, at(seconds).replace(tzinfo=None), update_id
+    received = at(seconds).replace(tzinfo=None)
+    return f"l2s_{ticker}_{update_id}.feather", ticker, side, price, quantity, received, update_id
 
 
 def message(seq, feed, seconds, ticker="A", delay=0.25, **data) -> tuple:

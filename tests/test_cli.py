@@ -12,6 +12,7 @@ from bookwright.sources.store import TableStore
 from bookwright.streaming import candles
 from bookwright.streaming import collect as stream_collect
 from tests.compare import assert_matches
+from tests.rows import at, message, values, write_tables
 
 
 @pytest.mark.parametrize(
@@ -37,11 +38,22 @@ from tests.compare import assert_matches
 def test_options_reach_the_job(spark, awkward_dir, tmp_path, monkeypatch, command, module, job, expected):
     signature, stand_in = inspect.signature(getattr(module, job)), create_autospec(getattr(module, job))
     monkeypatch.setattr(module, job, stand_in)
-    cli.main([*command.split(), "--folder" if "folder" in command else "--data", awkward_dir, "--target", str(tmp_path)])
+    source = "--folder" if "folder" in command else "--data"
+    cli.main([*command.split(), source, awkward_dir, "--target", str(tmp_path)])
     passed = signature.bind(*stand_in.call_args.args, **stand_in.call_args.kwargs).arguments
     assert {name: passed[name] for name in expected} == expected
 
 
+def test_ingest_takes_one_ticker_from_text_lines(spark, tmp_path):
+    rows = [message(seq, "trade", seq * 50, ticker, t=seq, p="1", q="1", m=True) for seq, ticker in enumerate("AAAB")]
+    (lines := tmp_path / "lines").mkdir()
+    (lines / "landed.txt").write_text("\n".join("\t".join(map(str, row)) for row in rows))
+    places = ["--data", write_tables(tmp_path / "data"), "--lines", str(lines), "--target", str(tmp_path / "out")]
+    cli.main(["ingest", *places, "--ticker", "A", "--batch-seconds", "60"])
+    stored = TableStore(spark, str(tmp_path / "out")).read("trade")
+    assert values(stored, "trade_id", "batch_start") == [(0, at(0)), (1, at(0)), (2, at(60))]
+
+
 def test_follow_keeps_a_table(spark, awkward_dir, tmp_path):
     cli.main(["follow", "--table", "candles", "--data", awkward_dir, "--target", str(tmp_path)])
     assert_matches(candles.read_candles(TableStore(spark, str(tmp_path))), awkward_dir, "stream_candles")

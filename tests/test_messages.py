@@ -30,7 +30,8 @@ REASONS = [
     (TRADE + "]}", "bad_json"),
     (TRADE + TRADE, "bad_json"),
     (f"{TRADE},{TRADE}", "bad_json"),
-    (TRADE + ',{"seal":0}', "bad_json"),
+    (TRADE + ',{"seal":true}', "bad_json"),
+    (f'{TRADE}],"items":[{TRADE}', "bad_json"),
     (TRADE.replace('"', "'"), "bad_json"),
     (TRADE.replace("true", "true,"), "bad_json"),
     (TRADE.replace(":7", ":07"), "bad_json"),
@@ -128,6 +129,14 @@ def test_the_repeated_autumn_hour_has_one_text_and_two_instants(spark):
     assert times == [(at(0), "2024-11-03 01:50:00.000000"), (at(3_600), "2024-11-03 01:50:00.000000")]
 
 
+def test_texts_come_back_unchanged_however_their_quotes_are_escaped(spark):
+    names = [" a@b ", 'a@"b" c', 'a@b" ', "a@\\é"]
+    payloads = [json.dumps({"stream": name}) for name in names]
+    payloads += [payload.replace(r'\"', r"\u0022") for payload in payloads]
+    rows = frame(spark, "feed_messages", [(seq, "A", at(0), payload) for seq, payload in enumerate(payloads)])
+    assert values(messages.route(rows), "seq", "stream_name") == list(enumerate(names * 2))
+
+
 def test_funding_keys_can_be_chosen(spark):
     rows = frame(spark, "funding_messages", [(1, "A", at(0), '{"p":"2","P":"3","r":"-0.5"}')])
     rates = funding.exact_funding(rows, funding.FundingKeys("p", "P", "r"))

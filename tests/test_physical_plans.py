@@ -29,6 +29,8 @@ def test_decoding_parses_once_in_the_jvm_and_lets_a_ticker_filter_reach_the_scan
     [
         ("trade_bars", 1),
         ("trade_id_gaps", 1),
+        # Its messages are decoded and materialized while the plan is built.
+        ("depth_sequence_gaps", 0),
         ("rolling_bands", 1),
         ("agg_trade_reconciliation", 2),
         ("large_trade_impact", 2),
@@ -42,6 +44,8 @@ def test_ordered_scans_parse_each_feed_once_and_pair_no_rows(spark, small_dir, n
 
 def test_the_history_is_one_shuffle_and_one_sort_of_the_updates(spark, small_dir):
     plan = final_plan(PLANS["scd2_history"](spark, small_dir))
-    assert len(re.findall(r"Exchange hashpartitioning\(px_00", plan)) == 1
-    assert len(re.findall(r"\bSort \[", plan)) == 1
+    # The branch that reduces the snapshots to a seed is the one drawn with colons.
+    path_of_updates = "\n".join(line for line in plan.splitlines() if not line.lstrip().startswith(":"))
+    assert "l2_updates" in path_of_updates
+    assert path_of_updates.count("Exchange ") == path_of_updates.count(" Sort [") == 1
     assert "source_file" not in re.search(r"ReadSchema: .*timestampevent.*", plan)[0]

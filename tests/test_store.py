@@ -1,10 +1,14 @@
 """Stored tables change together or not at all, and nothing is ever deleted."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
+from bookwright.session import run_together
 from bookwright.sources.journal import Journal
-from bookwright.sources.scratch import materialize
+from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore
 from tests.rows import values
 
@@ -65,3 +69,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     if shared is None:
         spark.sparkContext.setCheckpointDir(shared := str(tmp_path))
     assert all(shared.removeprefix("file://") in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_frees_only_the_working_space_taken_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = run_together(spark, lambda: materialize(outside))
+        files = [Path(urlparse(name).path) for name in inside.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert outside.count() == 3
