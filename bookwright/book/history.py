@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookwright.book.rows import clean_updates, heavy_levels, seed_levels
+from bookwright.book.rows import clean_updates, heavy_raw_levels, seed_levels
 from bookwright.functions.times import open_end, time_text
 from bookwright.operators.frames import finest_first, first_per_key, stack
 from bookwright.operators.heavy_keys import HeavyKeys
@@ -30,7 +30,7 @@ RECEIPT_ORDER = ("ts_p", "qx_00", "ts_e")
 
 def rebuild_history(snapshots: DataFrame, updates: DataFrame) -> DataFrame:
     """The authoritative history from raw snapshot and update rows, whatever order they arrived in."""
-    return build_versions(seed_levels(snapshots), clean_updates(updates), heavy_levels(updates))
+    return build_versions(seed_levels(snapshots), clean_updates(updates), heavy_raw_levels(updates))
 
 
 def build_versions(

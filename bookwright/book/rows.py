@@ -139,14 +139,17 @@ def import_collector_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def heavy_levels(updates: DataFrame, to_levels: Callable[[DataFrame], DataFrame] | None = None) -> HeavyKeys | None:
-    """The levels with too many updates for one task, from rows that are cheap to scan.
+def heavy_levels(rows: DataFrame, to_levels: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> HeavyKeys | None:
+    """The levels with too many rows for one task.
 
-    These are raw or clean update rows, or anything that ``to_levels`` turns into rows with the level columns.
+    Pass rows that are cheap to scan. If they lack the level columns, ``to_levels`` derives them from a sample.
     """
-    if to_levels:
-        return find_heavy_keys(updates, lambda sample: to_levels(sample).select(*LEVEL))
-    return find_heavy_keys(updates, lambda sample: sample.select(*(LEVEL if "px_00" in sample.columns else _level())))
+    return find_heavy_keys(rows, lambda sample: to_levels(sample).select(*LEVEL))
+
+
+def heavy_raw_levels(updates: DataFrame) -> HeavyKeys | None:
+    """`heavy_levels` of raw update rows, which are not validated for this."""
+    return heavy_levels(updates, lambda sample: sample.select(_level()))
 
 
 def _level() -> list[Column]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bookwright.book.history import RECEIPT_ORDER, build_versions
 from bookwright.book.periods import live_levels
-from bookwright.book.rows import clean_snapshots, clean_updates, heavy_levels, seed_levels
+from bookwright.book.rows import clean_snapshots, clean_updates, heavy_raw_levels, seed_levels
 from bookwright.operators.frames import first_per_key, stack
 from bookwright.operators.ordered_joins import asof_join
 from bookwright.operators.sequences import by_id
@@ -36,7 +36,7 @@ def resynced_history(snapshots: DataFrame, updates: DataFrame) -> DataFrame:
     their price are emptied. Those are only known after a first replay, so there are two.
     """
     seed = seed_levels(snapshots).withColumn("is_update", F.lit(False))
-    stated, heavy = _later_levels(snapshots), heavy_levels(updates)
+    stated, heavy = _later_levels(snapshots), heavy_raw_levels(updates)
 
     def replay(*corrections: DataFrame) -> DataFrame:
         rows = stack([clean_updates(updates).withColumn("is_update", F.lit(True)), *corrections])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bookwright.book.current import upsert_book
 from bookwright.book.history import HISTORY_COLUMNS, build_versions
-from bookwright.book.rows import blank_updates, clean_snapshots, clean_updates, heavy_levels, seed_levels
+from bookwright.book.rows import blank_updates, clean_snapshots, clean_updates, heavy_raw_levels, seed_levels
 from bookwright.functions.amounts import amount_value, is_amount
 from bookwright.functions.times import HOUR
 from bookwright.operators.frames import stack
@@ -33,11 +33,22 @@ def at_levels(rows: DataFrame, levels: DataFrame) -> DataFrame:
     return rows.join(levels, list(LEVEL), "left_semi")
 
 
+def raw_rows_at(rows: DataFrame, levels: DataFrame) -> DataFrame:
+    """The raw update rows at the given levels, materialized so that only they are validated."""
+    is_named = [
+        rows["ticker"] == levels["ticker"],
+        F.upper(rows["side"]) == levels["side"],
+        amount_value(rows["price"]) == levels["px_00"],
+    ]
+    return materialize(rows.join(levels, is_named, "left_semi"))
+
+
 def trace_levels(snapshots: DataFrame, updates: DataFrame, watch_list: DataFrame) -> DataFrame:
     """For each watched level, its rows in the raw tables and its state in the loaded book."""
     levels = watched_levels(watch_list)
-    changes = materialize(at_levels(clean_updates(updates), levels))
-    book = upsert_book(at_levels(seed_levels(snapshots), levels), changes, at_levels(blank_updates(updates), levels))
+    watched = raw_rows_at(updates, levels)
+    changes = clean_updates(watched)
+    book = upsert_book(at_levels(seed_levels(snapshots), levels), changes, blank_updates(watched))
     sightings = stack(
         [
             levels,
@@ -59,7 +70,8 @@ def trace_levels(snapshots: DataFrame, updates: DataFrame, watch_list: DataFrame
 def level_timelines(snapshots: DataFrame, updates: DataFrame, watch_list: DataFrame) -> DataFrame:
     """The versions of the watched levels, numbered (``step_no``) in the order in which they ended."""
     levels = watched_levels(watch_list)
-    changes = materialize(at_levels(clean_updates(updates), levels))
-    versions = build_versions(at_levels(seed_levels(snapshots), levels), changes, heavy_levels(changes))
+    watched = raw_rows_at(updates, levels)
+    seed = at_levels(seed_levels(snapshots), levels)
+    versions = build_versions(seed, clean_updates(watched), heavy_raw_levels(watched))
     by_end = by_time(LEVEL, "scd_to_date", "lastupdateid", seconds=HOUR)
     return accumulate(materialize(versions.select(*HISTORY_COLUMNS)), by_end, step_no=row_number())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bookwright.book import history
 from bookwright.book.history import HISTORY_COLUMNS
-from bookwright.book.rows import clean_updates, heavy_levels
+from bookwright.book.rows import clean_updates, heavy_levels, heavy_raw_levels
 from bookwright.feeds import responses as book_responses
 from bookwright.feeds.messages import ENVELOPE, decode
 from bookwright.feeds.tables import depth_levels
@@ -65,8 +65,8 @@ def merge_updates(store: TableStore, updates: DataFrame) -> DataFrame:
     """
     with store.transaction() as tx:
         in_force = read_open(store).join(updates.select("ticker").distinct(), "ticker", "left_semi")
-        merged = history.build_versions(history.as_level_rows(in_force), clean_updates(updates), heavy_levels(updates))
-        merged = materialize(merged)
+        seed = history.as_level_rows(in_force)
+        merged = materialize(history.build_versions(seed, clean_updates(updates), heavy_raw_levels(updates)))
         extend(tx, merged)
     return history.merge_changes(merged)
 

@@ -1,8 +1,8 @@
 """The loaders: seed a stored book and history from snapshots, then replay update files into them.
 
 A run is one transaction, so book, history and the list of loaded files always agree. The history is laid out by
-ticker and by the load that closed a version. A load therefore reads and rewrites only the open versions of the
-tickers that it touches, however long their past is.
+ticker and by the load that closed a version. A load therefore reads only open versions, and rewrites only those
+of the tickers that it touches, however long their past is.
 """
 
 from functools import partial
@@ -23,9 +23,11 @@ from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore, Transaction
 
 BOOK, SEEDS = "book", "seeds"
-LOADED_UPDATES, LOADED_FILES = "loaded_updates", "loaded_files"
 REJECTED_SNAPSHOTS, REJECTED_UPDATES = "rejected_snapshots", "rejected_updates"
 
+# The pairs of file and ticker that have been replayed, and the Feather files that need not even be opened again.
+LOADED_UPDATES, LOADED_FILES = "loaded_updates", "loaded_files"
+
 BOOK_LAYOUT = Layout(("ticker",), sort_by=("side", "px_00"))
 
 
@@ -75,14 +77,13 @@ def load_updates(
 def load_files(
     files: DataFrame, target: str, version: str, reset: bool = False, ticker: str | None = None
 ) -> TableStore:
-    """Run both loaders on landed Feather files. With ``reset``, everything stored is set aside and replayed.
+    """Run both loaders on landed Feather files. With ``reset``, what is stored is set aside first and replayed.
 
     An unreadable file is logged and skipped, and tried again by the next run.
     """
     store = TableStore(files.sparkSession, target)
     if reset:
-        with store.transaction() as tx:
-            tx.clear(*store.tables)
+        reset_store(store, ticker)
     with run_log.logged_to(store.spark, target, version) as log, store.transaction() as tx:
         if store.has(LOADED_FILES):
             done = store.read(LOADED_FILES).where(F.isnull("only_ticker") | (F.col("only_ticker") == F.lit(ticker)))
@@ -97,7 +98,19 @@ def load_files(
     return store
 
 
-def applied_counts(start: DataFrame, versions: DataFrame) -> DataFrame:
+def reset_store(store: TableStore, ticker: str | None = None) -> None:
+    """Forget what the loaders have stored for one ticker or for all. No file is deleted, and the log stays."""
+    with store.transaction() as tx:
+        for table in store.tables:
+            if ticker is None or table == LOADED_FILES:
+                tx.clear(table)
+            elif table in (BOOK, history_table.HISTORY):
+                tx.clear_partition(table, ticker)
+            elif table in (SEEDS, LOADED_UPDATES, REJECTED_SNAPSHOTS, REJECTED_UPDATES):
+                tx.replace(table, store.read(table).where(~F.col("ticker").eqNullSafe(ticker)))
+
+
+def _applied_counts(start: DataFrame, versions: DataFrame) -> DataFrame:
     """The versions that each update id inserted and closed, from a replay's starting levels and its outcome.
 
     Every version but the starting ones was inserted, and every version but a level's first closed another.
@@ -123,7 +136,7 @@ def _replay(tx: Transaction, snapshots: DataFrame, updates: DataFrame) -> list[D
         lambda: book_rows.sift_updates(updates),
         lambda: materialize(book_rows.seed_levels(snapshots)),
         lambda: tx.append(LOADED_UPDATES, updates.select("source_file", "ticker").distinct()).read(),
-        lambda: book_rows.heavy_levels(updates),
+        lambda: book_rows.heavy_raw_levels(updates),
     )
 
     book = in_force = seed
@@ -138,7 +151,7 @@ def _replay(tx: Transaction, snapshots: DataFrame, updates: DataFrame) -> list[D
         lambda: tx.append(REJECTED_UPDATES, rejected),
         *_seed_records(tx, snapshots, seed),
     )
-    return [run_log.files_read(files), run_log.updates_applied(applied_counts(in_force, versions.read()))]
+    return [run_log.files_read(files), run_log.updates_applied(_applied_counts(in_force, versions.read()))]
 
 
 def _seed_records(tx: Transaction, snapshots: DataFrame, seed: DataFrame) -> list[partial]:

@@ -39,7 +39,7 @@ def find_heavy_keys(rows: DataFrame, to_keys: Callable[[DataFrame], DataFrame])
     spark = rows.sparkSession
     limit = max_group_rows(spark)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    keys = to_keys(rows.sample(fraction, seed=1))
+    keys = to_keys(rows.sample(fraction=fraction, seed=1))
     largest = (
         keys.groupBy(keys.columns)
         .count()

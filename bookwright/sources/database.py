@@ -58,6 +58,11 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
+    def __post_init__(self) -> None:
+        # JDBC renders instants in the JVM's zone, where the open end can overflow and autumn hours collide.
+        if self.spark._jvm.java.time.ZoneId.systemDefault().normalized().getId() != "Z":
+            raise RuntimeError("Database jobs need all of Spark's JVMs to run with -Duser.timezone=UTC")
+
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database | None":
         """The database at ``spark.bookwright.jdbc.url``. Other settings with that prefix are its properties."""

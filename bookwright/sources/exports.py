@@ -69,7 +69,9 @@ def read_feather(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read exported CSV files, with each row's ``source_file``. A malformed line fails the read."""
-    reader = spark.read.schema(schema).options(pathGlobFilter="*.csv", multiLine=True, mode="FAILFAST", **_CSV_OPTIONS)
+    # With a null marker that never occurs, an empty field is null but a quoted empty string stays a string.
+    options = {"pathGlobFilter": "*.csv", "multiLine": True, "mode": "FAILFAST", "nullValue": "\0", **_CSV_OPTIONS}
+    reader = spark.read.schema(schema).options(**options)
     return reader.csv(escape_glob(folder)).select(F.col("_metadata.file_name").alias("source_file"), *schema.names)
 
 

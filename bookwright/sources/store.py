@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -155,6 +156,13 @@ class Transaction:
         for table in tables:
             self._tables.pop(table, None)
 
+    def clear_partition(self, table: str, value: str) -> None:
+        """Forget the rows with one value of the first partition column, in a table kept by `replace_partitions`."""
+        if table in self._tables:
+            entry = self._tables[table]
+            unwanted = f"{entry['partition_by'][0]}={value}"
+            entry["folders"] = [name for name in entry["folders"] if unquote(name.split("/")[1]) != unwanted]
+
     def mark_batch(self, stream: str, batch_no: int) -> None:
         """Record that this transaction holds a stream's batch."""
         self._batches[stream] = batch_no
@@ -180,15 +188,17 @@ class Transaction:
         return f"commit={self.number}_{uuid.uuid4().hex[:12]}"
 
 
+@dataclass(frozen=True)
 class Written:
     """The files of one write."""
 
-    def __init__(self, spark: SparkSession, table_path: str, entry: dict) -> None:
-        self._spark, self.table_path, self.entry = spark, table_path, entry
+    spark: SparkSession
+    table_path: str
+    entry: dict
 
     def read(self) -> DataFrame:
         """The rows of this write alone."""
-        return _scan(self._spark, self.table_path, self.entry)
+        return _scan(self.spark, self.table_path, self.entry)
 
 
 def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -114,7 +114,7 @@ def test_local_times_that_repeat_or_are_skipped_take_the_earlier_offset(spark):
 
 
 def test_an_export_loses_nothing_and_a_rerun_replaces_it(spark, tmp_path):
-    texts = [" padded ", 'a,"b"', "two\nlines", "É\\", None]
+    texts = [" padded ", 'a,"b"', "two\nlines", "É\\", "", None]
     rows = spark.createDataFrame([(text, at(1e-6)) for text in texts], ["Text", "time"])
     rows = rows.selectExpr("*", "9999999999.99999999 AS amount")
     export.export_table(rows.limit(1), str(tmp_path))

@@ -9,7 +9,7 @@ import pytest
 from bookwright.book.current import loaded_book
 from bookwright.book.history import rebuild_history, with_text_dates
 from bookwright.book.replay import replay_history
-from bookwright.book.rows import heavy_levels, prepare_updates
+from bookwright.book.rows import heavy_raw_levels, prepare_updates
 from bookwright.functions.times import OPEN_END
 from tests.rows import at, frame, snapshot, update, utc_text, values
 
@@ -91,7 +91,7 @@ def test_split_levels_equal_a_sequential_replay(splitting_spark, lateness):
     rows = [*distinct.values(), update(5, "4", "1")]
     seed = [snapshot(100 * 300_000, "1", "2")]
     snapshots, updates = _tables(splitting_spark, seed, rows)
-    assert values(heavy_levels(updates).keys, "px_00") == [(1,), (2,), (3,)]
+    assert values(heavy_raw_levels(updates).keys, "px_00") == [(1,), (2,), (3,)]
 
     columns = ("px_00", "lastupdateid", "qx_00", "previous_qty", "closed_by")
     in_file_order = sorted(rows, key=lambda row: (row[0], row[6]))

@@ -92,6 +92,17 @@ def test_a_folder_load_retries_damaged_files_and_a_reset_replays_in_name_order(s
     ]
 
 
+def test_resetting_one_ticker_leaves_the_others_loaded(spark, tmp_path):
+    def run(quantity: str):
+        rows = frame(spark, "l2_updates", [update(2, "5", quantity, ticker=ticker) for ticker in ("A/%", "B")])
+        return load.load_updates(frame(spark, "l2_snapshots", []), rows, str(tmp_path), "v")
+
+    load.reset_store(run("1"), "A/%")
+    store = run("2")
+    for table in (store.read(load.BOOK), history_table.read(store)):
+        assert values(table, "ticker", "qx_00") == [("A/%", 2), ("B", 1)]
+
+
 def test_a_merge_leaves_one_open_version_per_level_and_can_be_repeated(book_files, tmp_path):
     snapshots, rows = book_files
     earlier, batch = rows.where("lastupdateid < 50000000"), rows.where("lastupdateid >= 50000000")
