@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bookwright.book.audit import audit
 from bookwright.book.history import HISTORY_COLUMNS, rebuild_history, with_text_dates
 from bookwright.jobs import collect, database_load, export, history_table, load, updates
 from bookwright.plans import catalogue
@@ -55,7 +56,14 @@ _OPTIONS = {
 
 
 def ingest(
-    spark: SparkSession, data, target, version="v1", batch_seconds=3600, ticker=None, lines=None, every=None
+    spark: SparkSession,
+    data: str,
+    target: str,
+    version: str = "v1",
+    batch_seconds: int = 3600,
+    ticker: str | None = None,
+    lines: str | None = None,
+    every: int | None = None,
 ) -> None:
     """Stream messages and downloaded books into one table per feed."""
     messages = stream_message_lines(spark, lines) if lines else stream_table(spark, data, "feed_messages")
@@ -64,58 +72,72 @@ def ingest(
     stream_collect.start_ingest(*streams, thresholds, store, version, batch_seconds, ticker, every).awaitTermination()
 
 
-def collect_throttled(spark: SparkSession, data, target, version="v1", throttle_seconds=300) -> None:
+def collect_throttled(
+    spark: SparkSession, data: str, target: str, version: str = "v1", throttle_seconds: int = 300
+) -> None:
     """Store all feeds, thinning the depth messages."""
     inputs = read_tables(spark, data, "feed_messages", "thresholds")
     collect.throttled_collect(*inputs, target, version, throttle_seconds)
 
 
-def collect_by_count(spark: SparkSession, data, target, batch_size=120) -> None:
+def collect_by_count(spark: SparkSession, data: str, target: str, batch_size: int = 120) -> None:
     """Export depth, partial-book and funding messages in batches of equal size."""
     inputs = read_tables(spark, data, "feed_messages", "book_responses", "funding_messages")
     collect.collect_count_batches(*inputs, target, batch_size)
 
 
-def export_large_orders(spark: SparkSession, data, target, export_minutes=120, every=None) -> None:
+def export_large_orders(
+    spark: SparkSession, data: str, target: str, export_minutes: int = 120, every: int | None = None
+) -> None:
     """Stream large aggregate trades and liquidations into an export."""
     messages, thresholds = stream_table(spark, data, "feed_messages"), read_table(spark, data, "thresholds")
     stream_collect.start_large_order_export(messages, thresholds, target, export_minutes, every).awaitTermination()
 
 
-def export_snapshots(spark: SparkSession, data, target, version="v1", ticker=None) -> None:
+def export_snapshots(
+    spark: SparkSession, data: str, target: str, version: str = "v1", ticker: str | None = None
+) -> None:
     """Write each downloaded book as a Feather and a CSV file, and print their folder."""
     store = export.export_snapshots(read_table(spark, data, "book_responses"), target, version, ticker)
     print(*store.locations(export.SNAPSHOTS))
 
 
-def export_history(spark: SparkSession, data, target) -> None:
+def export_updates(spark: SparkSession, data: str, target: str, version: str = "v1", ticker: str | None = None) -> None:
+    """Write depth messages as Feather update files for the loaders, and print their folder."""
+    store = export.export_update_files(read_table(spark, data, "feed_messages"), target, version, ticker=ticker)
+    print(*store.locations(export.UPDATES))
+
+
+def export_history(spark: SparkSession, data: str, target: str) -> None:
     """Write the whole history as Feather and as CSV files, and print the two folders."""
     store = export.export_table(with_text_dates(_history(spark, data).select(*HISTORY_COLUMNS)), target)
     for name in export.FORMATS:
         print(*store.locations(name))
 
 
-def load_snapshots(spark: SparkSession, data, target, version="v1", ticker=None) -> None:
+def load_snapshots(spark: SparkSession, data: str, target: str, version: str = "v1", ticker: str | None = None) -> None:
     """Seed the stored book and history from each ticker's oldest snapshot."""
     load.load_snapshots(read_table(spark, data, "l2_snapshots"), target, version, ticker)
 
 
-def load_updates(spark: SparkSession, data, target, version="v1", ticker=None) -> None:
+def load_updates(spark: SparkSession, data: str, target: str, version: str = "v1", ticker: str | None = None) -> None:
     """Replay the update files that are not loaded yet into the stored book and history."""
     load.load_updates(*read_tables(spark, data, "l2_snapshots", "l2_updates"), target, version, ticker)
 
 
-def load_folder(spark: SparkSession, folder, target, version="v1", reset=False, ticker=None) -> None:
+def load_folder(
+    spark: SparkSession, folder: str, target: str, version: str = "v1", reset: bool = False, ticker: str | None = None
+) -> None:
     """Seed and replay from a folder of snapshot and update Feather files."""
     load.load_files(read_landed_folder(spark, folder), target, version, reset, ticker)
 
 
-def load_messages(spark: SparkSession, data, target) -> None:
+def load_messages(spark: SparkSession, data: str, target: str) -> None:
     """Build the stored history straight from downloaded books and depth messages."""
     history_table.build_from_messages(*read_tables(spark, data, "feed_messages", "book_responses"), target)
 
 
-def load_database(spark: SparkSession, data, version="v1") -> None:
+def load_database(spark: SparkSession, data: str, version: str = "v1") -> None:
     """Seed and replay into the SQL database that the spark.bookwright.jdbc.* settings name."""
     database = Database.from_session(spark)
     if database is None:
@@ -124,38 +146,51 @@ def load_database(spark: SparkSession, data, version="v1") -> None:
     database_load.load_updates(read_table(spark, data, "l2_updates"), database, version)
 
 
-def store_updates(spark: SparkSession, data, target) -> None:
+def store_updates(spark: SparkSession, data: str, target: str) -> None:
     """Append the updates that the target does not hold yet."""
     updates.insert_new_updates(read_table(spark, data, "l2_updates"), target)
 
 
-def merge_history(spark: SparkSession, data, target) -> None:
+def merge_history(spark: SparkSession, data: str, target: str) -> None:
     """Merge a batch of updates into the stored history in id order."""
     history_table.merge_updates(TableStore(spark, target), read_table(spark, data, "l2_updates"))
 
 
-def repair_history(spark: SparkSession, data, target) -> None:
+def repair_history(spark: SparkSession, data: str, target: str) -> None:
     """Correct what late files did to the stored history."""
     history_table.repair(TableStore(spark, target), _history(spark, data))
 
 
-def compact_history(spark: SparkSession, target) -> None:
+def compact_history(spark: SparkSession, target: str) -> None:
     """Merge the many small partitions that frequent loads leave in the stored history."""
     history_table.compact(TableStore(spark, target))
 
 
-def publish_history(spark: SparkSession, data, target) -> None:
+def publish_history(spark: SparkSession, data: str, target: str) -> None:
     """Write history and book laid out by ticker and date."""
     history_table.publish(_history(spark, data), target)
 
 
-def watch_folder(spark: SparkSession, folder, target, every=None) -> None:
+def audit_store(spark: SparkSession, target: str) -> None:
+    """Check a stored book against its history, and show the sides with the most drift."""
+    store = TableStore(spark, target)
+    audit(history_table.read(store), store.read(load.BOOK)).orderBy("n_drifted", ascending=False).show(truncate=False)
+
+
+def tables(spark: SparkSession, target: str) -> None:
+    """List the tables and exports under a target, with the number of folders that hold each."""
+    store = TableStore(spark, target)
+    for name in sorted(store.tables):
+        print(f"{name:28} {len(store.locations(name))}")
+
+
+def watch_folder(spark: SparkSession, folder: str, target: str, every: int | None = None) -> None:
     """Take in each update file of a folder exactly once."""
     files = stream_landed_folder(spark, folder)
     stream_collect.start_file_intake(files, TableStore(spark, target), every).awaitTermination()
 
 
-def follow(spark: SparkSession, table, data, target, every=None) -> None:
+def follow(spark: SparkSession, table: str, data: str, target: str, every: int | None = None) -> None:
     """Keep one table current from the stream of updates or of messages."""
     start, *needs = _FOLLOWERS[table]
     inputs = [(stream_table if name in _STREAMED else read_table)(spark, data, name) for name in needs]
@@ -168,7 +203,7 @@ def plans() -> None:
         print(f"{name:28} {inspect.getdoc(plan)}")
 
 
-def run(spark: SparkSession, plan, data, target=None) -> None:
+def run(spark: SparkSession, plan: str, data: str, target: str | None = None) -> None:
     """Run one plan, and write its result as Parquet to a new folder or else show its first rows."""
     if plan not in catalogue():
         raise SystemExit(f"There is no plan named {plan}")
@@ -185,6 +220,7 @@ _COMMANDS = (
     collect_by_count,
     export_large_orders,
     export_snapshots,
+    export_updates,
     export_history,
     load_snapshots,
     load_updates,
@@ -196,6 +232,8 @@ _COMMANDS = (
     repair_history,
     compact_history,
     publish_history,
+    audit_store,
+    tables,
     watch_folder,
     follow,
     plans,

@@ -2,21 +2,24 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookwright.feeds import responses as book_responses
 from bookwright.feeds.ladders import ladder_entries
+from bookwright.feeds.tables import depth_levels
 from bookwright.functions.amounts import amount_value, total
-from bookwright.functions.times import OPEN_END, time_text
+from bookwright.functions.times import MINUTE, OPEN_END, eastern_text_with_zone, time_text, window_start
 from bookwright.jobs import run_log
 from bookwright.operators.frames import for_ticker, stack
 from bookwright.sources.exports import read_csv, read_feather, write_csv, write_feather, write_named_files
+from bookwright.sources.feather import UPDATE_FILES, decode_files, stored_rows
 from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import TableStore
+from bookwright.sources.tables import read_landed_folder
 
-SNAPSHOTS = "snapshots"
+SNAPSHOTS, UPDATES = "snapshots", "updates"
 FORMATS = ("feather", "csv")
 
 # The columns that the loaders expect in a snapshot file.
@@ -69,8 +72,7 @@ def export_snapshots(responses: DataFrame, output: str, version: str, ticker: st
     with run_log.logged_to(store.spark, output, version) as log, store.transaction() as tx:
         downloads = book_responses.of_endpoint(for_ticker(responses, ticker), book_responses.DOWNLOADED)
         decoded = materialize(book_responses.decode_responses(downloads))
-        minute = F.date_format("ts_p", "yyyyMMdd_HHmm")
-        stem = F.url_encode(F.concat_ws("_", F.lit("l2s"), "ticker", F.lit(version), minute, "response_id"))
+        stem = _file_stem("l2s", version, "ts_p", F.col("response_id"))
         # Flattening needs no shuffle, so each book's rows stay together and in ladder order.
         levels = ladder_entries(book_responses.books(decoded).withColumn("file_stem", stem))
         received = F.col("ts_p").cast("timestamp_ntz")
@@ -86,17 +88,55 @@ def snapshot_control_totals(store: TableStore) -> DataFrame:
     """Counts and sums of each exported snapshot, from its Feather file and from its CSV file."""
     (folder,) = store.locations(SNAPSHOTS)
     schema = StructType.fromDDL(SNAPSHOT_FILE_SCHEMA)
-    feather, csv = (_READERS[name](store.spark, folder, schema) for name in FORMATS)
-    quantity = total(amount_value(F.col("Quantity")))
+    lower_case = {name: name.lower() for name in schema.names}
+    feather, csv = (_READERS[name](store.spark, folder, schema).withColumnsRenamed(lower_case) for name in FORMATS)
+    quantity = total(amount_value(F.col("quantity")))
 
     def by_response(per_file: DataFrame) -> DataFrame:
         response_id = F.regexp_extract("source_file", r"_(-?\d+)\.\w+$", 1).cast("bigint")
         return per_file.withColumn("response_id", response_id).drop("source_file")
 
     in_feather = feather.groupBy("source_file", "ticker", "lastupdateid").agg(
-        F.count_if(F.col("Side") == "BID").alias("n_bids"),
-        F.count_if(F.col("Side") == "ASK").alias("n_asks"),
+        F.count_if(F.col("side") == "BID").alias("n_bids"),
+        F.count_if(F.col("side") == "ASK").alias("n_asks"),
         quantity.alias("total_qty"),
     )
     in_csv = csv.groupBy("source_file").agg(F.count("*").alias("csv_rows"), quantity.alias("csv_qty"))
     return by_response(in_feather).join(by_response(in_csv), "response_id", "full")
+
+
+@scratch_scope()
+def export_update_files(
+    messages: DataFrame, output: str, version: str, file_seconds: int = 10 * MINUTE, ticker: str | None = None
+) -> TableStore:
+    """Write depth messages as the Feather update files that the loaders take, one per ticker and window of receipts.
+
+    A file is named ``l2_<ticker>_<version>_<minute>_<part>``. A window too large for one task is cut into parts
+    by update id, so replaying the files in name order applies its updates in id order all the same.
+    """
+    levels = depth_levels(for_ticker(messages, ticker)).select(
+        *(F.col(name.lower()).alias(name) for name in ("Ticker", "Side", "Price", "Quantity")),
+        eastern_text_with_zone("ts_p").alias("Timestamp"),
+        F.col("lastupdateid").alias("LastUpdateId"),
+        F.unix_millis("ts_e").alias("TimestampEvent"),
+        _file_stem("l2", version, window_start("ts_p", file_seconds)).alias("file_stem"),
+    )
+    in_order = ("file_stem", "LastUpdateId")
+    # Range partitioning reads its input twice, the first time to choose the cuts.
+    parts = materialize(levels).repartitionByRange(*in_order).sortWithinPartitions(*in_order)
+    stem = F.concat_ws("_", "file_stem", F.lpad(F.spark_partition_id().cast("string"), 7, "0"))
+    store = TableStore(messages.sparkSession, output)
+    with store.transaction() as tx:
+        write_named_files(parts.withColumn("file_stem", stem), tx.replace_files(UPDATES), ["feather"])
+    return store
+
+
+def read_update_files(store: TableStore) -> DataFrame:
+    """The rows of the exported update files, as the loaders see them."""
+    (folder,) = store.locations(UPDATES)
+    return stored_rows(decode_files(read_landed_folder(store.spark, folder), UPDATE_FILES), UPDATE_FILES)
+
+
+def _file_stem(kind: str, version: str, time: Column | str, *more: Column) -> Column:
+    minute = F.date_format(time, "yyyyMMdd_HHmm")
+    return F.url_encode(F.concat_ws("_", F.lit(kind), "ticker", F.lit(version), minute, *more))

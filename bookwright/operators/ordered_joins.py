@@ -45,19 +45,22 @@ def range_totals(
     Both ends count. A range without points, or one that runs backwards, gets zeros.
     """
     (position,) = ordering.order
+    is_proper = (low <= high).eqNullSafe(True)
     ends = F.array(*(F.struct(at.alias(position), F.lit(end).alias("_end")) for at, end in ((low, -1), (high, 1))))
     merged = stack(
-        [ranges.select("*", F.inline(ends)), points.select(*ordering.keys, position, *measures, F.lit(0).alias("_end"))]
+        [
+            ranges.where(is_proper).select("*", F.inline(ends)),
+            points.select(*ordering.keys, position, *measures, F.lit(0).alias("_end")),
+        ]
     )
     running = accumulate(
         merged, replace(ordering, order=(position, "_end")), **{name: running_sum(name) for name in measures}
     )
-
-    def difference(name: str) -> Column:
-        signed = F.when(F.col("_end") > 0, F.col(name)).otherwise(-F.col(name))
-        return F.coalesce(F.sum(F.when(low <= high, signed)), F.lit(0)).alias(name)
-
-    return running.where(F.col("_end") != 0).groupBy(ranges.columns).agg(*map(difference, measures))
+    differences = (F.sum(F.when(F.col("_end") > 0, F.col(name)).otherwise(-F.col(name))) for name in measures)
+    totals = running.where(F.col("_end") != 0).groupBy(ranges.columns).agg(*differences)
+    # Ranges without ends bypass the scan, in which they would all share one block.
+    everything = stack([totals.toDF(*ranges.columns, *measures), ranges.where(~is_proper)])
+    return everything.withColumns({name: F.zeroifnull(name) for name in measures})
 
 
 def totals_ahead(

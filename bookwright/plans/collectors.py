@@ -44,6 +44,12 @@ def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.snapshot_control_totals(export.export_snapshots(responses, inputs.target(spark), inputs.VERSION_TAG))
 
 
+def update_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the depth messages as Feather update files for the loaders, and return the rows of those files."""
+    store = export.export_update_files(inputs.messages(spark, data_dir), inputs.target(spark), inputs.VERSION_TAG)
+    return export.read_update_files(store).drop("source_file", "row_no")
+
+
 def history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole history as Feather and as CSV, and return control totals from those files."""
     history = with_text_dates(inputs.history(spark, data_dir).select(*HISTORY_COLUMNS))

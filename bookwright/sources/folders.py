@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 class Folder:

@@ -54,6 +54,20 @@ def test_ingest_takes_one_ticker_from_text_lines(spark, tmp_path):
     assert values(stored, "trade_id", "batch_start") == [(0, at(0)), (1, at(0)), (2, at(60))]
 
 
+def test_exported_update_files_can_be_loaded_and_audited(spark, tmp_path, capsys):
+    rows = [message(n, "depth", n * 400, u=n, b=[["5", str(n)]], a=[]) for n in range(4)]
+    data, books = write_tables(tmp_path / "data", feed_messages=rows), str(tmp_path / "books")
+
+    def output(*arguments: str) -> str:
+        cli.main(arguments)
+        return capsys.readouterr().out.strip()
+
+    folder = output("export-updates", "--data", data, "--target", str(tmp_path / "export"))
+    output("load-folder", "--folder", folder, "--target", books)
+    assert "|A|BID|4|1|0|4|0|0|1|0|" in output("audit-store", "--target", books).replace(" ", "")
+    assert {load.BOOK, history_table.HISTORY} <= set(output("tables", "--target", books).split())
+
+
 def test_follow_keeps_a_table(spark, awkward_dir, tmp_path):
     cli.main(["follow", "--table", "candles", "--data", awkward_dir, "--target", str(tmp_path)])
     assert_matches(candles.read_candles(TableStore(spark, str(tmp_path))), awkward_dir, "stream_candles")

@@ -2,14 +2,18 @@
 
 from collections import defaultdict
 from decimal import Decimal
+from itertools import groupby, pairwise
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from bookwright.book.current import loaded_book
+from bookwright.book.current import loaded_book, newest_per_level
 from bookwright.book.history import rebuild_history, with_text_dates
 from bookwright.book.replay import replay_history
-from bookwright.book.rows import heavy_raw_levels, prepare_updates
+from bookwright.book.rows import clean_updates, heavy_raw_levels, prepare_updates
 from bookwright.functions.times import OPEN_END
 from tests.rows import at, frame, snapshot, update, utc_text, values
 
@@ -66,6 +70,34 @@ def test_receipts_go_to_the_nearest_second_and_halves_to_the_even_one(spark):
     assert values(prepare_updates(frame(spark, "l2_updates", rows)), "ts_p_03") == [(at(50),), (at(52),), (at(53),)]
 
 
+SOME_UPDATE = st.builds(
+    update,
+    update_id=st.integers(-5, 20),
+    price=st.sampled_from(["1", "1.0", "2", "10"]),
+    quantity=st.sampled_from(["0", "1", "1.00", "2"]),
+    seconds=st.integers(0, 5),
+    side=st.sampled_from(["BID", "bid", "ASK"]),
+)
+
+
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(rows=st.lists(SOME_UPDATE, min_size=30, max_size=60))
+def test_versions_abut_differ_end_open_and_ignore_order_and_repeats(spark, rows):
+    def versions(updates: list[tuple]) -> list[tuple]:
+        history = with_text_dates(rebuild_history(*_tables(spark, [], updates)))
+        return values(history, "side", "px_00", "lastupdateid", "qx_00", "scd_from_date", "scd_to_date")
+
+    history, in_force = versions(rows), []
+    assert versions(rows[::-1] + rows[::2]) == history
+    for level, own in groupby(history, key=lambda version: version[:2]):
+        quantities, starts, ends = zip(*(version[3:] for version in own))
+        assert ends == (*starts[1:], OPEN_END)
+        assert all(before != after for before, after in pairwise(quantities))
+        in_force.append((*level, quantities[-1]))
+    book = newest_per_level(clean_updates(frame(spark, "l2_updates", rows)).withColumn("is_seed", F.lit(False)))
+    assert values(book, "side", "px_00", "qx_00") == in_force
+
+
 def _one_at_a_time(rows: list[tuple]) -> list[tuple]:
     opened = defaultdict(list)
     for _, _, _, price, quantity, _, update_id, *_ in rows:

@@ -1,6 +1,7 @@
 """Every plan against its SQL statement: on the sample tables, on awkward ones with heavy keys split, and on none."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.compare import assert_matches
 from tests.rows import write_tables
 
 PLANS = catalogue()
+GUIDE = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +36,7 @@ def results(request, spark, splitting_spark, sample_dir, awkward_dir, tmp_path_f
 def test_plan_gives_what_its_statement_says(results, name, tables):
     folder, pending = results[name, tables]
     result = pending.result()
+    assert f"**`{name}`**" in GUIDE and f"`{', '.join(result.column_names)}`" in GUIDE
     if tables == "empty":
         assert len(result) == 0
     elif sql.has_statement(name):
