@@ -10,7 +10,7 @@ Each choice depends on the one before, so the chain is sequential. It is still c
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,54 +33,58 @@ def throttle(events: DataFrame, clocks: DataFrame, seconds: int) -> DataFrame:
     block = micros - F.pmod(micros, F.lit(interval * INTERVALS_PER_BLOCK))
     blocks = events.select("ticker", block.alias("block"), micros.alias("at")).groupBy("ticker", "block")
 
-    passages = blocks.applyInPandas(
+    passages = blocks.applyInArrow(
         lambda rows: _passages(rows, interval), "ticker string, block bigint, latest_entry bigint, exit bigint"
     )
     entries = (
         passages.join(clocks.select("ticker", F.unix_micros("clock_start").alias("clock")), "ticker")
         .repartition("ticker")
         .sortWithinPartitions("ticker", "latest_entry")
-        .mapInPandas(lambda batches: _follow(batches, interval), "ticker string, block bigint, due bigint")
+        .mapInArrow(lambda batches: _follow(batches, interval), "ticker string, block bigint, due bigint")
     )
-    kept = blocks.cogroup(entries.groupBy("ticker", "block")).applyInPandas(
+    kept = blocks.cogroup(entries.groupBy("ticker", "block")).applyInArrow(
         lambda rows, entry: _walk(rows, entry, interval), "ticker string, block bigint, at bigint"
     )
     return kept.select("ticker", F.timestamp_micros("at").alias("ts_p"))
 
 
-def _passages(block: pd.DataFrame, interval: int) -> pd.DataFrame:
+def _passages(block: pa.Table, interval: int) -> pa.Table:
     """For each event at which the chain can leave the block, the latest entry that leads there."""
     times = np.sort(block["at"].to_numpy())
     successor = np.searchsorted(times, times + interval)
+    # Each pass doubles how far ``last`` reaches along the chain, until it is the chain's last event in the block.
     last = np.where(successor < len(times), successor, np.arange(len(times)))
     for _ in range(INTERVALS_PER_BLOCK.bit_length()):
         last = last[last]
     exits = last[: successor[0] + 1]
     latest = np.flatnonzero(np.diff(exits, append=-1))
-    return block[["ticker", "block"]].iloc[: len(latest)].assign(latest_entry=times[latest], exit=times[exits[latest]])
+    keys = {name: block[name][: len(latest)] for name in ("ticker", "block")}
+    return pa.table({**keys, "latest_entry": times[latest], "exit": times[exits[latest]]})
 
 
-def _follow(batches: Iterator[pd.DataFrame], interval: int) -> Iterator[pd.DataFrame]:
+def _follow(batches: Iterator[pa.RecordBatch], interval: int) -> Iterator[pa.RecordBatch]:
     """For each block that the chain enters, the time from which its first event is due."""
     ticker = due = None
     for batch in batches:
         entered = []
-        for passage in batch.itertuples():
-            if passage.ticker != ticker:
-                ticker, due = passage.ticker, passage.clock + interval
-            if passage.latest_entry >= due:
-                entered.append((ticker, passage.block, due))
-                due = passage.exit + interval
+        for passage in batch.to_pylist():
+            if passage["ticker"] != ticker:
+                ticker, due = passage["ticker"], passage["clock"] + interval
+            if passage["latest_entry"] >= due:
+                entered.append({"ticker": ticker, "block": passage["block"], "due": due})
+                due = passage["exit"] + interval
         if entered:
-            yield pd.DataFrame(entered, columns=["ticker", "block", "due"])
+            yield pa.RecordBatch.from_pylist(entered)
 
 
-def _walk(block: pd.DataFrame, entry: pd.DataFrame, interval: int) -> pd.DataFrame:
+def _walk(block: pa.Table, entry: pa.Table, interval: int) -> pa.Table:
     """The events of one block that the chain visits."""
-    block = block.sort_values("at")
+    if not entry:
+        return block[:0]
+    block = block.sort_by("at")
     times, kept = block["at"].to_numpy(), []
-    place = np.searchsorted(times, entry["due"].iloc[0]) if len(entry) else len(times)
+    place = np.searchsorted(times, entry["due"][0].as_py())
     while place < len(times):
         kept.append(place)
         place = np.searchsorted(times, times[place] + interval)
-    return block.iloc[kept]
+    return block.take(kept)

@@ -110,8 +110,8 @@ class Database:
         """Insert rows in batches, one transaction per task. Columns that the rows lack are left null."""
         arranged = rows.select([name for name in table.columns if name in rows.columns])
         if table.key:
-            # Rows that arrive in key order touch few index pages.
-            arranged = arranged.repartition(self.max_connections, *table.key[:3]).sortWithinPartitions(*table.key)
+            # Each connection fills its own stretch of the index, in order, so they do not contend for pages.
+            arranged = arranged.repartitionByRange(self.max_connections, *table.key).sortWithinPartitions(*table.key)
         arranged.write.format("jdbc").save(mode="append", dbtable=table.name, batchsize=_BATCH_ROWS, **self._options)
 
     def insert_missing(self, table: SqlTable, rows: DataFrame) -> None:
@@ -120,6 +120,7 @@ class Database:
         A task that is lost just after its commit runs into the primary key when Spark retries it. So after a
         failure, what is still missing is worked out again.
         """
+        rows = materialize(rows)
         for attempts_left in reversed(range(_INSERT_ATTEMPTS)):
             missing = rows
             if not self.read(table.name).isEmpty():

@@ -94,6 +94,7 @@ def test_ingest_stores_every_row_once(landing, run_with_crash, awkward_dir):
     inputs = ["feed_messages", "book_responses", "thresholds"]
     store = run_with_crash(lambda store: collect.start_ingest(*landing.inputs(inputs), store, "v7"))
     assert_matches(logged_counts(store), awkward_dir, "stream_ingest")
+    assert len(store.locations("trade")) == 3, "the empty batch must write nothing"
     statements = {"depth": "depth_levels", "trade": "trades", "aggTrade": "large_trades", "kline": "klines"}
     for table, statement in {**statements, "forceOrder": "force_orders", "rejects": "quarantine"}.items():
         rows = store.read(table).where("p_db_ver = 'v7'").drop("batch_start", "p_db_ver")
