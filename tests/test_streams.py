@@ -90,6 +90,14 @@ def test_stream_does_not_depend_on_order_batches_or_restarts(name, landing, run_
     assert_matches(with_text_dates(read(store)), awkward_dir, name)
 
 
+def test_streamed_history_with_heavy_levels(splitting_spark, awkward_tables, awkward_dir, tmp_path):
+    landing = Landing(splitting_spark, awkward_tables, awkward_dir, tmp_path / "landing")
+    landing.land(0, 1, 2)
+    store = TableStore(splitting_spark, str(tmp_path / "store"))
+    book.start_history(*landing.inputs(["l2_snapshots", "l2_updates"]), store).awaitTermination()
+    assert_matches(with_text_dates(book.read_history(store)), awkward_dir, "stream_history")
+
+
 def test_ingest_stores_every_row_once(landing, run_with_crash, awkward_dir):
     inputs = ["feed_messages", "book_responses", "thresholds"]
     store = run_with_crash(lambda store: collect.start_ingest(*landing.inputs(inputs), store, "v7"))
