@@ -162,8 +162,9 @@ class Database:
             connection.commit()
 
     def redact(self, message: str) -> str:
-        """A message without the URL, the values of its parameters and the values of the properties."""
-        secrets = {self.url, *re.findall(r"=([^;&]+)", self.url), *self.properties.values()} - {""}
+        """A message without the URL, a password or parameter values inside it, and the values of the properties."""
+        in_url = re.findall(r"(?<==)[^;&]+|[^:/]+(?=@)", self.url)
+        secrets = {self.url, *in_url, *self.properties.values()} - {""}
         return re.sub("|".join(map(re.escape, sorted(secrets, key=len, reverse=True))), "***", message)
 
     @property

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.csv import CSVWriter
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +23,8 @@ from bookwright.sources.tables import read_landed_folder
 # Keeps each file small enough to open on a laptop.
 ROWS_PER_FILE = 1_000_000
 
+_DRAFTS = "task bigint, draft string, final string"
+
 # Plain RFC 4180 text that loses neither blanks nor microseconds.
 _CSV_OPTIONS = {
     "header": True,
@@ -49,13 +52,15 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
 def write_named_files(rows: DataFrame, folder: str, formats: Sequence[str]) -> None:
     """Write the rows of each ``file_stem`` as ``<file_stem>.<format>``, for the formats 'feather' and 'csv'.
 
-    A file's rows must be consecutive in one partition. Tasks write under a hidden name and then rename, so a
-    retried task leaves neither partial nor extra files in view.
+    A file's rows must be consecutive in one partition. Tasks write under hidden names, and a second stage renames
+    the files. A writer cannot do that itself: when its task dies, its input just seems to end, and it would
+    publish half a file. Only tasks that succeed get their names through the shuffle.
     """
     target = Folder(rows.sparkSession, folder)
     target.create()
     uri = target.uri.replace("s3a://", "s3://", 1)
-    rows.mapInArrow(lambda batches: _write_files(batches, uri, formats), "file_stem string").count()
+    drafts = rows.mapInArrow(lambda batches: _write_drafts(batches, uri, formats), _DRAFTS)
+    drafts.repartition("task").mapInArrow(lambda batches: _publish(batches, uri), _DRAFTS).count()
 
 
 def read_feather(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -75,7 +80,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return reader.csv(escape_glob(folder)).select(F.col("_metadata.file_name").alias("source_file"), *schema.names)
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], uri: str, formats: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _write_drafts(batches: Iterator[pa.RecordBatch], uri: str, formats: Sequence[str]) -> Iterator[pa.RecordBatch]:
     filesystem, folder = FileSystem.from_uri(uri)
     for stem, runs in groupby(_runs(batches), key=lambda run: run[0]):
         drafts = {ending: f"{folder}/.{uuid.uuid4().hex}.draft" for ending in formats}
@@ -86,9 +91,21 @@ def _write_files(batches: Iterator[pa.RecordBatch], uri: str, formats: Sequence[
                 writers = writers or [opened.enter_context(_writer(end, sink, rows)) for end, sink in sinks.items()]
                 for writer in writers:
                     writer.write_batch(rows)
-        for ending, path in drafts.items():
-            filesystem.move(path, f"{folder}/{stem}.{ending}")
-        yield pa.record_batch({"file_stem": [stem]})
+        task = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_pylist(
+            [{"task": task, "draft": path, "final": f"{folder}/{stem}.{ending}"} for ending, path in drafts.items()]
+        )
+
+
+def _publish(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    filesystem, _ = FileSystem.from_uri(uri)
+    for batch in batches:
+        for names in batch.to_pylist():
+            draft, final = filesystem.get_file_info([names["draft"], names["final"]])
+            # An earlier attempt of this task may have renamed the draft already.
+            if draft.is_file or not final.is_file:
+                filesystem.move(draft.path, final.path)
+        yield batch
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:

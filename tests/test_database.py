@@ -59,8 +59,9 @@ def test_an_insert_survives_a_task_that_is_lost_after_its_commit(spark, database
 
 
 def test_open_versions_are_filtered_by_the_database_from_a_table_or_a_query(spark, awkward_dir, database):
-    history = rebuild_history(*read_tables(spark, awkward_dir, "l2_snapshots", "l2_updates"))
-    database_load.publish_history(history, database)
+    snapshots, updates = read_tables(spark, awkward_dir, "l2_snapshots", "l2_updates")
+    for so_far in (updates.where("lastupdateid < 50000000"), updates):
+        database_load.publish_history(rebuild_history(snapshots, so_far), database)
     for source in ({"table": "l2_history"}, {"query": "SELECT * FROM l2_history WHERE qx_00 >= 0"}):
         versions = database_load.read_open_versions(database, **source)
         assert_matches(with_text_dates(versions), awkward_dir, "sql_table_scan")
@@ -75,3 +76,8 @@ def test_settings_come_from_the_session_and_stay_out_of_the_text(spark):
     database = Database.from_session(session)
     assert database == Database(session, "jdbc:example:books", {"password": PASSWORD}, 3)
     assert PASSWORD not in repr(database) and "jdbc" not in repr(database)
+
+
+@pytest.mark.parametrize("url", [f"jdbc:example://me:{PASSWORD}@host/books", f"jdbc:example:books?password={PASSWORD}"])
+def test_a_password_inside_the_url_is_redacted_on_its_own(spark, url):
+    assert Database(spark, url).redact(f"Login with {PASSWORD} refused") == "Login with *** refused"

@@ -137,7 +137,7 @@ def test_a_writer_that_dies_midway_leaves_no_partial_file_and_its_retry_doubles_
     rows = splitting_spark.range(5_000, numPartitions=1)
     with pytest.raises(PySparkException, match="task lost"):
         write_feather(rows.selectExpr("if(id = 4500, raise_error('task lost'), id) AS id"), str(tmp_path), 1_000)
-    assert all(len(feather.read_table(path)) == 1_000 for path in tmp_path.glob("*.feather"))
+    assert not list(tmp_path.glob("*.feather"))
     write_feather(rows, str(tmp_path), 1_000)
     assert values(read_feather(splitting_spark, str(tmp_path), rows.schema), "id") == values(rows)
 
