@@ -55,6 +55,7 @@ _HEAVY_SHARE = 0.25
 _HEAVY_SAMPLES = 8
 # The heavy prefixes that one wave may broadcast, at 8 bytes each. More of them mean more waves.
 _MAX_WAVE_PREFIXES = 8_000_000
+_MARK = np.dtype([("position", "<i4"), ("rank", "<i8"), ("tag", "<i8")])
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -72,26 +73,27 @@ def dedup_substrings(
     """
     if min_words < 1:
         raise ValueError("A repeat needs at least one word")
-    marks = stack(
-        _mark_wave(documents, wave) for wave in _plan_waves(documents, min_words, group_suffixes, min_waves)
-    )
+    marks = stack(_mark_wave(documents, wave) for wave in _plan_waves(documents, min_words, group_suffixes, min_waves))
     undecided = marks.where("node IS NOT NULL")
     firsts = undecided.groupBy("node").agg(F.min("rank").alias("first"))
     repeats = stack([marks.where("node IS NULL"), undecided.join(firsts, "node").where("rank > first")])
 
     name = spare_name(documents, "repeats")
-    per_document = repeats.groupBy("rank", "tag").agg(F.flatten(F.collect_set("positions")).alias(name))
+    schema = f"rank bigint, tag bigint, passages {SPANS_TYPE}"
+    per_document = map_groups(repeats.groupBy("bucket"), partial(_join_marks, min_words), schema)
+    per_document = per_document.withColumnRenamed("passages", name)
     schema = f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS_TYPE}"
-    return add_columns(attach(documents, per_document), partial(_cut, min_words), schema, name).drop(name)
+    return add_columns(attach(documents, per_document), _cut, schema, name).drop(name)
 
 
 @dataclass(frozen=True)
 class _Wave:
-    """The part of the tree below some first symbols, and how to split it into groups."""
+    """The part of the tree below some first symbols, with the groups for its suffixes and buckets for its marks."""
 
     depth: int
     symbols: range
     n_groups: int
+    n_buckets: int
     heavy_prefixes: Broadcast
 
 
@@ -108,7 +110,7 @@ def _plan_waves(documents: DataFrame, depth: int, group_suffixes: int, min_waves
     for symbols in _share_out(sampled, _count_by_symbol(heavy), min_waves):
         listed = heavy.where(F.col("symbol").between(symbols[0], symbols[-1])).select("prefix").toArrow()["prefix"]
         shared = spark.sparkContext.broadcast(np.sort(listed.to_numpy().view(np.uint64)))
-        yield _Wave(depth, symbols, max(1, ceil(sampled[symbols].sum() / per_group)), shared)
+        yield _Wave(depth, symbols, max(1, ceil(sampled[symbols].sum() / per_group)), ceil(n_groups), shared)
         shared.unpersist()
 
 
@@ -133,11 +135,15 @@ def _share_out(sampled: np.ndarray, n_heavy: np.ndarray, min_waves: int) -> Iter
 
 
 def _mark_wave(documents: DataFrame, wave: _Wave) -> DataFrame:
-    """The ``positions`` at which documents repeat an earlier one, or may do so in the case of a scattered ``node``."""
+    """The places where documents repeat an earlier one, as packed ``marks`` for each ``bucket`` of documents.
+
+    The marks of a scattered ``node`` hold only if another group has an earlier document than their ``rank``.
+    """
     dealt = derive_rows(documents, partial(_deal, wave), "group bigint, suffixes binary", *document_key())
-    schema = "rank bigint, tag bigint, positions array<int>, node binary"
+    schema = "bucket bigint, marks binary, node binary, rank bigint"
+    marks = map_groups(dealt.groupBy("group"), partial(_mark_group, wave.depth, wave.n_buckets), schema)
     with _releasing_shuffles(documents.sparkSession):
-        return materialize(map_groups(dealt.groupBy("group"), partial(_mark_group, wave.depth), schema))
+        return materialize(marks)
 
 
 @contextmanager
@@ -156,8 +162,8 @@ def _suffix_layout(depth: int) -> np.dtype:
     return np.dtype([path, ("position", "<i4"), ("scattered", bool), ("rank", "<i8"), ("tag", "<i8")])
 
 
-def _document_hashes(ranks: pa.Array, tags: pa.Array) -> np.ndarray:
-    return mix(mix(ranks.to_numpy().view(np.uint64)) ^ tags.to_numpy().view(np.uint64))
+def _document_hashes(ranks: pa.Array | np.ndarray, tags: pa.Array | np.ndarray) -> np.ndarray:
+    return mix(mix(np.asarray(ranks).view(np.uint64)) ^ np.asarray(tags).view(np.uint64))
 
 
 def _sample(depth: int, stride: int, texts: pa.Array, ranks: pa.Array, tags: pa.Array) -> Columns:
@@ -194,31 +200,42 @@ def _deal(wave: _Wave, texts: pa.Array, ranks: pa.Array, tags: pa.Array) -> Colu
     return groups[order[runs[:-1]]], as_binary(runs * suffixes.itemsize, suffixes.take(order).view(np.uint8))
 
 
-def _mark_group(depth: int, group: pa.Table) -> pa.Table:
+def _mark_group(depth: int, n_buckets: int, group: pa.Table) -> pa.Table:
     suffixes = np.frombuffer(b"".join(group["suffixes"].to_numpy()), _suffix_layout(depth))
     below, sizes = suffix_tree.deep_nodes(suffixes["path"], suffixes["scattered"])
     ranks, nodes = suffixes["rank"][below], owners(sizes)
     later = ranks > np.minimum.reduceat(ranks, offsets_of(sizes)[:-1])[nodes]
 
-    # In the order of their arrival, the suffixes of a document are next to each other and can share a row.
-    reported = np.flatnonzero(later | suffixes["scattered"][below])
-    reported = reported[np.argsort(below[reported])]
-    marks, open_nodes = suffixes.take(below[reported]), np.where(later, -1, nodes)[reported]
-    runs = run_offsets(marks["rank"], marks["tag"], open_nodes)
-    heads = marks.take(runs[:-1])
-    paths = as_binary(np.arange(len(runs)) * suffix_tree.path_bytes(depth), heads["path"].ravel()).cast(pa.binary())
+    reported = later | suffixes["scattered"][below]
+    marked, open_nodes = suffixes.take(below[reported]), np.where(later, -1, nodes)[reported]
+    buckets = (_document_hashes(marked["rank"], marked["tag"]) % np.uint64(n_buckets)).astype(np.int64)
+    order = np.lexsort((marked["tag"], open_nodes, buckets))
+    runs = run_offsets(buckets[order], open_nodes[order])
+    marks, heads = marked[list(_MARK.names)].astype(_MARK).take(order), order[runs[:-1]]
+    paths = [path.tobytes() if node >= 0 else None for path, node in zip(marked["path"][heads], open_nodes[heads])]
     return pa.table(
         {
-            "rank": heads["rank"].copy(),
-            "tag": heads["tag"].copy(),
-            "positions": as_lists(np.diff(runs), marks["position"].copy()),
-            "node": paths.take(pa.array(np.arange(len(heads)), mask=open_nodes[runs[:-1]] < 0)),
+            "bucket": buckets[heads],
+            "marks": as_binary(runs * _MARK.itemsize, marks.view(np.uint8)).cast(pa.binary()),
+            "node": pa.array(paths, pa.binary()),
+            "rank": marked["rank"][heads],
         }
     )
 
 
-def _cut(min_words: int, texts: pa.Array, positions: pa.Array) -> Columns:
+def _join_marks(min_words: int, bucket: pa.Table) -> pa.Table:
+    """Each document's marked runs of words, joined into maximal passages."""
+    marks = np.frombuffer(b"".join(bucket["marks"].to_numpy()), _MARK)
+    marks = marks.take(np.lexsort((marks["position"], marks["tag"], marks["rank"])))
+    documents, positions = run_offsets(marks["rank"], marks["tag"]), marks["position"]
+    passages = np.union1d(documents, np.flatnonzero(np.diff(positions) > min_words) + 1)
+    spans = [positions[passages[:-1]], positions[passages[1:] - 1] + min_words]
+    listed = as_lists(np.diff(np.searchsorted(passages, documents)), pa.StructArray.from_arrays(spans, ["start", "end"]))
+    return pa.table({"rank": marks["rank"][documents[:-1]], "tag": marks["tag"][documents[:-1]], "passages": listed})
+
+
+def _cut(texts: pa.Array, passages: pa.Array) -> Columns:
     words = Words(texts)
-    starts = words.bounds[positions.value_parent_indices().to_numpy()] + positions.flatten().to_numpy()
-    removed = words.covered(starts, min_words)
+    starts, ends = (field.to_numpy() for field in passages.flatten().flatten())
+    removed = words.covered(words.bounds[passages.value_parent_indices().to_numpy()] + starts, ends - starts)
     return words.texts_without(removed), words.counts, words.count_per_text(removed), words.spans(removed)
