@@ -49,17 +49,15 @@ def attach(documents: DataFrame, results: DataFrame, how: str = "left") -> DataF
     return keyed.join(results.withColumnsRenamed(names), list(names.values()), how).drop(*names.values())
 
 
-def add_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a struct as columns. It is computed once per row, whatever filters follow."""
+def with_working_column(rows: DataFrame, value: Column) -> tuple[DataFrame, str]:
+    """Add a costly value under a spare name, which is returned too. It is computed once per row, whatever follows."""
     name = spare_name(rows, "record")
     # The optimizer copies a projected expression into each filter that uses it, but leaves a generator alone.
-    computed = rows.withColumn(name, F.explode(F.array(record)))
-    fields = computed.schema[name].dataType.names
-    return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+    return rows.withColumn(name, F.explode(F.array(value))), name
 
 
-def add_columns(rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column | str) -> DataFrame:
-    """Add the columns that ``compute(texts, *inputs)`` returns. The other columns never leave the JVM."""
+def text_record(compute: Callable[..., Columns], schema: str, *inputs: Column | str) -> Column:
+    """A struct of the columns that ``compute(texts, *inputs)`` returns. No other column leaves the JVM."""
     result = StructType.fromDDL(schema)
     layout = to_arrow_schema(result)
 
@@ -68,7 +66,14 @@ def add_columns(rows: DataFrame, compute: Callable[..., Columns], schema: str, *
             for part in _in_slices(compute, batch.flatten(), layout):
                 yield part.to_struct_array()
 
-    return add_fields(rows, F.arrow_udf(per_batch, result)(F.struct(*_arguments(inputs))))
+    return F.arrow_udf(per_batch, result)(F.struct(*_arguments(inputs)))
+
+
+def add_columns(rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column | str) -> DataFrame:
+    """Add the fields of a `text_record` as columns."""
+    computed, name = with_working_column(rows, text_record(compute, schema, *inputs))
+    fields = computed.schema[name].dataType.names
+    return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def derive_rows(rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column | str) -> DataFrame:

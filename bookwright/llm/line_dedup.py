@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from bookwright.llm.arrays import as_lists, mix, run_offsets
 from bookwright.llm.batches import (
     Columns,
-    add_columns,
     attach,
     derive_rows,
     document_key,
     document_rank,
     spare_name,
+    text_record,
+    with_working_column,
 )
 from bookwright.llm.perfect_hash import PerfectHash
 from bookwright.sources.scratch import materialize
@@ -58,9 +59,11 @@ class LineIndex:
     shard_rows: int
 
 
-def dedup_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def dedup_lines(
+    documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, with_counts: bool = True
+) -> DataFrame:
     """Index the documents' lines and drop the repeated ones; see `drop_indexed_lines`."""
-    return drop_indexed_lines(documents, index_lines(documents, min_chars), min_documents)
+    return drop_indexed_lines(documents, index_lines(documents, min_chars), min_documents, with_counts=with_counts)
 
 
 def index_lines(documents: DataFrame, min_chars: int = MIN_CHARS, shard_rows: int = SHARD_ROWS) -> LineIndex:
@@ -84,17 +87,21 @@ def drop_indexed_lines(
     index: LineIndex,
     min_documents: int = MIN_DOCUMENTS,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    with_counts: bool = True,
 ) -> DataFrame:
     """Drop from ``text`` the lines whose key is in ``min_documents`` or more, except in the one with the largest id.
 
-    Rows that tie for the largest id all keep the line. Adds ``n_lines``, counted before dropping, and ``n_dropped``.
-    A null or empty text is one empty line. It comes back empty, as does a text that loses all its lines.
+    Rows that tie for the largest id all keep the line. A null or empty text is one empty line. It comes back empty,
+    as does a text that loses all its lines. ``with_counts`` adds ``n_lines``, before dropping, and ``n_dropped``.
     """
     if min_documents < 2:
         raise ValueError("A repeated line is in at least two documents")
     if (index.shards.agg(F.sum("n_bytes")).first()[0] or 0) <= max_broadcast_bytes:
-        return _probe_in_place(documents, index, min_documents)
-    return _probe_at_shards(documents, index, min_documents)
+        probed, name = _probe_in_place(documents, index, min_documents)
+    else:
+        probed, name = _probe_at_shards(documents, index, min_documents)
+    fields = ["text", "n_lines", "n_dropped"] if with_counts else ["text"]
+    return probed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 class _Lines:
@@ -170,7 +177,7 @@ def _build_shard(keys: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([sizes | stored]).add_column(0, "shard", keys["shard"][:1])
 
 
-def _probe_in_place(documents: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
+def _probe_in_place(documents: DataFrame, index: LineIndex, min_documents: int) -> tuple[DataFrame, str]:
     n_shards, min_chars = index.n_shards, index.min_chars
     shards = documents.sparkSession.sparkContext.broadcast({row.shard: _Shard(row) for row in index.shards.collect()})
 
@@ -183,10 +190,10 @@ def _probe_in_place(documents: DataFrame, index: LineIndex, min_documents: int)
             dropped[own] = shard.drops(lines.high[own], lines.low[own], line_ranks[own], min_documents)
         return lines.without(dropped)
 
-    return add_columns(documents, probe, _RESULT_SCHEMA, document_rank())
+    return with_working_column(documents, text_record(probe, _RESULT_SCHEMA, document_rank()))
 
 
-def _probe_at_shards(documents: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
+def _probe_at_shards(documents: DataFrame, index: LineIndex, min_documents: int) -> tuple[DataFrame, str]:
     min_chars, name = index.min_chars, spare_name(documents, "dropped")
 
     def answer(probes: pa.Table, stored: pa.Table) -> pa.Table:
@@ -213,7 +220,8 @@ def _probe_at_shards(documents: DataFrame, index: LineIndex, min_documents: int)
     paired = probes.groupBy("shard", "copy").cogroup(copies.groupBy("shard", "copy"))
     answers = paired.applyInArrow(answer, "rank bigint, tag bigint, low bigint")
     verdicts = answers.groupBy("rank", "tag").agg(F.collect_set("low").alias(name))
-    return add_columns(attach(documents, verdicts), drop, _RESULT_SCHEMA, name).drop(name)
+    probed, result = with_working_column(attach(documents, verdicts), text_record(drop, _RESULT_SCHEMA, name))
+    return probed.drop(name), result
 
 
 def _in_row(fingerprints: np.ndarray, rows: np.ndarray) -> np.ndarray:

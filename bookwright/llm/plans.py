@@ -3,14 +3,27 @@
 Each returns one row per document, with digests in place of rewritten texts, so that runs are cheap to compare.
 """
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwright.llm.bpe import encode_texts, load_codec
 from bookwright.llm.decontamination import mark_contamination
 from bookwright.llm.line_dedup import dedup_lines
+from bookwright.llm.pii import find_personal_data
+from bookwright.llm.quality_classifier import MIN_SCORE, fit_quality_model
+from bookwright.llm.quality_rules import fails_base_check, fit_rules
 from bookwright.llm.simhash import near_duplicate_groups
 from bookwright.llm.substring_dedup import dedup_substrings
-from bookwright.llm.tables import read_table
+from bookwright.llm.tables import is_held_out, read_table, training_labels
+from bookwright.llm.text_statistics import measure
+from bookwright.sources.scratch import materialize
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+_COUNTED_KINDS = ["email", "ip", "card", "phone"]
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +58,64 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of tokens in each document, with digests of its ids and of the text decoded from them."""
+    return tokenize(read_table(spark, data_dir, "documents")).drop("token_ids")
+
+
+def tokenize(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """`token_digests` of any documents, with their ``token_ids``. The default tokenizer is in ``$TOKENIZER_DIR``."""
+    path = tokenizer_path or f"file:{Path(os.environ['TOKENIZER_DIR'], TOKENIZER_FILE).absolute()}"
+    return encode_texts(documents, load_codec(documents.sparkSession, path), decode=True).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        _digest(F.concat_ws(" ", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
+        _digest("decoded").alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned from the documents labelled good outside the held-out quarter."""
+    measured = materialize(measure(read_table(spark, data_dir, "documents")))
+    model = fit_quality_model(measured, training_labels(spark, data_dir).where("is_good"))
+    scored = measured.select("doc_id", is_held_out().alias("held_out"), model.score(F.col("statistics")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether and why rules learned outside the held-out quarter keep it."""
+    measured = materialize(measure(read_table(spark, data_dir, "documents")))
+    statistics = F.col("statistics")
+    verdict = fit_rules(measured, training_labels(spark, data_dir)).verdict(statistics)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return measured.select(
+        "doc_id",
+        *(statistics[name].alias(name) for name in counts),
+        fails_base_check(statistics).alias("base_failed"),
+        verdict["kept"].alias("kept"),
+        verdict["reason"].alias("reason"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest for the four most common kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("personal_data", lambda span: span["kind"].isin(*kinds))
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in _COUNTED_KINDS),
+        _digest(list_spans(of_kinds(*_COUNTED_KINDS))).alias("base_sha256"),
+        list_spans(F.col("personal_data")).alias("spans"),
+    )
+
+
+def list_spans(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
 def _digest(text: Column | str) -> Column:
     return F.sha2(text, 256)
