@@ -1,11 +1,13 @@
 """How the operators hand texts to array code, and how they bring results back to their documents."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,6 +44,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object of bounded size to the executors together with its classes, which they need not have installed."""
+    return spark.sparkContext.broadcast(_WithClasses(value))
+
+
 def attach(documents: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join documents with results that have one row per `document_key`."""
     names = {name: spare_name(documents, name) for name in ("rank", "tag")}
@@ -96,6 +103,16 @@ def map_groups(groups: GroupedData, compute: Callable[[pa.Table], pa.Table], sch
     return groups.applyInArrow(per_group, schema)
 
 
+class _WithClasses:
+    """Unpickles to the value. Spark pickles broadcasts, unlike functions, with mere references to their classes."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def _arguments(inputs: Sequence[Column | str]) -> list[Column]:
     columns = [F.col("text").cast("string"), *(F.col(one) if isinstance(one, str) else one for one in inputs)]
     return [column.alias(f"argument_{number}") for number, column in enumerate(columns)]

@@ -11,6 +11,7 @@ most widespread are reused and the others are encoded where they occur, with the
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwright.llm.arrays import as_binary, as_lists
-from bookwright.llm.batches import Columns, add_columns, derive_rows, document_rank
+from bookwright.llm.batches import Columns, add_columns, broadcast, derive_rows, document_rank
 from bookwright.llm.chunking import MIN_CHUNK_BYTES, Chunks
 from bookwright.llm.codec import ID_TYPE, Codec
 from bookwright.sources.folders import Folder
@@ -49,9 +50,9 @@ def encode_texts(
 
     A null or empty text has no ids.
     """
-    context = documents.sparkSession.sparkContext
-    shared_codec = context.broadcast(codec)
-    reused = context.broadcast(encode_shared_chunks(documents, shared_codec, chunk_bytes, max_shared_bytes))
+    spark = documents.sparkSession
+    shared_codec = broadcast(spark, codec)
+    reused = broadcast(spark, encode_shared_chunks(documents, shared_codec, chunk_bytes, max_shared_bytes))
 
     def encode(texts: pa.Array) -> Columns:
         token_ids = assemble(Chunks(texts, chunk_bytes), reused.value, shared_codec.value)
@@ -62,7 +63,7 @@ def encode_texts(
 
 def decode_tokens(rows: DataFrame, codec: Codec) -> DataFrame:
     """Add the text ``decoded`` from ``token_ids``. Unknown and null ids are skipped, and a null list is empty."""
-    shared_codec = rows.sparkSession.sparkContext.broadcast(codec)
+    shared_codec = broadcast(rows.sparkSession, codec)
 
     @F.arrow_udf("string")
     def decode(token_ids: pa.Array) -> pa.Array:
@@ -72,7 +73,9 @@ def decode_tokens(rows: DataFrame, codec: Codec) -> DataFrame:
 
 
 @scratch_scope()
-def encode_shared_chunks(documents: DataFrame, codec: Broadcast, chunk_bytes: int, max_bytes: int) -> dict[bytes, bytes]:
+def encode_shared_chunks(
+    documents: DataFrame, codec: Broadcast, chunk_bytes: int, max_bytes: int
+) -> dict[bytes, bytes]:
     """The ids, by digest, of chunks that several documents hold. Their texts total at most ``max_bytes``."""
     texts = documents.select("text", document_rank().alias("rank"))
     shared = materialize(
@@ -85,7 +88,8 @@ def encode_shared_chunks(documents: DataFrame, codec: Broadcast, chunk_bytes: in
     holders = dict(zip(*chosen.select("digest", "rank").toArrow().to_pydict().values()))
     if not holders:
         return {}
-    encode = partial(_encode_own_chunks, chunk_bytes, codec, documents.sparkSession.sparkContext.broadcast(holders))
+    encode = partial(_encode_own_chunks, chunk_bytes, codec, broadcast(documents.sparkSession, holders))
+    # No chunk is listed below MIN_CHUNK_BYTES, so the budget also bounds the number of rows broadcast here.
     holding = texts.join(F.broadcast(chosen.select("rank")), "rank", "left_semi")
     encoded = derive_rows(holding, encode, "digest binary, ids binary", "rank").distinct()
     return dict(zip(*encoded.toArrow().to_pydict().values()))
@@ -100,7 +104,7 @@ def assemble(chunks: Chunks, reused: dict[bytes, bytes], codec: Codec) -> pa.Arr
 
     joiner = _Joiner(codec, chunks.data)
     token_ids = [bytearray() for _ in chunks.text_offsets[1:]]
-    for first, row, start, end in zip(firsts.tolist(), chunks.rows[firsts].tolist(), edges.tolist(), edges[1:].tolist()):
+    for first, row, (start, end) in zip(firsts.tolist(), chunks.rows[firsts].tolist(), pairwise(edges.tolist())):
         more = reused[chunks.digests[first]] if is_reused[first] else next(fresh)
         joiner.extend(token_ids[row], more, int(chunks.text_offsets[row]), start, end)
     sizes = np.array([len(ids) // ID_TYPE.itemsize for ids in token_ids], np.int64)

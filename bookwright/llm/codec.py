@@ -26,7 +26,7 @@ _TRIAL_TEXT = "It's one of the  New York Times' 1,000 best\n\nof all. \tÉcole (
 
 
 class Codec:
-    """A tokenizer in the JSON format of the ``tokenizers`` library. It adds no markers, pads nothing and cuts nothing."""
+    """A tokenizer in the JSON format of the ``tokenizers`` library. It adds no markers, and never pads or cuts."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.llm.arrays import as_lists, owners, portions, ranges, run_offsets
-from bookwright.llm.batches import Columns, add_columns, attach, derive_rows, document_key, spare_name
+from bookwright.llm.batches import Columns, add_columns, attach, broadcast, derive_rows, document_key, spare_name
 from bookwright.llm.words import ALPHANUMERIC, SPANS_TYPE, Words, window_hashes
 from bookwright.sources.scratch import materialize
 
@@ -150,7 +150,7 @@ def _scan(
 
     if size <= max_broadcast_bytes:
         item_ids, item_texts = (column.combine_chunks() for column in items.toArrow().columns)
-        shared = documents.sparkSession.sparkContext.broadcast(WindowSet(item_ids, item_texts, window))
+        shared = broadcast(documents.sparkSession, WindowSet(item_ids, item_texts, window))
 
         def against_all(texts: pa.Array) -> Columns:
             words = _normalise(texts)

@@ -27,6 +27,7 @@ from bookwright.llm.arrays import as_lists, mix, run_offsets
 from bookwright.llm.batches import (
     Columns,
     attach,
+    broadcast,
     derive_rows,
     document_key,
     document_rank,
@@ -179,7 +180,7 @@ def _build_shard(keys: pa.Table) -> pa.Table:
 
 def _probe_in_place(documents: DataFrame, index: LineIndex, min_documents: int) -> tuple[DataFrame, str]:
     n_shards, min_chars = index.n_shards, index.min_chars
-    shards = documents.sparkSession.sparkContext.broadcast({row.shard: _Shard(row) for row in index.shards.collect()})
+    shards = broadcast(documents.sparkSession, {row.shard: _Shard(row) for row in index.shards.collect()})
 
     def probe(texts: pa.Array, ranks: pa.Array) -> Columns:
         lines = _Lines(texts, min_chars)

@@ -114,7 +114,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_spans(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")
 
 
 def _digest(text: Column | str) -> Column:

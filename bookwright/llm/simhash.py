@@ -49,8 +49,8 @@ def near_duplicate_groups(
     Null and empty texts link like any other. Null ids do not name a group, unless it has no other.
     """
     prints = _stored_fingerprints(documents, shingle_words)
-    firsts = _first_of_groups(prints, max_distance, rows_per_task)
-    return prints.join(firsts, "fingerprint").select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    grouped = prints.join(_first_of_groups(prints, max_distance, rows_per_task), "fingerprint")
+    return grouped.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -59,7 +59,7 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Exactly one document of each group, unchanged: the one that names it, or any one of the rows that tie for that."""
+    """Exactly one document of each group, unchanged: the one that names it, or one of the rows that tie for it."""
     firsts = _first_of_groups(_stored_fingerprints(documents, shingle_words), max_distance, rows_per_task)
     key = [spare_name(documents, "rank"), spare_name(documents, "tag")]
     keepers = firsts.where("first = own").select("first.rank", "first.tag").toDF(*key)

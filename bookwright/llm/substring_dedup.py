@@ -229,8 +229,9 @@ def _join_marks(min_words: int, bucket: pa.Table) -> pa.Table:
     marks = marks.take(np.lexsort((marks["position"], marks["tag"], marks["rank"])))
     documents, positions = run_offsets(marks["rank"], marks["tag"]), marks["position"]
     passages = np.union1d(documents, np.flatnonzero(np.diff(positions) > min_words) + 1)
-    spans = [positions[passages[:-1]], positions[passages[1:] - 1] + min_words]
-    listed = as_lists(np.diff(np.searchsorted(passages, documents)), pa.StructArray.from_arrays(spans, ["start", "end"]))
+    starts, ends = positions[passages[:-1]], positions[passages[1:] - 1] + min_words
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    listed = as_lists(np.diff(np.searchsorted(passages, documents)), spans)
     return pa.table({"rank": marks["rank"][documents[:-1]], "tag": marks["tag"][documents[:-1]], "passages": listed})
 
 

@@ -46,8 +46,8 @@ def assert_matches_plain_patterns(spark, data_dir: str) -> None:
 
 
 def spans_in(spark, *texts: str) -> list[list[tuple]]:
-    found = find_personal_data(frame(spark, list(enumerate(texts)))).collect()
-    return [[(one.kind, row.text[one.start : one.end], one.score) for one in row.personal_data] for row in sorted(found)]
+    found = sorted(find_personal_data(frame(spark, list(enumerate(texts)))).collect())
+    return [[(one.kind, row.text[one.start : one.end], one.score) for one in row.personal_data] for row in found]
 
 
 def test_the_plan_matches_plain_patterns(spark, corpus_dir):

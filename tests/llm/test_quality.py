@@ -88,18 +88,19 @@ def test_rules_recover_conjunctions_despite_wrong_labels():
     draw = np.random.default_rng(0)
     signals = {name: draw.random(6000) for name in "abcd"}
     is_good = ~((signals["a"] > 0.8) | ((signals["b"] <= 0.3) & (signals["c"] > 0.6)))
-    learned = learn_rules({name: values[:4000] for name, values in signals.items()}, (is_good ^ (draw.random(6000) < 0.03))[:4000])
+    labels = is_good ^ (draw.random(6000) < 0.03)
+    learned = learn_rules({name: values[:4000] for name, values in signals.items()}, labels[:4000])
     verdicts = np.select([rule.covers(signals) for rule in learned.rules], [rule.keep for rule in learned.rules], True)
     assert learned.keep_otherwise and len(learned.rules) <= 5
     assert np.mean((verdicts == is_good)[4000:]) >= 0.99
 
 
 def test_the_first_rule_that_applies_decides(spark):
-    rules = DecisionList((Rule((Condition("words", True, 50),), True), Rule((Condition("words", True, 20),), False)), True)
+    rules = Rule((Condition("words", True, 50),), keep=True), Rule((Condition("words", True, 20),), keep=False)
     rows = [(1, prose(1, 60)), (2, prose(2, 30)), (3, prose(3, 15)), (4, None)]
-    judged = apply_rules(with_clashing_columns(frame(spark, rows)), rules)
-    expected = [(1, True, "words > 50"), (2, False, "words > 20"), (3, True, "no rule applies"), (4, False, "base check")]
-    assert_same_rows(judged.select("doc_id", "kept", "reason"), expected)
+    judged = apply_rules(with_clashing_columns(frame(spark, rows)), DecisionList(rules, keep_otherwise=True))
+    expected = [(1, True, "words > 50"), (2, False, "words > 20"), (3, True, "no rule applies")]
+    assert_same_rows(judged.select("doc_id", "kept", "reason"), [*expected, (4, False, "base check")])
     assert keeps_clashing_columns(judged)
 
 

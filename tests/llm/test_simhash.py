@@ -24,8 +24,8 @@ def clustered_values(size: int, reach: int) -> list[int]:
 
 
 def partition(labelled: dict[int, int]) -> set[frozenset]:
-    groups = {label: frozenset(node for node in labelled if labelled[node] == label) for label in set(labelled.values())}
-    return {group for group in groups.values() if len(group) > 1}
+    groups = (frozenset(node for node in labelled if labelled[node] == label) for label in set(labelled.values()))
+    return {group for group in groups if len(group) > 1}
 
 
 def test_the_plan_matches_brute_force(spark, corpus_dir):
