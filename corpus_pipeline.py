@@ -5,6 +5,8 @@ that the stage before it kept. All but the last return the columns that they wer
 `bookwright.llm` describes, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from bookwright.llm.quality_classifier import drop_low_quality, fit_quality_mode
 from bookwright.llm.simhash import drop_near_duplicates
 from bookwright.llm.tables import read_table, training_labels
 from bookwright.llm.text_statistics import measure
+from bookwright.session import create_session
 from bookwright.sources.scratch import materialize
 
 
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--target", required=True, help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(create_session(), options.data).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
