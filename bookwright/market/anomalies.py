@@ -3,6 +3,9 @@
 Each minute is described by signals that grow with something suspicious. A ticker's normal is the median of each
 signal and the distance from there to its 90th percentile, neither of which the odd minutes themselves can drag
 along. A minute's score is the length of its vector of excesses over that normal.
+
+A dead feed leaves no rows, so silent minutes are filled in: from a ticker's first activity in a capture session until
+the last activity of any ticker in it. A pause of an hour in all tickers counts as the end of a session.
 """
 
 from typing import NamedTuple
@@ -11,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.feeds.layouts import FEEDS
+from bookwright.feeds.messages import all_well_formed
 from bookwright.feeds.tables import distinct_liquidations, distinct_trades
 from bookwright.functions.amounts import BASIS_POINTS, usd_total
-from bookwright.functions.times import MICROS, MINUTE, micros_between, window_start
+from bookwright.functions.times import HOUR, MICROS, MINUTE, micros_between, window_start
 from bookwright.market.bars import minute_bars, relative_range
 from bookwright.operators.frames import stack
 from bookwright.sources.scratch import materialize
@@ -33,6 +37,7 @@ SIGNALS = {
     "pulled_liquidity": Signal("removed_usd", "manipulation"),
     "liquidation_burst": Signal("n_liquidations", "manipulation"),
     "frozen_book": Signal("n_trades / (1 + n_book_changes)", "faulty_feed"),
+    "silence": Signal("n_missed", "faulty_feed"),
     "malformed_messages": Signal("n_malformed", "faulty_feed"),
     "delayed_messages": Signal("n_delayed", "faulty_feed"),
 }
@@ -40,6 +45,11 @@ SIGNALS = {
 # A message received this long after, or before, its event counts as delayed.
 DELAY_SECONDS = 5
 
+SESSION_BREAK_SECONDS = HOUR
+
+# A tenth of all minutes have an excess of 1 in a signal, so it takes more to be named as a minute's cause.
+STANDS_OUT = 2.0
+
 # Signals are compared as logarithms. One that barely varies must still grow by about this much to count as 1.
 _MIN_SPREAD = 0.5
 
@@ -62,6 +72,7 @@ def minute_activity(decoded: DataFrame, history: DataFrame) -> DataFrame:
     parts = stack(
         [
             trading,
+            per_minute(all_well_formed(decoded), "ts_e", F.count("*").alias("n_messages")),
             per_minute(
                 history.where(~F.col("is_seed")),
                 "scd_from_date",
@@ -78,11 +89,37 @@ def minute_activity(decoded: DataFrame, history: DataFrame) -> DataFrame:
         ]
     ).fillna(0)
     key = ["ticker", "minute_start"]
-    return parts.groupBy(key).agg(*(F.sum(name).alias(name) for name in parts.columns if name not in key))
+    totals = (F.sum(name).alias(name) for name in parts.columns if name not in key)
+    return _with_silences(materialize(parts.groupBy(key).agg(*totals)))
+
+
+def _with_silences(observed: DataFrame) -> DataFrame:
+    """Add the minutes without any row, and ``n_missed``: what a ticker's average minute has and a silent one lacks."""
+
+    def minutes(first: str, last: str) -> Column:
+        return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MINUTE"))).alias("minute_start")
+
+    active = observed.where("n_messages + n_book_changes > 0")
+    session = F.session_window("minute_start", f"{SESSION_BREAK_SECONDS} seconds")
+    bounds = F.min("minute_start").alias("first"), F.max("minute_start").alias("last")
+    calendar = active.select("minute_start").distinct().groupBy(F.lit(0).alias("market"), session).agg(*bounds)
+    expected = (
+        active.join(calendar.select(minutes("first", "last"), "last"), "minute_start")
+        .groupBy("ticker", "last")
+        .agg(F.min("minute_start").alias("first"))
+        .select("ticker", minutes("first", "last"))
+    )
+    filled = observed.join(expected, expected.columns, "full").fillna(0)
+    usual = {name: F.avg(name).over(Window.partitionBy("ticker")) for name in ("n_messages", "n_book_changes")}
+    lacking = sum(F.when(F.col(name) == 0, average).otherwise(0) for name, average in usual.items())
+    return filled.withColumn("n_missed", F.when(F.col("n_messages") == 0, lacking).otherwise(0))
+
 
+def rank_anomalies(activity: DataFrame) -> DataFrame:
+    """Every minute with its score and its rank within the ticker, the oddest first.
 
-def rank_anomalies(activity: DataFrame, top: int = 20) -> DataFrame:
-    """Each ticker's ``top`` oddest minutes, with the signal that stood out most and what it suggests."""
+    Where a signal stands out, the minute has the strongest one and what it suggests; elsewhere both are null.
+    """
     minutes = materialize(activity)
     values = {name: F.log1p(F.expr(signal.measure)) for name, signal in SIGNALS.items()}
     normal = minutes.groupBy("ticker").agg(
@@ -97,13 +134,13 @@ def rank_anomalies(activity: DataFrame, top: int = 20) -> DataFrame:
 
     score = F.sqrt(F.aggregate("excesses", F.lit(0.0), lambda squares, one: squares + one["size"] ** 2))
     measures = minutes.drop("ticker", "minute_start").columns
+    leading = F.array_max(F.filter("excesses", lambda one: one["size"] >= STANDS_OUT))
+    # A ticker has one row a minute however busy it is, so time and not traffic bounds this window.
     oddest_first = Window.partitionBy("ticker").orderBy(F.desc("score"), "minute_start")
     return (
         minutes.join(normal, "ticker")
         .withColumn("excesses", F.array(*map(excess, SIGNALS)))
-        .select(*minutes.columns, F.round(score, 6).alias("score"), F.array_max("excesses").alias("leading"))
-        # Spark applies the limit on the rank before the shuffle, so no task receives a whole ticker.
+        .select(*minutes.columns, F.round(score, 6).alias("score"), leading.alias("leading"))
         .withColumn("anomaly_rank", F.row_number().over(oddest_first))
-        .where(F.col("anomaly_rank") <= top)
         .select("ticker", "minute_start", "anomaly_rank", "score", "leading.signal", "leading.suggests", *measures)
     )

@@ -5,6 +5,7 @@ Here Spark sums all rows into a grid whose size depends only on the number of fe
 those cells, and Lloyd's steps over the full data then finish the best one.
 """
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -71,6 +72,8 @@ def cluster_label(rows: DataFrame, coordinates: Sequence[Column], k: int) -> Col
             centres = np.round([one.mean for one in clusters], _DIGITS)
         else:
             break
+    else:
+        warnings.warn(f"k-means has not converged after {_MAX_STEPS} steps", RuntimeWarning, stacklevel=2)
     return nearest["label"]
 
 

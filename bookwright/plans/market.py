@@ -62,7 +62,8 @@ def ticker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading, large trades and liquidations per ticker and day, with the ticker's share of the market."""
-    messages = inputs.messages(spark, data_dir)
+    feeds = ["trade", "aggTrade", "forceOrder"]
+    messages = materialize(decode(inputs.messages(spark, data_dir), feeds).drop("payload"))
     large = tables.distinct_large_trades(messages, inputs.thresholds(spark, data_dir))
     return summaries.daily_summary(tables.distinct_trades(messages), large, tables.distinct_liquidations(messages))
 
@@ -84,6 +85,6 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's 20 least normal minutes, and whether they suggest manipulation or a faulty feed."""
+    """Each ticker's minutes, the least normal first, and whether they suggest manipulation or a faulty feed."""
     decoded = materialize(decode(inputs.messages(spark, data_dir)).drop("payload"))
     return anomalies.rank_anomalies(anomalies.minute_activity(decoded, inputs.history(spark, data_dir)))

@@ -41,6 +41,8 @@ def test_mid_move_model_is_as_good_on_the_last_day_as_a_regression_on_the_imbala
     baseline = _log_loss(scored.went_up, 1 / (1 + np.exp(-design[is_test] @ weights)))
     assert _log_loss(scored.went_up, scored.p_up) <= baseline + 0.01
     assert scored.p_up.between(0, 1, inclusive="neither").all()
+    again = score_last_day(materialize(quotes.repartition(3))).orderBy("ticker", "lastupdateid").toPandas()
+    np.testing.assert_allclose(again.p_up, scored.p_up, rtol=1e-9)
 
 
 def test_mid_move_features_do_not_change_with_the_future(spark):
@@ -103,3 +105,18 @@ def test_planted_anomalies_rank_first_with_their_cause(spark, tmp_path):
         (at(20 * 60), "quote_stuffing", "manipulation"),
         (at(30 * 60), "malformed_messages", "faulty_feed"),
     ]
+
+
+def test_every_minute_is_ranked_an_outage_comes_first_and_a_steady_ticker_has_no_label(spark, tmp_path):
+    two_sessions, outage = [*range(60), *range(600, 660)], range(20, 30)
+    beats = [(ticker, minute) for ticker in "AB" for minute in two_sessions if ticker == "B" or minute not in outage]
+    messages = [
+        message(seq, "trade", minute * 60 + 5, ticker, t=seq, p="10", q="1", m=True)
+        for seq, (ticker, minute) in enumerate(beats * 5)
+    ]
+    ranked = materialize(market.market_anomalies(spark, write_tables(tmp_path, feed_messages=messages)))
+    assert values(ranked, "ticker", "anomaly_rank") == [(ticker, n + 1) for ticker in "AB" for n in range(120)]
+    labelled = ranked.where("signal IS NOT NULL")
+    assert values(labelled, "ticker", "anomaly_rank", "minute_start", "signal", "suggests") == [
+        ("A", n + 1, at(minute * 60), "silence", "faulty_feed") for n, minute in enumerate(outage)
+    ]
