@@ -10,12 +10,12 @@ exchange's clock does.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bookwright.book.rows import clean_updates, heavy_raw_levels, seed_levels
+from bookwright.book.rows import clean_updates, heavy_levels, heavy_raw_levels, seed_levels
 from bookwright.functions.times import open_end, time_text
-from bookwright.operators.frames import finest_first, first_per_key, stack
+from bookwright.operators.frames import finest_first, first_per_key, highest_first, stack
 from bookwright.operators.heavy_keys import HeavyKeys
 from bookwright.operators.sequences import id_block, lead_skipping_nulls
 from bookwright.schemas import LEVEL, VERSION
@@ -51,11 +51,28 @@ def build_versions(
     if heavy is None:
         versions = _versions_within(rows, LEVEL, precedence)
     else:
-        light = _versions_within(heavy.without(rows), LEVEL, precedence)
-        versions = light.unionByName(_versions_by_block(heavy.only(rows), heavy.only(seed), precedence))
+        of_light, of_heavy = heavy.split(rows)
+        versions = _versions_within(of_light, LEVEL, precedence).unionByName(_versions_by_block(of_heavy, precedence))
     return with_open_end(versions)
 
 
+def changes_as_versions(rows: DataFrame, by_id: WindowSpec) -> DataFrame:
+    """The versions of rows whose ids rise strictly within a window. A window's last version has no end."""
+    return (
+        rows.withColumn("previous_qty", F.lag("qx_00").over(by_id))
+        .where(~F.col("qx_00").eqNullSafe(F.col("previous_qty")))
+        .select(
+            *VERSION,
+            "qx_00",
+            F.col("ts_e").alias("scd_from_date"),
+            F.lead("ts_e").over(by_id).alias("scd_to_date"),
+            "is_seed",
+            "previous_qty",
+            F.lead("lastupdateid").over(by_id).alias("closed_by"),
+        )
+    )
+
+
 def join_blocks(versions: DataFrame) -> DataFrame:
     """Make one history of versions that were built block by block, each block without knowing its neighbours.
 
@@ -92,6 +109,30 @@ def opening_versions(seed: DataFrame) -> DataFrame:
     return seed.withColumns({"scd_from_date": F.col("ts_e"), "scd_to_date": open_end()})
 
 
+def close_step(in_force: DataFrame, update: DataFrame) -> DataFrame:
+    """The first half of applying one update: the open versions, with those that it supersedes closed.
+
+    The update is clean rows with at most one per level. It supersedes a version with a lower id and another quantity.
+    """
+    offered = update.select(*LEVEL, F.struct("lastupdateid", "qx_00", "ts_e").alias("offer"))
+    end = F.expr("if(offer.lastupdateid > lastupdateid AND offer.qx_00 != qx_00, offer.ts_e, scd_to_date)")
+    return in_force.join(offered, list(LEVEL), "left").withColumn("scd_to_date", end).select(*HISTORY_COLUMNS)
+
+
+def insert_step(after_closing: DataFrame, update: DataFrame) -> DataFrame:
+    """The second half: a new open version for each of the update's levels that `close_step` left without one."""
+    vacant = update.join(after_closing.where(is_open()), list(LEVEL), "left_anti")
+    return opening_versions(vacant).select(*HISTORY_COLUMNS)
+
+
+def before_last_step(snapshots: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From raw rows, the versions in force before each level's newest update, and those updates."""
+    clean = materialize(clean_updates(updates).select(*VERSION, *RECEIPT_ORDER))
+    newest = materialize(first_per_key(clean, LEVEL, [highest_first("lastupdateid"), *RECEIPT_ORDER]))
+    earlier = clean.join(newest, list(VERSION), "left_anti")
+    return build_versions(seed_levels(snapshots), earlier, heavy_levels(clean)).where(is_open()), newest
+
+
 def with_open_end(versions: DataFrame) -> DataFrame:
     """Give the versions that nothing has closed the open end."""
     return versions.withColumn("scd_to_date", F.coalesce("scd_to_date", open_end()))
@@ -140,32 +181,19 @@ def apply_corrections(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _versions_within(rows: DataFrame, group: Sequence[str], precedence: Sequence[Column | str]) -> DataFrame:
     """The versions of each group taken alone; its last one has no end. All three windows share one sort."""
-    update_id, quantity = F.col("lastupdateid"), F.col("qx_00")
+    update_id = F.col("lastupdateid")
     by_id = Window.partitionBy(*finest_first(group)).orderBy(update_id)
     by_precedence = by_id.orderBy(update_id, *precedence)
     whole_group = by_precedence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     seed_id = F.max(F.when(F.col("is_seed"), update_id)).over(whole_group)
-    return (
-        rows.withColumns({"seed_id": seed_id, "previous_id": F.lag(update_id).over(by_precedence)})
-        .where(~update_id.eqNullSafe(F.col("previous_id")) & (update_id >= F.coalesce("seed_id", update_id)))
-        .withColumn("previous_qty", F.lag(quantity).over(by_id))
-        .where(~quantity.eqNullSafe(F.col("previous_qty")))
-        .select(
-            *VERSION,
-            "qx_00",
-            F.col("ts_e").alias("scd_from_date"),
-            F.lead("ts_e").over(by_id).alias("scd_to_date"),
-            "is_seed",
-            "previous_qty",
-            F.lead(update_id).over(by_id).alias("closed_by"),
-        )
-    )
+    marked = rows.withColumns({"seed_id": seed_id, "previous_id": F.lag(update_id).over(by_precedence)})
+    counts = ~update_id.eqNullSafe(F.col("previous_id")) & (update_id >= F.coalesce("seed_id", update_id))
+    return changes_as_versions(marked.where(counts), by_id)
 
 
-def _versions_by_block(rows: DataFrame, seed: DataFrame, precedence: Sequence[Column | str]) -> DataFrame:
+def _versions_by_block(rows: DataFrame, precedence: Sequence[Column | str]) -> DataFrame:
     """The versions of heavy levels: replay each block of ids alone, then mend the seams between blocks."""
-    # One row per heavy level at most, so this is no larger than the list of heavy levels.
-    seed_ids = F.broadcast(seed.groupBy(*LEVEL).agg(F.max("lastupdateid").alias("seed_id")))
+    seed_ids = rows.where("is_seed").groupBy(*LEVEL).agg(F.max("lastupdateid").alias("seed_id"))
     current = rows.join(seed_ids, list(LEVEL), "left").where("seed_id IS NULL OR lastupdateid >= seed_id")
     distinct = first_per_key(current.drop("seed_id"), VERSION, precedence)
     blocked = distinct.withColumn("block", id_block("lastupdateid"))

@@ -5,6 +5,8 @@ state that a level ends a period with is repeated for just those periods that it
 the history plus the size of the answer. Windows here see one row per period, however busy the ticker is.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,59 @@ def live_levels(versions: DataFrame, periods: DataFrame | None = None) -> DataFr
     Each version names the period from which it counts, and a level holds the highest id among those that do.
     Without a list of ``periods``, they are those that some version names.
     """
+    states, numbered = _lasting_states(versions, periods)
+    repeated = repeat_over_periods(states, F.col("period_no"), F.col("last_no"), numbered)
+    return repeated.select(*LEVEL, "qx_00", "lastupdateid", "period", "next_period")
+
+
+def books_at_marks(history: DataFrame, seconds: int = MARK_SECONDS) -> DataFrame:
+    """The live levels at the end (``as_of``) of every window in which a version of their ticker starts."""
+    return live_levels(_with_marks(history, seconds)).withColumnRenamed("period", "as_of").drop("next_period")
+
+
+def best_price_first() -> Column:
+    """A sort key that starts at the highest bid and at the lowest ask."""
+    return F.when(F.col("side") == "BID", -F.col("px_00")).otherwise(F.col("px_00"))
+
+
+def best_levels(
+    history: DataFrame, depth: int = 20, seconds: int = MARK_SECONDS, marks_per_block: int = 128
+) -> DataFrame:
+    """The ``depth`` best levels of each side of `books_at_marks`, without building those books.
+
+    A state is repeated once per block of marks that it lasts into, rather than once per mark. Each block then gives
+    just the best levels of each of its marks.
+    """
+
+    def rank_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("outward")
+        first, last = block["period_no"].to_numpy(), block["last_no"].to_numpy()
+        numbers = np.arange(first.min(), last.max() + 1, dtype=np.int32)
+        best = [np.flatnonzero((first <= number) & (number <= last))[:depth].copy() for number in numbers]
+        ranked = block.select([*LEVEL, "qx_00", "lastupdateid"]).take(np.concatenate(best))
+        ranks = np.concatenate([np.arange(1, len(rows) + 1, dtype=np.int32) for rows in best])
+        ranked = ranked.append_column("period_no", [numbers.repeat(list(map(len, best)))])
+        return ranked.append_column("level_rank", [ranks])
+
+    states, marks = _lasting_states(_with_marks(history, seconds))
+    blocks = F.sequence(F.col("period_no") - F.col("period_no") % marks_per_block, "last_no", F.lit(marks_per_block))
+    blocked = states.withColumn("block", F.explode(blocks)).select(
+        *LEVEL,
+        "qx_00",
+        "lastupdateid",
+        "block",
+        F.greatest("period_no", "block").alias("period_no"),
+        F.least("last_no", F.col("block") + marks_per_block - 1).alias("last_no"),
+        best_price_first().alias("outward"),
+    )
+    schema = blocked.select(*LEVEL, "qx_00", "lastupdateid", "period_no", F.lit(1).alias("level_rank")).schema
+    ranked = blocked.groupBy("ticker", "side", "block").applyInArrow(rank_block, schema.toNullable())
+    dated = ranked.join(marks.withColumnRenamed("period", "as_of"), ["ticker", "period_no"])
+    return dated.select("ticker", "as_of", "side", "level_rank", "px_00", "qx_00", "lastupdateid")
+
+
+def _lasting_states(versions: DataFrame, periods: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The live states of levels, each lasting from ``period_no`` to ``last_no``, and the numbered periods."""
     latest = versions.groupBy(*LEVEL, "period").agg(
         F.max_by("qx_00", "lastupdateid").alias("qx_00"), F.max("lastupdateid").alias("lastupdateid")
     )
@@ -56,24 +111,8 @@ def live_levels(versions: DataFrame, periods: DataFrame | None = None) -> DataFr
         .withColumn("last_no", F.coalesce(F.lead("period_no").over(in_order) - 1, "n_periods"))
         .where(F.col("qx_00") > 0)
     )
-    repeated = repeat_over_periods(states, F.col("period_no"), F.col("last_no"), numbered)
-    return repeated.select(*LEVEL, "qx_00", "lastupdateid", "period", "next_period")
-
-
-def books_at_marks(history: DataFrame, seconds: int = MARK_SECONDS) -> DataFrame:
-    """The live levels at the end (``as_of``) of every window in which a version of their ticker starts."""
-    mark = plus_seconds(window_start("scd_from_date", seconds), seconds)
-    return live_levels(history.withColumn("period", mark)).withColumnRenamed("period", "as_of").drop("next_period")
-
-
-def best_price_first() -> Column:
-    """A sort key that starts at the highest bid and at the lowest ask."""
-    return F.when(F.col("side") == "BID", -F.col("px_00")).otherwise(F.col("px_00"))
+    return states, numbered
 
 
-def best_levels(books: DataFrame, depth: int = 20) -> DataFrame:
-    """The ``depth`` best levels of each side of the books at the marks."""
-    outward = Window.partitionBy("ticker", "as_of", "side").orderBy(best_price_first())
-    return books.select(
-        "ticker", "as_of", "side", F.row_number().over(outward).alias("level_rank"), "px_00", "qx_00", "lastupdateid"
-    ).where(F.col("level_rank") <= depth)
+def _with_marks(history: DataFrame, seconds: int) -> DataFrame:
+    return history.withColumn("period", plus_seconds(window_start("scd_from_date", seconds), seconds))

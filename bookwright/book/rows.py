@@ -70,7 +70,11 @@ def rejected_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def seed_levels(snapshots: DataFrame) -> DataFrame:
     """The levels that a ticker's book starts from: one clean row per level of its oldest snapshot."""
-    rows = clean_snapshots(snapshots).drop("source_file")
+    return oldest_levels(clean_snapshots(snapshots).drop("source_file"))
+
+
+def oldest_levels(rows: DataFrame) -> DataFrame:
+    """`seed_levels` of snapshot rows that are already clean. Applied to a seed, it gives that seed."""
     oldest = rows.groupBy("ticker").agg(F.min("lastupdateid").alias("lastupdateid"))
     candidates = rows.join(oldest, oldest.columns, "left_semi")
     return first_per_key(candidates, LEVEL, ["ts_p", "qx_00", "price", "quantity"])
@@ -139,6 +143,15 @@ def import_collector_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def collector_rows_as_updates(rows: DataFrame) -> DataFrame:
+    """The rows of the collector's depth files as raw update rows. A time that is not real becomes null."""
+    received, happened = (
+        F.when(times.is_time_text(F.col(name)), times.eastern_instant(F.col(name))) for name in ("ts_p_est", "ts_e_est")
+    )
+    stamps = {"ts_p_text": times.eastern_text_with_zone(received), "timestampevent": F.unix_millis(happened)}
+    return rows.withColumns(stamps).select(*UPDATE_COLUMNS)
+
+
 def heavy_levels(rows: DataFrame, to_levels: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> HeavyKeys | None:
     """The levels with too many rows for one task.
 

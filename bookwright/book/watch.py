@@ -33,6 +33,13 @@ def at_levels(rows: DataFrame, levels: DataFrame) -> DataFrame:
     return rows.join(levels, list(LEVEL), "left_semi")
 
 
+def at_price(rows: DataFrame, ticker: str, price: str, side: str | None = None) -> DataFrame:
+    """The rows of a stored book or history at one price. As literals, ticker and price reach the scan."""
+    sides = SIDES if side is None else [side.upper()]
+    is_level = (F.col("ticker") == ticker) & F.col("side").isin(*sides) & (F.col("px_00") == amount_value(F.lit(price)))
+    return rows.where(is_level)
+
+
 def raw_rows_at(rows: DataFrame, levels: DataFrame) -> DataFrame:
     """The raw update rows at the given levels, materialized so that only they are validated."""
     is_named = [

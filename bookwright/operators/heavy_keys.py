@@ -7,10 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.session import max_group_rows
-
-# Bounds the list that is broadcast. A key left off a full list holds under a ten-thousandth of all rows, and is
-# still processed exactly, just in one task.
-MAX_HEAVY_KEYS = 10_000
+from bookwright.sources.scratch import materialize
 
 # A key at the size limit is expected this often in the sample, which estimates its size to about 10%.
 _SAMPLED_AT_LIMIT = 100
@@ -18,17 +15,17 @@ _SAMPLED_AT_LIMIT = 100
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """A list of at most ``MAX_HEAVY_KEYS`` keys. It decides how rows are processed, never what comes out."""
+    """Any number of keys. They decide how rows are processed, never what comes out.
 
-    keys: DataFrame
+    The keys are stored, so Spark knows their size and broadcasts them only if they are few.
+    """
 
-    def only(self, rows: DataFrame) -> DataFrame:
-        """The rows of heavy keys."""
-        return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
+    keys: DataFrame
 
-    def without(self, rows: DataFrame) -> DataFrame:
-        """The rows of all other keys."""
-        return rows.join(F.broadcast(self.keys), self.keys.columns, "left_anti")
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of all other keys and those of heavy keys, from one pass over the rows."""
+        flagged = materialize(rows.join(self.keys.withColumn("is_heavy", F.lit(True)), self.keys.columns, "left"))
+        return flagged.where("is_heavy IS NULL").select(rows.columns), flagged.where("is_heavy").select(rows.columns)
 
 
 def find_heavy_keys(rows: DataFrame, to_keys: Callable[[DataFrame], DataFrame]) -> HeavyKeys | None:
@@ -36,17 +33,8 @@ def find_heavy_keys(rows: DataFrame, to_keys: Callable[[DataFrame], DataFrame])
 
     ``to_keys`` turns rows into their key columns. It runs on sampled rows only, and only what it uses is read.
     """
-    spark = rows.sparkSession
-    limit = max_group_rows(spark)
+    limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     keys = to_keys(rows.sample(fraction=fraction, seed=1))
-    largest = (
-        keys.groupBy(keys.columns)
-        .count()
-        .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HEAVY_KEYS)
-        .drop("count")
-    )
-    found = largest.collect()
-    return HeavyKeys(spark.createDataFrame(found, largest.schema)) if found else None
+    heavy = materialize(keys.groupBy(keys.columns).count().where(F.col("count") > limit * fraction).drop("count"))
+    return None if heavy.isEmpty() else HeavyKeys(heavy)

@@ -25,13 +25,15 @@ def seed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot's versions that updates have closed, with their ends."""
-    return _as_report(history.merge_changes(inputs.history(spark, data_dir)).where("change_type = 'close'"))
+    """Apply each level's newest update to the history before it, and return the versions that this closes."""
+    in_force, update = history.before_last_step(*inputs.book_files(spark, data_dir))
+    return _as_report(history.close_step(in_force, update).where(~history.is_open()))
 
 
 def scd2_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions that updates have opened, in their final state."""
-    return _as_report(history.merge_changes(inputs.history(spark, data_dir)).where("change_type = 'insert'"))
+    """Apply each level's newest update to the history before it, and return the versions that this opens."""
+    in_force, update = history.before_last_step(*inputs.book_files(spark, data_dir))
+    return _as_report(history.insert_step(history.close_step(in_force, update), update))
 
 
 def open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best 20 levels of each side at every five-minute mark."""
-    return periods.best_levels(periods.books_at_marks(inputs.history(spark, data_dir)))
+    return periods.best_levels(inputs.history(spark, data_dir))
 
 
 def top_of_book(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,26 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from bookwright.book import replay
 from bookwright.book.current import loaded_book, newest_per_level
-from bookwright.book.history import rebuild_history, with_text_dates
+from bookwright.book.history import (
+    HISTORY_COLUMNS,
+    close_step,
+    insert_step,
+    is_open,
+    opening_versions,
+    rebuild_history,
+    with_text_dates,
+)
+from bookwright.book.periods import best_levels
 from bookwright.book.replay import replay_history
-from bookwright.book.rows import clean_updates, heavy_raw_levels, prepare_updates
+from bookwright.book.rows import clean_updates, heavy_raw_levels, prepare_updates, seed_levels
 from bookwright.functions.times import OPEN_END
+from bookwright.operators.frames import stack
+from bookwright.operators.heavy_keys import find_heavy_keys
+from bookwright.plans import inputs
+from bookwright.sources.scratch import materialize
+from tests.compare import assert_matches
 from tests.rows import at, frame, snapshot, update, utc_text, values
 
 SEED = [snapshot(100, "10", "1"), snapshot(100, "11", "2"), snapshot(100, "12", "3")]
@@ -52,6 +67,36 @@ def test_hand_worked_history(spark, build):
     ]
 
 
+def test_closing_and_inserting_id_by_id_gives_the_history(spark):
+    snapshots, updates = _tables(spark, SEED, UPDATES)
+    history = opening_versions(seed_levels(snapshots)).select(*HISTORY_COLUMNS)
+    for update_id in sorted({row[6] for row in UPDATES}):
+        step = clean_updates(updates.distinct()).where(F.col("lastupdateid") == update_id)
+        after_closing = close_step(history.where(is_open()), step)
+        history = materialize(stack([history.where(~is_open()), after_closing, insert_step(after_closing, step)]))
+    assert values(history) == values(rebuild_history(snapshots, updates), *HISTORY_COLUMNS)
+
+
+def test_levels_in_order_never_reach_python(spark, monkeypatch):
+    def refuse(batches):
+        assert not list(batches)
+        yield from ()
+
+    monkeypatch.setattr(replay, "_acting_rows", refuse)
+    tables = _tables(spark, [], UPDATES)
+    assert values(replay_history(*tables)) == values(rebuild_history(*tables))
+
+
+def test_any_number_of_keys_can_be_heavy(splitting_spark):
+    rows = splitting_spark.range(12_000 * 41 + 40).selectExpr("id DIV 41 AS key")
+    light, heavy = find_heavy_keys(rows, lambda sample: sample).split(rows)
+    assert (light.count(), heavy.count()) == (40, 12_000 * 41)
+
+
+def test_the_best_levels_do_not_depend_on_the_blocks_of_marks(spark, awkward_dir):
+    assert_matches(best_levels(inputs.history(spark, awkward_dir), marks_per_block=2), awkward_dir, "book_as_of")
+
+
 def test_the_loaded_book_takes_stale_updates_and_keeps_a_quantity_that_is_not_restated(spark):
     book = loaded_book(*_tables(spark, SEED, [*UPDATES, update(1001, "9", None, 7), update(1001, "8", None, 7)]))
     expected = [(8, None, 1001), (9, 8, 1001), (10, 5, 104), (11, 9, 99), (12, 3, 105), (13, 4, 98)]
