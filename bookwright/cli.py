@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.book.audit import audit
 from bookwright.book.history import HISTORY_COLUMNS, rebuild_history, with_text_dates
-from bookwright.jobs import collect, database_load, export, history_table, load, updates
+from bookwright.book.watch import at_price
+from bookwright.jobs import collect, database_load, export, history_table, load, run_log, updates
 from bookwright.plans import catalogue
 from bookwright.session import create_session
 from bookwright.sources.database import SETTINGS_PREFIX, Database
@@ -40,13 +41,16 @@ _STREAMED = ("l2_updates", "feed_messages")
 _OPTIONS = {
     "data": {"help": "folder with the input tables, each as <name>.parquet"},
     "folder": {"help": "folder with landed Feather files"},
-    "lines": {"help": "folder of text files with one message a line, read in place of the message table"},
+    "lines": {"help": "folder of JSON lines with one message each, read in place of the message table"},
     "target": {"help": "folder for the tables or files that the job writes"},
     "version": {"help": "tag that labels what this run writes"},
     "ticker": {"help": "process only this ticker"},
     "plan": {"help": "a name from the 'plans' command"},
     "table": {"help": "what to keep current", "choices": list(_FOLLOWERS)},
     "reset": {"help": "set the stored tables aside and replay everything", "action": "store_true"},
+    "depth_files": {"help": "also load the collector's depth files", "action": "store_true"},
+    "price": {"help": "the price of a level, in any spelling"},
+    "side": {"help": "BID or ASK; both if left out"},
     "every": {"help": "keep running, with a batch every so many seconds; otherwise catch up and stop", "type": int},
     "batch_seconds": {"help": "length of the windows that rows are filed under", "type": int},
     "throttle_seconds": {"help": "least time between two kept depth messages", "type": int},
@@ -126,10 +130,16 @@ def load_updates(spark: SparkSession, data: str, target: str, version: str = "v1
 
 
 def load_folder(
-    spark: SparkSession, folder: str, target: str, version: str = "v1", reset: bool = False, ticker: str | None = None
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    version: str = "v1",
+    reset: bool = False,
+    ticker: str | None = None,
+    depth_files: bool = False,
 ) -> None:
     """Seed and replay from a folder of snapshot and update Feather files."""
-    load.load_files(read_landed_folder(spark, folder), target, version, reset, ticker)
+    load.load_files(read_landed_folder(spark, folder, ticker), target, version, reset, ticker, depth_files)
 
 
 def load_messages(spark: SparkSession, data: str, target: str) -> None:
@@ -162,7 +172,7 @@ def repair_history(spark: SparkSession, data: str, target: str) -> None:
 
 
 def compact_history(spark: SparkSession, target: str) -> None:
-    """Merge the many small partitions that frequent loads leave in the stored history."""
+    """Merge the many small folders that frequent loads leave in the stored history."""
     history_table.compact(TableStore(spark, target))
 
 
@@ -177,6 +187,23 @@ def audit_store(spark: SparkSession, target: str) -> None:
     audit(history_table.read(store), store.read(load.BOOK)).orderBy("n_drifted", ascending=False).show(truncate=False)
 
 
+def trace_price(spark: SparkSession, target: str, ticker: str, price: str, side: str | None = None) -> None:
+    """Show a price in a stored book, and its latest versions in the stored history."""
+    store = TableStore(spark, target)
+    if store.has(load.BOOK):
+        at_price(store.read(load.BOOK), ticker, price, side).show(truncate=False)
+    versions = with_text_dates(at_price(history_table.read(store), ticker, price, side))
+    versions.orderBy("lastupdateid", "side", ascending=False).show(100, truncate=False)
+
+
+def show_log(spark: SparkSession, target: str) -> None:
+    """Show the latest runs against a target, with the last files read and the last errors."""
+    log = run_log.read_log(spark, target)
+    run_log.run_report(log).orderBy("first_log_id", ascending=False).show(truncate=False)
+    recent = run_log.recent_entries(log).orderBy("list_name", "recency")
+    recent.select("list_name", "log_time", "p_db_ver", "message").show(100, truncate=200)
+
+
 def tables(spark: SparkSession, target: str) -> None:
     """List the tables and exports under a target, with the number of folders that hold each."""
     store = TableStore(spark, target)
@@ -233,6 +260,8 @@ _COMMANDS = (
     compact_history,
     publish_history,
     audit_store,
+    trace_price,
+    show_log,
     tables,
     watch_folder,
     follow,

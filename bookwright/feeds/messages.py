@@ -22,19 +22,19 @@ def route(messages: DataFrame) -> DataFrame:
     return compute_once(routed.select(*ENVELOPE, *routing), *routing).where("token IS NOT NULL")
 
 
-def decode(messages: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
+def decode(messages: DataFrame, feeds: Sequence[str] = FEEDS, keep_broken: bool = False) -> DataFrame:
     """Decode several feeds in one pass. Messages of other feeds are left out.
 
     The result has the envelope, the ``feed``, and one struct per feed that holds the typed fields of its
     messages. A malformed message has a ``defect``, and those that `screen` might set aside keep their
-    ``payload``. Messages too broken to name a feed are all there only if all feeds are decoded.
+    ``payload``. Messages too broken to name a feed are all there only with ``keep_broken`` or with all feeds.
 
     Decoded messages pass through unchanged. So a job that needs several tables can decode once, materialize the
     result and give it to any function that takes messages.
     """
     if "defect" in messages.columns:
         return messages
-    if set(feeds) != set(FEEDS):
+    if set(feeds) != set(FEEDS) and not keep_broken:
         # Far cheaper than parsing: a payload can name a feed only literally or through an escape.
         messages = messages.where(" OR ".join(f"contains(payload, r'{word}')" for word in (*feeds, r"\u")))
     paths = [f"data.{field.path}" for feed in feeds for field in FEED_LAYOUTS[feed].values()]

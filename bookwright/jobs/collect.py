@@ -13,7 +13,7 @@ from bookwright.feeds import tables
 from bookwright.feeds.funding import funding_rates
 from bookwright.feeds.ladders import ladder_entries, ladder_size
 from bookwright.feeds.layouts import FEEDS
-from bookwright.feeds.messages import all_well_formed, rejected, screen, well_formed
+from bookwright.feeds.messages import ENVELOPE, all_well_formed, rejected, screen, well_formed
 from bookwright.functions.times import HOUR, MINUTE, window_start
 from bookwright.operators.frames import for_ticker, stack
 from bookwright.operators.sequences import accumulate, by_id, row_number
@@ -22,11 +22,9 @@ from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore, Transaction
 
 ORDER_BOOK, REJECTS, REJECTED_RESPONSES = "order_book", "rejects", "rejected_responses"
-BATCH_LOG, KEPT_DEPTH, BATCHES = "batch_log", "kept_depth", "batches"
+BATCH_LOG, KEPT_DEPTH, BATCHES, REJECTED_LINES = "batch_log", "kept_depth", "batches", "rejected_lines"
 
-# A folder per batch, in whose files each ticker's rows lie together, so that filters on either skip the rest.
-# A folder per ticker as well would make thousands of files of a few rows in every batch.
-_BY_TICKER_AND_BATCH = Layout(("batch_start",), sort_by=("ticker", "ts_p"), spread_by=("ticker",))
+_BY_TICKER_AND_BATCH = Layout(("ticker", "batch_start"), sort_by=("ts_p",))
 _BY_RECEIPT_DATE = Layout(("receipt_date",), sort_by=("ticker", "ts_p"), spread_by=("ticker",))
 _BATCH_KEY = ("batch_start", "ticker", "feed")
 
@@ -43,27 +41,34 @@ def feed_tables(decoded: DataFrame, thresholds: DataFrame) -> dict[str, DataFram
 
 
 def arrivals(messages: DataFrame, responses: DataFrame, thresholds: DataFrame, ticker: str | None = None) -> DataFrame:
-    """Decode messages and downloaded books into the one batch or stream that `store_arrivals` takes."""
+    """Decode messages and downloaded books into the one batch or stream that `store_arrivals` takes.
+
+    If the messages were read from lines, the damaged lines come along, whichever ticker they may have been of.
+    """
     downloads = book_responses.of_endpoint(for_ticker(responses, ticker), book_responses.DOWNLOADED)
-    books = book_responses.decode_responses(downloads).select(F.struct("*").alias("response"))
-    return stack([screen(for_ticker(messages, ticker), thresholds), books])
+    others = [book_responses.decode_responses(downloads).select(F.struct("*").alias("response"))]
+    if "damaged_line" in messages.columns:
+        others.append(messages.select("damaged_line").dropna())
+        messages = messages.where(F.isnull("damaged_line")).select(*ENVELOPE, "payload")
+    return stack([screen(for_ticker(messages, ticker), thresholds), *others])
 
 
 def batch_counts(arrived: DataFrame, thresholds: DataFrame, batch_seconds: int = HOUR) -> DataFrame:
     """The usable messages of each batch, ticker and feed in materialized `arrivals`, and the rows they give."""
     messages, responses = _split(arrived)
 
-    def tally(rows: DataFrame, feed: Column, measure: str) -> DataFrame:
-        return rows.select("ts_p", "ticker", feed.alias("feed"), F.lit(True).alias(measure))
+    def tally(rows: DataFrame, feed: Column, n_messages: int, n_rows: Column) -> DataFrame:
+        figures = F.lit(n_messages).alias("n_messages"), n_rows.cast("bigint").alias("n_rows")
+        batch = window_start("ts_p", batch_seconds).alias("batch_start")
+        return rows.select(batch, "ticker", feed.alias("feed"), *figures)
 
-    stored = _batch_tables(messages, responses, thresholds)
+    n_rows = F.expr("CASE feed WHEN 'depth' THEN size(depth.bids) + size(depth.asks) WHEN 'aggTrade' THEN 0 ELSE 1 END")
     tallies = [
-        tally(all_well_formed(messages), F.col("feed"), "n_messages"),
-        tally(book_responses.books(responses), F.lit(ORDER_BOOK), "n_messages"),
-        *(tally(rows, F.lit(name), "n_rows") for name, rows in stored.items()),
+        tally(messages.where(F.isnull("defect")), F.col("feed"), 1, n_rows),
+        tally(tables.large_trades(messages, thresholds), F.lit("aggTrade"), 0, F.lit(1)),
+        tally(book_responses.books(responses), F.lit(ORDER_BOOK), 1, ladder_size()),
     ]
-    batched = stack(tallies).withColumn("batch_start", window_start("ts_p", batch_seconds))
-    return batched.groupBy(*_BATCH_KEY).agg(*(F.count(name).alias(name) for name in ("n_messages", "n_rows")))
+    return stack(tallies).groupBy(*_BATCH_KEY).agg(*(F.sum(name).alias(name) for name in ("n_messages", "n_rows")))
 
 
 def store_arrivals(
@@ -83,6 +88,8 @@ def store_arrivals(
         REJECTED_RESPONSES: book_responses.rejected_responses(responses),
         BATCH_LOG: batch_counts(arrived, thresholds, batch_seconds),
     }
+    if "damaged_line" in arrived.columns:
+        others[REJECTED_LINES] = arrived.select("damaged_line").dropna()
     tag = {"p_db_ver": F.lit(version)}
     labels = {"batch_start": window_start("ts_p", batch_seconds), **tag}
     tx.together(
@@ -149,7 +156,7 @@ def throttled_collect(
     candidates = depth.join(due, due.columns, "left_semi").select("seq", "ticker", "ts_p", "lastupdateid", "n_levels")
 
     store = TableStore(messages.sparkSession, output)
-    with store.transaction() as tx:
+    with store.export() as tx:
         kept = tx.replace(KEPT_DEPTH, tables.first_deliveries(candidates, ("ticker", "ts_p"))).read()
         contents = {
             **feed_tables(screened, thresholds),
@@ -191,7 +198,7 @@ def collect_count_batches(
         (F.count("*") == batch_size).alias("written"),
     )
     store = TableStore(messages.sparkSession, output)
-    with store.transaction() as tx:
+    with store.export() as tx:
         held_back = tx.replace(BATCHES, summary).read().where(~F.col("written"))
         full = numbered.join(held_back, batch, "left_anti")
 
@@ -205,7 +212,8 @@ def collect_count_batches(
 
 def _split(arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The screened messages and the decoded responses among `arrivals`."""
-    return arrived.where(F.isnotnull("seq")).drop("response"), arrived.where(F.isnull("seq")).select("response.*")
+    messages = arrived.where(F.isnotnull("seq")).drop("response", "damaged_line")
+    return messages, arrived.where(F.isnull("seq") & F.isnotnull("response")).select("response.*")
 
 
 def _batch_tables(messages: DataFrame, responses: DataFrame, thresholds: DataFrame) -> dict[str, DataFrame]:

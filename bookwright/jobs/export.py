@@ -1,4 +1,4 @@
-"""Exports for people outside the cluster. A rerun writes a new folder and then makes it the current one."""
+"""Exports for people outside the cluster. After a rerun, an export's folder holds only the new files."""
 
 from functools import partial
 
@@ -36,7 +36,7 @@ def export_table(rows: DataFrame, output: str, formats: tuple[str, ...] = FORMAT
     """Write any table in each of the formats. The store's ``locations(format)`` names the folder."""
     store = TableStore(rows.sparkSession, output)
     source = materialize(rows) if len(formats) > 1 else rows
-    with store.transaction() as tx:
+    with store.export() as tx:
         tx.together(*(partial(_WRITERS[name], source, tx.replace_files(name)) for name in formats))
     return store
 
@@ -69,7 +69,7 @@ def export_snapshots(responses: DataFrame, output: str, version: str, ticker: st
     A file is named ``l2s_<ticker>_<version>_<minute>_<response id>``; the id keeps books of one minute apart.
     """
     store = TableStore(responses.sparkSession, output)
-    with run_log.logged_to(store.spark, output, version) as log, store.transaction() as tx:
+    with run_log.logged_to(store.spark, output, version) as log, store.export() as tx:
         downloads = book_responses.of_endpoint(for_ticker(responses, ticker), book_responses.DOWNLOADED)
         decoded = materialize(book_responses.decode_responses(downloads))
         stem = _file_stem("l2s", version, "ts_p", F.col("response_id"))
@@ -126,7 +126,7 @@ def export_update_files(
     parts = materialize(levels).repartitionByRange(*in_order).sortWithinPartitions(*in_order)
     stem = F.concat_ws("_", "file_stem", F.lpad(F.spark_partition_id().cast("string"), 7, "0"))
     store = TableStore(messages.sparkSession, output)
-    with store.transaction() as tx:
+    with store.export() as tx:
         write_named_files(parts.withColumn("file_stem", stem), tx.replace_files(UPDATES), ["feather"])
     return store
 

@@ -1,8 +1,9 @@
-"""The stored history table, and the jobs that build, extend, repair and publish it.
+"""The stored history, and the jobs that build, extend, repair and publish it.
 
-The table is laid out by ticker and by ``closed_in``, the commit that stored a version as closed, or 0 while it is
-open. Extending the history replaces a ticker's open partition and adds one closed partition; closed versions are
-never rewritten, except by a repair or a compaction.
+Open versions have a table of their own, laid out by ticker. Extending the history replaces the partitions of the
+tickers concerned and appends one folder of closed versions, so its cost does not depend on how long the past is.
+Closed versions are never rewritten: when a ticker's history is replaced, a small table notes from which commit on
+its closed versions count.
 """
 
 from functools import partial
@@ -19,42 +20,64 @@ from bookwright.feeds.tables import depth_levels
 from bookwright.functions.amounts import total
 from bookwright.operators.frames import first_per_key
 from bookwright.sources.scratch import materialize, scratch_scope
-from bookwright.sources.store import Layout, TableStore, Transaction, Written
+from bookwright.sources.store import Layout, TableStore, Transaction
 
-HISTORY, CORRECTIONS = "history", "corrections"
+OPEN, CLOSED, RESTARTS, CORRECTIONS = "open_history", "closed_history", "history_restarts", "corrections"
+# The tickers with versions that did not come from the loaders' files, and so cannot be rebuilt from those.
+OTHER_SOURCES = "other_sources"
 REJECTED_MESSAGES, REJECTED_RESPONSES = "rejected_messages", "rejected_responses"
 PUBLISHED_HISTORY, PUBLISHED_BOOK = "history_by_date", "open_versions"
 
-_STILL_OPEN = 0
 _BY_LEVEL = ("side", "px_00", "lastupdateid")
-_LAYOUT = Layout(("ticker", "closed_in"), sort_by=_BY_LEVEL)
+_OPEN_LAYOUT = Layout(("ticker",), sort_by=_BY_LEVEL)
+_CLOSED_LAYOUT = Layout(sort_by=("ticker", *_BY_LEVEL))
 
 
 def read(store: TableStore) -> DataFrame:
     """All versions."""
-    return store.read(HISTORY).select(*HISTORY_COLUMNS)
+    closed = store.read(CLOSED)
+    if store.has(RESTARTS):
+        latest = store.read(RESTARTS).groupBy("ticker").agg(F.max("stored_in").alias("counts_from"))
+        closed = closed.join(latest, "ticker", "left").where("counts_from IS NULL OR stored_in >= counts_from")
+    return closed.select(*HISTORY_COLUMNS).unionByName(read_open(store))
 
 
 def read_open(store: TableStore) -> DataFrame:
-    """The open versions, read from their own partitions."""
-    return store.read(HISTORY).where(F.col("closed_in") == _STILL_OPEN).select(*HISTORY_COLUMNS)
+    """The open versions."""
+    return store.read(OPEN).select(*HISTORY_COLUMNS)
+
+
+def extend(tx: Transaction, versions: DataFrame) -> DataFrame:
+    """Store the outcome of a replay that started from all open versions of its tickers, and return it materialized."""
+    versions = materialize(versions)
+    stored = versions.select(*HISTORY_COLUMNS)
+    closed = stored.where(~history.is_open()).withColumn("stored_in", F.lit(tx.number))
+    tx.together(
+        partial(tx.append, CLOSED, closed, _CLOSED_LAYOUT),
+        partial(tx.replace_partitions, OPEN, stored.where(history.is_open()), _OPEN_LAYOUT),
+    )
+    return versions
 
 
-def replace_tickers(tx: Transaction, versions: DataFrame) -> Written:
-    """Make these the whole history of their tickers."""
-    return tx.replace_partitions(HISTORY, _labelled(tx, versions), _LAYOUT, depth=1)
+def forget_closed(tx: Transaction, tickers: DataFrame) -> None:
+    """Void the closed versions that earlier commits stored for these tickers."""
+    if tx.store.has(CLOSED):
+        tx.append(RESTARTS, tickers.select("ticker", F.lit(tx.number).alias("stored_in")).distinct())
 
 
-def extend(tx: Transaction, versions: DataFrame) -> Written:
-    """Store the outcome of a replay that started from all open versions of its tickers."""
-    return tx.replace_partitions(HISTORY, _labelled(tx, versions), _LAYOUT)
+def replace_tickers(tx: Transaction, versions: DataFrame) -> DataFrame:
+    """Make these the whole history of their tickers, and return them materialized."""
+    versions = extend(tx, versions)
+    forget_closed(tx, versions)
+    return versions
 
 
+@scratch_scope()
 def store_history(versions: DataFrame, target: str) -> TableStore:
     """Store a history, replacing that of its tickers."""
     store = TableStore(versions.sparkSession, target)
     with store.transaction() as tx:
-        replace_tickers(tx, versions)
+        _note_other_source(tx, replace_tickers(tx, versions))
     return store
 
 
@@ -66,8 +89,8 @@ def merge_updates(store: TableStore, updates: DataFrame) -> DataFrame:
     with store.transaction() as tx:
         in_force = read_open(store).join(updates.select("ticker").distinct(), "ticker", "left_semi")
         seed = history.as_level_rows(in_force)
-        merged = materialize(history.build_versions(seed, clean_updates(updates), heavy_raw_levels(updates)))
-        extend(tx, merged)
+        merged = extend(tx, history.build_versions(seed, clean_updates(updates), heavy_raw_levels(updates)))
+        _note_other_source(tx, merged)
     return history.merge_changes(merged)
 
 
@@ -83,10 +106,12 @@ def repair(store: TableStore, authoritative: DataFrame) -> DataFrame:
     return changes
 
 
+@scratch_scope()
 def compact(store: TableStore) -> None:
-    """Merge each ticker's closed partitions into one. Every load adds another, so run this from time to time."""
+    """Merge the folders of closed versions into one, without the void ones. It speeds up reading, not loading."""
     with store.transaction() as tx:
-        replace_tickers(tx, read(store))
+        tx.clear(CLOSED, RESTARTS)
+        extend(tx, read(store).hint("rebalance", "ticker"))
 
 
 @scratch_scope()
@@ -96,7 +121,7 @@ def build_from_messages(messages: DataFrame, responses: DataFrame, target: str)
     with store.transaction() as tx:
         downloads = book_responses.of_endpoint(responses, book_responses.DOWNLOADED)
         depth, downloads = tx.together(
-            partial(materialize, decode(messages, ["depth"])),
+            partial(materialize, decode(messages, ["depth"], keep_broken=True)),
             partial(materialize, book_responses.decode_responses(downloads)),
         )
         ids = book_responses.books(downloads).select("ticker", "lastupdateid", "response_id")
@@ -106,7 +131,7 @@ def build_from_messages(messages: DataFrame, responses: DataFrame, target: str)
         versions = history.build_versions(seed, depth_levels(depth), heavy, preference=("seq", "pos"))
         malformed = depth.where(F.isnotnull("defect")).select(*ENVELOPE, F.col("defect").alias("reason"), "payload")
         tx.together(
-            partial(replace_tickers, tx, versions),
+            lambda: _note_other_source(tx, replace_tickers(tx, versions)),
             partial(tx.replace, REJECTED_MESSAGES, malformed),
             partial(tx.replace, REJECTED_RESPONSES, book_responses.rejected_responses(downloads)),
         )
@@ -146,6 +171,6 @@ def published_partitions(store: TableStore) -> DataFrame:
     )
 
 
-def _labelled(tx: Transaction, versions: DataFrame) -> DataFrame:
-    closed_in = F.when(history.is_open(), _STILL_OPEN).otherwise(tx.number)
-    return versions.select(*HISTORY_COLUMNS, closed_in.alias("closed_in"))
+def _note_other_source(tx: Transaction, versions: DataFrame) -> None:
+    noted = tx.store.read(OTHER_SOURCES, if_missing="ticker string")
+    tx.replace(OTHER_SOURCES, versions.select("ticker").union(noted).distinct())

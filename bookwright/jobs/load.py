@@ -1,16 +1,21 @@
 """The loaders: seed a stored book and history from snapshots, then replay update files into them.
 
-A run is one transaction, so book, history and the list of loaded files always agree. The history is laid out by
-ticker and by the load that closed a version. A load therefore reads only open versions, and rewrites only those
-of the tickers that it touches, however long their past is.
+A run is one transaction, so book, history and the list of loaded files always agree. A load reads and rewrites only
+the book and the open versions of the tickers that it touches, however long their past is.
+
+A ticker whose first snapshot, or an older one, turns up late is seeded again and all its files are replayed, which
+gives what a reset would. If some of those files are no longer on offer, or the ticker's history has another source,
+that would lose versions. The snapshot then stays unused, and every run says so in the log.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.book import rows as book_rows
+from bookwright.book.audit import applied_counts
 from bookwright.book.current import BOOK_COLUMNS, upsert_book
 from bookwright.book.history import as_level_rows, opening_versions
 from bookwright.book.replay import replay_files
@@ -18,7 +23,7 @@ from bookwright.functions.times import eastern_text_with_zone
 from bookwright.jobs import history_table, run_log
 from bookwright.operators.frames import for_ticker, stack, without_matches
 from bookwright.schemas import LEVEL
-from bookwright.sources.feather import SNAPSHOT_FILES, UPDATE_FILES, decode_files, file_outcomes, stored_rows
+from bookwright.sources import feather
 from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore, Transaction
 
@@ -30,6 +35,9 @@ LOADED_UPDATES, LOADED_FILES = "loaded_updates", "loaded_files"
 
 BOOK_LAYOUT = Layout(("ticker",), sort_by=("side", "px_00"))
 
+_RECORDS_OF_A_REPLAY = (SEEDS, LOADED_UPDATES, REJECTED_UPDATES, history_table.OTHER_SOURCES)
+_FILE_OF_TICKER = ["source_file", "ticker"]
+
 
 @scratch_scope()
 def load_snapshots(snapshots: DataFrame, target: str, version: str, ticker: str | None = None) -> TableStore:
@@ -41,13 +49,14 @@ def load_snapshots(snapshots: DataFrame, target: str, version: str, ticker: str
     store = TableStore(snapshots.sparkSession, target)
     with run_log.logged_to(store.spark, target, version), store.transaction() as tx:
         seed = materialize(book_rows.seed_levels(snapshots))
-        if store.has(LOADED_UPDATES):
-            tx.replace(LOADED_UPDATES, without_matches(store.read(LOADED_UPDATES), seed, ["ticker"]))
+        _forget(tx, seed, *_RECORDS_OF_A_REPLAY)
+        _forget(tx, snapshots, REJECTED_SNAPSHOTS)
         tx.clear(LOADED_FILES)
         tx.together(
             partial(tx.replace_partitions, BOOK, seed.select(*BOOK_COLUMNS), BOOK_LAYOUT),
             partial(history_table.replace_tickers, tx, opening_versions(seed)),
-            *_seed_records(tx, snapshots, seed),
+            partial(_record_seed, tx, seed),
+            partial(tx.append, REJECTED_SNAPSHOTS, book_rows.rejected_snapshots(snapshots)),
         )
     return store
 
@@ -69,31 +78,49 @@ def load_updates(
     """Replay the update files that are not loaded yet, in name order. Unknown tickers are seeded first."""
     store = TableStore(updates.sparkSession, target)
     with run_log.logged_to(store.spark, target, version) as log, store.transaction() as tx:
-        log += _replay(tx, for_ticker(snapshots, ticker), for_ticker(updates, ticker))
+        snapshots, updates = for_ticker(snapshots, ticker), for_ticker(updates, ticker)
+        log += _replay(tx, _plan_seeding(store, snapshots, updates.select(_FILE_OF_TICKER)), updates)
     return store
 
 
 @scratch_scope()
 def load_files(
-    files: DataFrame, target: str, version: str, reset: bool = False, ticker: str | None = None
+    files: DataFrame,
+    target: str,
+    version: str,
+    reset: bool = False,
+    ticker: str | None = None,
+    depth_files: bool = False,
 ) -> TableStore:
     """Run both loaders on landed Feather files. With ``reset``, what is stored is set aside first and replayed.
 
-    An unreadable file is logged and skipped, and tried again by the next run.
+    With a ``ticker``, only the files named after it are opened. With ``depth_files``, the collector's depth files
+    count as update files. An unreadable file is logged and skipped, and tried again by the next run.
     """
     store = TableStore(files.sparkSession, target)
+    kinds = [feather.SNAPSHOT_FILES, feather.UPDATE_FILES, *([feather.COLLECTOR_FILES] if depth_files else [])]
+    if ticker is not None:
+        files = files.where(feather.is_named_after(ticker))
     if reset:
         reset_store(store, ticker)
     with run_log.logged_to(store.spark, target, version) as log, store.transaction() as tx:
-        if store.has(LOADED_FILES):
-            done = store.read(LOADED_FILES).where(F.isnull("only_ticker") | (F.col("only_ticker") == F.lit(ticker)))
-            files = files.join(done, F.col("file_name") == F.col("source_file"), "left_anti")
-        decoded = materialize(decode_files(files, SNAPSHOT_FILES, UPDATE_FILES))
-        snapshots, updates = (stored_rows(decoded, kind).drop("row_no") for kind in (SNAPSHOT_FILES, UPDATE_FILES))
-        log += _replay(tx, for_ticker(snapshots, ticker), for_ticker(updates, ticker))
-        outcomes = file_outcomes(decoded)
-        scope = F.lit(ticker).cast("string").alias("only_ticker")
-        tx.append(LOADED_FILES, outcomes.where(F.isnull("problem")).select("source_file", scope))
+        done = store.read(LOADED_FILES, if_missing="source_file string, only_ticker string")
+        done = done.where(F.isnull("only_ticker") | (F.col("only_ticker") == F.lit(ticker)))
+        is_listed = F.col("file_name") == F.col("source_file")
+        decoded = materialize(feather.decode_files(files.join(done, is_listed, "left_anti"), *kinds))
+        outcomes = feather.file_outcomes(decoded)
+        used = outcomes.where(F.isnull("problem"))
+
+        snapshots = for_ticker(feather.stored_rows(decoded, feather.SNAPSHOT_FILES).drop("row_no"), ticker)
+        seeding = _plan_seeding(store, snapshots, files.select(F.col("file_name").alias("source_file")))
+        if seeding.restarted is not None:
+            replayed = _loaded_updates(store).join(seeding.restarted, "ticker").join(done, "source_file", "left_semi")
+            again = feather.decode_files(files.join(replayed, is_listed, "left_semi"), *kinds)
+            decoded = stack([decoded, materialize(again)])
+            used = without_matches(used, snapshots.join(seeding.refused, "ticker"), ["source_file"])
+
+        log += _replay(tx, seeding, for_ticker(_update_rows(decoded, depth_files), ticker))
+        tx.append(LOADED_FILES, used.select("source_file", F.lit(ticker).cast("string").alias("only_ticker")))
         log.append(run_log.files_skipped(outcomes))
     return store
 
@@ -101,67 +128,108 @@ def load_files(
 def reset_store(store: TableStore, ticker: str | None = None) -> None:
     """Forget what the loaders have stored for one ticker or for all. No file is deleted, and the log stays."""
     with store.transaction() as tx:
-        for table in store.tables:
-            if ticker is None or table == LOADED_FILES:
-                tx.clear(table)
-            elif table in (BOOK, history_table.HISTORY):
-                tx.clear_partition(table, ticker)
-            elif table in (SEEDS, LOADED_UPDATES, REJECTED_SNAPSHOTS, REJECTED_UPDATES):
-                tx.replace(table, store.read(table).where(~F.col("ticker").eqNullSafe(ticker)))
+        if ticker is None:
+            tx.clear(*store.tables)
+            return
+        tickers = store.spark.range(1, numPartitions=1).select(F.lit(ticker).alias("ticker"))
+        _forget(tx, tickers, *_RECORDS_OF_A_REPLAY, REJECTED_SNAPSHOTS)
+        history_table.forget_closed(tx, tickers)
+        tx.clear(LOADED_FILES)
+        for table in (BOOK, history_table.OPEN):
+            tx.clear_partition(table, ticker)
 
 
-def _applied_counts(start: DataFrame, versions: DataFrame) -> DataFrame:
-    """The versions that each update id inserted and closed, from a replay's starting levels and its outcome.
+class _Seeding(NamedTuple):
+    """What a run does with its raw ``snapshots``: the ``seed`` of the tickers that start or start again.
 
-    Every version but the starting ones was inserted, and every version but a level's first closed another.
+    If the seed of a stored ticker has changed, ``restarted`` and ``refused`` list those that are and are not replayed.
     """
-    update = ["ticker", "side", "lastupdateid"]
-    firsts = versions.groupBy(*LEVEL).agg(F.min("lastupdateid").alias("lastupdateid"))
-    tallies = stack(
-        rows.select(*update, F.lit(inserted).alias("n_inserted"), F.lit(closed).alias("n_closed"))
-        for rows, inserted, closed in ((versions, 1, 1), (start, -1, 0), (firsts, 0, -1))
-    )
-    counts = tallies.groupBy(update).agg(*(F.sum(name).alias(name) for name in ("n_inserted", "n_closed")))
-    return counts.where(F.col("n_inserted") > 0)
+
+    snapshots: DataFrame
+    seed: DataFrame
+    restarted: DataFrame | None = None
+    refused: DataFrame | None = None
+
+
+def _plan_seeding(store: TableStore, snapshots: DataFrame, offered_files: DataFrame) -> _Seeding:
+    if not store.has(history_table.OPEN):
+        return _Seeding(snapshots, materialize(book_rows.seed_levels(snapshots)))
+    levels = book_rows.clean_snapshots(snapshots).drop("source_file")
+    stored = store.read(SEEDS, if_missing=levels.schema).select(levels.columns)
+    best = materialize(book_rows.oldest_levels(stack([levels, stored.join(levels, "ticker", "left_semi")])))
+    changed = materialize(best.subtract(stored.select(best.columns)).select("ticker").distinct())
+    known = materialize(changed.join(history_table.read_open(store), "ticker", "left_semi"))
+    seed = best.join(changed, "ticker", "left_semi")
+    if known.isEmpty():
+        return _Seeding(snapshots, seed)
+
+    gone = without_matches(_loaded_updates(store), offered_files, offered_files.columns)
+    beyond_replay = stack([gone, store.read(history_table.OTHER_SOURCES, if_missing="ticker string")])
+    refused = materialize(known.join(beyond_replay, "ticker", "left_semi"))
+    return _Seeding(snapshots, seed.join(refused, "ticker", "left_anti"), known.subtract(refused), refused)
 
 
-def _replay(tx: Transaction, snapshots: DataFrame, updates: DataFrame) -> list[DataFrame]:
+def _replay(tx: Transaction, seeding: _Seeding, updates: DataFrame) -> list[DataFrame]:
     """Write the effect of the pending files, and return the log entries that describe it."""
-    store = tx.store
-    if store.has(LOADED_UPDATES):
-        updates = without_matches(updates, store.read(LOADED_UPDATES), ["source_file", "ticker"])
-    if store.has(BOOK):
-        snapshots = snapshots.join(store.read(BOOK).select("ticker").distinct(), "ticker", "left_anti")
-    (clean, rejected), seed, files, heavy = tx.together(
-        lambda: book_rows.sift_updates(updates),
-        lambda: materialize(book_rows.seed_levels(snapshots)),
-        lambda: tx.append(LOADED_UPDATES, updates.select("source_file", "ticker").distinct()).read(),
-        lambda: book_rows.heavy_raw_levels(updates),
+    store, seed, notes = tx.store, seeding.seed, []
+    loaded = _loaded_updates(store)
+    if seeding.restarted is not None:
+        loaded = loaded.join(seeding.restarted, "ticker", "left_anti")
+        notes.append(run_log.snapshots_unused(seeding.refused))
+        if not seeding.restarted.isEmpty():
+            _forget(tx, seeding.restarted, *_RECORDS_OF_A_REPLAY)
+            history_table.forget_closed(tx, seeding.restarted)
+    clean, rejected = book_rows.sift_updates(without_matches(updates, loaded, _FILE_OF_TICKER))
+    files, heavy, *_ = tx.together(
+        lambda: tx.append(LOADED_UPDATES, stack([clean, rejected]).select(_FILE_OF_TICKER).distinct()).read(),
+        partial(book_rows.heavy_levels, clean),
+        partial(_record_seed, tx, seed),
+        partial(_record_rejected_snapshots, tx, seeding.snapshots),
     )
 
     book = in_force = seed
-    if store.has(BOOK):
-        touched = files.select("ticker").distinct()
-        book = stack([seed, store.read(BOOK).join(touched, "ticker", "left_semi")])
-        in_force = stack([seed, as_level_rows(history_table.read_open(store).join(touched, "ticker", "left_semi"))])
+    if store.has(history_table.OPEN):
+        continued = files.select("ticker").subtract(seed.select("ticker"))
+        stored_open = as_level_rows(history_table.read_open(store).join(continued, "ticker", "left_semi"))
+        stored_book = store.read(BOOK, if_missing=seed.schema).join(continued, "ticker", "left_semi")
+        # A history that was stored without a book says what the book is.
+        book = stack([seed, stored_book, without_matches(stored_open, stored_book, LEVEL)])
+        in_force = stack([seed, stored_open])
 
     versions, *_ = tx.together(
         lambda: history_table.extend(tx, replay_files(in_force, clean, heavy)),
         lambda: tx.replace_partitions(BOOK, upsert_book(book, clean, book_rows.blank_updates(rejected)), BOOK_LAYOUT),
         lambda: tx.append(REJECTED_UPDATES, rejected),
-        *_seed_records(tx, snapshots, seed),
     )
-    return [run_log.files_read(files), run_log.updates_applied(_applied_counts(in_force, versions.read()))]
+    return [run_log.files_read(files), run_log.updates_applied(applied_counts(clean, versions)), *notes]
+
+
+def _loaded_updates(store: TableStore) -> DataFrame:
+    return store.read(LOADED_UPDATES, if_missing="source_file string, ticker string")
+
+
+def _update_rows(decoded: DataFrame, depth_files: bool) -> DataFrame:
+    rows = [feather.stored_rows(decoded, feather.UPDATE_FILES)]
+    if depth_files:
+        rows.append(book_rows.collector_rows_as_updates(feather.stored_rows(decoded, feather.COLLECTOR_FILES)))
+    return stack(rows).select(*book_rows.UPDATE_COLUMNS)
+
+
+def _forget(tx: Transaction, tickers: DataFrame, *tables: str) -> None:
+    for table in filter(tx.store.has, tables):
+        tx.replace(table, without_matches(tx.store.read(table), tickers, ["ticker"]))
+
+
+def _record_seed(tx: Transaction, seed: DataFrame) -> None:
+    _append_if_any(tx, SEEDS, seed.withColumn("ts_p_text", eastern_text_with_zone("ts_p")))
 
 
-def _seed_records(tx: Transaction, snapshots: DataFrame, seed: DataFrame) -> list[partial]:
-    """The writes that keep the seed and the rejected snapshot rows on record."""
+def _record_rejected_snapshots(tx: Transaction, snapshots: DataFrame) -> None:
+    rejected = book_rows.rejected_snapshots(snapshots)
+    on_record = tx.store.read(REJECTED_SNAPSHOTS, if_missing=rejected.schema)
+    _append_if_any(tx, REJECTED_SNAPSHOTS, without_matches(rejected, on_record, _FILE_OF_TICKER))
 
-    def replace_tickers(table: str, rows: DataFrame, scope: DataFrame) -> None:
-        others = without_matches(tx.store.read(table, if_missing=rows.schema), scope, ["ticker"])
-        tx.replace(table, rows.unionByName(others))
 
-    return [
-        partial(replace_tickers, SEEDS, seed.withColumn("ts_p_text", eastern_text_with_zone("ts_p")), seed),
-        partial(replace_tickers, REJECTED_SNAPSHOTS, book_rows.rejected_snapshots(snapshots), snapshots),
-    ]
+def _append_if_any(tx: Transaction, table: str, rows: DataFrame) -> None:
+    if not (tx.store.has(table) and rows.isEmpty()):
+        tx.append(table, rows)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from bookwright.book.rows import drop_repeats, update_defect
 from bookwright.operators.frames import stack
 from bookwright.operators.sequences import accumulate, by_id, last_known
-from bookwright.sources.folders import escape_glob
+from bookwright.session import PARQUET_CODEC
+from bookwright.sources.folders import Folder, escape_glob
 
 LOG_SCHEMA = (
-    "log_time timestamp, p_db_ver string, source_file string, ticker string, side string, lastupdateid bigint, "
-    "log_level string, message string"
+    "log_id bigint, log_time timestamp, p_db_ver string, source_file string, ticker string, side string, "
+    "lastupdateid bigint, log_level string, message string"
 )
 
 # The messages that the reports recognise.
@@ -30,8 +31,8 @@ def entries(rows: DataFrame, level: str, message: Column, *context: str) -> Data
 
 
 def files_read(files: DataFrame) -> DataFrame:
-    """An entry for each distinct ``source_file``."""
-    names = files.select("source_file").distinct()
+    """An entry for each distinct ``source_file``, in the order in which they are replayed."""
+    names = files.select("source_file").distinct().orderBy("source_file")
     return entries(names, "INFO", F.concat(F.lit(FILE_READ), "source_file"), "source_file")
 
 
@@ -41,6 +42,12 @@ def files_skipped(outcomes: DataFrame) -> DataFrame:
     return entries(outcomes.where(F.isnotnull("problem")), "ERROR", message, "source_file")
 
 
+def snapshots_unused(tickers: DataFrame) -> DataFrame:
+    """An error for each ticker that has an earlier snapshot than it started from, but cannot be replayed from it."""
+    message = F.format_string("Snapshot of %s not used: its history cannot be rebuilt from the files given", "ticker")
+    return entries(tickers, "ERROR", message, "ticker")
+
+
 def updates_applied(counts: DataFrame) -> DataFrame:
     """An entry for each update id and side, with its ``n_inserted`` and ``n_closed`` versions."""
     message = F.format_string(UPDATE_APPLIED, "lastupdateid", "n_inserted", "n_closed")
@@ -68,8 +75,18 @@ def stamped(rows: DataFrame, version: str) -> DataFrame:
 
 
 def append_to_log(rows: DataFrame, target: str) -> None:
-    """Add stamped entries to the log under a target. It is outside all transactions, so failures stay on record."""
-    rows.write.mode("append").parquet(f"{target}/run_log")
+    """Add stamped entries to the log under a target. It is outside all transactions, so failures stay on record.
+
+    ``log_id`` rises, with gaps, from entry to entry and from append to append. Each append has a folder that is named
+    after its first id, so finding the next id reads only the last append.
+    """
+    spark, first_id = rows.sparkSession, 0
+    log = Folder(spark, f"{target}/run_log")
+    if last := log.last_match("first_id=*"):
+        appended = spark.read.schema(LOG_SCHEMA).parquet(escape_glob(f"{log.path}/{last}"))
+        first_id = 1 + max(int(last.removeprefix("first_id=")), appended.agg(F.max("log_id")).first()[0] or 0)
+    numbered = rows.withColumn("log_id", F.monotonically_increasing_id() + first_id)
+    numbered.write.parquet(f"{log.path}/first_id={first_id:019}", compression=PARQUET_CODEC)
 
 
 def log_load(updates: DataFrame, change_counts: DataFrame, target: str, version: str) -> None:
@@ -79,7 +96,7 @@ def log_load(updates: DataFrame, change_counts: DataFrame, target: str, version:
 
 def read_log(spark: SparkSession, target: str) -> DataFrame:
     """The entries of all runs against a target."""
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{escape_glob(target)}/run_log")
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{escape_glob(target)}/run_log", recursiveFileLookup=True)
 
 
 @contextmanager
@@ -96,8 +113,7 @@ def logged_run(
     try:
         yield details
     except Exception as error:
-        headline = " ".join(redact(str(error)).splitlines()[:2])
-        write(stamped(note("ERROR", f"run failed: {type(error).__name__}: {headline:.1000}"), version))
+        write(stamped(note("ERROR", f"run failed: {type(error).__name__}: {redact(str(error))}"), version))
         raise
     write(stamped(stack([*details, note("INFO", RUN_FINISHED)]), version))
 

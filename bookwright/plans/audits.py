@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.book import audit
 from bookwright.book.current import loaded_book
-from bookwright.book.history import HISTORY_COLUMNS, with_text_dates
+from bookwright.book.history import HISTORY_COLUMNS, RECEIPT_ORDER, build_versions, with_text_dates
 from bookwright.book.quotes import crossed_episodes
 from bookwright.book.replay import replay_history
-from bookwright.book.rows import clean_updates
+from bookwright.book.rows import clean_updates, heavy_levels, seed_levels
 from bookwright.book.snapshots import reconcile_snapshots
 from bookwright.jobs import run_log as logs
 from bookwright.plans import inputs
+from bookwright.schemas import VERSION
 from bookwright.sources.scratch import materialize
 from bookwright.sources.tables import read_table
 
@@ -28,8 +29,9 @@ def update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each update id and side, the levels offered and the versions inserted and closed."""
-    updates = clean_updates(read_table(spark, data_dir, "l2_updates"))
-    return audit.change_counts(updates, inputs.history(spark, data_dir))
+    snapshots, updates = inputs.book_files(spark, data_dir)
+    clean = materialize(clean_updates(updates).select(*VERSION, *RECEIPT_ORDER))
+    return audit.change_counts(clean, build_versions(seed_levels(snapshots), clean, heavy_levels(clean)))
 
 
 def history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append an account of every update file and update id to the log, and return those entries."""
     updates, target = read_table(spark, data_dir, "l2_updates"), inputs.target(spark)
     logs.log_load(updates, change_counts(spark, data_dir), target, inputs.VERSION_TAG)
-    return logs.read_log(spark, target).drop("log_time", "p_db_ver")
+    return logs.read_log(spark, target).drop("log_id", "log_time", "p_db_ver")
 
 
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,6 @@ PREFERRED_SETTINGS = {
     # Market data compresses to a few bytes a row, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Unlike the default encoding, this one has statistics that let time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.parquet.compression.codec": "zstd",
     # The JVM interprets larger methods instead of compiling them, which makes wide decoders several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # By default every folder of a partitioned table is listed by a task of its own.
@@ -33,12 +30,18 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# These cut the fixed cost of each query, and can only be chosen before the session starts.
+# These apply only to a session that the library starts itself.
 STARTUP_SETTINGS = {
+    # The first two cut the fixed cost of each query.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unlike the default encoding, this one has statistics that let time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# An option of the library's own writes, so that what else the session writes stays as its owner wants it.
+PARQUET_CODEC = "zstd"
+
 GROUP_ROWS_SETTING = "spark.bookwright.maxGroupRows"
 DEFAULT_GROUP_ROWS = 250_000
 

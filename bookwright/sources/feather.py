@@ -1,11 +1,13 @@
 """Decode Feather files inside tasks. Spark has no reader for them, so it hands their bytes to Arrow."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import quote_plus
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -46,6 +48,16 @@ SNAPSHOT_FILES = FileKind("snapshot", "l2s_", _LEVEL | {"timestamp": pa.timestam
 COLLECTOR_FILES = FileKind("depth", "depth_", _LEVEL | {"ts_p_est": pa.string(), "ts_e_est": pa.string()})
 
 
+def name_spellings(ticker: str) -> list[str]:
+    """The ways in which a ticker is written in the names of its files."""
+    return sorted({quote_plus(ticker), quote_plus(ticker.lower())})
+
+
+def is_named_after(ticker: str) -> Column:
+    """Whether the prefix of ``file_name`` is followed by this ticker."""
+    return F.col("file_name").rlike(f"^[^_]*_({'|'.join(map(re.escape, name_spellings(ticker)))})[_.]")
+
+
 def decode_files(files: DataFrame, *kinds: FileKind) -> DataFrame:
     """Decode those of ``file_name`` and ``file_bytes`` that are of the given kinds, and ignore the others.
 

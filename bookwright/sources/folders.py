@@ -35,6 +35,10 @@ class Folder:
         found = self._glob(pattern)
         return self._name_of(found[len(found) - 1]) if found else None
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
+        return self._fs.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._child(name))
@@ -54,6 +58,13 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} has been written by someone else")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder another place inside this folder. Nothing is replaced."""
+        destination = self._child(new_name)
+        self._fs.mkdirs(destination.getParent())
+        if self.has(new_name) or not self._fs.rename(self._child(name), destination):
+            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}")
+
     def create(self) -> None:
         """Create the folder if it is missing."""
         self._fs.mkdirs(self._root)

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookwright.session import is_single_process
+from bookwright.session import PARQUET_CODEC, is_single_process
 from bookwright.sources.folders import TemporaryFolder, escape_glob
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_folders")
@@ -48,5 +48,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))

@@ -7,8 +7,9 @@ as they were and running readers are never disturbed. A store has one writer at
 """
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -18,11 +19,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bookwright.session import run_together
+from bookwright.session import PARQUET_CODEC, run_together
 from bookwright.sources.folders import Folder, escape_glob
 
 T = TypeVar("T")
 
+_REPLACED = "_replaced"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -48,12 +51,16 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, root)
         self._commits = Folder(spark, f"{root}/_commits")
-        self.refresh()
+        name = self._commits.last_match("*.json")
+        self._state = json.loads(self._commits.read_text(name)) if name else {"number": 0, "tables": {}, "batches": {}}
 
     def refresh(self) -> None:
         """Catch up with commits made through other objects or by other applications."""
-        name = self._commits.last_match("*.json")
-        self._state = json.loads(self._commits.read_text(name)) if name else {"number": 0, "tables": {}, "batches": {}}
+        newest = self._state["number"]
+        while self._commits.has(_commit_file(newest + 1)):
+            newest += 1
+        if newest > self._state["number"]:
+            self._state = json.loads(self._commits.read_text(_commit_file(newest)))
 
     @property
     def tables(self) -> list[str]:
@@ -78,23 +85,44 @@ class TableStore:
             return _no_rows(self.spark, if_missing)
         return _scan(self.spark, f"{self.folder.path}/{table}", self._entry(table))
 
+    def read_commits(self, table: str, commits: Container[int]) -> DataFrame:
+        """The table's rows that the commits of these numbers wrote. The other folders are not even listed."""
+        entry = self._entry(table)
+        folders = [name for name in entry["folders"] if int(re.match(r"commit=(\d+)", name)[1]) in commits]
+        return _scan(self.spark, f"{self.folder.path}/{table}", {**entry, "folders": folders})
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Collect writes, and publish them together if the block ends without an error."""
         self.refresh()
         pending = {**deepcopy(self._state), "number": self._state["number"] + 1}
         yield Transaction(self, pending)
-        self._commits.publish_text(f"{pending['number']:012}.json", json.dumps(pending))
+        self._commits.publish_text(_commit_file(pending["number"]), json.dumps(pending))
         self._state = pending
 
+    @contextmanager
+    def export(self) -> Iterator["Transaction"]:
+        """A `transaction` after which each table's folder holds only current files, for readers without this class.
+
+        What earlier runs wrote is kept under ``_replaced/``. A reader that is still on those files has to start again.
+        """
+        with self.transaction() as tx:
+            yield tx
+        for name in self._unused():
+            self.folder.rename(name, f"{_REPLACED}/{name}")
+
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed writes. A retention job may remove them while nothing else runs."""
+        """Folders of replaced or failed writes that still lie beside the current ones."""
+        return [f"{self.folder.path}/{name}" for name in self._unused()]
+
+    def _unused(self) -> list[str]:
         used = {
             f"{table}/{name.partition('/')[0]}"
             for table, entry in self._state["tables"].items()
             for name in entry["folders"]
         }
-        return [f"{self.folder.path}/{name}" for name in self.folder.matches("*/commit=*") if name not in used]
+        own = (name for name in self.folder.matches("*/commit=*") if re.search(r"/commit=\d+_[0-9a-f]{12}$", name))
+        return [name for name in own if name not in used]
 
     def _entry(self, table: str) -> dict:
         if not self.has(table):
@@ -177,7 +205,7 @@ class Transaction:
             rows = rows.hint("rebalance", *layout.partition_by, *layout.spread_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        rows.write.partitionBy(*layout.partition_by).parquet(f"{table_path}/{name}")
+        rows.write.partitionBy(*layout.partition_by).parquet(f"{table_path}/{name}", compression=PARQUET_CODEC)
         entry = {"schema": rows.schema.jsonValue(), "partition_by": list(layout.partition_by), "folders": [name]}
         return Written(self.store.spark, table_path, entry)
 
@@ -201,6 +229,10 @@ class Written:
         return _scan(self.spark, self.table_path, self.entry)
 
 
+def _commit_file(number: int) -> str:
+    return f"{number:012}.json"
+
+
 def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """The limit tells the optimizer that there are no rows, so it removes joins and unions with them."""
     return spark.createDataFrame([], schema).limit(0)

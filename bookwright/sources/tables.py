@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from bookwright.operators.frames import compute_once
 from bookwright.schemas import INPUT_TABLES
 from bookwright.session import configure
+from bookwright.sources.feather import name_spellings
 from bookwright.sources.folders import escape_glob
 
 # Keeps the batches of a stream that catches up on a large backlog small enough to retry.
@@ -31,10 +33,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
 
 
-def read_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The Feather files of a folder, in the shape of the ``landed_files`` table."""
+def read_landed_folder(spark: SparkSession, folder: str, ticker: str | None = None) -> DataFrame:
+    """The Feather files of a folder, or only those with a ticker in their name, shaped like ``landed_files``."""
+    pattern = _FEATHER if ticker is None else f"*_{{{','.join(name_spellings(ticker))}}}{_FEATHER}"
     reader = configure(spark).read.format("binaryFile")
-    return _as_landed_files(reader.load(escape_glob(folder), pathGlobFilter=_FEATHER))
+    return _as_landed_files(reader.load(escape_glob(folder), pathGlobFilter=pattern))
 
 
 def stream_landed_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -45,10 +48,11 @@ def stream_landed_folder(spark: SparkSession, folder: str, files_per_batch: int
 
 
 def read_message_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Text files with one envelope a line, in the shape of the ``feed_messages`` table.
+    """JSON lines as the ``feed_messages`` table, with the ``stream`` and the ``data`` of each payload beside it.
 
-    A line is the arrival number, the ticker, the ISO receipt time and the payload as received, separated by tabs.
-    A payload that is cut off stays, to be set aside later; a line without the first three fields fails the read.
+    A line is an object with ``seq``, ``ticker``, the ISO receipt time ``ts_p`` and the ``payload`` as a string, so that
+    any payload survives unchanged. A line that is blank, cut off or lacks one of the first three has its text in
+    ``damaged_line`` and nothing in the other columns.
     """
     return _as_messages(configure(spark).read.text(escape_glob(folder)))
 
@@ -70,7 +74,14 @@ def _as_landed_files(files: DataFrame) -> DataFrame:
 
 
 def _as_messages(lines: DataFrame) -> DataFrame:
-    fields = lines.select(F.split("value", "\t", 4).alias("field"))
-    return fields.selectExpr(
-        "bigint(field[0]) AS seq", "field[1] AS ticker", "timestamp(field[2]) AS ts_p", "get(field, 3) AS payload"
+    fields = "seq bigint, ticker string, ts_p string, payload string, unparsed string"
+    line = F.from_json("value", fields, {"columnNameOfCorruptRecord": "unparsed"})
+    parsed = compute_once(lines.withColumn("line", line), "line").select("value", "line.*")
+    typed = parsed.withColumn("ts_p", F.col("ts_p").try_cast("timestamp"))
+    is_whole = F.expr("unparsed IS NULL AND seq IS NOT NULL AND ticker IS NOT NULL AND ts_p IS NOT NULL")
+    messages = typed.select(
+        *(F.when(is_whole, F.col(name)).alias(name) for name in ("seq", "ticker", "ts_p", "payload")),
+        F.when(~is_whole, F.col("value")).alias("damaged_line"),
     )
+    envelope = F.from_json("payload", "stream string, data string")
+    return messages.withColumns({name: envelope[name] for name in ("stream", "data")})

@@ -1,6 +1,7 @@
 """The command line reaches the jobs with its options."""
 
 import inspect
+import json
 from unittest.mock import create_autospec
 
 import pytest
@@ -9,6 +10,7 @@ from bookwright import cli
 from bookwright.jobs import collect, export, history_table, load, updates
 from bookwright.plans import catalogue
 from bookwright.sources.store import TableStore
+from bookwright.sources.tables import read_message_lines
 from bookwright.streaming import candles
 from bookwright.streaming import collect as stream_collect
 from tests.compare import assert_matches
@@ -44,17 +46,26 @@ def test_options_reach_the_job(spark, awkward_dir, tmp_path, monkeypatch, comman
     assert {name: passed[name] for name in expected} == expected
 
 
-def test_ingest_takes_one_ticker_from_text_lines(spark, tmp_path):
+def test_ingest_takes_one_ticker_from_json_lines_and_sets_damaged_lines_aside(spark, tmp_path):
     rows = [message(seq, "trade", seq * 50, ticker, t=seq, p="1", q="1", m=True) for seq, ticker in enumerate("AAAB")]
+    whole = [json.dumps(dict(zip(["seq", "ticker", "ts_p", "payload"], row)), default=str) for row in rows]
+    # These lines are corrupted for the test.
+    damaged = ["", "2\tA", whole[0][:-9], whole[1].replace("2024", "once"), '{"ticker": "A"}']
     (lines := tmp_path / "lines").mkdir()
-    (lines / "landed.txt").write_text("\n".join("\t".join(map(str, row)) for row in rows))
+    (lines / "landed.jsonl").write_text("\n".join(damaged + whole))
     places = ["--data", write_tables(tmp_path / "data"), "--lines", str(lines), "--target", str(tmp_path / "out")]
     cli.main(["ingest", *places, "--ticker", "A", "--batch-seconds", "60"])
-    stored = TableStore(spark, str(tmp_path / "out")).read("trade")
-    assert values(stored, "trade_id", "batch_start") == [(0, at(0)), (1, at(0)), (2, at(60))]
+    store = TableStore(spark, str(tmp_path / "out"))
+    assert values(store.read("trade"), "trade_id", "batch_start") == [(0, at(0)), (1, at(0)), (2, at(60))]
+    assert values(store.read(collect.REJECTED_LINES), "damaged_line") == [(line,) for line in sorted(damaged)]
 
+    scanned = values(read_message_lines(spark, str(lines)).where("seq = 0"), "stream", "data", "payload")
+    assert [(stream, json.loads(data), payload) for stream, data, payload in scanned] == [
+        ("a@trade", json.loads(rows[0][3])["data"], rows[0][3])
+    ]
 
-def test_exported_update_files_can_be_loaded_and_audited(spark, tmp_path, capsys):
+
+def test_exported_update_files_can_be_loaded_audited_and_traced(spark, tmp_path, capsys):
     rows = [message(n, "depth", n * 400, u=n, b=[["5", str(n)]], a=[]) for n in range(4)]
     data, books = write_tables(tmp_path / "data", feed_messages=rows), str(tmp_path / "books")
 
@@ -65,7 +76,10 @@ def test_exported_update_files_can_be_loaded_and_audited(spark, tmp_path, capsys
     folder = output("export-updates", "--data", data, "--target", str(tmp_path / "export"))
     output("load-folder", "--folder", folder, "--target", books)
     assert "|A|BID|4|1|0|4|0|0|1|0|" in output("audit-store", "--target", books).replace(" ", "")
-    assert {load.BOOK, history_table.HISTORY} <= set(output("tables", "--target", books).split())
+    traced = output("trace-price", "--target", books, "--ticker", "A", "--price", "5.0", "--side", "bid")
+    assert traced.replace(" ", "").count("|A|BID|5.00000000|") == 1 + 4
+    assert "run finished" in output("show-log", "--target", books)
+    assert {load.BOOK, history_table.OPEN} <= set(output("tables", "--target", books).split())
 
 
 def test_follow_keeps_a_table(spark, awkward_dir, tmp_path):

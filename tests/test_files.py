@@ -1,12 +1,18 @@
 """Reading landed Feather files and writing exports. The damaged files are made up for the test."""
 
 import csv
+import re
+from contextlib import suppress
+from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
+from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyarrow import feather
+from pyarrow.dataset import dataset
 from pyspark.errors import PySparkException
 
 from bookwright.book.rows import UPDATE_COLUMNS, import_collector_rows
@@ -98,6 +104,23 @@ def test_loading_the_sample_folder_equals_replaying_its_rows(spark, sample_dir,
     assert_same_table(loaders.folder_load(spark, sample_dir), expected)
 
 
+def test_sample_depth_files_are_imported_as_a_direct_read_finds_them(spark, sample_dir):
+    def instants(text: str) -> list[datetime]:
+        local = datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f").replace(tzinfo=ZoneInfo("America/New_York"))
+        return [local.replace(fold=fold).astimezone(UTC) for fold in (0, 1)]
+
+    expected = []
+    for name, rows in sorted(_read_directly(sample_dir, "depth_", 7).items()):
+        for number, (_, ticker, side, *amounts, update_id, received, happened) in enumerate(rows or []):
+            is_usable = None not in rows[number] and side.upper() in ("BID", "ASK")
+            if is_usable and all(re.fullmatch(r"[0-9]{1,10}(\.[0-9]{1,8})?", amount) for amount in amounts):
+                with suppress(ValueError):
+                    earlier, later = zip(instants(received), instants(happened))
+                    level = ticker, side.upper(), *map(Decimal, amounts), update_id
+                    expected.append((name, number, *level, *earlier, earlier < later))
+    assert expected and values(loaders.collector_file_import(spark, sample_dir)) == expected
+
+
 def test_local_times_that_repeat_or_are_skipped_take_the_earlier_offset(spark):
     texts = ["2024-11-03 00:59:59", "2024-11-03 01:00:00", "2024-11-03 02:00:00", "2024-03-10 02:30:00"]
     texts = [*(f"{text}.000000" for text in [*texts, "2023-02-29 12:00:00"]), "2024-11-03 01:00", None]
@@ -121,6 +144,8 @@ def test_an_export_loses_nothing_and_a_rerun_replaces_it(spark, tmp_path):
     store = export.export_table(rows, str(tmp_path))
     for name in export.FORMATS:
         assert values(export.read_export(store, name, rows.schema)) == values(rows)
+    assert dataset(tmp_path / "feather", format="feather").count_rows() == len(texts)
+    assert dataset(tmp_path / "_replaced" / "feather", format="feather").count_rows() == 1
 
 
 def test_feather_files_are_bounded_open_alone_and_are_missed_when_damaged(splitting_spark, tmp_path):

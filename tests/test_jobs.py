@@ -109,12 +109,12 @@ def test_a_merge_leaves_one_open_version_per_level_and_can_be_repeated(book_file
     store = history_table.store_history(rebuild_history(snapshots, earlier), str(tmp_path))
     assert not history_table.merge_updates(store, batch).isEmpty()
     assert history_table.merge_updates(store, batch).isEmpty()
-    n_partitions = len(store.locations(history_table.HISTORY))
+    n_partitions = len(store.locations(history_table.CLOSED))
     merged = history_table.read(store)
     assert values(merged) == values(rebuild_history(snapshots, rows), *merged.columns)
 
     history_table.compact(store)
-    assert len(store.locations(history_table.HISTORY)) < n_partitions
+    assert len(store.locations(history_table.CLOSED)) < n_partitions
     assert values(history_table.read(store)) == values(merged)
 
 
