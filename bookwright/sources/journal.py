@@ -3,15 +3,22 @@
 A side table records how far each append reaches per ticker, in ids or in time. New rows mostly continue where
 the last ones ended, so only the last few appends overlap them and are read. A very late row just makes an older
 append overlap too: nothing expires, and no row is ever too late.
+
+As appends age, their entries in the side table are merged into ever longer spans of commits. So it grows with the
+logarithm of the journal's age, and a late row reads only a fraction more than it has to.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookwright.sources.scratch import materialize
 from bookwright.sources.store import Layout, Transaction
 
 APPEND_NO = "append_no"
 
+# A span of commits doubles once it is this many times as old as it is long.
+_AGE_PER_LENGTH = 8
+
 
 class Journal:
     """One such table within a transaction. ``positions`` are the columns by which it is looked up."""
@@ -21,29 +28,39 @@ class Journal:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, labelled with ``APPEND_NO``, and return them as written."""
-        labelled = rows.withColumn(APPEND_NO, F.lit(self._tx.number))
-        written = self._tx.append(self._table, labelled, Layout((APPEND_NO,), rebalance=False)).read()
-        extents = [F.expr(f"struct(min({name}) AS low, max({name}) AS high) AS {name}") for name in self._positions]
-        self._tx.append(self._reach, written.groupBy("ticker", APPEND_NO).agg(*extents))
+        number, layout = self._tx.number, Layout(sort_by=("ticker", self._positions[0]))
+        written = self._tx.append(self._table, rows.withColumn(APPEND_NO, F.lit(number)), layout).read()
+        points = [F.expr(f"struct({name} AS low, {name} AS high) AS {name}") for name in self._positions]
+        reach = written.select("ticker", F.lit(number).alias("span_start"), F.lit(1).alias("span_length"), *points)
+        length = F.expr(f"if({number} - span_start >= {_AGE_PER_LENGTH} * span_length, 2, 1) * span_length")
+        span = (F.col("span_start") - F.col("span_start") % length).alias("span_start"), length.alias("span_length")
+        extents = [F.expr(f"struct(min({x}.low) AS low, max({x}.high) AS high) AS {x}") for x in self._positions]
+        reach = reach.unionByName(self._tx.store.read(self._reach, if_missing=reach.schema))
+        self._tx.replace(self._reach, reach.groupBy("ticker", *span).agg(*extents))
         return written
 
     def near(self, rows: DataFrame, position: str) -> DataFrame:
-        """The earlier appends that overlap these rows' own range of a position."""
+        """The earlier rows within these rows' own range of a position, ticker by ticker."""
         return self.overlapping(rows, position, F.col(position), F.col(position))
 
     def overlapping(self, wanted: DataFrame, position: str, low: Column, high: Column | None = None) -> DataFrame:
-        """The earlier appends that reach, for some ticker, between the least ``low`` and greatest ``high`` wanted.
+        """The earlier rows that lie between the least ``low`` and the greatest ``high`` wanted for their ticker.
 
-        Whole appends are returned, so callers still join to pick their rows. Before the first append, the result
-        is empty and has the columns of ``wanted``.
+        Before the first append, the result is empty and has the columns of ``wanted``.
         """
         store = self._tx.store
         if not store.has(self._table):
             return wanted.limit(0)
-        top = F.max(F.lit(None) if high is None else high)
-        ranges = wanted.groupBy("ticker").agg(F.min(low).alias("first"), top.alias("last"))
+        top = F.max(F.when(F.lit(False), low) if high is None else high)
+        ranges = materialize(wanted.groupBy("ticker").agg(F.min(low).alias("first"), top.alias("last")))
         hits = store.read(self._reach).join(ranges, "ticker")
         hits = hits.where(f"{position}.high >= first AND (last IS NULL OR {position}.low <= last)")
-        # One value per append at most.
-        appends = [row[APPEND_NO] for row in hits.select(APPEND_NO).distinct().collect()]
-        return store.read(self._table).where(F.col(APPEND_NO).isin(appends))
+        spans, least, first_ticker, last_ticker = hits.selectExpr(
+            "collect_set(struct(span_start, span_length))", "string(min(first))", "min(ticker)", "max(ticker)"
+        ).first()
+        rows = store.read_commits(self._table, {start + step for start, length in spans for step in range(length)})
+        # As literals, these bounds skip row groups of the sorted files.
+        floor = F.lit(least).cast(rows.schema[position].dataType)
+        bounded = rows.where(F.col("ticker").between(first_ticker, last_ticker) & (F.col(position) >= floor))
+        in_range = f"{position} >= first AND (last IS NULL OR {position} <= last)"
+        return bounded.join(ranges, "ticker").where(in_range).select(rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookwright.book.current import BOOK_COLUMNS, newest_per_level
 from bookwright.book.history import HISTORY_COLUMNS, RECEIPT_ORDER, as_level_rows, build_versions, is_open
-from bookwright.book.rows import clean_updates, heavy_levels, seed_levels, sift_updates
+from bookwright.book.rows import clean_updates, heavy_levels, rejected_updates, seed_levels
 from bookwright.jobs.load import BOOK_LAYOUT
 from bookwright.operators.frames import stack
 from bookwright.schemas import LEVEL, VERSION
@@ -17,7 +17,7 @@ from bookwright.sources.scratch import materialize
 from bookwright.sources.store import TableStore, Transaction
 from bookwright.streaming.batches import merge_into, partitions_of, start_batches
 
-LIVE_BOOK, REJECTS = "live_book", "rejects"
+LIVE_BOOK, REJECTS, HISTORY_REJECTS = "live_book", "rejects", "history_rejects"
 SEEN_UPDATES, OPEN, CLOSED, RETRACTED = "seen_updates", "open_versions", "closed_versions", "retracted_versions"
 
 
@@ -27,13 +27,12 @@ def start_book(
     """Keep each level's row with the highest id. The first batch also brings in each ticker's oldest snapshot."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        clean, rejected = sift_updates(batch)
-        rows = clean.withColumn("is_seed", F.lit(False))
+        rows = clean_updates(batch).withColumn("is_seed", F.lit(False))
         if not store.has(LIVE_BOOK):
             rows = stack([rows, seed_levels(snapshots).withColumn("is_seed", F.lit(True))])
         tx.together(
             partial(merge_into, tx, LIVE_BOOK, rows, BOOK_LAYOUT, newest_per_level),
-            partial(tx.append, REJECTS, rejected),
+            partial(tx.append, REJECTS, rejected_updates(batch)),
         )
 
     return start_batches(updates, store, LIVE_BOOK, apply, trigger_seconds)
@@ -65,6 +64,7 @@ def start_history(
         tx.together(
             partial(closed.append, versions.where(~is_open())),
             partial(tx.replace_partitions, OPEN, versions.where(is_open()).unionByName(untouched), BOOK_LAYOUT),
+            partial(tx.append, HISTORY_REJECTS, rejected_updates(batch)),
         )
 
     return start_batches(updates, store, "history", apply, trigger_seconds)
@@ -72,7 +72,10 @@ def start_history(
 
 def read_history(store: TableStore) -> DataFrame:
     """The history as of the last batch."""
-    return stack([_not_retracted(store, store.read(CLOSED)), store.read(OPEN)]).select(*HISTORY_COLUMNS)
+    closed = store.read(CLOSED)
+    if store.has(RETRACTED):
+        closed = _not_retracted(closed, store.read(RETRACTED))
+    return stack([closed, store.read(OPEN)]).select(*HISTORY_COLUMNS)
 
 
 def _replay_touched_levels(
@@ -82,11 +85,13 @@ def _replay_touched_levels(
     level, floor = list(LEVEL), F.col("floor")
     floors = materialize(new.groupBy(level).agg(F.min("lastupdateid").alias("floor")))
     in_force = partitions_of(tx.store.read(OPEN), floors.select("ticker"))
-    reopened = _not_retracted(tx.store, closed.overlapping(floors, "closed_by", floor))
+    reopened, retracted = closed.overlapping(floors, "closed_by", floor), Journal(tx, RETRACTED, "closed_by")
+    if tx.store.has(RETRACTED):
+        reopened = _not_retracted(reopened, retracted.overlapping(floors, "closed_by", floor))
     superseded = materialize(
         stack([reopened, in_force]).join(floors, level).where(F.isnull("closed_by") | (F.col("closed_by") >= floor))
     )
-    tx.append(RETRACTED, superseded.where(~is_open()).select(*VERSION, APPEND_NO))
+    retracted.append(superseded.where(~is_open()).select(*VERSION, "closed_by", F.col(APPEND_NO).alias("closed_in")))
 
     # A level's replay starts from its seed, or else from the version that was in force just below the floor.
     seed = as_level_rows(superseded.where("is_seed"))
@@ -97,7 +102,6 @@ def _replay_touched_levels(
     return materialize(versions), in_force.join(floors, level, "left_anti")
 
 
-def _not_retracted(store: TableStore, closed: DataFrame) -> DataFrame:
-    if not store.has(RETRACTED):
-        return closed
-    return closed.join(store.read(RETRACTED), [*VERSION, APPEND_NO], "left_anti")
+def _not_retracted(closed: DataFrame, retractions: DataFrame) -> DataFrame:
+    void = retractions.select(*VERSION, F.col("closed_in").alias(APPEND_NO))
+    return closed.join(void, void.columns, "left_anti")

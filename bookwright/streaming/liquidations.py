@@ -1,5 +1,7 @@
 """Follow liquidations as they arrive: the cascades that they form, and the trading after large ones."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from bookwright.operators.ordered_joins import totals_ahead
 from bookwright.sources.journal import Journal
 from bookwright.sources.scratch import materialize
 from bookwright.sources.store import Layout, TableStore, Transaction
-from bookwright.streaming.batches import merge_into, partitions_of, start_batches
+from bookwright.streaming.batches import partitions_of, start_batches
 from bookwright.streaming.trades import TradeLedger
 
 CASCADES, AFTERMATH = "cascades", "aftermath"
@@ -38,7 +40,8 @@ def start_cascades(
 
     New liquidations are first summed per window of that length, within which they all belong together. Those
     sums and the stored cascades are then merged as intervals, so a late liquidation can join two cascades, and
-    a ticker contributes at most two rows per gap however violent its cascade is.
+    a ticker contributes at most two rows per gap however violent its cascade is. Cascades are stored by the day on
+    which they end, and a batch rewrites only the days of those that it touches.
     """
     figures = [combine(name).alias(name) for name, combine in _CASCADE_MEASURES.items()]
 
@@ -46,21 +49,31 @@ def start_cascades(
         # Spark also merges sessions that only touch, so each one ends a microsecond short of the gap.
         micros = micros_between("start_time", "end_time") + gap_seconds * MICROS - 1
         session = F.session_window("start_time", F.make_interval(secs=micros.cast("decimal(18,0)") / MICROS))
-        return parts.groupBy("ticker", session).agg(*figures).drop("session_window")
+        joined = parts.groupBy("ticker", session).agg(*figures).drop("session_window")
+        return joined.withColumn("day", F.to_date("end_time"))
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         journal = Journal(tx, "seen_liquidations", "ts_e")
         offered = materialize(distinct_liquidations(batch))
         unseen = journal.append(offered.join(journal.near(offered, "ts_e"), list(LIQUIDATION_KEY), "left_anti"))
         parts = _as_cascades(unseen).groupBy("ticker", window_start("start_time", gap_seconds).alias("slot"))
-        merge_into(tx, CASCADES, parts.agg(*figures), Layout(("ticker",), sort_by=("start_time",)), join_up)
+        cascades = join_up(parts.agg(*figures))
+        if store.has(CASCADES):
+            new, stored = materialize(cascades), store.read(CASCADES)
+            days = _days_touched(stored, new, gap_seconds)
+            cascades = join_up(stack([new, stored.where(F.col("day").isin(days))]))
+            # A day's last cascade can grow into the next day and leave nothing behind that would replace it.
+            for day in days:
+                tx.clear_partition(CASCADES, str(day))
+        tx.replace_partitions(CASCADES, cascades, Layout(("day",), sort_by=("ticker", "start_time")))
 
     return start_batches(decode(messages, ["forceOrder"]).drop("payload"), store, CASCADES, apply, trigger_seconds)
 
 
 def read_cascades(store: TableStore) -> DataFrame:
     """The cascades as of the last batch, single liquidations included."""
-    return store.read(CASCADES).withColumns({name: F.col(name).cast("double") for name in ("total_usd", "sell_usd")})
+    as_doubles = {name: F.col(name).cast("double") for name in ("total_usd", "sell_usd")}
+    return store.read(CASCADES).drop("day").withColumns(as_doubles)
 
 
 def start_aftermath(
@@ -104,6 +117,18 @@ def read_aftermath(store: TableStore) -> DataFrame:
     )
 
 
+def _days_touched(stored: DataFrame, new: DataFrame, gap_seconds: int) -> list[date]:
+    """The days on which new cascades end, or stored ones that are close enough to merge with them."""
+    reach = new.groupBy("ticker").agg(
+        plus_seconds(F.min("start_time"), -gap_seconds).alias("earliest"),
+        plus_seconds(F.max("end_time"), gap_seconds).alias("latest"),
+    )
+    (first_day,) = reach.agg(F.to_date(F.min("earliest"))).first()
+    recent = stored.where(F.col("day") >= F.lit(first_day))
+    touched = recent.join(reach, "ticker").where("end_time >= earliest AND start_time <= latest")
+    return [row.day for row in stack([touched, new]).select("day").distinct().collect()]
+
+
 def _with_affected(stored: DataFrame, new: DataFrame, entries: DataFrame, seconds: int) -> tuple[DataFrame, DataFrame]:
     """The liquidations to recompute, new or stored, and the other stored rows of the days that get rewritten."""
 
@@ -115,7 +140,8 @@ def _with_affected(stored: DataFrame, new: DataFrame, entries: DataFrame, second
     nearby = partitions_of(stored, days)
     slots = reach.select("ticker", slot("ts_e")).distinct()
     stale = nearby.select(*new.columns, slot("ts_e")).join(slots, ["ticker", "slot"], "left_semi").drop("slot")
-    due = materialize(first_per_key(stack([new, stale]), LIQUIDATION_KEY, ["seq"]))
+    redelivered = nearby.select(new.columns).join(new, list(LIQUIDATION_KEY), "left_semi")
+    due = materialize(first_per_key(stack([new, stale, redelivered]), LIQUIDATION_KEY, ["seq"]))
     return due, nearby.join(due, list(LIQUIDATION_KEY), "left_anti")
 
 

@@ -1,5 +1,6 @@
 """Stored tables change together or not at all, and nothing is ever deleted."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,6 +11,7 @@ from bookwright.session import run_together
 from bookwright.sources.journal import Journal
 from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore
+from bookwright.sources.tables import read_table
 from tests.rows import values
 
 BY_TICKER_AND_DAY = Layout(("ticker", "day"))
@@ -19,6 +21,10 @@ def _rows(spark, *rows):
     return spark.createDataFrame(list(rows), "ticker string, day int, n bigint")
 
 
+def _commits_read(rows) -> set[int]:
+    return set(map(int, re.findall(r"/seen/commit=(\d+)", " ".join(rows.inputFiles()))))
+
+
 def test_a_failed_transaction_leaves_no_trace_in_the_tables(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "with blank [1]"))
     with store.transaction() as tx:
@@ -59,11 +65,35 @@ def test_a_journal_reads_only_the_appends_that_overlap_for_the_same_ticker(spark
             Journal(tx, "seen", "n").append(_rows(spark, ("A", day, low), ("A", day, low + 9), ("B", day, other)))
     with store.transaction() as tx:
         journal = Journal(tx, "seen", "n")
-        assert set(values(journal.near(_rows(spark, ("A", 9, 25)), "n"), "day")) == {(2,)}
-        assert set(values(journal.overlapping(_rows(spark, ("A", 9, 19)), "n", F.col("n")), "day")) == {(1,), (2,)}
+        near = journal.near(_rows(spark, ("A", 9, 25), ("A", 9, 29)), "n")
+        above = journal.overlapping(_rows(spark, ("A", 9, 19)), "n", F.col("n"))
+        assert (values(near, "ticker", "n"), _commits_read(near)) == ([("A", 29)], {3})
+        assert (values(above, "ticker", "n"), _commits_read(above)) == ([("A", 19), ("A", 20), ("A", 29)], {2, 3})
         assert journal.near(_rows(spark, ("A", 9, 30)), "n").isEmpty()
 
 
+def test_a_lookup_reads_no_more_as_a_journal_ages_and_still_finds_its_oldest_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for n in range(20):
+        with store.transaction() as tx:
+            Journal(tx, "seen", "n").append(spark.sql(f"SELECT 'A' AS ticker, {n}L AS n"))
+    assert store.read("seen_reach").count() <= 15
+    with store.transaction() as tx:
+        for n, most_commits in [(19, 1), (0, 4)]:
+            found = Journal(tx, "seen", "n").near(_rows(spark, ("A", 0, n)), "n")
+            assert values(found, "n") == [(n,)]
+            assert len(_commits_read(found)) <= most_commits
+
+
+def test_reading_a_table_does_not_change_how_the_session_writes_parquet(spark, awkward_dir):
+    session = spark.newSession()
+    settings = ["spark.sql.parquet.compression.codec", "spark.sql.parquet.outputTimestampType"]
+    for name in settings:
+        session.conf.unset(name)
+    read_table(session, awkward_dir, "thresholds")
+    assert [session.conf.get(name, None) for name in settings] == [None, None]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if shared is None:

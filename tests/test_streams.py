@@ -1,5 +1,8 @@
 """Each stream, fed shuffled rows in several batches with a crash between them, ends like the batch statement."""
 
+import os
+import re
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -9,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from bookwright.book.history import with_text_dates
 from bookwright.jobs.collect import logged_counts
+from bookwright.session import run_together
 from bookwright.sources.folders import Folder
 from bookwright.sources.store import TableStore
 from bookwright.sources.tables import read_table, stream_landed_folder, stream_table
 from bookwright.streaming import book, candles, collect, liquidations, trades
-from tests.compare import assert_matches
-from tests.rows import arrow_table, as_file, feather_bytes, update, values
+from tests.compare import assert_matches, final_plan, stated
+from tests.rows import arrow_table, as_file, feather_bytes, message, millis, update, values, write_tables
 
 STREAMED = ("feed_messages", "book_responses", "l2_updates")
 
@@ -90,12 +94,62 @@ def test_stream_does_not_depend_on_order_batches_or_restarts(name, landing, run_
     assert_matches(with_text_dates(read(store)), awkward_dir, name)
 
 
+def _liquidation(seq: int, seconds: float) -> tuple:
+    return message(seq, "forceOrder", seconds, o={"S": "SELL", "p": "10", "q": "9", "z": "9", "T": millis(seconds)})
+
+
+def _candle(seq: int, seconds: float) -> tuple:
+    prices = dict.fromkeys("ohlcv", str(seq))
+    return message(seq, "kline", seconds, k={"t": millis(0), "T": millis(59.999), "i": "1m", **prices})
+
+
+def _trade(seq: int, seconds: float) -> tuple:
+    return message(seq, "trade", seconds, t=1, p="10", q=str(seq), m=True)
+
+
+_MIDNIGHT = 18 * 3600 + 600
+_LATE_UPDATES = [update(10, "5", "1"), update(30, "5", "2", 3), update(20, "5", "2", 2), update(10, "5", "3", 4)]
+
+# Rows that matter to each other, such as an event and its redelivery. Each will be a batch of its own.
+SPARSE_ROWS = {
+    "stream_book": _LATE_UPDATES[1:],
+    "stream_history": _LATE_UPDATES,
+    "depth_throttle": [message(seq, "depth", 0, u=seq, b=[["5", "1"]], a=[]) for seq in (1, 9)],
+    "stream_candles": [_candle(1, 30), _candle(9, 30)],
+    "stream_order_flow": [_trade(1, 0), _trade(9, 400)],
+    "stream_liquidation_cascades": [_liquidation(n, _MIDNIGHT + shift) for n, shift in enumerate([-50, 50, 0])],
+    "stream_liquidation_trades": [_liquidation(1, 0), _trade(2, 5), _liquidation(9, 0)],
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_batches_of_one_row_give_the_same_in_both_orders(spark, name, tmp_path):
+    start, inputs, read = STREAMS[name]
+    (table,) = set(inputs) & set(STREAMED)
+    whole = write_tables(tmp_path / "whole", thresholds=[("A", 1)], **{table: SPARSE_ROWS[name]})
+
+    def run(step: int) -> None:
+        (landed := tmp_path / f"landing{step}" / f"{table}.parquet").mkdir(parents=True)
+        for number, row in enumerate(SPARSE_ROWS[name][::step], start=1):
+            pq.write_table(arrow_table(table, [row]), landed / f"{number}.parquet")
+            os.utime(landed / f"{number}.parquet", (number, number))
+        stream = stream_table(spark, str(landed.parent), table, files_per_batch=1)
+        store = TableStore(spark, str(tmp_path / f"store{step}"))
+        start(*(stream if one == table else read_table(spark, whole, one) for one in inputs), store).awaitTermination()
+        assert_matches(with_text_dates(read(store)), whole, name)
+
+    assert len(stated(whole, name)) > 0
+    run_together(spark, partial(run, 1), partial(run, -1))
+
+
 def test_streamed_history_with_heavy_levels(splitting_spark, awkward_tables, awkward_dir, tmp_path):
     landing = Landing(splitting_spark, awkward_tables, awkward_dir, tmp_path / "landing")
     landing.land(0, 1, 2)
     store = TableStore(splitting_spark, str(tmp_path / "store"))
     book.start_history(*landing.inputs(["l2_snapshots", "l2_updates"]), store).awaitTermination()
     assert_matches(with_text_dates(book.read_history(store)), awkward_dir, "stream_history")
+    n_unusable = len(awkward_tables["l2_updates"]) - len(stated(awkward_dir, "clean_updates"))
+    assert store.read(book.HISTORY_REJECTS).count() == n_unusable
 
 
 def test_ingest_stores_every_row_once(landing, run_with_crash, awkward_dir):
@@ -103,6 +157,7 @@ def test_ingest_stores_every_row_once(landing, run_with_crash, awkward_dir):
     store = run_with_crash(lambda store: collect.start_ingest(*landing.inputs(inputs), store, "v7"))
     assert_matches(logged_counts(store), awkward_dir, "stream_ingest")
     assert len(store.locations("trade")) == 3, "the empty batch must write nothing"
+    assert re.search(r"PartitionFilters: \[[^\]]*ticker", final_plan(store.read("depth").where("ticker = 'HOT'")))
     statements = {"depth": "depth_levels", "trade": "trades", "aggTrade": "large_trades", "kline": "klines"}
     for table, statement in {**statements, "forceOrder": "force_orders", "rejects": "quarantine"}.items():
         rows = store.read(table).where("p_db_ver = 'v7'").drop("batch_start", "p_db_ver")
