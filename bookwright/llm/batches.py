@@ -1,4 +1,4 @@
-"""How the operators hand texts to array code, and how they bring results back to their documents."""
+"""How the operators hand texts to array code inside tasks."""
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
@@ -23,16 +23,6 @@ _SLICE_BYTES = 2**20
 _ROW_BYTES = 256
 
 
-def document_rank() -> Column:
-    """The id by which documents are ordered, a null id being the smallest."""
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))
-
-
-def document_key() -> list[Column]:
-    """``rank`` and ``tag``, which together tell documents apart even where ids repeat or are missing."""
-    return [document_rank().alias("rank"), F.xxhash64(F.col("text").cast("string")).alias("tag")]
-
-
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with no column of the rows."""
     taken = {name.lower() for name in rows.columns}
@@ -49,13 +39,6 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithClasses(value))
 
 
-def attach(documents: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents with results that have one row per `document_key`."""
-    names = {name: spare_name(documents, name) for name in ("rank", "tag")}
-    keyed = documents.withColumns(dict(zip(names.values(), document_key())))
-    return keyed.join(results.withColumnsRenamed(names), list(names.values()), how).drop(*names.values())
-
-
 def with_working_column(rows: DataFrame, value: Column) -> tuple[DataFrame, str]:
     """Add a costly value under a spare name, which is returned too. It is computed once per row, whatever follows."""
     name = spare_name(rows, "record")

@@ -6,28 +6,32 @@ the ids of two chunks are not the ids of their joined text. So each join is repa
 again, over an ever wider stretch, until the result agrees with both chunks at its ends. The ids are exactly those that
 the tokenizer gives for the whole text.
 
-Reused ids are broadcast, so neither texts nor ids are shuffled. If the shared chunks exceed ``max_shared_bytes``, the
-most widespread are reused and the others are encoded where they occur, with the same result.
+The ids of the most widespread chunks are broadcast, up to ``max_broadcast_bytes``. A join brings all other shared
+chunks to their documents, so it has no hot key, and only documents that take part in it are shuffled.
 """
 
+from collections import ChainMap
+from collections.abc import Mapping
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwright.llm.arrays import as_binary, as_lists
-from bookwright.llm.batches import Columns, add_columns, broadcast, derive_rows, document_rank
+from bookwright.llm.batches import Columns, add_columns, broadcast, derive_rows, spare_name
 from bookwright.llm.chunking import MIN_CHUNK_BYTES, Chunks
-from bookwright.llm.codec import ID_TYPE, Codec
+from bookwright.llm.codec import Codec
+from bookwright.llm.joins import attach, document_key, materialize_and_release, sift
 from bookwright.sources.folders import Folder
-from bookwright.sources.scratch import materialize, scratch_scope
+from bookwright.sources.scratch import materialize
 
 CHUNK_BYTES = 512
-MAX_SHARED_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 4 * 2**20
 
 # Chunks in more documents than this are all worth the same, which bounds the number of priorities.
 _WIDESPREAD = 255
@@ -44,21 +48,31 @@ def encode_texts(
     codec: Codec,
     decode: bool = False,
     chunk_bytes: int = CHUNK_BYTES,
-    max_shared_bytes: int = MAX_SHARED_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add each text's ``token_ids`` and, if asked to ``decode``, the text ``decoded`` from them in the same pass.
 
     A null or empty text has no ids.
     """
-    spark = documents.sparkSession
+    spark, name = documents.sparkSession, spare_name(documents, "chunks")
     shared_codec = broadcast(spark, codec)
-    reused = broadcast(spark, encode_shared_chunks(documents, shared_codec, chunk_bytes, max_shared_bytes))
-
-    def encode(texts: pa.Array) -> Columns:
-        token_ids = assemble(Chunks(texts, chunk_bytes), reused.value, shared_codec.value)
+    occurrences = list_chunks(documents, chunk_bytes)
+    encoded = encode_shared_chunks(documents, occurrences, shared_codec, chunk_bytes)
+
+    is_widespread = _within_budget(encoded, max_broadcast_bytes)
+    widespread = broadcast(spark, _by_digest(*encoded.where(is_widespread).select("digest", "ids").toArrow().columns))
+    uses = occurrences.join(encoded.where(~is_widespread), "digest").groupBy("rank", "tag")
+    per_document = materialize_and_release(uses.agg(F.collect_set(F.struct("digest", "ids")).alias(name)))
+    candidates, others = sift(documents, per_document)
+    supplied = attach(candidates, per_document).unionByName(others, allowMissingColumns=True)
+
+    def encode(texts: pa.Array, joined: pa.Array) -> Columns:
+        reused = ChainMap(widespread.value, _by_digest(*joined.flatten().flatten()))
+        token_ids = assemble(Chunks(texts, chunk_bytes), reused, shared_codec.value)
         return [token_ids, shared_codec.value.decode_many(token_ids)] if decode else [token_ids]
 
-    return add_columns(documents, encode, "token_ids array<int>" + (", decoded string" if decode else ""))
+    schema = "token_ids array<int>" + (", decoded string" if decode else "")
+    return add_columns(supplied, encode, schema, name).drop(name)
 
 
 def decode_tokens(rows: DataFrame, codec: Codec) -> DataFrame:
@@ -72,30 +86,29 @@ def decode_tokens(rows: DataFrame, codec: Codec) -> DataFrame:
     return rows.withColumn("decoded", decode("token_ids"))
 
 
-@scratch_scope()
-def encode_shared_chunks(
-    documents: DataFrame, codec: Broadcast, chunk_bytes: int, max_bytes: int
-) -> dict[bytes, bytes]:
-    """The ids, by digest, of chunks that several documents hold. Their texts total at most ``max_bytes``."""
-    texts = documents.select("text", document_rank().alias("rank"))
-    shared = materialize(
-        derive_rows(texts, partial(_list_chunks, chunk_bytes), "digest binary, size bigint, rank bigint", "rank")
-        .groupBy("digest", "size")
-        .agg(F.count("*").alias("n_documents"), F.min("rank").alias("rank"))
+def list_chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The ``digest`` of each distinct chunk of each document, unless it is too short to be worth sharing."""
+    schema = "digest binary, rank bigint, tag bigint"
+    return materialize(derive_rows(documents, partial(_list_chunks, chunk_bytes), schema, *document_key()))
+
+
+def encode_shared_chunks(documents: DataFrame, occurrences: DataFrame, codec: Broadcast, chunk_bytes: int) -> DataFrame:
+    """The ``digest``, ``n_documents`` and ``ids`` of each chunk that several documents hold. The first encodes it."""
+    name = spare_name(documents, "duties")
+    duties = materialize_and_release(
+        occurrences.groupBy("digest")
+        .agg(F.count("*").alias("n_documents"), F.min(F.struct("rank", "tag")).alias("first"))
         .where("n_documents > 1")
+        .groupBy("first.rank", "first.tag")
+        .agg(F.collect_list(F.struct("digest", "n_documents")).alias(name))
     )
-    chosen = shared.where(_within_budget(shared, max_bytes))
-    holders = dict(zip(*chosen.select("digest", "rank").toArrow().to_pydict().values()))
-    if not holders:
-        return {}
-    encode = partial(_encode_own_chunks, chunk_bytes, codec, broadcast(documents.sparkSession, holders))
-    # No chunk is listed below MIN_CHUNK_BYTES, so the budget also bounds the number of rows broadcast here.
-    holding = texts.join(F.broadcast(chosen.select("rank")), "rank", "left_semi")
-    encoded = derive_rows(holding, encode, "digest binary, ids binary", "rank").distinct()
-    return dict(zip(*encoded.toArrow().to_pydict().values()))
-
-
-def assemble(chunks: Chunks, reused: dict[bytes, bytes], codec: Codec) -> pa.Array:
+    encoders = attach(sift(documents, duties)[0], duties, "inner")
+    schema = "digest binary, n_documents bigint, ids binary"
+    encoded = derive_rows(encoders, partial(_encode_duties, chunk_bytes, codec), schema, name)
+    return materialize_and_release(encoded.distinct())
+
+
+def assemble(chunks: Chunks, reused: Mapping[bytes, bytes], codec: Codec) -> pa.Array:
     """The ids of each text, from its reused chunks and the freshly encoded stretches between them."""
     is_reused = np.array([digest in reused for digest in chunks.digests], bool)
     firsts = np.flatnonzero(is_reused | np.roll(is_reused, 1) | (np.diff(chunks.rows, prepend=-1) > 0))
@@ -107,8 +120,8 @@ def assemble(chunks: Chunks, reused: dict[bytes, bytes], codec: Codec) -> pa.Arr
     for first, row, (start, end) in zip(firsts.tolist(), chunks.rows[firsts].tolist(), pairwise(edges.tolist())):
         more = reused[chunks.digests[first]] if is_reused[first] else next(fresh)
         joiner.extend(token_ids[row], more, int(chunks.text_offsets[row]), start, end)
-    sizes = np.array([len(ids) // ID_TYPE.itemsize for ids in token_ids], np.int64)
-    return as_lists(sizes, np.frombuffer(b"".join(token_ids), ID_TYPE))
+    sizes = np.array([len(ids) // codec.id_type.itemsize for ids in token_ids], np.int64)
+    return as_lists(sizes, np.frombuffer(b"".join(token_ids), codec.id_type).astype(np.int32))
 
 
 class _Joiner:
@@ -122,7 +135,7 @@ class _Joiner:
         if cut == start:
             ids.extend(more)
             return
-        one, reach = ID_TYPE.itemsize, 2
+        one, reach = self._codec.id_type.itemsize, 2
         while True:
             low, high = self._stretch(start, cut, end, reach)
             before, after, across = self._encode(low, cut), self._encode(cut, high), self._encode(low, high)
@@ -144,29 +157,32 @@ class _Joiner:
         return self._codec.encode(self._data[start:end].tobytes())
 
 
-def _within_budget(shared: DataFrame, max_bytes: int) -> Column:
+def _within_budget(encoded: DataFrame, max_bytes: int) -> Column:
     """A filter for the most widespread chunks that fit. The digest breaks ties, so the choice is repeatable."""
     priority = 256 * F.least("n_documents", F.lit(_WIDESPREAD)) + F.pmod(F.xxhash64("digest"), F.lit(256))
-    for level, size in sorted(shared.groupBy(priority).agg(F.sum("size")).collect(), reverse=True):
+    sizes = encoded.groupBy(priority).agg(F.sum(F.length("digest") + F.length("ids")))
+    for level, size in sorted(sizes.collect(), reverse=True):
         max_bytes -= size
         if max_bytes < 0:
             return priority > level
     return F.lit(True)
 
 
-def _list_chunks(chunk_bytes: int, texts: pa.Array, ranks: pa.Array) -> Columns:
+def _by_digest(digests: pa.Array, ids: pa.Array) -> dict[bytes, bytes]:
+    return dict(zip(digests.to_pylist(), ids.to_pylist()))
+
+
+def _list_chunks(chunk_bytes: int, texts: pa.Array, ranks: pa.Array, tags: pa.Array) -> Columns:
     chunks = Chunks(texts, chunk_bytes)
     sizes = np.diff(chunks.offsets)
     distinct = {(row, digest): number for number, (row, digest) in enumerate(zip(chunks.rows.tolist(), chunks.digests))}
     listed = [number for number in distinct.values() if sizes[number] >= MIN_CHUNK_BYTES]
-    return [chunks.digests[number] for number in listed], sizes[listed], ranks.take(chunks.rows[listed])
+    rows = chunks.rows[listed]
+    return [chunks.digests[number] for number in listed], ranks.take(rows), tags.take(rows)
 
 
-def _encode_own_chunks(
-    chunk_bytes: int, codec: Broadcast, holders: Broadcast, texts: pa.Array, ranks: pa.Array
-) -> Columns:
+def _encode_duties(chunk_bytes: int, codec: Broadcast, texts: pa.Array, duties: pa.Array) -> Columns:
     chunks = Chunks(texts, chunk_bytes)
-    held = zip(chunks.digests, ranks.to_numpy()[chunks.rows].tolist())
-    own = {digest: number for number, (digest, rank) in enumerate(held) if holders.value.get(digest) == rank}
-    own_texts = as_binary(chunks.offsets, chunks.data).take(pa.array(own.values(), pa.int64()))
-    return list(own), codec.value.encode_many(own_texts)
+    digests, n_documents = duties.flatten().flatten()
+    numbers = pc.index_in(digests, pa.array(chunks.digests, digests.type))
+    return digests, n_documents, codec.value.encode_many(as_binary(chunks.offsets, chunks.data).take(numbers))

@@ -1,11 +1,10 @@
-"""A tokenizer as tasks use it. Token ids are handled as bytes, four to an id, which are cheap to join and compare.
+"""A tokenizer as tasks use it. Token ids are handled as packed bytes, which are cheap to join and compare.
 
 BPE tokenizers split a text into words before they merge, so no token crosses a break: the place before the blank that
 precedes a word. The text between two breaks is therefore encoded once and then remembered.
 """
 
 import re
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +13,6 @@ from tokenizers import Tokenizer
 
 from bookwright.llm.arrays import as_binary, as_lists, bytes_of, offsets_of
 
-ID_TYPE = np.dtype("<i4")
-
 _MAX_REMEMBERED_WORDS = 500_000
 _WORDS_AT_ONCE = 256
 _IS_BLANK = bytes(bytes([byte]).isspace() for byte in range(256))
@@ -35,6 +32,7 @@ class Codec:
         self._tokenizer.post_processor = None
         self._remembered: dict[bytes, bytes] = {}
         last_id = max(self._tokenizer.get_vocab().values())
+        self.id_type = np.dtype("<u2" if last_id < 2**16 else "<u4")
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(last_id + 1)), pa.string())
 
         # Added tokens are cut out before a text is split into words, so the blank before one is not a break.
@@ -55,7 +53,7 @@ class Codec:
     def encode(self, text: bytes) -> bytes:
         """The ids of one text, straight from the tokenizer."""
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+        return np.array(encoding.ids, self.id_type).tobytes()
 
     def encode_many(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. Only words that are not remembered reach the tokenizer."""
@@ -84,9 +82,9 @@ class Codec:
         return pa.array([self._tokenizer.decode(one, skip_special_tokens=False) for one in lists], pa.string())
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            # Words that came early are the common ones, by and large.
-            self._remembered = dict(islice(self._remembered.items(), 3 * _MAX_REMEMBERED_WORDS // 4))
+        # The words that came last go first: those that came early are the common ones, by and large.
+        while len(self._remembered) > _MAX_REMEMBERED_WORDS:
+            self._remembered.popitem()
         spelled = words.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._remembered.get, spelled))
         plain = []
@@ -106,5 +104,5 @@ class Codec:
         spelled = [word.decode(errors="replace") for word in words]
         encoding = self._tokenizer.encode("".join(spelled), add_special_tokens=False)
         firsts = np.searchsorted([start for start, _ in encoding.offsets], offsets_of(list(map(len, spelled))))
-        ids = np.array(encoding.ids, ID_TYPE).view(np.uint8)
-        return as_binary(ID_TYPE.itemsize * firsts, ids).to_numpy(zero_copy_only=False)
+        ids = np.array(encoding.ids, self.id_type).view(np.uint8)
+        return as_binary(self.id_type.itemsize * firsts, ids).to_numpy(zero_copy_only=False)

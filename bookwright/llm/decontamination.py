@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.llm.arrays import as_lists, owners, portions, ranges, run_offsets
-from bookwright.llm.batches import Columns, add_columns, attach, broadcast, derive_rows, document_key, spare_name
+from bookwright.llm.batches import Columns, add_columns, broadcast, derive_rows, spare_name
+from bookwright.llm.joins import attach, document_key
 from bookwright.llm.words import ALPHANUMERIC, SPANS_TYPE, Words, window_hashes
 from bookwright.sources.scratch import materialize
 

@@ -24,17 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.llm.arrays import as_lists, mix, run_offsets
-from bookwright.llm.batches import (
-    Columns,
-    attach,
-    broadcast,
-    derive_rows,
-    document_key,
-    document_rank,
-    spare_name,
-    text_record,
-    with_working_column,
-)
+from bookwright.llm.batches import Columns, broadcast, derive_rows, spare_name, text_record, with_working_column
+from bookwright.llm.joins import attach, document_key, document_rank
 from bookwright.llm.perfect_hash import PerfectHash
 from bookwright.sources.scratch import materialize
 

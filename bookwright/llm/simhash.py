@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from bookwright.llm.arrays import owners, ranges
-from bookwright.llm.batches import Columns, add_columns, document_key, spare_name
+from bookwright.llm.batches import Columns, add_columns, spare_name
 from bookwright.llm.components import label_components
 from bookwright.llm.hamming import spanning_links
+from bookwright.llm.joins import document_key
 from bookwright.llm.words import Words
 from bookwright.sources.scratch import materialize
 

@@ -18,7 +18,6 @@ at a time, and the shuffle of each wave is released before the next begins.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -26,21 +25,13 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.llm import suffix_tree
 from bookwright.llm.arrays import as_binary, as_lists, mix, offsets_of, owners, run_offsets
-from bookwright.llm.batches import (
-    Columns,
-    add_columns,
-    attach,
-    derive_rows,
-    document_key,
-    map_groups,
-    shuffle_partitions,
-    spare_name,
-)
+from bookwright.llm.batches import Columns, add_columns, derive_rows, map_groups, shuffle_partitions, spare_name
+from bookwright.llm.joins import attach, document_key, materialize_and_release
 from bookwright.llm.words import SPANS_TYPE, Words
 from bookwright.operators.frames import stack
 from bookwright.sources.scratch import materialize
@@ -56,7 +47,6 @@ _HEAVY_SAMPLES = 8
 # The heavy prefixes that one wave may broadcast, at 8 bytes each. More of them mean more waves.
 _MAX_WAVE_PREFIXES = 8_000_000
 _MARK = np.dtype([("position", "<i4"), ("rank", "<i8"), ("tag", "<i8")])
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def dedup_substrings(
@@ -142,19 +132,7 @@ def _mark_wave(documents: DataFrame, wave: _Wave) -> DataFrame:
     dealt = derive_rows(documents, partial(_deal, wave), "group bigint, suffixes binary", *document_key())
     schema = "bucket bigint, marks binary, node binary, rank bigint"
     marks = map_groups(dealt.groupBy("group"), partial(_mark_group, wave.depth, wave.n_buckets), schema)
-    with _releasing_shuffles(documents.sparkSession):
-        return materialize(marks)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle when the query ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return materialize_and_release(marks)
 
 
 def _suffix_layout(depth: int) -> np.dtype:

@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from bookwright.llm import plans
-from bookwright.llm.bpe import assemble, decode_tokens, encode_shared_chunks, encode_texts, load_codec
+from bookwright.llm import bpe, plans
+from bookwright.llm.batches import broadcast
+from bookwright.llm.bpe import assemble, decode_tokens, encode_shared_chunks, encode_texts, list_chunks, load_codec
 from bookwright.llm.chunking import Chunks
 from bookwright.llm.codec import Codec
 from tests.llm.brute_force import sha256
@@ -53,14 +54,27 @@ def test_joins_are_repaired_whichever_chunks_are_reused(tokenizer_and_codec, see
     assert assemble(chunks, reused, codec).to_pylist() == expected
 
 
-def test_a_shared_passage_is_encoded_once_within_the_budget(spark):
+def test_a_shared_passage_is_encoded_once(spark):
     passage = prose(0, 3000)
     documents = frame(spark, [(1, passage), (2, f"{prose(1)} {passage}"), (3, prose(2, 3000))])
-    codec = spark.sparkContext.broadcast(load_codec(spark, tokenizer_path()))
+    codec = broadcast(spark, load_codec(spark, tokenizer_path()))
     of_passage = set(Chunks(pa.array([passage]), 512).digests)
-    shared = encode_shared_chunks(documents, codec, 512, 10**6).keys()
-    assert shared <= of_passage and len(shared) >= len(of_passage) - 3
-    assert 0 < len(encode_shared_chunks(documents, codec, 512, len(passage) // 2)) < len(shared)
+    shared = [row.digest for row in encode_shared_chunks(documents, list_chunks(documents, 512), codec, 512).collect()]
+    assert set(shared) <= of_passage and len(shared) == len(set(shared)) >= len(of_passage) - 3
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 5000])
+def test_chunks_beyond_the_broadcast_are_reused_too(spark, max_broadcast_bytes, monkeypatch):
+    def assemble_from_reused(chunks, reused, codec):
+        assert sum(digest not in reused for digest in chunks.digests) <= 2 * len(set(chunks.rows))
+        return assemble(chunks, reused, codec)
+
+    monkeypatch.setattr(bpe, "assemble", assemble_from_reused)
+    rows = [(doc_id, prose(0, 3000)) for doc_id in (1, 1, 2, None)] + [(3, "other"), (4, None)]
+    documents, tokenizer = with_clashing_columns(frame(spark, rows)), Tokenizer.from_file(tokenizer_path())
+    encoded = encode_texts(documents, load_codec(spark, tokenizer_path()), max_broadcast_bytes=max_broadcast_bytes)
+    expected = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
+    assert_same_rows(encoded.select("doc_id", "token_ids"), expected)
 
 
 def test_byte_level_ids_decode_to_the_text(spark):
