@@ -20,7 +20,7 @@ from bookwright.llm.arrays import owners, ranges
 from bookwright.llm.batches import Columns, add_columns, spare_name
 from bookwright.llm.components import label_components
 from bookwright.llm.hamming import spanning_links
-from bookwright.llm.joins import document_key
+from bookwright.llm.joins import document_key, sift
 from bookwright.llm.words import Words
 from bookwright.sources.scratch import materialize
 
@@ -61,11 +61,20 @@ def drop_near_duplicates(
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Exactly one document of each group, unchanged: the one that names it, or one of the rows that tie for it."""
-    firsts = _first_of_groups(_stored_fingerprints(documents, shingle_words), max_distance, rows_per_task)
+    prints, stays = _stored_fingerprints(documents, shingle_words), spare_name(documents, "stays")
+    contested = materialize(
+        prints.groupBy("fingerprint", "rank", "tag")
+        .count()
+        .join(_first_of_groups(prints, max_distance, rows_per_task), "fingerprint")
+        .withColumn(stays, F.expr("rank = first.rank AND tag = first.tag"))
+        .where(f"count > 1 OR NOT {stays}")
+        .select("rank", "tag", stays)
+    )
+    candidates, others = sift(documents, contested)
     key = [spare_name(documents, "rank"), spare_name(documents, "tag")]
-    keepers = firsts.where("first = own").select("first.rank", "first.tag").toDF(*key)
-    distinct = documents.withColumns(dict(zip(key, document_key()))).dropDuplicates(key)
-    return distinct.join(keepers, key).drop(*key)
+    distinct = candidates.withColumns(dict(zip(key, document_key()))).dropDuplicates(key)
+    judged = distinct.join(contested.toDF(*key, stays), key, "left")
+    return judged.where(f"{stays} IS NOT FALSE").drop(*key, stays).union(others)
 
 
 def _stored_fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
