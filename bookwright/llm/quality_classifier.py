@@ -18,6 +18,7 @@ from bookwright.llm.text_statistics import quality_signals, text_statistics
 from bookwright.sources.scratch import materialize
 
 MIN_SCORE = 0.7
+MIN_TRUSTED = 30
 
 _LEVELS = 4
 # Histogram bins grow geometrically from this small value on, so a signal has a few hundred at the most.
@@ -50,7 +51,7 @@ def fit_quality_model(measured: DataFrame, trusted: DataFrame, prior: float | No
     """Learn from the corpus's ``doc_id`` and ``statistics``, and the ``doc_id`` of the trusted documents in it.
 
     ``prior`` is the share of good documents in the corpus, and is estimated unless given. Null, unknown and repeated
-    trusted ids have no effect. Without a trusted document nothing can be called bad, and every score is 1.
+    trusted ids have no effect. Fewer than `MIN_TRUSTED` trusted documents cannot show what is bad; all then score 1.
     """
     bins = {name: _bin(signal) for name, signal in quality_signals(F.col("statistics")).items()}
     flags = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
@@ -58,7 +59,7 @@ def fit_quality_model(measured: DataFrame, trusted: DataFrame, prior: float | No
     examples = materialize(binned.join(flags, "doc_id", "left").drop("doc_id"))
 
     signal, number, positives, unlabelled = _tally(examples, F.posexplode(F.array(*bins)))
-    if not positives.any():
+    if positives[signal == 0].sum() < MIN_TRUSTED:
         return QualityModel({}, {}, 1.0)
     histograms = {name: signal == place for place, name in enumerate(bins)}
     cuts = {name: _best_cuts(number[own], positives[own], unlabelled[own]) for name, own in histograms.items()}
