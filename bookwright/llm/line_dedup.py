@@ -11,7 +11,7 @@ their shard, and each document gets back the fingerprints that it has to drop. B
 copies, so a line that is in every document does not end up in one task.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -65,8 +65,10 @@ def index_lines(documents: DataFrame, min_chars: int = MIN_CHARS, shard_rows: in
         .groupBy("high", "low")
         .agg(F.count("*").alias("n_documents"), F.max("rank").alias("keeper"))
     )
-    # Keys of one document collapse into a row per task that only tells their number.
-    keys = materialize(counted.mapInArrow(_tally_single_keys, counted.schema.toNullable()))
+    # The keys of only one document collapse into a row without a hash, which tells their number.
+    halves = [F.when(F.col("n_documents") > 1, F.col(half)).alias(half) for half in ("high", "low")]
+    totals = F.sum("n_documents").alias("n_documents"), F.max("keeper").alias("keeper")
+    keys = materialize(counted.groupBy(halves).agg(*totals))
     n_repeated, n_single = keys.agg(F.count("high"), F.sum(F.when(F.isnull("high"), F.col("n_documents")))).first()
     n_shards = max(1, ceil(n_repeated / shard_rows))
     sharded = keys.where("high IS NOT NULL").withColumn("shard", F.pmod("high", F.lit(n_shards)).cast("int"))
@@ -147,17 +149,6 @@ def _key_rows(documents: DataFrame, min_chars: int) -> DataFrame:
     return derive_rows(documents, distinct_keys, "high bigint, low bigint, rank bigint, tag bigint", *document_key())
 
 
-def _tally_single_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    n_single, layout = 0, None
-    for batch in batches:
-        repeated = batch.filter(pc.greater(batch["n_documents"], 1))
-        n_single += len(batch) - len(repeated)
-        layout = pa.schema([field.with_nullable(True) for field in batch.schema])
-        yield repeated.cast(layout)
-    if n_single:
-        yield pa.RecordBatch.from_pylist([{"n_documents": n_single}], layout)
-
-
 def _build_shard(keys: pa.Table) -> pa.Table:
     high, low = (keys[half].to_numpy().view(np.uint64) for half in ("high", "low"))
     function = PerfectHash.build(high, low)
