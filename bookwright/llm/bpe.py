@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bookwright.llm.arrays import as_binary, as_lists
 from bookwright.llm.batches import Columns, add_columns, broadcast, derive_rows, spare_name
-from bookwright.llm.chunking import MIN_CHUNK_BYTES, Chunks
+from bookwright.llm.chunking import Chunks
 from bookwright.llm.codec import Codec
 from bookwright.llm.joins import attach, document_key, materialize_and_release, sift
 from bookwright.sources.folders import Folder
@@ -33,6 +33,9 @@ from bookwright.sources.scratch import materialize
 CHUNK_BYTES = 512
 MAX_BROADCAST_BYTES = 4 * 2**20
 
+# Repairing a join takes whole words. With fewer breaks a chunk would save nothing, and an endless word would be
+# encoded again for each of its chunks.
+_MIN_BREAKS = 6
 # Chunks in more documents than this are all worth the same, which bounds the number of priorities.
 _WIDESPREAD = 255
 
@@ -56,7 +59,7 @@ def encode_texts(
     """
     spark, name = documents.sparkSession, spare_name(documents, "chunks")
     shared_codec = broadcast(spark, codec)
-    occurrences = list_chunks(documents, chunk_bytes)
+    occurrences = list_chunks(documents, shared_codec, chunk_bytes)
     encoded = encode_shared_chunks(documents, occurrences, shared_codec, chunk_bytes)
 
     is_widespread = _within_budget(encoded, max_broadcast_bytes)
@@ -86,10 +89,10 @@ def decode_tokens(rows: DataFrame, codec: Codec) -> DataFrame:
     return rows.withColumn("decoded", decode("token_ids"))
 
 
-def list_chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
-    """The ``digest`` of each distinct chunk of each document, unless it is too short to be worth sharing."""
+def list_chunks(documents: DataFrame, codec: Broadcast, chunk_bytes: int) -> DataFrame:
+    """The ``digest`` of each distinct chunk of each document, if it has enough words to be worth sharing."""
     schema = "digest binary, rank bigint, tag bigint"
-    return materialize(derive_rows(documents, partial(_list_chunks, chunk_bytes), schema, *document_key()))
+    return materialize(derive_rows(documents, partial(_list_chunks, chunk_bytes, codec), schema, *document_key()))
 
 
 def encode_shared_chunks(documents: DataFrame, occurrences: DataFrame, codec: Broadcast, chunk_bytes: int) -> DataFrame:
@@ -172,11 +175,11 @@ def _by_digest(digests: pa.Array, ids: pa.Array) -> dict[bytes, bytes]:
     return dict(zip(digests.to_pylist(), ids.to_pylist()))
 
 
-def _list_chunks(chunk_bytes: int, texts: pa.Array, ranks: pa.Array, tags: pa.Array) -> Columns:
+def _list_chunks(chunk_bytes: int, codec: Broadcast, texts: pa.Array, ranks: pa.Array, tags: pa.Array) -> Columns:
     chunks = Chunks(texts, chunk_bytes)
-    sizes = np.diff(chunks.offsets)
+    n_breaks = np.diff(np.searchsorted(codec.value.find_breaks(chunks.data), chunks.offsets))
     distinct = {(row, digest): number for number, (row, digest) in enumerate(zip(chunks.rows.tolist(), chunks.digests))}
-    listed = [number for number in distinct.values() if sizes[number] >= MIN_CHUNK_BYTES]
+    listed = [number for number in distinct.values() if n_breaks[number] >= _MIN_BREAKS]
     rows = chunks.rows[listed]
     return [chunks.digests[number] for number in listed], ranks.take(rows), tags.take(rows)
 

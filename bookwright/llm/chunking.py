@@ -10,8 +10,7 @@ from xxhash import xxh3_128_digest
 
 from bookwright.llm.arrays import as_binary, bytes_of, mix
 
-MIN_CHUNK_BYTES = 64
-
+_MIN_CHUNK_BYTES = 64
 _WINDOW_BYTES = 32
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
@@ -39,7 +38,7 @@ class Chunks:
         starts_character = self.data[cuts] & 0xC0 != 0x80
         cuts = cuts[starts_character & (cuts - self.text_offsets[self._rows_at(cuts)] >= _WINDOW_BYTES)]
         first_of_text = np.diff(self._rows_at(cuts), prepend=-1) > 0
-        return cuts[first_of_text | (np.diff(cuts, prepend=0) >= MIN_CHUNK_BYTES)]
+        return cuts[first_of_text | (np.diff(cuts, prepend=0) >= _MIN_CHUNK_BYTES)]
 
     def _rows_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.text_offsets, places, "right") - 1

@@ -54,12 +54,13 @@ def test_joins_are_repaired_whichever_chunks_are_reused(tokenizer_and_codec, see
     assert assemble(chunks, reused, codec).to_pylist() == expected
 
 
-def test_a_shared_passage_is_encoded_once(spark):
-    passage = prose(0, 3000)
-    documents = frame(spark, [(1, passage), (2, f"{prose(1)} {passage}"), (3, prose(2, 3000))])
+def test_a_shared_passage_is_encoded_once_and_an_endless_word_is_not_cut_up(spark):
+    passage, word = prose(0, 3000), random.Random(0).randbytes(20_000).hex()
+    documents = frame(spark, [(1, passage), (2, f"{prose(1)} {passage}"), (3, prose(2, 3000)), (4, word), (5, word)])
     codec = broadcast(spark, load_codec(spark, tokenizer_path()))
     of_passage = set(Chunks(pa.array([passage]), 512).digests)
-    shared = [row.digest for row in encode_shared_chunks(documents, list_chunks(documents, 512), codec, 512).collect()]
+    occurrences = list_chunks(documents, codec, 512)
+    shared = [row.digest for row in encode_shared_chunks(documents, occurrences, codec, 512).collect()]
     assert set(shared) <= of_passage and len(shared) == len(set(shared)) >= len(of_passage) - 3
 
 
