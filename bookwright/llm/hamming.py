@@ -66,7 +66,7 @@ def candidate_pairs(
         variants = values & np.uint64(fixed)
         left = right = np.argsort(variants)
         if wildcard:
-            # Values that also agree on the wildcard's bit have met in the round without a wildcard.
+            # Values that also agree on the wildcard's bit have met in the pass without a wildcard.
             is_set = (values[left] & np.uint64(wildcard)) != 0
             left, right = left[~is_set], left[is_set]
         left_variants, right_variants = variants[left], variants[right]

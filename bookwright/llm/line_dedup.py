@@ -13,7 +13,6 @@ copies, so a line that is in every document does not end up in one task.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from math import ceil
 
 import numpy as np

@@ -38,7 +38,7 @@ def odd_documents() -> list[tuple]:
         (2, ""),
         (3, " \t\r\n\x0b\x0c\n"),
         (4, "one"),
-        (5, "ÉCOLE 😀 école x y \x00 \x1c z\u0085"),
+        (5, "ÉCOLE 😀 école\xa0x\N{LINE SEPARATOR}y \x00 \x1c z\u0085"),
         (None, shared),
         (None, prose(2)),
         (None, None),

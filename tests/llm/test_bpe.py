@@ -2,6 +2,7 @@
 
 import os
 import random
+import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -19,8 +20,10 @@ from tests.llm.brute_force import sha256
 from tests.llm.corpora import assert_same_rows, frame, keeps_clashing_columns, prose, read_rows, with_clashing_columns
 
 BYTE_LEVEL = "byte_bpe_50k.json"
-FRAGMENTS = [" ", " ", "  ", "\n", "\r\n", " ", " ", "\u0085", "\x1c", "the", "Un", "believable", "'s", "'ll"]
-FRAGMENTS += ["é", "̣́", "가", "İ", "ΟΣ", "😀", "12", "!?", "<|endoftext|>", "<|", "क़"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\r\n", "\xa0", "\N{EM SPACE}", "\x85", "\x1c", "the", "Un", "believable", "'s"]
+FRAGMENTS += ["'ll", "İ", "ΟΣ", "😀", "12", "!?", "<|endoftext|>", "<|"]
+# Characters that normalisation composes, reorders or takes apart.
+FRAGMENTS += [*unicodedata.normalize("NFD", "ệ각"), "\N{DEVANAGARI LETTER QA}"]
 
 
 def tokenizer_path(name: str = plans.TOKENIZER_FILE) -> str:
