@@ -25,6 +25,8 @@ from bookwright.sources.folders import Folder, escape_glob
 T = TypeVar("T")
 
 _REPLACED = "_replaced"
+# Goes up whenever a job changes how it lays out its tables, so that no run misreads what an older one has stored.
+_FORMAT = 2
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,10 @@ class TableStore:
         self.folder = Folder(spark, root)
         self._commits = Folder(spark, f"{root}/_commits")
         name = self._commits.last_match("*.json")
-        self._state = json.loads(self._commits.read_text(name)) if name else {"number": 0, "tables": {}, "batches": {}}
+        blank = {"format": _FORMAT, "number": 0, "tables": {}, "batches": {}}
+        self._state = json.loads(self._commits.read_text(name)) if name else blank
+        if self._state.get("format") != _FORMAT:
+            raise ValueError(f"The tables in {self.folder.path} have another version's layout; load into a new target")
 
     def refresh(self) -> None:
         """Catch up with commits made through other objects or by other applications."""

@@ -58,6 +58,13 @@ def test_the_second_of_two_overlapping_writers_fails(spark, tmp_path):
             pass
 
 
+def test_a_store_of_an_older_layout_is_refused(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    (tmp_path / "_commits" / "000000000001.json").write_text('{"number": 1, "tables": {}, "batches": {}}')
+    with pytest.raises(ValueError, match="new target"):
+        TableStore(spark, str(tmp_path))
+
+
 def test_a_journal_reads_only_the_appends_that_overlap_for_the_same_ticker(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     for day, (low, other) in enumerate([(0, 25), (10, 0), (20, 0)]):
