@@ -1,7 +1,7 @@
 """Turn the event logs of a chat service into training texts with a loss mask, using built-in functions only.
 
 An event has ``conv_id``, ``turn``, ``message_id``, ``seq``, ``kind``, ``role`` and ``text``. The first three name its
-message; messages are ordered by turn and then id, nulls first. In the order of ``seq``, events act by their kind:
+message; messages are ordered by turn, nulls first, then role and text. In the order of ``seq``, events act by kind:
 
 * ``message``, ``edit`` and ``regenerate`` replace the message's text with their own,
 * ``delta`` appends its text, and
@@ -76,7 +76,7 @@ def render(messages: DataFrame) -> DataFrame:
     head = F.concat(F.lit(TURN_START), _escape(F.col("role"), _ROLE_ESCAPES), F.lit("\n"))
     turns = messages.withColumns({"head": head, "body": _escape(F.col("text"), _TEXT_ESCAPES)})
     whole = F.concat("head", "body", F.lit(TURN_END))
-    so_far = Window.partitionBy(_PART).orderBy("turn", "message_id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(_PART).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     placed = turns.withColumn("end", F.sum(F.length(whole)).over(so_far) - len(TURN_END))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     return placed.groupBy(_PART).agg(
