@@ -36,8 +36,10 @@ MAX_BROADCAST_BYTES = 4 * 2**20
 # Repairing a join takes whole words. With fewer breaks a chunk would save nothing, and an endless word would be
 # encoded again for each of its chunks.
 _MIN_BREAKS = 6
+# From this many documents on, a chunk is worth sending to every executor.
+_WIDESPREAD = 16
 # Chunks in more documents than this are all worth the same, which bounds the number of priorities.
-_WIDESPREAD = 255
+_MOST_WIDESPREAD = 255
 
 
 def load_codec(spark: SparkSession, path: str) -> Codec:
@@ -162,13 +164,14 @@ class _Joiner:
 
 def _within_budget(encoded: DataFrame, max_bytes: int) -> Column:
     """A filter for the most widespread chunks that fit. The digest breaks ties, so the choice is repeatable."""
-    priority = 256 * F.least("n_documents", F.lit(_WIDESPREAD)) + F.pmod(F.xxhash64("digest"), F.lit(256))
-    sizes = encoded.groupBy(priority).agg(F.sum(F.length("digest") + F.length("ids")))
+    is_widespread = F.col("n_documents") >= _WIDESPREAD
+    priority = 256 * F.least("n_documents", F.lit(_MOST_WIDESPREAD)) + F.pmod(F.xxhash64("digest"), F.lit(256))
+    sizes = encoded.where(is_widespread).groupBy(priority).agg(F.sum(F.length("digest") + F.length("ids")))
     for level, size in sorted(sizes.collect(), reverse=True):
         max_bytes -= size
         if max_bytes < 0:
             return priority > level
-    return F.lit(True)
+    return is_widespread
 
 
 def _by_digest(digests: pa.Array, ids: pa.Array) -> dict[bytes, bytes]:
