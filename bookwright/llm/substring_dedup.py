@@ -92,15 +92,16 @@ def _plan_waves(documents: DataFrame, depth: int, group_suffixes: int, min_waves
     schema = "symbol int, prefixes array<bigint>"
     sample = materialize(derive_rows(documents, partial(_sample, depth, stride), schema, *document_key()))
     sampled = _count_by_symbol(sample)
-    n_groups = max(min_waves * shuffle_partitions(spark), sampled.sum() * stride / group_suffixes)
-    per_group = max(sampled.sum(), 1) / n_groups
+    # So many parts fit in memory even if every suffix is marked. The costly subtrees get at least one per task.
+    n_buckets = max(1, ceil(sampled.sum() * stride / group_suffixes))
+    per_group = max(sampled.sum(), 1) / max(n_buckets, min_waves * shuffle_partitions(spark))
     prefixes = sample.select("symbol", F.explode("prefixes").alias("prefix")).groupBy("symbol", "prefix").count()
     heavy = materialize(prefixes.where(F.col("count") > float(max(_HEAVY_SAMPLES, _HEAVY_SHARE * per_group))))
 
     for symbols in _share_out(sampled, _count_by_symbol(heavy), min_waves):
         listed = heavy.where(F.col("symbol").between(symbols[0], symbols[-1])).select("prefix").toArrow()["prefix"]
         shared = spark.sparkContext.broadcast(np.sort(listed.to_numpy().view(np.uint64)))
-        yield _Wave(depth, symbols, max(1, ceil(sampled[symbols].sum() / per_group)), ceil(n_groups), shared)
+        yield _Wave(depth, symbols, max(1, ceil(sampled[symbols].sum() / per_group)), n_buckets, shared)
         shared.unpersist()
 
 
