@@ -3,11 +3,17 @@
 Each choice depends on the one before, so the chain is sequential. It is still computed in parallel:
 
 1. Every block of time works out, for each event at which the chain could enter it, where the chain leaves.
-2. A pass per ticker follows the chain through those short tables alone, and finds each block's true entry.
-3. Every block follows the chain from its entry.
+2. A pass per ticker follows the chain through those short tables alone, and finds where it stands before each block.
+3. Every block follows the chain from there.
+
+Spark sorts the blocks, and tasks read them batch by batch. Beside one batch they hold only the chains that have not
+yet merged, at most one for each event in a block's first interval.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,60 +37,80 @@ def throttle(events: DataFrame, clocks: DataFrame, seconds: int) -> DataFrame:
     interval = seconds * MICROS
     micros = F.unix_micros("ts_p")
     block = micros - F.pmod(micros, F.lit(interval * INTERVALS_PER_BLOCK))
-    blocks = events.select("ticker", block.alias("block"), micros.alias("at")).groupBy("ticker", "block")
+    blocked = events.select("ticker", block.alias("block"), micros.alias("at"))
 
-    passages = blocks.applyInArrow(
-        lambda rows: _passages(rows, interval), "ticker string, block bigint, latest_entry bigint, exit bigint"
-    )
-    entries = (
-        passages.join(clocks.select("ticker", F.unix_micros("clock_start").alias("clock")), "ticker")
+    starts = (
+        _scan_blocks(blocked, partial(_passages, interval), "latest_entry", "exit")
+        .join(clocks.select("ticker", F.unix_micros("clock_start").alias("clock")), "ticker")
         .repartition("ticker")
         .sortWithinPartitions("ticker", "latest_entry")
-        .mapInArrow(lambda batches: _follow(batches, interval), "ticker string, block bigint, due bigint")
-    )
-    kept = blocks.cogroup(entries.groupBy("ticker", "block")).applyInArrow(
-        lambda rows, entry: _walk(rows, entry, interval), "ticker string, block bigint, at bigint"
+        .mapInArrow(lambda batches: _follow(interval, batches), "ticker string, block bigint, at bigint")
     )
+    kept = _scan_blocks(blocked.union(starts), partial(_walk, interval), "at")
     return kept.select("ticker", F.timestamp_micros("at").alias("ts_p"))
 
 
-def _passages(block: pa.Table, interval: int) -> pa.Table:
-    """For each event at which the chain can leave the block, the latest entry that leads there."""
-    times = np.sort(block["at"].to_numpy())
-    successor = np.searchsorted(times, times + interval)
-    # Each pass doubles how far ``last`` reaches along the chain, until it is the chain's last event in the block.
-    last = np.where(successor < len(times), successor, np.arange(len(times)))
-    for _ in range(INTERVALS_PER_BLOCK.bit_length()):
-        last = last[last]
-    exits = last[: successor[0] + 1]
-    latest = np.flatnonzero(np.diff(exits, append=-1))
-    keys = {name: block[name][: len(latest)] for name in ("ticker", "block")}
-    return pa.table({**keys, "latest_entry": times[latest], "exit": times[exits[latest]]})
+def _scan_blocks(rows: DataFrame, scan: Callable[[Iterator[np.ndarray]], list[np.ndarray]], *names: str) -> DataFrame:
+    """Per ``ticker`` and ``block``, the integer columns that ``scan`` makes of the ascending runs of its times."""
 
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (ticker, block), runs in groupby(_runs(batches), key=itemgetter(0)):
+            columns = scan(times for _, times in runs)
+            key = (pa.repeat(part, len(columns[0])) for part in (pa.scalar(ticker, pa.string()), block))
+            yield pa.record_batch([*key, *columns], names=["ticker", "block", *names])
 
-def _follow(batches: Iterator[pa.RecordBatch], interval: int) -> Iterator[pa.RecordBatch]:
-    """For each block that the chain enters, the time from which its first event is due."""
-    ticker = due = None
+    schema = ", ".join(["ticker string", *(f"{name} bigint" for name in ("block", *names))])
+    ordered = rows.repartition("ticker", "block").sortWithinPartitions("ticker", "block", "at")
+    return ordered.mapInArrow(per_partition, schema)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], np.ndarray]]:
+    """The times of sorted batches, cut wherever a new ticker or block begins."""
+    for batch in batches:
+        tickers, blocks, times = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        cuts = np.flatnonzero((tickers[1:] != tickers[:-1]) | (blocks[1:] != blocks[:-1])) + 1
+        for first, run in zip([0, *cuts], np.split(times, cuts)):
+            yield (tickers[first], int(blocks[first])), run
+
+
+def _passages(interval: int, runs: Iterator[np.ndarray]) -> list[np.ndarray]:
+    """For each event at which the chain can leave a block, the latest entry that leads there; and those events."""
+    entries = reached = np.empty(0, np.int64)
+    for times in runs:
+        if not len(entries):
+            latest_due = times[0] + interval
+        if not len(entries) or entries[-1] < latest_due:
+            fresh = times[: np.searchsorted(times, latest_due) + 1]
+            entries, reached = np.append(entries, fresh), np.append(reached, fresh)
+        while (moving := reached + interval <= times[-1]).any():
+            reached[moving] = times[np.searchsorted(times, reached[moving] + interval)]
+        is_latest = np.append(reached[:-1] != reached[1:], True)
+        entries, reached = entries[is_latest], reached[is_latest]
+    return [entries, reached]
+
+
+def _follow(interval: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, the last event kept before it, or else the start of the clock."""
+    ticker = block = last = None
     for batch in batches:
-        entered = []
+        starts = []
         for passage in batch.to_pylist():
             if passage["ticker"] != ticker:
-                ticker, due = passage["ticker"], passage["clock"] + interval
-            if passage["latest_entry"] >= due:
-                entered.append({"ticker": ticker, "block": passage["block"], "due": due})
-                due = passage["exit"] + interval
-        if entered:
-            yield pa.RecordBatch.from_pylist(entered)
-
-
-def _walk(block: pa.Table, entry: pa.Table, interval: int) -> pa.Table:
-    """The events of one block that the chain visits."""
-    if not entry:
-        return block[:0]
-    block = block.sort_by("at")
-    times, kept = block["at"].to_numpy(), []
-    place = np.searchsorted(times, entry["due"][0].as_py())
-    while place < len(times):
-        kept.append(place)
-        place = np.searchsorted(times, times[place] + interval)
-    return block.take(kept)
+                ticker, block, last = passage["ticker"], None, passage["clock"]
+            if passage["block"] != block:
+                block = passage["block"]
+                starts.append({"ticker": ticker, "block": block, "at": last})
+            if passage["latest_entry"] >= last + interval:
+                last = passage["exit"]
+        if starts:
+            yield pa.RecordBatch.from_pylist(starts)
+
+
+def _walk(interval: int, runs: Iterator[np.ndarray]) -> list[np.ndarray]:
+    """The events of one block that the chain visits. The first time given is where it stood before the block."""
+    visited = []
+    for times in runs:
+        visited = visited or [times[0]]
+        while (due := visited[-1] + interval) <= times[-1]:
+            visited.append(times[np.searchsorted(times, due)])
+    return [np.array(visited[1:], np.int64)]
