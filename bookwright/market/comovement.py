@@ -10,25 +10,25 @@ from bookwright.operators.correlation import pairwise_correlations
 from bookwright.sources.scratch import materialize
 
 
-def return_correlations(bars: DataFrame, min_minutes: int = 3) -> DataFrame:
-    """The correlation of one-minute returns for each two tickers that share at least ``min_minutes`` of them."""
+def return_correlations(bars: DataFrame, min_minutes: int = 3, min_correlation: float | None = None) -> DataFrame:
+    """The correlation of one-minute returns for each two tickers that share at least ``min_minutes`` of them.
+
+    With ``min_correlation``, no row is ever formed for a pair that does not reach it.
+    """
     returns = with_previous_close(bars).select(
         F.col("ticker").alias("series"),
         F.col("bar_start").alias("time"),
         relative_change(F.col("close_px"), F.col("previous_close")).alias("value"),
     )
-    pairs = pairwise_correlations(materialize(returns)).where(F.col("n") >= min_minutes)
+    pairs = pairwise_correlations(returns, min_shared=min_minutes, min_correlation=min_correlation)
     return pairs.withColumnsRenamed({"a": "ticker_a", "b": "ticker_b", "n": "n_minutes"})
 
 
 def ticker_clusters(bars: DataFrame, min_minutes: int = 20, min_correlation: float = 0.5) -> DataFrame:
     """Group tickers that are linked by correlated returns, directly or through a chain of others."""
     closes = materialize(bars.select("ticker", "bar_start", "close_px"))
-    links = materialize(
-        return_correlations(closes, min_minutes)
-        .where(F.col("correlation") >= min_correlation)
-        .select(F.col("ticker_a").alias("a"), F.col("ticker_b").alias("b"))
-    )
+    correlated = return_correlations(closes, min_minutes, min_correlation)
+    links = materialize(correlated.select(F.col("ticker_a").alias("a"), F.col("ticker_b").alias("b")))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
     clusters = connected_components(closes.select(F.col("ticker").alias("node")).distinct(), links)
     return clusters.join(degrees, "node", "left").select(

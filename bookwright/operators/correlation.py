@@ -1,20 +1,27 @@
 """The correlation matrix of many series with holes, as a tiled matrix product.
 
-Joining the series on time would shuffle one row for every pair and instant. Here the series are dealt into
-groups and time is cut into spans; a task takes two groups over one span, and a few dense products give it the
-moments of all their pairs. Only those moments are shuffled and merged. A tile's size is bounded by the group size
-and the span, whatever the data holds.
+Joining the series on time would shuffle one row for every pair and instant. Here time is cut into spans, a series'
+values in a span are packed into one row, and the series are dealt into groups. A task takes two groups over one span,
+and a few dense products give it the moments of all their pairs, which it packs into one row again. A tile's size is
+bounded by the group size and the instants of a span.
+
+The tiles of two groups are then merged one after another (Chan, Golub and LeVeque, 1979). A pair becomes a row only
+after that, and only if it is asked for.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookwright.functions.amounts import clamp
 from bookwright.functions.times import DAY, window_start
+from bookwright.sources.scratch import materialize
 
 SERIES_PER_GROUP = 192
 SPAN_SECONDS = 7 * DAY
@@ -22,69 +29,76 @@ SPAN_SECONDS = 7 * DAY
 # A centred sum of squares below this share of the raw one has lost too many digits, and is worked out again.
 _CANCELLATION = 1e-4
 
-_MOMENTS = "a string, b string, n bigint, mean_a double, mean_b double, aa double, bb double, ab double"
+_GROUPS = ("left_group", "right_group")
+_TILE = "left_group bigint, right_group bigint, span bigint, names array<string>, pairs binary"
+_MOMENTS = [("n", "<i8"), *((name, "<f8") for name in ("mean_a", "mean_b", "aa", "bb", "ab"))]
+_PAIR = np.dtype([("a", "<i4"), ("b", "<i4"), *_MOMENTS])
 
 
 def pairwise_correlations(
-    observations: DataFrame, series_per_group: int = SERIES_PER_GROUP, span_seconds: int = SPAN_SECONDS
+    observations: DataFrame,
+    series_per_group: int = SERIES_PER_GROUP,
+    span_seconds: int = SPAN_SECONDS,
+    min_shared: int = 1,
+    min_correlation: float | None = None,
 ) -> DataFrame:
-    """Pearson's correlation of each two series over the ``n`` instants that they share, with ``a < b``.
+    """Pearson's correlation of each two series ``a < b`` over the ``n`` instants, ``min_shared`` or more, they share.
 
-    ``observations`` has at most one ``value`` per ``series`` and ``time``, and is read twice. The correlation is
-    null if either series is constant over the shared instants.
+    ``observations`` has at most one ``value`` per ``series`` and ``time``. The correlation is null if either series
+    is constant over the shared instants. With ``min_correlation``, only pairs that reach it are returned.
     """
-    n_groups = max(1, math.ceil(observations.select("series").distinct().count() / series_per_group))
+    wanted = pc.field("n") >= min_shared
+    if min_correlation is not None:
+        wanted &= pc.field("correlation") >= min_correlation
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, spans in groupby((tile for batch in batches for tile in batch.to_pylist()), key=itemgetter(*_GROUPS)):
+            yield from _correlations(*_merge_tiles(spans)).filter(wanted).to_batches()
+
+    return (
+        _tiles(observations, series_per_group, span_seconds)
+        .repartition(*_GROUPS)
+        .sortWithinPartitions(*_GROUPS, "span")
+        .mapInArrow(merge, "a string, b string, n bigint, correlation double")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n", "correlation")
+    )
+
+
+def _tiles(observations: DataFrame, series_per_group: int, span_seconds: int) -> DataFrame:
+    """One row for each two groups and span: the ``names`` of its series, and the moments of their ``pairs``."""
+    stretches = materialize(
+        observations.groupBy("series", F.unix_seconds(window_start("time", span_seconds)).alias("span"))
+        .agg(F.collect_list(F.struct(F.unix_micros("time").alias("time"), "value")).alias("points"))
+        .select("series", "span", "points.time", "points.value")
+    )
+    n_groups = max(1, math.ceil(stretches.select("series").distinct().count() / series_per_group))
     own, other = F.pmod(F.xxhash64("series"), F.lit(n_groups)), F.col("other")
-    moments = (
-        observations.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    return (
+        stretches.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
         .select(
             F.least(own, other).alias("left_group"),
             F.greatest(own, other).alias("right_group"),
-            F.unix_seconds(window_start("time", span_seconds)).alias("span"),
             (own <= other).alias("is_left"),
             (own >= other).alias("is_right"),
-            "series",
-            F.unix_micros("time").alias("time"),
-            "value",
+            *stretches.columns,
         )
-        .groupBy("left_group", "right_group", "span")
-        .applyInPandas(_tile_moments, _MOMENTS)
+        .groupBy(*_GROUPS, "span")
+        .applyInArrow(_tile_moments, _TILE)
     )
 
-    # Centred moments of spans merge by adding the spread of the spans' means around the overall mean.
-    pair, n = Window.partitionBy("a", "b"), F.col("n")
-    offsets = {
-        f"offset_{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair)
-        for side in "ab"
-    }
 
-    def merged(x: str, y: str) -> Column:
-        return F.sum(F.col(x + y) + n * F.col(f"offset_{x}") * F.col(f"offset_{y}"))
-
-    def varies(side: str) -> Column:
-        return (F.max(side + side) > 0) | (F.min(f"mean_{side}") < F.max(f"mean_{side}"))
-
-    quotient = F.try_divide(merged("a", "b"), F.sqrt(merged("a", "a")) * F.sqrt(merged("b", "b")))
-    correlation = F.when(varies("a") & varies("b"), clamp(quotient, 1.0))
-    return (
-        moments.withColumns(offsets)
-        .groupBy("a", "b")
-        .agg(F.sum(n).alias("n"), correlation.alias("correlation"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n", "correlation")
-    )
-
-
-def _tile_moments(tile: pd.DataFrame) -> pd.DataFrame:
-    """Count, means and centred sums of products for each pair of a left and a right series."""
-    column, names = pd.factorize(tile["series"], sort=True)
-    row, instants = pd.factorize(tile["time"], sort=True)
-    values, present = np.zeros((2, len(names), len(instants)))
-    values[column, row], present[column, row] = tile["value"], 1.0
-    left, right = (np.unique(column[tile[side]]) for side in ("is_left", "is_right"))
+def _tile_moments(tile: pa.Table) -> pa.Table:
+    """Count, means and centred sums of products for each pair of a left and a right series that share an instant."""
+    tile = tile.sort_by("series")
+    series = pc.list_parent_indices(tile["time"]).to_numpy()
+    instants, instant = np.unique(pc.list_flatten(tile["time"]).to_numpy(), return_inverse=True)
+    values, present = np.zeros((2, len(tile), len(instants)))
+    values[series, instant], present[series, instant] = pc.list_flatten(tile["value"]).to_numpy(), 1.0
+    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
     x, has_x, y, has_y = values[left], present[left], values[right].T, present[right].T
 
     counts = has_x @ has_y
-    is_diagonal = tile["left_group"].iloc[0] == tile["right_group"].iloc[0]
+    is_diagonal = tile["left_group"][0] == tile["right_group"][0]
     pairs = np.nonzero(np.triu(counts, 1) if is_diagonal else counts)
     a, b, n = left[pairs[0]], right[pairs[1]], counts[pairs]
     mean_a, mean_b = (x @ has_y)[pairs] / n, (has_x @ y)[pairs] / n
@@ -96,11 +110,43 @@ def _tile_moments(tile: pd.DataFrame) -> pd.DataFrame:
         (mean_a[i], dx), (mean_b[i], dy) = _centred(values[a[i], shared]), _centred(values[b[i], shared])
         aa[i], bb[i], ab[i] = dx @ dx, dy @ dy, dx @ dy
 
-    moments = {"n": n.astype("int64"), "mean_a": mean_a, "mean_b": mean_b, "aa": aa, "bb": bb, "ab": ab}
-    return pd.DataFrame({"a": names[a], "b": names[b], **moments})
+    packed = np.rec.fromarrays([a, b, n, mean_a, mean_b, aa, bb, ab], dtype=_PAIR).tobytes()
+    key = {name: tile[name][:1] for name in (*_GROUPS, "span")}
+    return pa.table({**key, "names": [tile["series"].to_pylist()], "pairs": [packed]})
 
 
 def _centred(values: np.ndarray) -> tuple[float, np.ndarray]:
     """The mean and the deviations from it. Equal values give exactly that value and exact zeros."""
     shifted = values - values[0]
     return values[0] + shifted.mean(), shifted - shifted.mean()
+
+
+def _merge_tiles(tiles: Iterable[dict]) -> tuple[list[str], np.ndarray]:
+    """The series of two groups, and a square matrix of their moments over all spans."""
+    numbers, totals = {}, np.zeros((0, 0), _MOMENTS)
+    for tile in tiles:
+        places = np.array([numbers.setdefault(name, len(numbers)) for name in tile["names"]])
+        earlier, totals = totals, np.zeros((len(numbers), len(numbers)), _MOMENTS)
+        totals[: len(earlier), : len(earlier)] = earlier
+
+        pairs = np.frombuffer(tile["pairs"], _PAIR)
+        cells = places[pairs["a"]], places[pairs["b"]]
+        merged = totals[cells]
+        share = pairs["n"] / (merged["n"] + pairs["n"])
+        shifts = {side: pairs[f"mean_{side}"] - merged[f"mean_{side}"] for side in "ab"}
+        for x, y in ("aa", "bb", "ab"):
+            merged[x + y] += pairs[x + y] + merged["n"] * share * shifts[x] * shifts[y]
+        for side, shift in shifts.items():
+            merged[f"mean_{side}"] += share * shift
+        merged["n"] += pairs["n"]
+        totals[cells] = merged
+    return list(numbers), totals
+
+
+def _correlations(names: list[str], totals: np.ndarray) -> pa.Table:
+    a, b = np.nonzero(totals["n"])
+    pairs, series = totals[a, b], pa.array(names, pa.string())
+    spread = np.sqrt(pairs["aa"]) * np.sqrt(pairs["bb"])
+    quotient = np.divide(pairs["ab"], spread, out=np.zeros(len(pairs)), where=spread > 0)
+    correlation = pa.array(quotient.clip(-1, 1), mask=~(spread > 0))
+    return pa.table({"a": series.take(a), "b": series.take(b), "n": pairs["n"], "correlation": correlation})
