@@ -10,7 +10,7 @@ from bookwright.book.periods import best_price_first, number_periods, repeat_ove
 from bookwright.functions.amounts import AMOUNT_TOTAL, BASIS_POINTS, notional, ratio, total, usd_total
 from bookwright.functions.times import HOUR, MICROS, MINUTE, micros_between, plus_seconds, window_start
 from bookwright.operators.ordered_joins import range_totals
-from bookwright.operators.sequences import accumulate, by_id, by_time, last_known
+from bookwright.operators.sequences import accumulate, by_event_time, by_id, last_known
 from bookwright.schemas import LEVEL, VERSION
 from bookwright.sources.scratch import materialize
 
@@ -138,7 +138,7 @@ def walls(history: DataFrame, thresholds: DataFrame, trades: DataFrame) -> DataF
             F.max("qx_00").alias("peak_qty"),
         )
     )
-    at_price = by_time(["ticker", "px_00"], "ts_e", seconds=HOUR)
+    at_price = by_event_time(["ticker", "px_00"], "ts_e")
     return range_totals(stretches, trades, at_price, F.col("start_time"), F.col("scd_to_date"), ["qx_00"]).select(
         *LEVEL,
         "start_id",

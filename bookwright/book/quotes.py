@@ -18,8 +18,8 @@ from bookwright.operators.frames import stack
 from bookwright.operators.sequences import (
     DENSE_ID_BITS,
     accumulate,
+    by_event_time,
     by_id,
-    by_time,
     following,
     id_block,
     next_known,
@@ -70,7 +70,7 @@ def crossed_episodes(quotes: DataFrame) -> DataFrame:
 
 def hourly_spreads(quotes: DataFrame) -> DataFrame:
     """The spread of orderly quotes per hour, weighted by how long each stood."""
-    lasting = accumulate(materialize(quotes), by_time(["ticker"], "ts_e", "lastupdateid"), until=following("ts_e"))
+    lasting = accumulate(quotes, by_event_time(["ticker"], "ts_e", "lastupdateid"), until=following("ts_e"))
     bid, ask = F.col("bid_px"), F.col("ask_px")
     hours = F.sequence(window_start("ts_e", HOUR), window_start("until", HOUR), F.expr("INTERVAL 1 HOUR"))
     in_hour = micros_between(F.greatest("ts_e", "hour_start"), F.least("until", plus_seconds("hour_start", HOUR)))

@@ -56,9 +56,9 @@ def _later_levels(snapshots: DataFrame) -> DataFrame:
 
 def _compare(history: DataFrame, stated: DataFrame) -> DataFrame:
     """The ``stated`` and the ``replayed`` quantity of each level within the prices that a snapshot's side covers."""
-    versions = materialize(history.select(*VERSION, "qx_00"))
+    versions, by_update = history.select(*VERSION, "qx_00"), by_id(["ticker"], "lastupdateid", bursty=True)
     snapshot_ids = stated.select("ticker", "lastupdateid", F.col("lastupdateid").alias("period")).distinct()
-    counted_from = asof_join(versions, snapshot_ids, by_id(["ticker"], "lastupdateid"), "period", ahead=True)
+    counted_from = asof_join(versions, snapshot_ids, by_update, "period", ahead=True)
     covered = stated.groupBy(_SNAPSHOT_SIDE).agg(F.min("px_00").alias("low"), F.max("px_00").alias("high"))
     replayed = (
         live_levels(counted_from.where(F.isnotnull("period")), snapshot_ids)

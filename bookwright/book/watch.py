@@ -10,9 +10,8 @@ from bookwright.book.current import upsert_book
 from bookwright.book.history import HISTORY_COLUMNS, build_versions
 from bookwright.book.rows import blank_updates, clean_snapshots, clean_updates, heavy_raw_levels, seed_levels
 from bookwright.functions.amounts import amount_value, is_amount
-from bookwright.functions.times import HOUR
 from bookwright.operators.frames import stack
-from bookwright.operators.sequences import accumulate, by_time, row_number
+from bookwright.operators.sequences import accumulate, by_event_time, row_number
 from bookwright.schemas import LEVEL, SIDES
 from bookwright.sources.scratch import materialize
 
@@ -80,5 +79,5 @@ def level_timelines(snapshots: DataFrame, updates: DataFrame, watch_list: DataFr
     watched = raw_rows_at(updates, levels)
     seed = at_levels(seed_levels(snapshots), levels)
     versions = build_versions(seed, clean_updates(watched), heavy_raw_levels(watched))
-    by_end = by_time(LEVEL, "scd_to_date", "lastupdateid", seconds=HOUR)
-    return accumulate(materialize(versions.select(*HISTORY_COLUMNS)), by_end, step_no=row_number())
+    by_end = by_event_time(LEVEL, "scd_to_date", "lastupdateid")
+    return accumulate(versions.select(*HISTORY_COLUMNS), by_end, step_no=row_number())

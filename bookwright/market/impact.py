@@ -11,8 +11,7 @@ from bookwright.functions.amounts import BASIS_POINTS, ratio, relative_change
 from bookwright.functions.times import MICROS
 from bookwright.market.bars import with_previous_close
 from bookwright.operators.ordered_joins import asof_join
-from bookwright.operators.sequences import by_time
-from bookwright.sources.scratch import materialize
+from bookwright.operators.sequences import by_event_time
 
 
 def match_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -21,8 +20,8 @@ def match_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     columns = ("ticker", "trade_id", "side", "px_00", "ts_e")
     matched = asof_join(
         trades.select(*columns),
-        materialize(quotes).withColumn("quote", quote),
-        by_time(["ticker"], "ts_e", "lastupdateid"),
+        quotes.withColumn("quote", quote),
+        by_event_time(["ticker"], "ts_e", "lastupdateid"),
         "quote",
         strict=True,
     )
@@ -42,7 +41,7 @@ def large_trade_impact(events: DataFrame, trades: DataFrame, horizons: Sequence[
     prints = trades.withColumn("last", F.struct("ts_e", "px_00"))
     before = F.max(F.when(horizon == 0, F.col("last.px_00"))).over(Window.partitionBy(*AGGREGATE_KEY))
     return (
-        asof_join(probes, prints, by_time(["ticker"], "ts_e", "trade_id"), "last")
+        asof_join(probes, prints, by_event_time(["ticker"], "ts_e", "trade_id"), "last")
         .select(
             *AGGREGATE_KEY,
             horizon,

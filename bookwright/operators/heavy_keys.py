@@ -1,9 +1,9 @@
 """Find the keys that are too large for one task, so that only they pay for being split."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.session import max_group_rows
@@ -38,3 +38,29 @@ def find_heavy_keys(rows: DataFrame, to_keys: Callable[[DataFrame], DataFrame])
     keys = to_keys(rows.sample(fraction=fraction, seed=1))
     heavy = materialize(keys.groupBy(keys.columns).count().where(F.col("count") > limit * fraction).drop("count"))
     return None if heavy.isEmpty() else HeavyKeys(heavy)
+
+
+def with_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Cut each key along an order into pieces of about `max_group_rows` rows, numbered from 0 in a new column.
+
+    The cuts come from a sample, and each row finds its piece by a binary search among those of its key. Rows that
+    tie in the order are spread by their content. ``rows`` is read twice.
+    """
+    limit = max_group_rows(rows.sparkSession)
+    stride = min(limit, _SAMPLED_AT_LIMIT)
+    key, rank = F.struct(*keys), F.struct(*order, F.xxhash64(*rows.columns).alias("_content"))
+    cuts = materialize(
+        rows.sample(fraction=stride / limit, seed=1)
+        .select(key.alias("_key"), rank.alias("rank"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("_key").orderBy("rank")))
+        .where(F.col("place") % stride == 0)
+        .groupBy("_key")
+        .agg(F.sort_array(F.collect_list("rank")).alias("_cuts"))
+    )
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    placed = rows.join(cuts, key == F.col("_key"), "left").withColumns({"_rank": rank, name: F.lit(0)})
+    for bit in reversed(range(most_cuts.bit_length())):
+        later = F.col(name) + 2**bit
+        is_past_cut = F.get("_cuts", later - 1) < F.col("_rank")
+        placed = placed.withColumn(name, F.when(is_past_cut, later).otherwise(F.col(name)))
+    return placed.select(*rows.columns, name)

@@ -4,6 +4,9 @@
 key cut into blocks along its order. Each block is reduced to one summary row, a window over those few rows
 works out what each block inherits from the others, and that row is put at the edge of the block before the
 ordinary window runs inside it.
+
+A span of ids or of minutes bounds the distinct ids or bars in a block. A span of time does not bound the events in
+it, so blocks of events are cut further wherever they are crowded.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,8 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bookwright.functions.times import MINUTE, window_start
+from bookwright.functions.times import HOUR, window_start
 from bookwright.operators.frames import stack
+from bookwright.operators.heavy_keys import with_pieces
+from bookwright.sources.scratch import materialize
 
 # A block spans 2**bits consecutive ids, which bounds the distinct ids in it.
 DENSE_ID_BITS = 17
@@ -22,11 +27,15 @@ SPARSE_ID_BITS = 22
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows of each key in a total order, and a ``block`` expression that never decreases along that order."""
+    """Rows of each key in a total order, and a ``block`` expression that never decreases along that order.
+
+    It is ``bursty`` if any number of rows can fall into one block.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     block: Column
+    bursty: bool = False
 
 
 def id_block(ids: Column | str, bits: int = SPARSE_ID_BITS) -> Column:
@@ -34,16 +43,21 @@ def id_block(ids: Column | str, bits: int = SPARSE_ID_BITS) -> Column:
     return F.shiftright(ids, bits)
 
 
-def by_id(keys: Sequence[str], *order: str, bits: int = SPARSE_ID_BITS) -> Ordering:
-    """An ordering that starts with an integer column."""
-    return Ordering(keys, order, id_block(order[0], bits))
+def by_id(keys: Sequence[str], *order: str, bits: int = SPARSE_ID_BITS, bursty: bool = False) -> Ordering:
+    """An ordering that starts with an integer column. Call it ``bursty`` if many rows can share an id."""
+    return Ordering(keys, order, id_block(order[0], bits), bursty)
 
 
-def by_time(keys: Sequence[str], *order: str, seconds: int = 10 * MINUTE) -> Ordering:
-    """An ordering that starts with a timestamp column."""
+def by_time(keys: Sequence[str], *order: str, seconds: int) -> Ordering:
+    """An ordering that starts with a timestamp on a regular grid, such as the start of a bar."""
     return Ordering(keys, order, window_start(order[0], seconds))
 
 
+def by_event_time(keys: Sequence[str], *order: str) -> Ordering:
+    """An ordering that starts with the time of events, of which one instant may have any number."""
+    return Ordering(keys, order, window_start(order[0], HOUR), bursty=True)
+
+
 def by_price(keys: Sequence[str], price: str = "px_00") -> Ordering:
     """An ordering by ascending price, in bands that are about 1% wide."""
     return Ordering(keys, (price,), F.floor(100 * F.log1p(F.col(price).cast("double") * 1e8)))
@@ -119,27 +133,28 @@ def accumulate(rows: DataFrame, ordering: Ordering, **folds: Fold) -> DataFrame:
     """Add one column per fold. No task sees more of a key than one block, or one row per block.
 
     ``rows`` is read twice and shuffled once. Materialize it first unless it is a plain scan or comes straight
-    from a shuffle, which Spark reuses.
+    from a shuffle, which Spark reuses. Rows in a bursty ordering are materialized here.
     """
     keys, order = ordering.keys, ordering.order
     values = {name: F.col(fold.value) if isinstance(fold.value, str) else fold.value for name, fold in folds.items()}
-    blocked = rows.withColumns({"_block": ordering.block, "_edge": F.lit(0), **values})
+    placed, block = _in_blocks(rows, ordering)
+    blocked = placed.withColumns({"_edge": F.lit(0), **values})
 
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    across_blocks = Window.partitionBy(*keys).orderBy("_block")
+    across_blocks = Window.partitionBy(*keys).orderBy(*block)
     inherited = (
-        blocked.groupBy(*keys, "_block")
+        blocked.groupBy(*keys, *block)
         .agg(*(fold.summarise(name, rank).alias(name) for name, fold in folds.items()))
         .withColumns({name: fold.inherit(name, across_blocks) for name, fold in folds.items()})
         .withColumn("_edge", F.explode(F.lit(sorted({1 if fold.looks_ahead else -1 for fold in folds.values()}))))
     )
 
-    inside_block = Window.partitionBy(*keys, "_block").orderBy("_edge", *order)
+    inside_block = Window.partitionBy(*keys, *block).orderBy("_edge", *order)
     return (
         stack([blocked, inherited])
         .withColumns({name: fold.apply(name, inside_block) for name, fold in folds.items()})
         .where(F.col("_edge") == 0)
-        .drop("_block", "_edge")
+        .drop(*block, "_edge")
     )
 
 
@@ -148,6 +163,14 @@ def lead_skipping_nulls(name: str, window: WindowSpec) -> Column:
     return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
 
 
+def _in_blocks(rows: DataFrame, ordering: Ordering) -> tuple[DataFrame, list[str]]:
+    """The rows with their blocks, and the columns that name a block."""
+    if not ordering.bursty:
+        return rows.withColumn("_block", ordering.block), ["_block"]
+    spans = materialize(rows).withColumn("_block", ordering.block)
+    return with_pieces(spans, [*ordering.keys, "_block"], ordering.order, "_piece"), ["_block", "_piece"]
+
+
 def _lag(name: str, window: WindowSpec) -> Column:
     return F.lag(name).over(window)
 

@@ -1,5 +1,6 @@
 """The general operators against brute force, with blocks so small that every seam is crossed many times."""
 
+from dataclasses import replace
 from itertools import combinations
 from random import Random
 
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from bookwright.operators import sequences
 from bookwright.operators.components import connected_components
 from bookwright.operators.correlation import pairwise_correlations
+from bookwright.operators.heavy_keys import with_pieces
 from bookwright.operators.kmeans import cluster_label, standardised
 from bookwright.operators.ordered_joins import asof_join, range_totals, totals_ahead
 from bookwright.operators.smoothing import Smoothing, smooth
 from bookwright.operators.throttle import throttle
+from bookwright.session import GROUP_ROWS_SETTING, configure
 from tests.rows import at, values
 
 
@@ -34,8 +37,10 @@ def _frame(spark, points):
     return spark.createDataFrame(points, "key string, place bigint, value bigint")
 
 
-def test_accumulate_equals_a_window_over_the_whole_key(spark, points):
-    rows, whole = _frame(spark, points), Window.partitionBy("key").orderBy("place")
+@pytest.mark.parametrize("in_one_burst", [False, True])
+def test_accumulate_equals_a_window_over_the_whole_key(splitting_spark, points, in_one_burst):
+    ordering = replace(_by_place(), block=F.lit("burst"), bursty=True) if in_one_burst else _by_place()
+    rows, whole = _frame(splitting_spark, points), Window.partitionBy("key").orderBy("place")
     before, after = whole.rowsBetween(Window.unboundedPreceding, -1), whole.rowsBetween(1, Window.unboundedFollowing)
     plain = {
         "previous": F.lag("value").over(whole),
@@ -46,7 +51,30 @@ def test_accumulate_equals_a_window_over_the_whole_key(spark, points):
         "max_before": F.max("value").over(before),
     }
     folds = {name: getattr(sequences, name)("value") for name in plain}
-    assert values(sequences.accumulate(rows, _by_place(), **folds)) == values(rows.withColumns(plain))
+    assert values(sequences.accumulate(rows, ordering, **folds)) == values(rows.withColumns(plain))
+
+
+def test_pieces_follow_the_order_and_stay_small_when_a_third_of_the_rows_tie(spark):
+    session, limit = configure(spark.newSession()), 1_000
+    session.conf.set(GROUP_ROWS_SETTING, str(limit))
+    rows = session.range(60_000).selectExpr("id", "IF(id < 300, 'quiet', NULL) AS key", "IF(id % 3 = 0, 7, id) AS at")
+    pieces = with_pieces(rows, ["key"], ["at"], "piece").groupBy("key", "piece")
+    sizes = pieces.agg(F.count("*").alias("n"), F.min("at").alias("low"), F.max("at").alias("high"))
+    assert values(sizes.where("key = 'quiet'"), "piece", "n") == [(0, 300)]
+    busy = sizes.where("key IS NULL").orderBy("piece").collect()
+    assert sum(piece.n for piece in busy) == 59_700
+    assert max(piece.n for piece in busy) < 1.5 * limit
+    assert all(earlier.high <= later.low for earlier, later in zip(busy, busy[1:]))
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_asof_join_within_a_burst_of_equal_times(splitting_spark, strict):
+    events = [("a", at(number % 3), number) for number in range(300)]
+    probes = splitting_spark.createDataFrame(events, "key string, t timestamp, probe bigint")
+    points = probes.selectExpr("key", "t", "probe AS id", "probe AS found")
+    joined = asof_join(probes, points, sequences.by_event_time(["key"], "t", "id"), "found", strict)
+    last_at = {-1: None, 0: 297, 1: 298, 2: 299}
+    assert values(joined, "probe", "found") == [(number, last_at[number % 3 - strict]) for number in range(300)]
 
 
 @pytest.mark.parametrize("strict", [False, True])
@@ -139,6 +167,22 @@ def test_tiled_correlations_equal_direct_ones(spark):
     assert values(found) == expected
 
 
+def test_only_wanted_correlations_leave_the_tasks(spark):
+    random = Random(5)
+    trend = [random.gauss(0, 1) for _ in range(60)]
+    series = {
+        "leader": dict(enumerate(trend)),
+        "latecomer": {t: trend[t] + random.gauss(0, 0.1) for t in range(35, 60)},
+        "brief": {t: trend[t] for t in range(15, 25)},
+        "opposite": {t: -value for t, value in enumerate(trend)},
+        "constant": dict.fromkeys(range(60), 0.1),
+    }
+    rows = [(name, at(t), value) for name, own in series.items() for t, value in own.items()]
+    observations = spark.createDataFrame(rows, ["series", "time", "value"])
+    found = pairwise_correlations(observations, 2, span_seconds=20, min_shared=20, min_correlation=0.5)
+    assert values(found, "a", "b", "n") == [("latecomer", "leader", 25)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     chain = Random(4).sample(range(40), 40)
     edges = [*zip(chain, chain[1:]), *((60, leaf) for leaf in range(40, 60))]

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from bookwright.operators import sequences
 from bookwright.operators.frames import for_ticker
 from bookwright.plans import catalogue
+from bookwright.sources.scratch import materialize
 from tests.compare import final_plan
 
 PLANS = catalogue()
@@ -36,8 +38,16 @@ def test_decoding_parses_once_in_the_jvm_and_lets_a_ticker_filter_reach_the_scan
         ("large_trade_impact", 2),
     ],
 )
-def test_ordered_scans_parse_each_feed_once_and_pair_no_rows(spark, small_dir, name, n_feeds):
-    plan = final_plan(PLANS[name](spark, small_dir))
+def test_ordered_scans_parse_each_feed_once_and_pair_no_rows(spark, small_dir, monkeypatch, name, n_feeds):
+    stored_steps = []
+
+    def record(rows):
+        stored_steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(sequences, "materialize", record)
+    result = PLANS[name](spark, small_dir)
+    plan = "\n".join(final_plan(step) for step in [*stored_steps, result])
     assert plan.count("from_json(") == n_feeds
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan)
 
