@@ -26,7 +26,7 @@ from bookwright.llm.arrays import as_binary, as_lists
 from bookwright.llm.batches import Columns, add_columns, broadcast, derive_rows, spare_name
 from bookwright.llm.chunking import Chunks
 from bookwright.llm.codec import Codec
-from bookwright.llm.joins import attach, document_key, materialize_and_release, sift
+from bookwright.llm.joins import attach, attach_sparse, document_key, materialize_and_release, sift
 from bookwright.sources.folders import Folder
 from bookwright.sources.scratch import materialize
 
@@ -68,8 +68,7 @@ def encode_texts(
     widespread = broadcast(spark, _by_digest(*encoded.where(is_widespread).select("digest", "ids").toArrow().columns))
     uses = occurrences.join(encoded.where(~is_widespread), "digest").groupBy("rank", "tag")
     per_document = materialize_and_release(uses.agg(F.collect_set(F.struct("digest", "ids")).alias(name)))
-    candidates, others = sift(documents, per_document)
-    supplied = attach(candidates, per_document).unionByName(others, allowMissingColumns=True)
+    supplied = attach_sparse(documents, per_document)
 
     def encode(texts: pa.Array, joined: pa.Array) -> Columns:
         reused = ChainMap(widespread.value, _by_digest(*joined.flatten().flatten()))

@@ -5,8 +5,8 @@ item's windows are its runs of ``window`` words; a shorter item is one window, a
 The windows' hashes are broadcast as a set. Tasks hash every window of their documents, look it up, and compare the
 words of each hit with the benchmark's, so a hash collision changes nothing. The corpus is read once, unshuffled.
 
-A benchmark above ``max_broadcast_bytes`` is not broadcast. A join on the hashes then hands each document the few
-windows that it may contain, and the same scan and comparison follow.
+Of a benchmark above ``max_broadcast_bytes``, only a Bloom filter of bounded size is broadcast. A join on the hashes
+that pass it hands each document the few windows that it may contain, and the same scan and comparison follow.
 """
 
 from collections.abc import Callable
@@ -15,12 +15,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.llm.arrays import as_lists, owners, portions, ranges, run_offsets
 from bookwright.llm.batches import Columns, add_columns, broadcast, derive_rows, spare_name
-from bookwright.llm.joins import attach, document_key
+from bookwright.llm.bloom import BloomFilter
+from bookwright.llm.joins import attach_sparse, document_key
 from bookwright.llm.words import ALPHANUMERIC, SPANS_TYPE, Words, window_hashes
 from bookwright.sources.scratch import materialize
 
@@ -164,7 +166,7 @@ def _scan(
         return describe(words, *WindowSet(*candidates.flatten().flatten(), window).search(words))
 
     name = spare_name(documents, "candidates")
-    joined = attach(documents, _candidate_windows(documents, items, window, name))
+    joined = attach_sparse(documents, _candidate_windows(documents, items, window, name))
     return add_columns(joined, against_candidates, schema, name).drop(name)
 
 
@@ -173,10 +175,11 @@ def _candidate_windows(documents: DataFrame, items: DataFrame, window: int, name
     schema = "hash bigint, length int, item_id string, text string"
     windows = materialize(derive_rows(items, partial(_window_rows, window), schema, "item_id").distinct())
     lengths = windows.agg(F.collect_set("length")).first()[0]
+    known = broadcast(documents.sparkSession, BloomFilter(windows))
     schema = "hash bigint, rank bigint, tag bigint"
-    probes = derive_rows(documents, partial(_probe_rows, lengths), schema, *document_key())
+    probes = derive_rows(documents, partial(_probe_rows, lengths, known), schema, *document_key())
     candidates = F.collect_set(F.struct("item_id", "text"))
-    return probes.join(windows, "hash").groupBy("rank", "tag").agg(candidates.alias(name))
+    return materialize(probes.join(windows, "hash").groupBy("rank", "tag").agg(candidates.alias(name)))
 
 
 def _window_rows(window: int, texts: pa.Array, item_ids: pa.Array) -> Columns:
@@ -185,14 +188,15 @@ def _window_rows(window: int, texts: pa.Array, item_ids: pa.Array) -> Columns:
     return hashes.view(np.int64), lengths, item_ids.take(words.rows[starts]), words.phrases(starts, lengths)
 
 
-def _probe_rows(lengths: list[int], texts: pa.Array, ranks: pa.Array, tags: pa.Array) -> Columns:
+def _probe_rows(lengths: list[int], known: Broadcast, texts: pa.Array, ranks: pa.Array, tags: pa.Array) -> Columns:
     words = _normalise(texts)
     word_hashes = words.hashes()
     rows, hashes = np.empty(0, np.int64), np.empty(0, np.uint64)
     for length in lengths:
         starts = words.window_starts(length)
-        rows = np.append(rows, words.rows[starts])
-        hashes = np.append(hashes, window_hashes(word_hashes, length)[starts])
+        own = window_hashes(word_hashes, length)[starts]
+        possible = known.value.passes(own)
+        rows, hashes = np.append(rows, words.rows[starts[possible]]), np.append(hashes, own[possible])
     order = np.lexsort((hashes, rows))
     distinct = order[run_offsets(rows[order], hashes[order])[:-1]]
     return hashes[distinct].view(np.int64), ranks.take(rows[distinct]), tags.take(rows[distinct])

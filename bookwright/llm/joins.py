@@ -28,6 +28,12 @@ def attach(documents: DataFrame, results: DataFrame, how: str = "left") -> DataF
     return keyed.join(results.withColumnsRenamed(names), list(names.values()), how).drop(*names.values())
 
 
+def attach_sparse(documents: DataFrame, results: DataFrame) -> DataFrame:
+    """`attach` for stored results that few documents have. Only those that pass `sift` are shuffled."""
+    candidates, others = sift(documents, results)
+    return attach(candidates, results).unionByName(others, allowMissingColumns=True)
+
+
 def sift(documents: DataFrame, results: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents that may have one of some stored results, and those that surely have none and need no join.
 
