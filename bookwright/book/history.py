@@ -34,7 +34,11 @@ def rebuild_history(snapshots: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def build_versions(
-    seed: DataFrame, updates: DataFrame, heavy: HeavyKeys | None, preference: Sequence[str] = RECEIPT_ORDER
+    seed: DataFrame,
+    updates: DataFrame,
+    heavy: HeavyKeys | None,
+    preference: Sequence[str] = RECEIPT_ORDER,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Turn clean seed and update rows into versions.
 
@@ -42,21 +46,22 @@ def build_versions(
     for one level and id, the first by ``preference`` counts.
 
     Besides ``HISTORY_COLUMNS``, each version has ``is_seed``, the ``previous_qty`` of its level (null for the
-    first version) and the id that it was ``closed_by`` (null while open).
+    first version), the id that it was ``closed_by`` (null while open) and the ``carried`` columns of its row.
     """
-    columns = list(dict.fromkeys([*VERSION, "qx_00", "ts_e", *preference]))
+    columns = list(dict.fromkeys([*VERSION, "qx_00", "ts_e", *preference, *carried]))
     seed = seed.select(*columns, F.lit(True).alias("is_seed"))
     rows = seed.unionByName(updates.select(*columns, F.lit(False).alias("is_seed")))
     precedence = [~F.col("is_seed"), *preference]
     if heavy is None:
-        versions = _versions_within(rows, LEVEL, precedence)
+        versions = _versions_within(rows, LEVEL, precedence, carried)
     else:
         of_light, of_heavy = heavy.split(rows)
-        versions = _versions_within(of_light, LEVEL, precedence).unionByName(_versions_by_block(of_heavy, precedence))
+        light_versions = _versions_within(of_light, LEVEL, precedence, carried)
+        versions = light_versions.unionByName(_versions_by_block(of_heavy, precedence, carried))
     return with_open_end(versions)
 
 
-def changes_as_versions(rows: DataFrame, by_id: WindowSpec) -> DataFrame:
+def changes_as_versions(rows: DataFrame, by_id: WindowSpec, carried: Sequence[str] = ()) -> DataFrame:
     """The versions of rows whose ids rise strictly within a window. A window's last version has no end."""
     return (
         rows.withColumn("previous_qty", F.lag("qx_00").over(by_id))
@@ -69,6 +74,7 @@ def changes_as_versions(rows: DataFrame, by_id: WindowSpec) -> DataFrame:
             "is_seed",
             "previous_qty",
             F.lead("lastupdateid").over(by_id).alias("closed_by"),
+            *carried,
         )
     )
 
@@ -179,7 +185,9 @@ def apply_corrections(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return stack([untouched, changes.where(F.col("change_type") != "delete")]).select(*HISTORY_COLUMNS)
 
 
-def _versions_within(rows: DataFrame, group: Sequence[str], precedence: Sequence[Column | str]) -> DataFrame:
+def _versions_within(
+    rows: DataFrame, group: Sequence[str], precedence: Sequence[Column | str], carried: Sequence[str]
+) -> DataFrame:
     """The versions of each group taken alone; its last one has no end. All three windows share one sort."""
     update_id = F.col("lastupdateid")
     by_id = Window.partitionBy(*finest_first(group)).orderBy(update_id)
@@ -188,13 +196,13 @@ def _versions_within(rows: DataFrame, group: Sequence[str], precedence: Sequence
     seed_id = F.max(F.when(F.col("is_seed"), update_id)).over(whole_group)
     marked = rows.withColumns({"seed_id": seed_id, "previous_id": F.lag(update_id).over(by_precedence)})
     counts = ~update_id.eqNullSafe(F.col("previous_id")) & (update_id >= F.coalesce("seed_id", update_id))
-    return changes_as_versions(marked.where(counts), by_id)
+    return changes_as_versions(marked.where(counts), by_id, carried)
 
 
-def _versions_by_block(rows: DataFrame, precedence: Sequence[Column | str]) -> DataFrame:
+def _versions_by_block(rows: DataFrame, precedence: Sequence[Column | str], carried: Sequence[str]) -> DataFrame:
     """The versions of heavy levels: replay each block of ids alone, then mend the seams between blocks."""
     seed_ids = rows.where("is_seed").groupBy(*LEVEL).agg(F.max("lastupdateid").alias("seed_id"))
     current = rows.join(seed_ids, list(LEVEL), "left").where("seed_id IS NULL OR lastupdateid >= seed_id")
     distinct = first_per_key(current.drop("seed_id"), VERSION, precedence)
     blocked = distinct.withColumn("block", id_block("lastupdateid"))
-    return join_blocks(_versions_within(blocked, (*LEVEL, "block"), precedence))
+    return join_blocks(_versions_within(blocked, (*LEVEL, "block"), precedence, carried))

@@ -4,7 +4,7 @@ Clean rows have an upper-case ``side``, the exact ``px_00`` and ``qx_00`` beside
 instant ``ts_p`` and an event instant ``ts_e``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,11 +73,11 @@ def seed_levels(snapshots: DataFrame) -> DataFrame:
     return oldest_levels(clean_snapshots(snapshots).drop("source_file"))
 
 
-def oldest_levels(rows: DataFrame) -> DataFrame:
+def oldest_levels(rows: DataFrame, preference: Sequence[str] = ("ts_p", "qx_00", "price", "quantity")) -> DataFrame:
     """`seed_levels` of snapshot rows that are already clean. Applied to a seed, it gives that seed."""
     oldest = rows.groupBy("ticker").agg(F.min("lastupdateid").alias("lastupdateid"))
     candidates = rows.join(oldest, oldest.columns, "left_semi")
-    return first_per_key(candidates, LEVEL, ["ts_p", "qx_00", "price", "quantity"])
+    return first_per_key(candidates, LEVEL, preference)
 
 
 def drop_repeats(updates: DataFrame) -> DataFrame:
@@ -130,8 +130,7 @@ def import_collector_rows(rows: DataFrame) -> DataFrame:
     ``is_ambiguous`` marks rows from the hour that repeats in autumn; they are given the earlier instant.
     """
     received, happened = F.col("ts_p_est"), F.col("ts_e_est")
-    is_level = all_of(_level_checks((*_TEXT_COLUMNS, "lastupdateid")).values())
-    return rows.where(is_level & times.is_time_text(received) & times.is_time_text(happened)).select(
+    return rows.where(all_of(_collector_checks().values())).select(
         "source_file",
         "row_no",
         *_level(),
@@ -143,6 +142,11 @@ def import_collector_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def rejected_collector_rows(rows: DataFrame) -> DataFrame:
+    """The unusable rows of the collector's depth files, unchanged, with a ``reason``."""
+    return _rejected(rows, _collector_checks())
+
+
 def collector_rows_as_updates(rows: DataFrame) -> DataFrame:
     """The rows of the collector's depth files as raw update rows. A time that is not real becomes null."""
     received, happened = (
@@ -195,5 +199,12 @@ def _update_checks(optional: str | None = None) -> dict[str, Column]:
     }
 
 
+def _collector_checks() -> dict[str, Column]:
+    return {
+        **_level_checks((*_TEXT_COLUMNS, "lastupdateid", "ts_p_est", "ts_e_est")),
+        "bad_time": times.is_time_text(F.col("ts_p_est")) & times.is_time_text(F.col("ts_e_est")),
+    }
+
+
 def _rejected(rows: DataFrame, checks: dict[str, Column]) -> DataFrame:
     return rows.withColumn("reason", first_failure(checks)).where(F.isnotnull("reason"))

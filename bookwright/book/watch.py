@@ -10,6 +10,7 @@ from bookwright.book.current import upsert_book
 from bookwright.book.history import HISTORY_COLUMNS, build_versions
 from bookwright.book.rows import blank_updates, clean_snapshots, clean_updates, heavy_raw_levels, seed_levels
 from bookwright.functions.amounts import amount_value, is_amount
+from bookwright.functions.times import time_text
 from bookwright.operators.frames import stack
 from bookwright.operators.sequences import accumulate, by_event_time, row_number
 from bookwright.schemas import LEVEL, SIDES
@@ -78,6 +79,21 @@ def level_timelines(snapshots: DataFrame, updates: DataFrame, watch_list: DataFr
     levels = watched_levels(watch_list)
     watched = raw_rows_at(updates, levels)
     seed = at_levels(seed_levels(snapshots), levels)
-    versions = build_versions(seed, clean_updates(watched), heavy_raw_levels(watched))
+    return _numbered(build_versions(seed, clean_updates(watched), heavy_raw_levels(watched)))
+
+
+def trace_stored(book: DataFrame, history: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """The watched levels as a stored book and history hold them, also where the two disagree. Nothing is replayed.
+
+    ``found_in`` names the table. Versions are numbered as in `level_timelines`; a book row has no number and no end.
+    """
+    levels = materialize(watched_levels(watch_list))
+    versions = _numbered(at_levels(history, levels)).withColumn("found_in", F.lit("history"))
+    current = at_levels(book, levels).withColumns({"found_in": F.lit("book"), "scd_from_date": F.col("ts_e")})
+    validity = time_text("scd_from_date").alias("from_time"), time_text("scd_to_date").alias("to_time")
+    return stack([versions, current]).select(*LEVEL, "found_in", "lastupdateid", "qx_00", *validity, "step_no")
+
+
+def _numbered(versions: DataFrame) -> DataFrame:
     by_end = by_event_time(LEVEL, "scd_to_date", "lastupdateid")
     return accumulate(versions.select(*HISTORY_COLUMNS), by_end, step_no=row_number())

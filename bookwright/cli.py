@@ -7,10 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.book.audit import audit
-from bookwright.book.history import HISTORY_COLUMNS, rebuild_history, with_text_dates
-from bookwright.book.watch import at_price
-from bookwright.jobs import collect, database_load, export, history_table, load, run_log, updates
+from bookwright.book.history import HISTORY_COLUMNS, as_level_rows, rebuild_history, with_text_dates
+from bookwright.book.watch import at_price, trace_stored
+from bookwright.jobs import (
+    archive,
+    collect,
+    database_load,
+    export,
+    history_table,
+    load,
+    ordered_load,
+    research,
+    run_log,
+    updates,
+)
 from bookwright.plans import catalogue
+from bookwright.schemas import INPUT_TABLES, LEVEL
 from bookwright.session import create_session
 from bookwright.sources.database import SETTINGS_PREFIX, Database
 from bookwright.sources.store import TableStore
@@ -50,6 +62,9 @@ _OPTIONS = {
     "reset": {"help": "set the stored tables aside and replay everything", "action": "store_true"},
     "depth_files": {"help": "also load the collector's depth files", "action": "store_true"},
     "price": {"help": "the price of a level, in any spelling"},
+    "prices": {"help": "levels to follow, each as TICKER:PRICE or TICKER:PRICE:SIDE", "nargs": "+"},
+    "collected": {"help": "the target of an earlier 'ingest'"},
+    "output": {"help": "new folder for all rows of the result, as Parquet; otherwise the first rows are shown"},
     "side": {"help": "BID or ASK; both if left out"},
     "every": {"help": "keep running, with a batch every so many seconds; otherwise catch up and stop", "type": int},
     "batch_seconds": {"help": "length of the windows that rows are filed under", "type": int},
@@ -90,6 +105,11 @@ def collect_by_count(spark: SparkSession, data: str, target: str, batch_size: in
     collect.collect_count_batches(*inputs, target, batch_size)
 
 
+def archive_feeds(spark: SparkSession, collected: str, target: str) -> None:
+    """Merge the collector's batches into one table per feed, laid out by day, with each message once."""
+    archive.archive_feeds(TableStore(spark, collected), target)
+
+
 def export_large_orders(
     spark: SparkSession, data: str, target: str, export_minutes: int = 120, every: int | None = None
 ) -> None:
@@ -142,6 +162,18 @@ def load_folder(
     load.load_files(read_landed_folder(spark, folder, ticker), target, version, reset, ticker, depth_files)
 
 
+def load_in_order(
+    spark: SparkSession, folder: str, target: str, version: str = "v1", ticker: str | None = None
+) -> None:
+    """Load a folder's new snapshot, update and depth files in id order, however late they have landed."""
+    ordered_load.load_folder(spark, folder, target, version, ticker)
+
+
+def load_days(spark: SparkSession, data: str, target: str, version: str = "v1") -> None:
+    """Work off the update files in one run per day, and log what each file did."""
+    load.load_day_by_day(*read_tables(spark, data, "l2_snapshots", "l2_updates"), target, version)
+
+
 def load_messages(spark: SparkSession, data: str, target: str) -> None:
     """Build the stored history straight from downloaded books and depth messages."""
     history_table.build_from_messages(*read_tables(spark, data, "feed_messages", "book_responses"), target)
@@ -181,29 +213,57 @@ def publish_history(spark: SparkSession, data: str, target: str) -> None:
     history_table.publish(_history(spark, data), target)
 
 
+def repair_tape(spark: SparkSession, data: str, target: str) -> None:
+    """Store the captured trades, with their holes filled from the aggregate trades."""
+    research.store_tape(read_table(spark, data, "feed_messages"), target)
+
+
+def research_table(spark: SparkSession, data: str, target: str) -> None:
+    """Store trading, quotes, funding and liquidations in one row per ticker and minute."""
+    feeds = read_tables(spark, data, "feed_messages", "funding_messages")
+    research.store_minutes(*feeds, _history(spark, data), target)
+
+
 def audit_store(spark: SparkSession, target: str) -> None:
     """Check a stored book against its history, and show the sides with the most drift."""
-    store = TableStore(spark, target)
-    audit(history_table.read(store), store.read(load.BOOK)).orderBy("n_drifted", ascending=False).show(truncate=False)
+    current, versions = _stored_book_and_history(spark, target)
+    audit(versions, current).orderBy("n_drifted", ascending=False).show(truncate=False)
 
 
 def trace_price(spark: SparkSession, target: str, ticker: str, price: str, side: str | None = None) -> None:
     """Show a price in a stored book, and its latest versions in the stored history."""
-    store = TableStore(spark, target)
-    if store.has(load.BOOK):
-        at_price(store.read(load.BOOK), ticker, price, side).show(truncate=False)
-    versions = with_text_dates(at_price(history_table.read(store), ticker, price, side))
-    versions.orderBy("lastupdateid", "side", ascending=False).show(100, truncate=False)
+    current, versions = (at_price(rows, ticker, price, side) for rows in _stored_book_and_history(spark, target))
+    current.show(truncate=False)
+    with_text_dates(versions).orderBy("lastupdateid", "side", ascending=False).show(100, truncate=False)
+
+
+def trace_prices(spark: SparkSession, target: str, prices: Sequence[str], output: str | None = None) -> None:
+    """Follow several prices through a stored book and history, step by step."""
+    entries = [entry.split(":") for entry in prices]
+    if any(len(entry) not in (2, 3) for entry in entries):
+        raise SystemExit("Write each price as TICKER:PRICE or TICKER:PRICE:SIDE")
+    named = [(ticker, side[0] if side else None, price) for ticker, price, *side in entries]
+    watch_list = spark.createDataFrame(named, INPUT_TABLES["watch_levels"])
+    tickers = [ticker for ticker, *_ in named]
+    stored = (rows.where(rows["ticker"].isin(tickers)) for rows in _stored_book_and_history(spark, target))
+    _deliver(trace_stored(*stored, watch_list).orderBy(*LEVEL, "step_no"), output)
 
 
 def show_log(spark: SparkSession, target: str) -> None:
-    """Show the latest runs against a target, with the last files read and the last errors."""
+    """Show the latest runs against a target, its entries by level, the last files read and the last errors."""
     log = run_log.read_log(spark, target)
     run_log.run_report(log).orderBy("first_log_id", ascending=False).show(truncate=False)
+    run_log.level_counts(log).show(truncate=False)
     recent = run_log.recent_entries(log).orderBy("list_name", "recency")
     recent.select("list_name", "log_time", "p_db_ver", "message").show(100, truncate=200)
 
 
+def review_files(spark: SparkSession, target: str, output: str | None = None) -> None:
+    """Tell from the log of 'load-days' what each run did with each file, the latest first."""
+    report = run_log.file_report(run_log.read_log(spark, target))
+    _deliver(report.orderBy("run_no", "source_file", ascending=False), output)
+
+
 def tables(spark: SparkSession, target: str) -> None:
     """List the tables and exports under a target, with the number of folders that hold each."""
     store = TableStore(spark, target)
@@ -234,17 +294,14 @@ def run(spark: SparkSession, plan: str, data: str, target: str | None = None) ->
     """Run one plan, and write its result as Parquet to a new folder or else show its first rows."""
     if plan not in catalogue():
         raise SystemExit(f"There is no plan named {plan}")
-    result = catalogue()[plan](spark, data)
-    if target:
-        result.write.parquet(target)
-    else:
-        result.show(truncate=False)
+    _deliver(catalogue()[plan](spark, data), target)
 
 
 _COMMANDS = (
     ingest,
     collect_throttled,
     collect_by_count,
+    archive_feeds,
     export_large_orders,
     export_snapshots,
     export_updates,
@@ -252,6 +309,8 @@ _COMMANDS = (
     load_snapshots,
     load_updates,
     load_folder,
+    load_in_order,
+    load_days,
     load_messages,
     load_database,
     store_updates,
@@ -259,9 +318,13 @@ _COMMANDS = (
     repair_history,
     compact_history,
     publish_history,
+    repair_tape,
+    research_table,
     audit_store,
     trace_price,
+    trace_prices,
     show_log,
+    review_files,
     tables,
     watch_folder,
     follow,
@@ -294,3 +357,19 @@ def _parser() -> argparse.ArgumentParser:
 
 def _history(spark: SparkSession, data: str) -> DataFrame:
     return rebuild_history(*read_tables(spark, data, "l2_snapshots", "l2_updates"))
+
+
+def _stored_book_and_history(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
+    """The two tables, whichever loader stored them. Where there is no book, the open versions stand for it."""
+    store = TableStore(spark, target)
+    if store.has(ordered_load.BOOK):
+        return ordered_load.read_book(store), ordered_load.read_history(store)
+    current = store.read(load.BOOK) if store.has(load.BOOK) else as_level_rows(history_table.read_open(store))
+    return current, history_table.read(store)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=False)

@@ -136,9 +136,9 @@ def distinct_trades(messages: DataFrame) -> DataFrame:
     return first_deliveries(deliveries, TRADE_KEY)
 
 
-def distinct_aggregate_trades(messages: DataFrame) -> DataFrame:
-    """Each aggregate trade once, with the range of trade ids that it sums up."""
-    columns = [*AGGREGATE_KEY, "seq", "px_00", "qx_00", "first_trade_id", "last_trade_id"]
+def distinct_aggregate_trades(messages: DataFrame, *details: str) -> DataFrame:
+    """Each aggregate trade once, with the range of trade ids that it sums up and any further `executions` columns."""
+    columns = [*AGGREGATE_KEY, "seq", "px_00", "qx_00", "first_trade_id", "last_trade_id", *details]
     return first_deliveries(executions(messages, "aggTrade").select(columns), AGGREGATE_KEY)
 
 

@@ -19,7 +19,7 @@ from bookwright.book.audit import applied_counts
 from bookwright.book.current import BOOK_COLUMNS, upsert_book
 from bookwright.book.history import as_level_rows, opening_versions
 from bookwright.book.replay import replay_files
-from bookwright.functions.times import eastern_text_with_zone
+from bookwright.functions.times import eastern_text_with_zone, receipt_instant
 from bookwright.jobs import history_table, run_log
 from bookwright.operators.frames import for_ticker, stack, without_matches
 from bookwright.schemas import LEVEL
@@ -73,13 +73,41 @@ def opening_history(store: TableStore) -> DataFrame:
 
 @scratch_scope()
 def load_updates(
-    snapshots: DataFrame, updates: DataFrame, target: str, version: str, ticker: str | None = None
+    snapshots: DataFrame,
+    updates: DataFrame,
+    target: str,
+    version: str,
+    ticker: str | None = None,
+    log_by_file: bool = False,
 ) -> TableStore:
-    """Replay the update files that are not loaded yet, in name order. Unknown tickers are seeded first."""
+    """Replay the update files that are not loaded yet, in name order. Unknown tickers are seeded first.
+
+    The log gets a line per update id and side. With ``log_by_file``, it gets `run_log.file_accounts` instead.
+    """
     store = TableStore(updates.sparkSession, target)
     with run_log.logged_to(store.spark, target, version) as log, store.transaction() as tx:
         snapshots, updates = for_ticker(snapshots, ticker), for_ticker(updates, ticker)
-        log += _replay(tx, _plan_seeding(store, snapshots, updates.select(_FILE_OF_TICKER)), updates)
+        log += _replay(tx, _plan_seeding(store, snapshots, updates.select(_FILE_OF_TICKER)), updates, log_by_file)
+    return store
+
+
+@scratch_scope()
+def load_day_by_day(snapshots: DataFrame, updates: DataFrame, target: str, version: str) -> TableStore:
+    """Work off a backlog of update files in one run per day, oldest first, and log what each file did.
+
+    The snapshots seed a store that is still empty. A file belongs to the UTC day of its last usable receipt, and
+    files without a usable row come last. Each run commits alone, so after a stop only the remaining days are loaded.
+    """
+    store = TableStore(updates.sparkSession, target)
+    if not store.has(history_table.OPEN):
+        store = load_snapshots(snapshots, target, version)
+    pending = without_matches(updates, _loaded_updates(store), _FILE_OF_TICKER)
+    received = F.when(F.isnull(book_rows.update_defect()), receipt_instant(F.col("ts_p_text")))
+    days = materialize(pending.groupBy("source_file").agg(F.to_date(F.max(received)).alias("day")))
+    by_day = materialize(pending.join(days, "source_file"), "day")
+    for (day,) in days.select("day").distinct().orderBy(F.asc_nulls_last("day")).collect():
+        of_day = by_day.where(F.col("day").eqNullSafe(day)).drop("day")
+        store = load_updates(snapshots.limit(0), of_day, target, version, log_by_file=True)
     return store
 
 
@@ -169,7 +197,7 @@ def _plan_seeding(store: TableStore, snapshots: DataFrame, offered_files: DataFr
     return _Seeding(snapshots, seed.join(refused, "ticker", "left_anti"), known.subtract(refused), refused)
 
 
-def _replay(tx: Transaction, seeding: _Seeding, updates: DataFrame) -> list[DataFrame]:
+def _replay(tx: Transaction, seeding: _Seeding, updates: DataFrame, log_by_file: bool = False) -> list[DataFrame]:
     """Write the effect of the pending files, and return the log entries that describe it."""
     store, seed, notes = tx.store, seeding.seed, []
     loaded = _loaded_updates(store)
@@ -197,11 +225,14 @@ def _replay(tx: Transaction, seeding: _Seeding, updates: DataFrame) -> list[Data
         in_force = stack([seed, stored_open])
 
     versions, *_ = tx.together(
-        lambda: history_table.extend(tx, replay_files(in_force, clean, heavy)),
+        lambda: history_table.extend(tx, replay_files(in_force, clean, heavy, with_files=log_by_file)),
         lambda: tx.replace_partitions(BOOK, upsert_book(book, clean, book_rows.blank_updates(rejected)), BOOK_LAYOUT),
         lambda: tx.append(REJECTED_UPDATES, rejected),
     )
-    return [run_log.files_read(files), run_log.updates_applied(applied_counts(clean, versions)), *notes]
+    counts = applied_counts(clean, versions)
+    if log_by_file:
+        return [run_log.file_accounts(files, counts, rejected), *notes]
+    return [run_log.files_read(files), run_log.updates_applied(counts), *notes]
 
 
 def _loaded_updates(store: TableStore) -> DataFrame:

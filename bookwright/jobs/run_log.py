@@ -12,10 +12,11 @@ from bookwright.operators.frames import stack
 from bookwright.operators.sequences import accumulate, by_id, last_known
 from bookwright.session import PARQUET_CODEC
 from bookwright.sources.folders import Folder, escape_glob
+from bookwright.sources.scratch import materialize
 
 LOG_SCHEMA = (
     "log_id bigint, log_time timestamp, p_db_ver string, source_file string, ticker string, side string, "
-    "lastupdateid bigint, log_level string, message string"
+    "lastupdateid bigint, log_level string, message string, append_id bigint"
 )
 
 # The messages that the reports recognise.
@@ -23,6 +24,9 @@ RUN_STARTED = "run started"
 RUN_FINISHED = "run finished"
 FILE_READ = "READING-IN: "
 UPDATE_APPLIED = "Processed lastupdateid %s: %s rows inserted, %s rows updated"
+ROWS_REJECTED = "Rejected rows: %s"
+
+_APPLIED_PATTERN = UPDATE_APPLIED % ("[0-9]+", "([0-9]{1,9})", "([0-9]{1,9})")
 
 
 def entries(rows: DataFrame, level: str, message: Column, *context: str) -> DataFrame:
@@ -48,10 +52,18 @@ def snapshots_unused(tickers: DataFrame) -> DataFrame:
     return entries(tickers, "ERROR", message, "ticker")
 
 
-def updates_applied(counts: DataFrame) -> DataFrame:
+def updates_applied(counts: DataFrame, *context: str) -> DataFrame:
     """An entry for each update id and side, with its ``n_inserted`` and ``n_closed`` versions."""
     message = F.format_string(UPDATE_APPLIED, "lastupdateid", "n_inserted", "n_closed")
-    return entries(counts, "INFO", message, "ticker", "side", "lastupdateid")
+    return entries(counts, "INFO", message, "ticker", "side", "lastupdateid", *context)
+
+
+def file_accounts(files: DataFrame, counts: DataFrame, rejected: DataFrame) -> DataFrame:
+    """For one file after the other: that it was read, an error if it has rejected rows, and what each id changed."""
+    bad = drop_repeats(rejected).groupBy("source_file").count()
+    errors = entries(bad, "ERROR", F.format_string(ROWS_REJECTED, "count"), "source_file")
+    lines = stack([files_read(files), errors, updates_applied(counts, "source_file")])
+    return lines.orderBy("source_file", "lastupdateid", "ticker", "side", F.col("log_level") == "ERROR")
 
 
 def file_sizes(updates: DataFrame) -> DataFrame:
@@ -60,7 +72,7 @@ def file_sizes(updates: DataFrame) -> DataFrame:
     def entry(level: str, template: str, count: str) -> Column:
         return F.struct(F.lit(level).alias("log_level"), F.format_string(template, count).alias("message"))
 
-    both = F.array(entry("INFO", "Number of rows input: %s", "n_rows"), entry("ERROR", "Rejected rows: %s", "n_bad"))
+    both = F.array(entry("INFO", "Number of rows input: %s", "n_rows"), entry("ERROR", ROWS_REJECTED, "n_bad"))
     return (
         drop_repeats(updates)
         .groupBy("source_file")
@@ -78,14 +90,15 @@ def append_to_log(rows: DataFrame, target: str) -> None:
     """Add stamped entries to the log under a target. It is outside all transactions, so failures stay on record.
 
     ``log_id`` rises, with gaps, from entry to entry and from append to append. Each append has a folder that is named
-    after its first id, so finding the next id reads only the last append.
+    after its first id, which is also its ``append_id``, so finding the next id reads only the last append.
     """
     spark, first_id = rows.sparkSession, 0
     log = Folder(spark, f"{target}/run_log")
     if last := log.last_match("first_id=*"):
         appended = spark.read.schema(LOG_SCHEMA).parquet(escape_glob(f"{log.path}/{last}"))
         first_id = 1 + max(int(last.removeprefix("first_id=")), appended.agg(F.max("log_id")).first()[0] or 0)
-    numbered = rows.withColumn("log_id", F.monotonically_increasing_id() + first_id)
+    numbered = rows.withColumn("append_id", F.lit(first_id).cast("bigint"))
+    numbered = numbered.withColumn("log_id", F.monotonically_increasing_id() + first_id)
     numbered.write.parquet(f"{log.path}/first_id={first_id:019}", compression=PARQUET_CODEC)
 
 
@@ -149,15 +162,14 @@ def recent_entries(logs: DataFrame, n: int = 10) -> DataFrame:
 def run_report(logs: DataFrame) -> DataFrame:
     """One line per run of a store. A run lasts from its start, or the store's first entry, until the next start."""
     message = F.col("message")
-    applied = r"\A" + UPDATE_APPLIED % ("[0-9]+", "([0-9]{1,9})", "([0-9]{1,9})") + r"\z"
     facts = logs.where(F.isnotnull("p_db_ver")).select(
         "p_db_ver",
         "log_id",
         "log_time",
         F.when(message == RUN_STARTED, F.col("log_id")).alias("run_id"),
         message.startswith(FILE_READ).alias("is_file"),
-        F.regexp_extract(message, applied, 1).try_cast("bigint").alias("inserted"),
-        F.regexp_extract(message, applied, 2).try_cast("bigint").alias("closed"),
+        _stated_number(_APPLIED_PATTERN, 1).alias("inserted"),
+        _stated_number(_APPLIED_PATTERN, 2).alias("closed"),
         (F.col("log_level") == "ERROR").alias("is_error"),
         message.eqNullSafe(RUN_FINISHED).alias("is_end"),
     )
@@ -176,3 +188,39 @@ def run_report(logs: DataFrame) -> DataFrame:
         )
         .drop("run_id")
     )
+
+
+def file_report(logs: DataFrame) -> DataFrame:
+    """What each run did with each file, from the `file_accounts` in a stored log and nothing else.
+
+    ``run_no`` counts the runs that loaded files, so seeding, failed runs and idle ones have no number. ``n_idle``
+    counts the updates that inserted nothing, because they were stale or restated a quantity.
+    """
+    applied = UPDATE_APPLIED % ("-?[0-9]+", "([0-9]+)", "([0-9]+)")
+    facts = logs.where(F.isnotnull("source_file")).select(
+        "source_file",
+        "append_id",
+        F.col("message").startswith(FILE_READ).alias("is_read"),
+        _stated_number(applied, 1).alias("inserted"),
+        _stated_number(applied, 2).alias("closed"),
+        _stated_number(ROWS_REJECTED % "([0-9]+)", 1).alias("rejected"),
+    )
+    files = materialize(
+        facts.groupBy("source_file", "append_id")
+        .agg(
+            F.bool_or("is_read").alias("is_read"),
+            F.count("inserted").alias("n_updates"),
+            F.count_if(F.col("inserted") == 0).alias("n_idle"),
+            *(F.zeroifnull(F.sum(name)).alias(f"n_{name}") for name in ("inserted", "closed", "rejected")),
+        )
+        .where("is_read")
+    )
+    # A run logs all its files in one append, so this window sees one row per run.
+    runs = files.select("append_id").distinct().withColumn("run_no", F.row_number().over(Window.orderBy("append_id")))
+    counts = ["n_updates", "n_idle", "n_inserted", "n_closed", "n_rejected"]
+    return files.join(runs, "append_id").select("source_file", "run_no", *counts)
+
+
+def _stated_number(pattern: str, group: int) -> Column:
+    """A number out of a message that has wholly the form of a pattern; null for other messages."""
+    return F.regexp_extract("message", rf"\A{pattern}\z", group).try_cast("bigint")

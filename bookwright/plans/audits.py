@@ -68,7 +68,7 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append an account of every update file and update id to the log, and return those entries."""
     updates, target = read_table(spark, data_dir, "l2_updates"), inputs.target(spark)
     logs.log_load(updates, change_counts(spark, data_dir), target, inputs.VERSION_TAG)
-    return logs.read_log(spark, target).drop("log_id", "log_time", "p_db_ver")
+    return logs.read_log(spark, target).drop("log_id", "append_id", "log_time", "p_db_ver")
 
 
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from bookwright.book.current import loaded_book
 from bookwright.book.history import HISTORY_COLUMNS, with_text_dates
 from bookwright.feeds.tables import trades
-from bookwright.jobs import collect, export
+from bookwright.jobs import archive, collect, export
 from bookwright.plans import inputs
 from bookwright.sources.scratch import materialize
+from bookwright.sources.store import TableStore
 from bookwright.sources.tables import read_table, read_tables
 
 _COLLECTOR_INPUTS = ("feed_messages", "book_responses", "thresholds")
@@ -15,8 +16,13 @@ _COLLECTOR_INPUTS = ("feed_messages", "book_responses", "thresholds")
 
 def feed_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the feed tables from the archive, and count the stored rows of each feed, ticker and batch."""
-    archive = read_tables(spark, data_dir, *_COLLECTOR_INPUTS)
-    return collect.stored_counts(collect.backfill(*archive, inputs.target(spark), inputs.VERSION_TAG))
+    return collect.stored_counts(_collected(spark, data_dir))
+
+
+def daily_feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the hourly feed tables into daily ones with each message once, and count what was offered and kept."""
+    collected = _collected(spark, data_dir)
+    return archive.daily_counts(collected, archive.archive_feeds(collected, inputs.target(spark)))
 
 
 def batch_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +72,7 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current book as CSV files, and return the rows of those files."""
     rows = loaded_book(*inputs.book_files(spark, data_dir))
     return export.read_export(export.export_table(rows, inputs.target(spark), ("csv",)), "csv", rows.schema)
+
+
+def _collected(spark: SparkSession, data_dir: str) -> TableStore:
+    return collect.backfill(*read_tables(spark, data_dir, *_COLLECTOR_INPUTS), inputs.target(spark), inputs.VERSION_TAG)

@@ -6,7 +6,8 @@ from bookwright.book import rows
 from bookwright.book.audit import level_states
 from bookwright.book.history import rebuild_history, with_text_dates
 from bookwright.book.replay import replay_history
-from bookwright.jobs import database_load, history_table, load, updates
+from bookwright.book.watch import trace_stored
+from bookwright.jobs import database_load, history_table, load, ordered_load, run_log, updates
 from bookwright.plans import inputs
 from bookwright.sources.database import Database
 from bookwright.sources.feather import COLLECTOR_FILES, decode_files, stored_rows
@@ -72,6 +73,26 @@ def folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_dates(level_states(history_table.read(store)))
 
 
+def collector_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load snapshot, update and depth files in id order, and return the stored versions with their files."""
+    files = read_table(spark, data_dir, "landed_files")
+    store = ordered_load.load_in_id_order(files, inputs.target(spark), inputs.VERSION_TAG)
+    return with_text_dates(ordered_load.read_history(store))
+
+
+def load_log_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the update files day after day, and tell from the stored log what each run did with each file."""
+    target = inputs.target(spark)
+    load.load_day_by_day(*inputs.book_files(spark, data_dir), target, inputs.VERSION_TAG)
+    return run_log.file_report(run_log.read_log(spark, target))
+
+
+def stored_price_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the update load, and follow the watched prices through the book and the history that it stored."""
+    store = load.load_updates(*inputs.book_files(spark, data_dir), inputs.target(spark), inputs.VERSION_TAG)
+    return trace_stored(store.read(load.BOOK), history_table.read(store), read_table(spark, data_dir, "watch_levels"))
+
+
 def messages_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, store and return the history straight from downloaded books and depth messages."""
     messages, responses = read_tables(spark, data_dir, "feed_messages", "book_responses")

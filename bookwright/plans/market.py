@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.feeds import tables
 from bookwright.feeds.messages import decode
+from bookwright.jobs import research
 from bookwright.market import anomalies, bars, candles, comovement, impact, indicators, mid_move, regimes, summaries
 from bookwright.plans import inputs
 from bookwright.sources.scratch import materialize
+from bookwright.sources.tables import read_table
 
 
 def trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +70,17 @@ def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.daily_summary(tables.distinct_trades(messages), large, tables.distinct_liquidations(messages))
 
 
+def trade_tape_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return one tape of the captured trades, with their holes filled from the aggregate trades."""
+    return research.store_tape(inputs.messages(spark, data_dir), inputs.target(spark))
+
+
+def minute_research_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return trading, quotes, funding and liquidations by the minute, with prices carried forward."""
+    feeds = inputs.messages(spark, data_dir), read_table(spark, data_dir, "funding_messages")
+    return research.store_minutes(*feeds, inputs.history(spark, data_dir), inputs.target(spark))
+
+
 def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed large-trade threshold per ticker, beside what the present one selects."""
     aggregates = tables.distinct_aggregate_trades(inputs.messages(spark, data_dir))

@@ -41,12 +41,13 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows now and read them back from shared storage, for results that are used more than once.
 
-    Compared with a checkpoint, Parquet keeps column pruning and gives later joins a true size to plan with.
+    Compared with a checkpoint, Parquet keeps column pruning and gives later joins a true size to plan with. Filters
+    on the ``partition_by`` columns, which come back last, read only their own files.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder, compression=PARQUET_CODEC)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))

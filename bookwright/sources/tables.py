@@ -14,6 +14,7 @@ from bookwright.sources.folders import escape_glob
 MAX_BATCH_BYTES = 64 * 2**30
 
 _FEATHER = "*.feather"
+_FILE_NAME = "substring_index(path, '/', -1)"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,11 +34,22 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
 
 
-def read_landed_folder(spark: SparkSession, folder: str, ticker: str | None = None) -> DataFrame:
-    """The Feather files of a folder, or only those with a ticker in their name, shaped like ``landed_files``."""
-    pattern = _FEATHER if ticker is None else f"*_{{{','.join(name_spellings(ticker))}}}{_FEATHER}"
+def read_landed_folder(
+    spark: SparkSession, folder: str, ticker: str | None = None, skipping: DataFrame | None = None
+) -> DataFrame:
+    """The Feather files of a folder, or only those with a ticker in their name, shaped like ``landed_files``.
+
+    Files that ``skipping`` names in ``source_file`` are not opened. A join would come too late for that, so the other
+    paths are fetched first; they are a part of the listing that Spark holds anyway.
+    """
+    pattern = _FEATHER if ticker is None else f"*_{{{','.join(name_spellings(ticker))}}}{{_*,}}.feather"
     reader = configure(spark).read.format("binaryFile")
-    return _as_landed_files(reader.load(escape_glob(folder), pathGlobFilter=pattern))
+    files = reader.load(escape_glob(folder), pathGlobFilter=pattern)
+    if skipping is not None:
+        pending = files.select("path").join(skipping, F.expr(f"{_FILE_NAME} = source_file"), "left_anti")
+        paths = [escape_glob(path) for (path,) in pending.collect()]
+        files = reader.load(paths) if paths else files.limit(0)
+    return _as_landed_files(files)
 
 
 def stream_landed_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -69,8 +81,7 @@ def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStre
 
 
 def _as_landed_files(files: DataFrame) -> DataFrame:
-    name = "substring_index(path, '/', -1) AS file_name"
-    return files.selectExpr(name, "modificationTime AS modified_at", "content AS file_bytes")
+    return files.selectExpr(f"{_FILE_NAME} AS file_name", "modificationTime AS modified_at", "content AS file_bytes")
 
 
 def _as_messages(lines: DataFrame) -> DataFrame:
