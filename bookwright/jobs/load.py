@@ -95,11 +95,14 @@ def load_updates(
 def load_day_by_day(snapshots: DataFrame, updates: DataFrame, target: str, version: str) -> TableStore:
     """Work off a backlog of update files in one run per day, oldest first, and log what each file did.
 
-    The snapshots seed a store that is still empty. A file belongs to the UTC day of its last usable receipt, and
-    files without a usable row come last. Each run commits alone, so after a stop only the remaining days are loaded.
+    The snapshots are dealt with first, in a step of their own. A file belongs to the UTC day of its last usable
+    receipt, and files without a usable row come last. Each run commits alone, so a rerun loads only the days left.
     """
     store = TableStore(updates.sparkSession, target)
-    if not store.has(history_table.OPEN):
+    if store.has(history_table.OPEN):
+        replayable = updates.join(_loaded_updates(store), _FILE_OF_TICKER, "left_semi")
+        store = load_updates(snapshots, replayable, target, version, log_by_file=True)
+    else:
         store = load_snapshots(snapshots, target, version)
     pending = without_matches(updates, _loaded_updates(store), _FILE_OF_TICKER)
     received = F.when(F.isnull(book_rows.update_defect()), receipt_instant(F.col("ts_p_text")))

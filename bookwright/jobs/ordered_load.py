@@ -129,7 +129,7 @@ def _apply(tx: Transaction, snapshots: DataFrame, updates: DataFrame) -> None:
 
 def _changed_seeds(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The whole seed of each ticker whose seed the new snapshot rows change."""
-    candidates = snapshots.unionByName(stored.join(snapshots, "ticker", "left_semi"))
+    candidates = snapshots.unionByName(stored.join(snapshots.select("ticker").distinct(), "ticker", "left_semi"))
     best = materialize(book_rows.oldest_levels(candidates, _PREFERENCE).select(stored.columns))
     return best.join(best.subtract(stored), "ticker", "left_semi")
 
