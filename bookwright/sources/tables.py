@@ -64,7 +64,7 @@ def read_message_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A line is an object with ``seq``, ``ticker``, the ISO receipt time ``ts_p`` and the ``payload`` as a string, so that
     any payload survives unchanged. A line that is blank, cut off or lacks one of the first three has its text in
-    ``damaged_line`` and nothing in the other columns.
+    ``damaged_line`` and nothing in the other columns. ``data`` is the text of a JSON object, or else null.
     """
     return _as_messages(configure(spark).read.text(escape_glob(folder)))
 
@@ -95,4 +95,5 @@ def _as_messages(lines: DataFrame) -> DataFrame:
         F.when(~is_whole, F.col("value")).alias("damaged_line"),
     )
     envelope = F.from_json("payload", "stream string, data string")
-    return messages.withColumns({name: envelope[name] for name in ("stream", "data")})
+    opened = messages.withColumns({name: envelope[name] for name in ("stream", "data")})
+    return opened.withColumn("data", F.when(F.col("data").startswith("{"), F.col("data")))
