@@ -1,13 +1,16 @@
 """Bring results that were computed apart from the texts back to their documents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookwright.llm.batches import spare_name
+from bookwright.llm.batches import shuffle_partitions, spare_name
 from bookwright.sources.scratch import materialize
 
 # The filter of `sift` has a 64-bit word per key up to this many, which bounds its broadcast at about 50 MB.
 _MAX_FILTER_WORDS = 2**20
+_SALTS_PER_TASK = 4
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,6 +57,19 @@ def sift(documents: DataFrame, results: DataFrame) -> tuple[DataFrame, DataFrame
     return probed.where(passes).drop(word, bits), probed.where(~passes).drop(word, bits)
 
 
+def look_up(rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """A left join with ``values``, which have one row per key. Null keys are equal, and ``rows`` is read twice.
+
+    A key's rows are salted by some other columns, and its value is copied once for each salt that occurs. So a key
+    that most rows share is spread over all tasks, and a rare one is not copied at all.
+    """
+    key, salt = spare_name(rows, "key"), spare_name(rows, "salt")
+    n_salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumns({key: F.struct(*keys), salt: F.pmod(F.xxhash64(*spread_by), F.lit(n_salts))})
+    copies = salted.select(key, salt).distinct().join(values.withColumn(key, F.struct(*keys)).drop(*keys), key)
+    return salted.join(copies, [key, salt], "left").drop(key, salt)
+
+
 def materialize_and_release(rows: DataFrame) -> DataFrame:
     """`materialize`, after which Spark drops the shuffles at once rather than at some later garbage collection."""
     settings = rows.sparkSession.conf

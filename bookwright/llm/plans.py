@@ -1,8 +1,9 @@
 """The operators applied to the tables of a data folder, as functions of ``(spark, data_dir)``.
 
-Each returns one row per document, with digests in place of rewritten texts, so that runs are cheap to compare.
+Most return one row per document, with digests in place of rewritten texts, so that runs are cheap to compare.
 """
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -11,14 +12,19 @@ from pyspark.sql import functions as F
 
 from bookwright.llm.bpe import encode_texts, load_codec
 from bookwright.llm.decontamination import mark_contamination
+from bookwright.llm.digests import digest_id_lists
+from bookwright.llm.html_extraction import extract_main_text
+from bookwright.llm.joins import look_up
 from bookwright.llm.line_dedup import dedup_lines
 from bookwright.llm.pii import find_personal_data
+from bookwright.llm.prefix_trie import PrefixTrie
 from bookwright.llm.quality_classifier import MIN_SCORE, fit_quality_model
 from bookwright.llm.quality_rules import fails_base_check, fit_rules
 from bookwright.llm.simhash import near_duplicate_groups
 from bookwright.llm.substring_dedup import dedup_substrings
 from bookwright.llm.tables import is_held_out, read_table, training_labels
 from bookwright.llm.text_statistics import measure
+from bookwright.llm.vector_codes import encode_vectors, fit_codebooks
 from bookwright.sources.scratch import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -112,6 +118,43 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, its length, and how much else went as a repeat or for its markup."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_repeated_chars", "n_marked_chars")
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """Each node's counts, taking a byte for a token, and a digest of the ids of the conversations that end there."""
+    return trie.nodes.join(digest_id_lists(trie.ends, "node", "conv_id"), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("sha256", _digest(F.lit(""))).alias("ends_sha256"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's code in hexadecimal and its error, the error of its label, and the codebooks' digest."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    coded = materialize(encode_vectors(vectors, codebooks).select("vec_id", "label", "code", "error"))
+    totals = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    spelled = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return look_up(coded, totals, ["label"], spread_by=["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(spelled.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def list_spans(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))

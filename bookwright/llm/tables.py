@@ -1,4 +1,4 @@
-"""The tables of a corpus folder: ``documents``, ``benchmark``, ``labels`` and ``conversations``."""
+"""The tables of a corpus folder: documents, benchmark, labels, conversations, pages and embeddings."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

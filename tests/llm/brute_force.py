@@ -1,6 +1,7 @@
 """The operators' results by the most direct means, on lists of ``(doc_id, text)``."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -120,3 +121,45 @@ def base_statistics(text: str | None) -> tuple:
     repeated = {start + step for start, phrase in enumerate(phrases) if counts[phrase] > 1 for step in range(5)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    members, children = defaultdict(list), defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    nodes = []
+    for prefix, ids in sorted(members.items(), key=lambda node: -len(node[0])):
+        n_leaves = sum(leaves for leaves, _ in children[prefix]) or 1
+        saved = sum(below for _, below in children[prefix]) + (len(ids) - 1) * len(prefix and prefix[-1][1].encode())
+        ends = sha256(",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix)))
+        parent = members[prefix[:-1]][0] if prefix else None
+        nodes.append((ids[0], len(prefix), parent, len(ids), len(children[prefix]), n_leaves, saved, ends))
+        children[prefix[:-1]].append((n_leaves, saved))
+    return nodes
+
+
+def nearest_points(queries: np.ndarray, points: np.ndarray) -> tuple[list[int], list[int]]:
+    squared = np.array([((points - query) ** 2).sum(axis=1) for query in queries])
+    return squared.argmin(axis=1).tolist(), squared.min(axis=1).tolist()
+
+
+def vector_codes(rows: list[tuple], integer: type = np.int64) -> list[tuple]:
+    finite = [row for row in rows if row[1] is not None and all(x is not None and math.isfinite(x) for x in row[1])]
+    kept = sorted(finite, key=lambda row: (rank(row[0]), row[1]))
+    if not kept:
+        return []
+    codes, errors, entries = [], [], []
+    for part in np.hsplit(np.array([[math.floor(1024 * x) for x in row[1]] for row in kept], integer), 4):
+        codebook = part[:256].copy()
+        for _ in range(4):
+            nearest = np.array(nearest_points(part, codebook)[0])
+            for index in set(nearest.tolist()):
+                codebook[index] = part[nearest == index].sum(axis=0) // int((nearest == index).sum())
+        nearest, squared = nearest_points(part, codebook)
+        codes.append(nearest), errors.append(squared), entries.extend(codebook.ravel().tolist())
+    coded, by_label = list(zip(kept, zip(*codes), map(sum, zip(*errors)))), Counter()
+    for row, _, error in coded:
+        by_label[row[2]] += error
+    digest = sha256(",".join(map(str, entries)))
+    return [(row[0], bytes(code).hex(), error, by_label[row[2]], digest) for row, code, error in coded]

@@ -12,6 +12,9 @@ SCHEMAS = {
     "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}),
+    "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
+    "conversations": pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}),
 }
 
 # Names that the operators use for working columns, and one that needs quoting.
