@@ -144,8 +144,9 @@ def test_funding_keys_can_be_chosen(spark):
 
 
 def test_message_lines_keep_their_payload_whole(spark, tmp_path):
-    envelope = "A\t2024-11-03T01:50:00.000001-04:00"
-    (tmp_path / "landed.txt").write_text(f'1\t{envelope}\t{{"a":\t1}}\n2\t{envelope}\t{{"cut\n3\t{envelope}\n')
+    envelope = {"ticker": "A", "ts_p": "2024-11-03T01:50:00.000001-04:00"}
     payloads = ['{"a":\t1}', '{"cut', None]
-    expected = [(seq, "A", at(1e-6), payload) for seq, payload in enumerate(payloads, 1)]
-    assert values(read_message_lines(spark, str(tmp_path))) == expected
+    lines = [{"seq": seq, **envelope} | ({"payload": text} if text else {}) for seq, text in enumerate(payloads, 1)]
+    (tmp_path / "landed.txt").write_text("".join(f"{json.dumps(line)}\n" for line in lines))
+    expected = [(seq, "A", at(1e-6), payload, None) for seq, payload in enumerate(payloads, 1)]
+    assert values(read_message_lines(spark, str(tmp_path)).drop("stream", "data")) == expected
