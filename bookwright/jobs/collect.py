@@ -14,18 +14,21 @@ from bookwright.feeds.funding import funding_rates
 from bookwright.feeds.ladders import ladder_entries, ladder_size
 from bookwright.feeds.layouts import FEEDS
 from bookwright.feeds.messages import ENVELOPE, all_well_formed, rejected, screen, well_formed
+from bookwright.functions.amounts import amount_value
 from bookwright.functions.times import HOUR, MINUTE, window_start
 from bookwright.operators.frames import for_ticker, stack
 from bookwright.operators.sequences import accumulate, by_id, row_number
 from bookwright.operators.throttle import throttle
+from bookwright.sources.compaction import append_compacted
 from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore, Transaction
 
 ORDER_BOOK, REJECTS, REJECTED_RESPONSES = "order_book", "rejects", "rejected_responses"
 BATCH_LOG, KEPT_DEPTH, BATCHES, REJECTED_LINES = "batch_log", "kept_depth", "batches", "rejected_lines"
 
+BY_RECEIPT_DATE = Layout(("receipt_date",), sort_by=("ticker", "ts_p"), spread_by=("ticker",))
+
 _BY_TICKER_AND_BATCH = Layout(("ticker", "batch_start"), sort_by=("ts_p",))
-_BY_RECEIPT_DATE = Layout(("receipt_date",), sort_by=("ticker", "ts_p"), spread_by=("ticker",))
 _BATCH_KEY = ("batch_start", "ticker", "feed")
 
 
@@ -54,21 +57,22 @@ def arrivals(messages: DataFrame, responses: DataFrame, thresholds: DataFrame, t
 
 
 def batch_counts(arrived: DataFrame, thresholds: DataFrame, batch_seconds: int = HOUR) -> DataFrame:
-    """The usable messages of each batch, ticker and feed in materialized `arrivals`, and the rows they give."""
-    messages, responses = _split(arrived)
-
-    def tally(rows: DataFrame, feed: Column, n_messages: int, n_rows: Column) -> DataFrame:
-        figures = F.lit(n_messages).alias("n_messages"), n_rows.cast("bigint").alias("n_rows")
-        batch = window_start("ts_p", batch_seconds).alias("batch_start")
-        return rows.select(batch, "ticker", feed.alias("feed"), *figures)
-
-    n_rows = F.expr("CASE feed WHEN 'depth' THEN size(depth.bids) + size(depth.asks) WHEN 'aggTrade' THEN 0 ELSE 1 END")
-    tallies = [
-        tally(messages.where(F.isnull("defect")), F.col("feed"), 1, n_rows),
-        tally(tables.large_trades(messages, thresholds), F.lit("aggTrade"), 0, F.lit(1)),
-        tally(book_responses.books(responses), F.lit(ORDER_BOOK), 1, ladder_size()),
-    ]
-    return stack(tallies).groupBy(*_BATCH_KEY).agg(*(F.sum(name).alias(name) for name in ("n_messages", "n_rows")))
+    """The usable messages of each batch, ticker and feed among `arrivals`, and the rows they give, in one pass."""
+    worth = amount_value(F.col("aggTrade.price")) * amount_value(F.col("aggTrade.quantity"))
+    n_rows = (
+        F.when(F.col("feed").isin("depth", ORDER_BOOK), ladder_size())
+        .when(F.col("feed") == "aggTrade", F.zeroifnull((worth >= F.col("threshold_usd")).cast("int")))
+        .otherwise(1)
+    )
+    either = {name: F.coalesce(name, f"response.{name}") for name in ("ticker", "ts_p", "defect")}
+    ladders = {name: F.coalesce(f"depth.{name}", f"response.{name}") for name in ("bids", "asks")}
+    return (
+        arrived.withColumns({**either, **ladders, "feed": F.coalesce("feed", F.lit(ORDER_BOOK))})
+        .where("ticker IS NOT NULL AND defect IS NULL")
+        .join(thresholds, "ticker", "left")
+        .groupBy(window_start("ts_p", batch_seconds).alias("batch_start"), "ticker", "feed")
+        .agg(F.count("*").alias("n_messages"), F.sum(n_rows).alias("n_rows"))
+    )
 
 
 def store_arrivals(
@@ -76,7 +80,8 @@ def store_arrivals(
 ) -> None:
     """Append `arrivals` to the feed tables, the rejects and the batch log.
 
-    A row's batch is the window of its receipt time, so the tables do not depend on when it is processed.
+    A row's batch is the window of its receipt time, so the tables do not depend on when it is processed. The small
+    files of frequent runs are merged as they come.
     """
     arrived = materialize(arrived)
     if arrived.isEmpty():
@@ -92,9 +97,10 @@ def store_arrivals(
         others[REJECTED_LINES] = arrived.select("damaged_line").dropna()
     tag = {"p_db_ver": F.lit(version)}
     labels = {"batch_start": window_start("ts_p", batch_seconds), **tag}
+    append = partial(append_compacted, tx)
     tx.together(
-        *(partial(tx.append, name, rows.withColumns(labels), _BY_TICKER_AND_BATCH) for name, rows in feeds.items()),
-        *(partial(tx.append, name, rows.withColumns(tag)) for name, rows in others.items()),
+        *(partial(append, name, rows.withColumns(labels), _BY_TICKER_AND_BATCH) for name, rows in feeds.items()),
+        *(partial(append, name, rows.withColumns(tag)) for name, rows in others.items()),
     )
 
 
@@ -151,25 +157,33 @@ def throttled_collect(
     """
     screened = materialize(screen(messages, thresholds))
     clocks = all_well_formed(screened).groupBy("ticker").agg(F.min("ts_p").alias("clock_start"))
-    depth = well_formed(screened, "depth").withColumn("n_levels", ladder_size())
-    due = throttle(depth.select("ticker", "ts_p").distinct(), clocks, throttle_seconds)
-    candidates = depth.join(due, due.columns, "left_semi").select("seq", "ticker", "ts_p", "lastupdateid", "n_levels")
-
     store = TableStore(messages.sparkSession, output)
     with store.export() as tx:
-        kept = tx.replace(KEPT_DEPTH, tables.first_deliveries(candidates, ("ticker", "ts_p"))).read()
-        contents = {
-            **feed_tables(screened, thresholds),
-            "depth": tables.depth_levels(screened.join(kept, "seq", "left_semi")),
-            REJECTS: rejected(screened),
-        }
-        labels = {"receipt_date": F.to_date("ts_p"), "p_db_ver": F.lit(version)}
-        tx.together(
-            *(partial(tx.replace, name, rows.withColumns(labels), _BY_RECEIPT_DATE) for name, rows in contents.items())
-        )
+        tx.clear(*store.tables)
+        kept = tx.append(KEPT_DEPTH, due_depth(well_formed(screened, "depth"), clocks, throttle_seconds)).read()
+        contents = throttled_tables(screened, kept, thresholds, version)
+        tx.together(*(partial(tx.append, name, rows, BY_RECEIPT_DATE) for name, rows in contents.items()))
     return store
 
 
+def due_depth(depth: DataFrame, clocks: DataFrame, throttle_seconds: int) -> DataFrame:
+    """The depth messages that the throttle keeps. None may be older than its ticker's ``clock_start``."""
+    due = throttle(depth.select("ticker", "ts_p").distinct(), clocks, throttle_seconds)
+    sized = depth.select("seq", "ticker", "ts_p", "lastupdateid", ladder_size().alias("n_levels"))
+    return tables.first_deliveries(sized.join(due, due.columns, "left_semi").select(sized.columns), ("ticker", "ts_p"))
+
+
+def throttled_tables(screened: DataFrame, kept: DataFrame, thresholds: DataFrame, version: str) -> dict[str, DataFrame]:
+    """The labelled feed tables and rejects of the throttling collector, given the depth messages that it keeps."""
+    contents = {
+        **feed_tables(screened, thresholds),
+        "depth": tables.depth_levels(screened.join(kept, "seq", "left_semi")),
+        REJECTS: rejected(screened),
+    }
+    labels = {"receipt_date": F.to_date("ts_p"), "p_db_ver": F.lit(version)}
+    return {name: rows.withColumns(labels) for name, rows in contents.items()}
+
+
 @scratch_scope()
 def collect_count_batches(
     messages: DataFrame, responses: DataFrame, funding: DataFrame, output: str, batch_size: int = 120
@@ -178,36 +192,54 @@ def collect_count_batches(
 
     Full batches are flattened into one table per feed. An incomplete last batch is only listed in ``BATCHES``.
     """
+    feeds = counted_feeds(messages, responses, funding)
+    counted = accumulate(materialize(stack_feeds(feeds)), by_id(["ticker", "feed"], "seq"), batch_no=row_number())
+    numbered = materialize(counted.withColumn("batch_no", F.expr(f"(batch_no - 1) DIV {batch_size:d}")))
+    store = TableStore(messages.sparkSession, output)
+    with store.export() as tx:
+        tx.clear(*store.tables)
+        held_back = tx.append(BATCHES, batch_summary(numbered, batch_size)).read().where(~F.col("written"))
+        full = numbered.join(held_back, ["ticker", "feed", "batch_no"], "left_anti")
+        tx.together(*(partial(tx.append, feed, flattened(full, feed, rows.columns)) for feed, rows in feeds.items()))
+    return store
+
+
+def counted_feeds(messages: DataFrame, responses: DataFrame, funding: DataFrame) -> dict[str, DataFrame]:
+    """The usable messages of the feeds that are batched by count, each with its arrival number as ``seq``."""
     pushed = book_responses.books(book_responses.of_endpoint(responses, book_responses.PUSHED))
-    feeds = {
+    return {
         "depth": well_formed(messages, "depth").drop("follows_id"),
         book_responses.PUSHED: pushed.withColumnRenamed("response_id", "seq").drop("endpoint"),
         "funding": funding_rates(funding),
     }
-    usable = materialize(stack(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items()))
-    counted = accumulate(usable, by_id(["ticker", "feed"], "seq"), batch_no=row_number())
-    numbered = materialize(counted.withColumn("batch_no", F.expr(f"(batch_no - 1) DIV {batch_size:d}")))
 
-    batch = ["ticker", "feed", "batch_no"]
-    summary = numbered.groupBy(batch).agg(
+
+def stack_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+    """The messages of several feeds as one table, with their ``feed``."""
+    return stack(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
+
+
+def counted_rows() -> Column:
+    """The number of rows that one of the `counted_feeds`' messages is stored as."""
+    return F.when(F.col("feed") == "funding", 1).otherwise(ladder_size())
+
+
+def batch_summary(numbered: DataFrame, batch_size: int) -> DataFrame:
+    """One row per ticker, feed and ``batch_no`` of some counted messages."""
+    return numbered.groupBy("ticker", "feed", "batch_no").agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
         F.max_by("ts_p", "seq").alias("last_ts_p"),
         F.count("*").alias("n_messages"),
-        F.sum(F.when(F.col("feed") == "funding", 1).otherwise(ladder_size())).alias("n_rows"),
+        F.sum(counted_rows()).alias("n_rows"),
         (F.count("*") == batch_size).alias("written"),
     )
-    store = TableStore(messages.sparkSession, output)
-    with store.export() as tx:
-        held_back = tx.replace(BATCHES, summary).read().where(~F.col("written"))
-        full = numbered.join(held_back, batch, "left_anti")
 
-        def export(feed: str) -> None:
-            rows = full.where(F.col("feed") == feed).select("feed", "batch_no", *feeds[feed].columns)
-            tx.replace(feed, ladder_entries(rows) if "bids" in rows.columns else rows)
 
-        tx.together(*(partial(export, feed) for feed in feeds))
-    return store
+def flattened(numbered: DataFrame, feed: str, columns: list[str]) -> DataFrame:
+    """The rows that are stored for the counted messages of one feed, which has these columns."""
+    rows = numbered.where(F.col("feed") == feed).select("feed", "batch_no", *columns)
+    return ladder_entries(rows) if "bids" in columns else rows
 
 
 def _split(arrived: DataFrame) -> tuple[DataFrame, DataFrame]:

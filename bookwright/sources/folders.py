@@ -39,6 +39,11 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._fs.exists(self._child(name))
 
+    def size(self) -> tuple[int, int]:
+        """The number of bytes and of files, at any depth."""
+        summary = self._fs.getContentSummary(self._root)
+        return summary.getLength(), summary.getFileCount()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._child(name))
@@ -79,15 +84,27 @@ class Folder:
         return status.getPath().toString().removeprefix(f"{self.path}/")
 
 
-class TemporaryFolder(Folder):
-    """A folder that this object creates under a new, random name. It is removed when the application ends."""
+class OwnFolder(Folder):
+    """A folder under a random name that this object has chosen, so that it holds nothing of anyone else."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex[-16:]}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._root, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An `OwnFolder` that is created at once, and removed when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, f"{prefix}-")
         self.create()
         self._fs.deleteOnExit(self._root)
 
     def discard(self) -> None:
         """Remove the folder now."""
-        self._fs.delete(self._root, True)
+        super().discard()
         self._fs.cancelDeleteOnExit(self._root)

@@ -1,7 +1,4 @@
-"""Working space in the cluster's shared checkpoint folder, which outlives any executor.
-
-These randomly named folders are the only thing that the library ever removes.
-"""
+"""Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
 from collections.abc import Iterator
@@ -41,13 +38,14 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str, session: SparkSession | None = None) -> DataFrame:
     """Compute rows now and read them back from shared storage, for results that are used more than once.
 
     Compared with a checkpoint, Parquet keeps column pruning and gives later joins a true size to plan with. Filters
-    on the ``partition_by`` columns, which come back last, read only their own files.
+    on the ``partition_by`` columns, which come back last, read only their own files. The rows are read back in their
+    own ``session`` unless another is given.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))

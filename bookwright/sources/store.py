@@ -2,14 +2,14 @@
 
 Plain Parquet has no transactions: an overwrite that fails leaves half a table, and a book can be written
 without its history. Here every write goes to a new folder, ``<table>/commit=<id>/``, and becomes visible when a
-small JSON file in ``_commits/`` lists it. Nothing is overwritten or deleted, so a failed run leaves the tables
-as they were and running readers are never disturbed. A store has one writer at a time.
+small JSON file in ``_commits/`` lists it. Nothing is overwritten, so a failed run leaves the tables as they were
+and running readers are not disturbed. A store has one writer at a time.
 """
 
 import json
 import re
-import uuid
-from collections.abc import Callable, Container, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bookwright.session import PARQUET_CODEC, run_together
-from bookwright.sources.folders import Folder, escape_glob
+from bookwright.sources.folders import Folder, OwnFolder, escape_glob
 
 T = TypeVar("T")
 
 _REPLACED = "_replaced"
 # Goes up whenever a job changes how it lays out its tables, so that no run misreads what an older one has stored.
-_FORMAT = 2
+_FORMAT = 3
+# Bloom filters are sized by the values that a row group really has, and a hit costs only a short page.
+_SEARCHABLE = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.page.row.count.limit": 5000}
 
 
 @dataclass(frozen=True)
@@ -34,27 +36,43 @@ class Layout:
     """The columns that name a table's folders, and those by which the rows of each file are sorted.
 
     Rebalancing before the write gives a small partition one file and spreads a large one over many tasks. Rows
-    that also agree on ``spread_by`` are kept together as far as their number allows.
+    that also agree on ``spread_by`` are kept together as far as their number allows. The columns in ``bloom_filters``
+    get Parquet Bloom filters, by which a search for single values skips the row groups that lack them.
     """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     spread_by: Sequence[str] = ()
-    rebalance: bool = True
+    bloom_filters: Sequence[str] = ()
+
+    @property
+    def grouping(self) -> tuple[str, ...]:
+        """The columns by which rows are rebalanced."""
+        return (*self.partition_by, *self.spread_by)
+
+    @property
+    def parquet_options(self) -> dict[str, object]:
+        """The options of the writer."""
+        filters = {f"parquet.bloom.filter.enabled#{column}": True for column in self.bloom_filters}
+        return filters | _SEARCHABLE if filters else {}
 
 
 FLAT = Layout()
 
 
 class TableStore:
-    """The tables under one root folder, as of the last commit that this object has seen."""
+    """The tables under one root folder, as of the last commit that this object has seen.
+
+    ``own_folders`` is where compaction remembers, per table, what this object wrote and when each was last in use.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.own_folders: dict[str, dict[OwnFolder, float]] = defaultdict(dict)
         self._commits = Folder(spark, f"{root}/_commits")
         name = self._commits.last_match("*.json")
-        blank = {"format": _FORMAT, "number": 0, "tables": {}, "batches": {}}
+        blank = {"format": _FORMAT, "number": 0, "tables": {}, "batches": {}, "notes": {}}
         self._state = json.loads(self._commits.read_text(name)) if name else blank
         if self._state.get("format") != _FORMAT:
             raise ValueError(f"The tables in {self.folder.path} have another version's layout; load into a new target")
@@ -67,6 +85,16 @@ class TableStore:
         if newest > self._state["number"]:
             self._state = json.loads(self._commits.read_text(_commit_file(newest)))
 
+    @property
+    def number(self) -> int:
+        """The number of the last commit; zero before the first."""
+        return self._state["number"]
+
+    @property
+    def notes(self) -> Mapping[str, object]:
+        """The small JSON values that jobs have committed along with their tables."""
+        return self._state["notes"]
+
     @property
     def tables(self) -> list[str]:
         """The names of the tables."""
@@ -114,20 +142,19 @@ class TableStore:
         with self.transaction() as tx:
             yield tx
         for name in self._unused():
-            self.folder.rename(name, f"{_REPLACED}/{name}")
+            table, *below = name.split("/")
+            self.folder.rename(name, f"{_REPLACED}/{table}/{'.'.join(below)}")
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes that still lie beside the current ones."""
         return [f"{self.folder.path}/{name}" for name in self._unused()]
 
     def _unused(self) -> list[str]:
-        used = {
-            f"{table}/{name.partition('/')[0]}"
-            for table, entry in self._state["tables"].items()
-            for name in entry["folders"]
-        }
-        own = (name for name in self.folder.matches("*/commit=*") if re.search(r"/commit=\d+_[0-9a-f]{12}$", name))
-        return [name for name in own if name not in used]
+        used = [(table, *name.split("/")) for table in self.tables for name in self._entry(table)["folders"]]
+        writes, partitions = ({"/".join(parts[:depth]) for parts in used} for depth in (2, 3))
+        own = (name for name in self.folder.matches("*/commit=*") if re.search(r"/commit=\d+_[0-9a-f]{16}$", name))
+        in_parts = (name for write in sorted(writes - partitions) for name in self.folder.matches(f"{write}/*=*"))
+        return [name for name in (*own, *in_parts) if name not in writes and name not in partitions]
 
     def _entry(self, table: str) -> dict:
         if not self.has(table):
@@ -146,11 +173,22 @@ class Transaction:
         self.number: int = pending["number"]
         self._tables = pending["tables"]
         self._batches = pending["batches"]
+        self.notes: dict[str, object] = pending["notes"]
+
+    def folders(self, table: str) -> list[str]:
+        """The names of the folders that the table will have."""
+        return self._tables[table]["folders"] if table in self._tables else []
+
+    def take_folders(self, table: str, names: Sequence[str]) -> DataFrame:
+        """Take some of a table's folders out of it, and return their rows."""
+        entry = self._tables[table]
+        self._tables[table] = {**entry, "folders": [name for name in entry["folders"] if name not in names]}
+        return _scan(self.store.spark, f"{self.store.folder.path}/{table}", {**entry, "folders": names})
 
     def append(self, table: str, rows: DataFrame, layout: Layout = FLAT) -> "Written":
         """Add rows to a table."""
         written = self._write(table, rows, layout)
-        self._tables[table] = {**written.entry, "folders": self._folders(table) + written.entry["folders"]}
+        self._tables[table] = {**written.entry, "folders": self.folders(table) + written.entry["folders"]}
         return written
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = FLAT) -> "Written":
@@ -172,15 +210,14 @@ class Transaction:
             return tuple(name.split("/")[1:][:depth])
 
         replaced = {partition(name) for name in fresh}
-        kept = [name for name in self._folders(table) if partition(name) not in replaced]
+        kept = [name for name in self.folders(table) if partition(name) not in replaced]
         self._tables[table] = {**written.entry, "folders": kept + fresh}
         return written
 
     def replace_files(self, export: str) -> str:
         """A new folder for files of any format; the commit makes it the export's only location."""
-        name = self._new_name()
-        self._tables[export] = {"folders": [name]}
-        folder = Folder(self.store.spark, f"{self.store.folder.path}/{export}/{name}")
+        folder = self._new_folder(export)
+        self._tables[export] = {"folders": [folder.name]}
         folder.create()
         return folder.path
 
@@ -205,20 +242,18 @@ class Transaction:
         return run_together(self.store.spark, *writes)
 
     def _write(self, table: str, rows: DataFrame, layout: Layout) -> "Written":
-        table_path, name = f"{self.store.folder.path}/{table}", self._new_name()
-        if layout.partition_by and layout.rebalance:
-            rows = rows.hint("rebalance", *layout.partition_by, *layout.spread_by)
+        folder = self._new_folder(table)
+        if layout.grouping:
+            rows = rows.hint("rebalance", *layout.grouping)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        rows.write.partitionBy(*layout.partition_by).parquet(f"{table_path}/{name}", compression=PARQUET_CODEC)
-        entry = {"schema": rows.schema.jsonValue(), "partition_by": list(layout.partition_by), "folders": [name]}
-        return Written(self.store.spark, table_path, entry)
-
-    def _folders(self, table: str) -> list[str]:
-        return self._tables[table]["folders"] if table in self._tables else []
+        writer = rows.write.options(**layout.parquet_options).partitionBy(*layout.partition_by)
+        writer.parquet(folder.path, compression=PARQUET_CODEC)
+        entry = {"schema": rows.schema.jsonValue(), "partition_by": list(layout.partition_by), "folders": [folder.name]}
+        return Written(self.store.spark, f"{self.store.folder.path}/{table}", entry, folder)
 
-    def _new_name(self) -> str:
-        return f"commit={self.number}_{uuid.uuid4().hex[:12]}"
+    def _new_folder(self, table: str) -> OwnFolder:
+        return OwnFolder(self.store.spark, f"{self.store.folder.path}/{table}", f"commit={self.number}_")
 
 
 @dataclass(frozen=True)
@@ -228,6 +263,7 @@ class Written:
     spark: SparkSession
     table_path: str
     entry: dict
+    folder: OwnFolder
 
     def read(self) -> DataFrame:
         """The rows of this write alone."""

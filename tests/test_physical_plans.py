@@ -52,6 +52,11 @@ def test_ordered_scans_parse_each_feed_once_and_pair_no_rows(spark, small_dir, m
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan)
 
 
+def test_counting_batches_parses_each_input_once_and_shuffles_once(spark, small_dir):
+    plan = final_plan(PLANS["batch_feed_counts"](spark, small_dir))
+    assert (plan.count("from_json("), plan.count("Exchange hashpartitioning")) == (2, 1)
+
+
 def test_the_history_is_one_shuffle_and_one_sort_of_the_updates(spark, small_dir):
     plan = final_plan(PLANS["scd2_history"](spark, small_dir))
     # The branch that reduces the snapshots to a seed is the one drawn with colons.

@@ -1,4 +1,4 @@
-"""Stored tables change together or not at all, and nothing is ever deleted."""
+"""Stored tables change together or not at all, and replaced data stays readable."""
 
 import re
 from pathlib import Path
