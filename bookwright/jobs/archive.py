@@ -2,44 +2,56 @@
 
 Of the copies of a message, the first to arrive is kept with all its rows, even if the others differ from it or were
 received on another day. The collector's tables are only read.
+
+A run reads only the folders that the collector has written since the last one. A journal of the archived messages
+tells which of those are copies, and only the days that gain or lose a message are rewritten.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.feeds.layouts import FEEDS
-from bookwright.jobs.collect import ORDER_BOOK
+from bookwright.jobs.collect import BY_RECEIPT_DATE, ORDER_BOOK
 from bookwright.operators.frames import first_per_key, stack
+from bookwright.sources.journal import Journal
 from bookwright.sources.scratch import materialize, scratch_scope
-from bookwright.sources.store import Layout, TableStore
+from bookwright.sources.store import TableStore, Transaction
 
-_TABLES = (*FEEDS, ORDER_BOOK)
-_BY_DAY = Layout(("receipt_date",), sort_by=("ticker", "ts_p"), spread_by=("ticker",))
+ARCHIVED = "archived_messages"
 
-# These feeds have a row per level, and their messages are told apart by update id.
-_LADDER_FEEDS = ("depth", ORDER_BOOK)
-# The other feeds have a row per message. Those without an id are told apart by all that is not about their delivery.
-_MESSAGE_IDS = {"trade": "trade_id", "aggTrade": "aggr_trade_id"}
+_TABLES = (*FEEDS, ORDER_BOOK)
+_MESSAGE = ["feed", "ticker", "position", "content"]
+
+# The integer that rises along each feed. Where it is no id, all columns but those of the delivery tell messages apart.
+_POSITIONS = {
+    "depth": "lastupdateid",
+    "trade": "trade_id",
+    "aggTrade": "aggr_trade_id",
+    "kline": "unix_millis(ts_open)",
+    "forceOrder": "lastupdateid",
+    ORDER_BOOK: "lastupdateid",
+}
+_FEEDS_WITHOUT_IDS = ("kline", "forceOrder")
 _DELIVERY_COLUMNS = ("seq", "ts_p", "batch_start", "p_db_ver")
 
 
 @scratch_scope()
 def archive_feeds(collected: TableStore, target: str) -> TableStore:
-    """Archive all that a collector has stored. The feeds are committed together, and a rerun replaces them."""
-    archive = TableStore(collected.spark, target)
+    """Add what a collector has stored since the last run. The feeds are committed together."""
+    archive, progress = TableStore(collected.spark, target), f"archived commits of {collected.folder.path}"
     if archive.folder.path == collected.folder.path:
         raise ValueError("The archive needs a target of its own, or it would replace the collector's tables")
-
     with archive.export() as tx:
-
-        def write(feed: str) -> None:
-            rows = _first_copies(collected.read(feed), feed)
-            tx.replace(feed, rows.withColumn("receipt_date", F.to_date("ts_p")), _BY_DAY)
-
-        if feeds := list(filter(collected.has, _TABLES)):
-            tx.together(*(partial(write, feed) for feed in feeds))
+        unread = range(tx.notes.get(progress, 0) + 1, collected.number + 1)
+        tx.notes[progress] = collected.number
+        if fresh := {feed: collected.read_commits(feed, unread) for feed in _TABLES if unread and collected.has(feed)}:
+            added, dropped = _choose_copies(tx, stack(_copies(rows, feed) for feed, rows in fresh.items()))
+            changes = stack([added, dropped.where("is_archived")])
+            if days := dict(changes.groupBy("feed").agg(F.collect_set("receipt_date")).collect()):
+                tx.together(*(partial(_rewrite_days, tx, feed, days[feed], fresh[feed], dropped) for feed in days))
     return archive
 
 
@@ -60,20 +72,43 @@ def daily_counts(collected: TableStore, archive: TableStore) -> DataFrame:
     )
 
 
-def _first_copies(rows: DataFrame, feed: str) -> DataFrame:
-    if feed in _LADDER_FEEDS:
-        return _first_ladders(rows, _arrival_number(feed))
-    content = [name for name in rows.columns if name not in _DELIVERY_COLUMNS]
-    return first_per_key(rows, ["ticker", _MESSAGE_IDS[feed]] if feed in _MESSAGE_IDS else content, ["seq"])
+def _copies(rows: DataFrame, feed: str) -> DataFrame:
+    """One row per delivery of a message. The journal looks positions up by ticker, so that names the feed too."""
+    content = F.struct(*(name for name in rows.columns if name not in _DELIVERY_COLUMNS))
+    return rows.select(
+        F.lit(feed).alias("feed"),
+        F.concat(F.lit(f"{feed} "), "ticker").alias("ticker"),
+        F.expr(_POSITIONS[feed]).alias("position"),
+        (F.sha2(F.to_json(content), 256) if feed in _FEEDS_WITHOUT_IDS else F.lit("")).alias("content"),
+        F.col(_arrival_number(feed)).alias("seq"),
+        F.to_date("ts_p").alias("receipt_date"),
+    ).distinct()
+
+
+def _choose_copies(tx: Transaction, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The offered copies that enter the archive; and those that do not, with the archived ones that they beat."""
+    journal, offered = Journal(tx, ARCHIVED, "position"), materialize(offered)
+    known = journal.near(offered, "position").join(offered.select(_MESSAGE).distinct(), _MESSAGE, "left_semi")
+    archived = first_per_key(known.select(offered.columns), _MESSAGE, ["seq"])
+    rivals = stack([offered.withColumn("is_archived", F.lit(False)), archived.withColumn("is_archived", F.lit(True))])
+    firsts = materialize(first_per_key(rivals, _MESSAGE, ["seq", ~F.col("is_archived")]))
+    return tx.together(
+        partial(journal.append, firsts.where("NOT is_archived").drop("is_archived")),
+        partial(materialize, rivals.join(firsts, ["feed", "seq", "is_archived"], "left_anti").drop(*_MESSAGE[1:])),
+    )
 
 
-def _first_ladders(rows: DataFrame, arrival: str) -> DataFrame:
-    """Only the ids that came more than once are joined. While they are few, Spark does so without a shuffle."""
-    message = ["ticker", "lastupdateid"]
-    arrivals = rows.groupBy(message).agg(F.min(arrival).alias("first_copy"), F.max(arrival).alias("last_copy"))
-    repeated = materialize(arrivals.where("first_copy < last_copy").drop("last_copy"))
-    is_first = F.isnull("first_copy") | (F.col(arrival) == F.col("first_copy"))
-    return rows.join(repeated, message, "left").where(is_first).select(rows.columns)
+def _rewrite_days(tx: Transaction, feed: str, days: list[date], fresh: DataFrame, dropped: DataFrame) -> None:
+    """Only the dropped copies are joined. While they are few, Spark does so without a shuffle."""
+    rows = [fresh.withColumns({"receipt_date": F.to_date("ts_p"), "is_archived": F.lit(False)})]
+    if tx.store.has(feed):
+        rows.append(tx.store.read(feed).withColumn("is_archived", F.lit(True)))
+    unwanted = dropped.where(F.col("feed") == feed).select(F.col("seq").alias(_arrival_number(feed)), "is_archived")
+    kept = stack(rows).where(F.col("receipt_date").isin(days)).join(unwanted, unwanted.columns, "left_anti")
+    # A day can lose its last message to an earlier copy, and then has no rows that would replace it.
+    for day in days:
+        tx.clear_partition(feed, str(day))
+    tx.replace_partitions(feed, kept.select(*fresh.columns, "receipt_date"), BY_RECEIPT_DATE)
 
 
 def _deliveries(store: TableStore) -> DataFrame:
