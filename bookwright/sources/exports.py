@@ -1,29 +1,13 @@
 """Feather and CSV files for people who work outside the cluster."""
 
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
-from itertools import groupby
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.csv import CSVWriter
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bookwright.operators.frames import compute_once
-from bookwright.sources.feather import FileKind, decode_files, stored_rows
+from bookwright.sources.feather_source import ROWS_PER_FILE, feather_format
 from bookwright.sources.folders import Folder, escape_glob
-from bookwright.sources.tables import read_landed_folder
-
-# Keeps each file small enough to open on a laptop.
-ROWS_PER_FILE = 1_000_000
-
-_DRAFTS = "task bigint, draft string, final string"
 
 # Plain RFC 4180 text that loses neither blanks nor microseconds.
 _CSV_OPTIONS = {
@@ -38,10 +22,7 @@ _CSV_OPTIONS = {
 
 def write_feather(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a table into an empty folder as Feather files that each open on their own."""
-    task = F.spark_partition_id()
-    place_in_task = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), 33)
-    stem = F.concat_ws("-", F.lit("part"), task, F.floor(place_in_task / rows_per_file))
-    write_named_files(rows.withColumn("file_stem", stem), folder, ["feather"])
+    _save(rows, folder, rowsPerFile=rows_per_file)
 
 
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -52,24 +33,16 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
 def write_named_files(rows: DataFrame, folder: str, formats: Sequence[str]) -> None:
     """Write the rows of each ``file_stem`` as ``<file_stem>.<format>``, for the formats 'feather' and 'csv'.
 
-    A file's rows must be consecutive in one partition. Tasks write under hidden names, and a second stage renames
-    the files. A writer cannot do that itself: when its task dies, its input just seems to end, and it would
-    publish half a file. Only tasks that succeed get their names through the shuffle.
+    A file's rows must be consecutive in one partition.
     """
-    target = Folder(rows.sparkSession, folder)
-    target.create()
-    uri = target.uri.replace("s3a://", "s3://", 1)
-    drafts = rows.mapInArrow(lambda batches: _write_drafts(batches, uri, formats), _DRAFTS)
-    drafts.repartition("task").mapInArrow(lambda batches: _publish(batches, uri), _DRAFTS).count()
+    _save(rows, folder, nameColumn="file_stem", formats=",".join(formats))
 
 
 def read_feather(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read exported Feather files, with each row's ``source_file``. An unreadable file fails the read."""
-    columns = to_arrow_schema(schema)
-    kind = FileKind("export", "", {f.name.lower(): f.type for f in columns}, {f.name.lower(): f.name for f in columns})
-    decoded = decode_files(read_landed_folder(spark, folder), kind)
-    readable = F.assert_true(F.isnull("problem"), F.concat_ws(": ", "source_file", "problem")).isNull()
-    return stored_rows(compute_once(decoded.where(readable), "row_no"), kind).drop("row_no")
+    """Read some columns of exported Feather files, with each row's ``source_file``. A damaged file fails the read."""
+    columns = StructType([*StructType.fromDDL("source_file string"), *schema]).toNullable()
+    with feather_format(spark) as feather:
+        return spark.read.format(feather).schema(columns).load(Folder(spark, folder).uri)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -80,44 +53,8 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return reader.csv(escape_glob(folder)).select(F.col("_metadata.file_name").alias("source_file"), *schema.names)
 
 
-def _write_drafts(batches: Iterator[pa.RecordBatch], uri: str, formats: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = FileSystem.from_uri(uri)
-    for stem, runs in groupby(_runs(batches), key=lambda run: run[0]):
-        drafts = {ending: f"{folder}/.{uuid.uuid4().hex}.draft" for ending in formats}
-        with ExitStack() as opened:
-            sinks = {end: opened.enter_context(filesystem.open_output_stream(path)) for end, path in drafts.items()}
-            writers = []
-            for _, rows in runs:
-                writers = writers or [opened.enter_context(_writer(end, sink, rows)) for end, sink in sinks.items()]
-                for writer in writers:
-                    writer.write_batch(rows)
-        task = TaskContext.get().partitionId()
-        yield pa.RecordBatch.from_pylist(
-            [{"task": task, "draft": path, "final": f"{folder}/{stem}.{ending}"} for ending, path in drafts.items()]
-        )
-
-
-def _publish(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    filesystem, _ = FileSystem.from_uri(uri)
-    for batch in batches:
-        for names in batch.to_pylist():
-            draft, final = filesystem.get_file_info([names["draft"], names["final"]])
-            # An earlier attempt of this task may have renamed the draft already.
-            if draft.is_file or not final.is_file:
-                filesystem.move(draft.path, final.path)
-        yield batch
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut batches wherever ``file_stem`` changes."""
-    for batch in batches:
-        runs, rows, start = pc.run_end_encode(batch["file_stem"]), batch.drop_columns("file_stem"), 0
-        for stem, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            yield stem, rows[start:end]
-            start = end
-
-
-def _writer(ending: str, sink: pa.NativeFile, like: pa.RecordBatch) -> CSVWriter | pa.ipc.RecordBatchFileWriter:
-    if ending == "csv":
-        return CSVWriter(sink, like.schema)
-    return pa.ipc.new_file(sink, like.schema, options=pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False))
+def _save(rows: DataFrame, folder: str, **options: object) -> None:
+    target = Folder(rows.sparkSession, folder)
+    target.create()
+    with feather_format(rows.sparkSession) as feather:
+        rows.write.format(feather).mode("append").save(target.uri, **options)

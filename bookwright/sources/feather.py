@@ -1,75 +1,125 @@
-"""Decode Feather files inside tasks. Spark has no reader for them, so it hands their bytes to Arrow."""
+"""The Feather files that loaders and collectors exchange: their names, their columns, and their rows as a table."""
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote_plus
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bookwright.functions.checks import any_of
+from bookwright.operators.frames import stack
+from bookwright.sources.feather_parts import PART_COLUMNS, PROVENANCE, FileKind, FilePart, decode_parts
+from bookwright.sources.feather_source import SPLIT_BYTES, feather_format, kinds_option
+from bookwright.sources.folders import Folder
+from bookwright.sources.scratch import materialize, scratch_folder
+
+SPLIT_BYTES_SETTING = "spark.bookwright.featherSplitBytes"
+
+# The headers of the combined collector's files, by feed.
+_TEXT, _NUMBER, _ID = pa.string(), pa.float64(), pa.int64()
+_ENTRY = dict.fromkeys(("Ticker", "Side", "Price", "Quantity"), _TEXT)
+_TIMES = {"ts_p_est": _TEXT, "ts_e_est": _TEXT}
+_TRADE = _ENTRY | {"Val_USD": _NUMBER, "Aggr_Trade_ID": _ID} | _TIMES
+_CANDLE = {"Ticker": _TEXT} | dict.fromkeys(("Open", "Close", "High", "Low", "Volume"), _NUMBER)
+_FORCED = _ENTRY | {"Price": _NUMBER, "Quantity": _NUMBER, "LastUpdateId": _ID, "Val_USD": _NUMBER}
+FEED_HEADERS = {
+    "order_book": _ENTRY | {"LastUpdateId": _ID, "ts_p_est": _TEXT},
+    "depth": _ENTRY | {"LastUpdateId": _ID} | _TIMES,
+    "trade": _TRADE,
+    "aggTrade": _TRADE,
+    "kline": _CANDLE | dict.fromkeys(("Interval", "ts_p_est", "ts_open_est", "ts_close_est"), _TEXT),
+    "forceOrder": _FORCED | dict.fromkeys(("o", "f", "ap", "X", "l", "z"), _TEXT) | _TIMES,
+}
 
-# Small files are passed back to Spark together, in batches of about this many rows.
-_BATCH_ROWS = 20_000
-
-_PROVENANCE = pa.schema(
-    {"source_file": pa.string(), "row_no": pa.int64(), "file_kind": pa.string(), "problem": pa.string()}
+# The files of the snapshot downloader, of the update recorder and of the combined collector.
+_LEVEL = dict.fromkeys(("ticker", "side", "price", "quantity"), _TEXT) | {"lastupdateid": _ID}
+UPDATE_FILES = FileKind(
+    "update", "l2_", _LEVEL | {"timestamp": _TEXT, "timestampevent": _ID}, {"timestamp": "ts_p_text"}
 )
+SNAPSHOT_FILES = FileKind("snapshot", "l2s_", _LEVEL | {"timestamp": pa.timestamp("us")}, {"timestamp": "ts_p"})
+_RENAMED = {
+    "kline": {name: f"{name}_px" for name in ("open", "close", "high", "low")} | {"interval": "bar_interval"},
+    "forceOrder": {
+        "price": "order_px",
+        "quantity": "order_qty",
+        "o": "order_type",
+        "f": "time_in_force",
+        "ap": "avg_price",
+        "x": "order_status",
+        "l": "last_filled",
+        "z": "filled",
+    },
+}
+FEED_FILES = {
+    feed: FileKind(feed, f"{feed}_", {name.lower(): kind for name, kind in headers.items()}, _RENAMED.get(feed, {}))
+    for feed, headers in FEED_HEADERS.items()
+}
+COLLECTOR_FILES = FEED_FILES["depth"]
+
+
+def name_tag(version: str) -> str:
+    """A version tag as it stands in a file's name, where underscores separate the fields."""
+    return quote_plus(version).replace("_", "-")
 
 
-@dataclass(frozen=True)
-class FileKind:
-    """Files named ``<prefix>*.feather`` and the columns that they must have, in lower case.
+def is_named_after(ticker: str) -> Column:
+    """Whether the whole ``file_name`` has the form of this ticker's, so that ``BTC`` does not match ``BTC_USD``.
 
-    A column keeps its name unless ``renamed`` gives it another.
+    The loaders' files have the ticker as it is, a tag without underscores and a minute. The collector's have it in
+    lower case and the minute first. A name may end before its minute, and anything may follow that.
     """
+    exact, lower = ("|".join(map(re.escape, (one, quote_plus(one)))) for one in (ticker, ticker.lower()))
+    tag, minute = "_[^_]*", "_[0-9]{8}_[0-9]{4}.*"
+    of_loaders = f"l2s?_(?:{exact})(?:{tag})?(?:{minute})?"
+    of_collector = f"(?:{'|'.join(FEED_FILES)})_(?:{lower})(?:{minute}|{tag})?"
+    return F.col("file_name").rlike(rf"\A(?:{of_loaders}|{of_collector})\.feather\z")
 
-    name: str
-    prefix: str
-    columns: Mapping[str, pa.DataType]
-    renamed: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def schema(self) -> pa.Schema:
-        """The columns under the names that they are read as."""
-        return pa.schema({self.renamed.get(name, name): kind for name, kind in self.columns.items()})
+def is_of_kind(*kinds: FileKind) -> Column:
+    """Whether ``file_name`` is that of one of the kinds."""
+    name = F.col("file_name")
+    return name.endswith(".feather") & any_of(name.startswith(kind.prefix) for kind in kinds)
 
 
-# The files of the snapshot downloader, of the update recorder and of the combined collector.
-_LEVEL = dict.fromkeys(("ticker", "side", "price", "quantity"), pa.string()) | {"lastupdateid": pa.int64()}
-UPDATE_FILES = FileKind(
-    "update", "l2_", _LEVEL | {"timestamp": pa.string(), "timestampevent": pa.int64()}, {"timestamp": "ts_p_text"}
-)
-SNAPSHOT_FILES = FileKind("snapshot", "l2s_", _LEVEL | {"timestamp": pa.timestamp("us")}, {"timestamp": "ts_p"})
-COLLECTOR_FILES = FileKind("depth", "depth_", _LEVEL | {"ts_p_est": pa.string(), "ts_e_est": pa.string()})
+def decode_files(files: DataFrame, *kinds: FileKind) -> DataFrame:
+    """Decode the files of the given kinds, and ignore the others. They have ``file_bytes``, or are from `list_files`.
 
+    There is a row for each stored row, and one more without a ``row_no`` for each file, which has a ``problem``
+    if the file could not be read. `stored_rows` and `file_outcomes` tell the two apart. A listed file is read now, by
+    several tasks if it is large. It gives no row at all if any of them finds it damaged.
+    """
+    schema = pa.unify_schemas([PROVENANCE, *(kind.schema for kind in kinds)])
+    wanted = files.where(is_of_kind(*kinds))
+    if "file_bytes" not in files.columns:
+        return _whole_files(materialize(scan_parts(wanted, kinds))).select(schema.names)
 
-def name_spellings(ticker: str) -> list[str]:
-    """The ways in which a ticker is written in the names of its files."""
-    return sorted({quote_plus(ticker), quote_plus(ticker.lower())})
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contents = (pair for batch in batches for pair in zip(batch["file_name"].to_pylist(), batch["file_bytes"]))
+        parts = (FilePart(name, lambda data=data: pa.BufferReader(data.as_buffer() or b"")) for name, data in contents)
+        return decode_parts(parts, kinds, schema)
 
+    return wanted.select("file_name", "file_bytes").mapInArrow(decode, from_arrow_schema(schema, True))
 
-def is_named_after(ticker: str) -> Column:
-    """Whether the prefix of ``file_name`` is followed by this ticker."""
-    return F.col("file_name").rlike(f"^[^_]*_({'|'.join(map(re.escape, name_spellings(ticker)))})[_.]")
 
+def decode_once(files: DataFrame, *kinds: FileKind) -> DataFrame:
+    """`decode_files` from working space, for rows that are used several times."""
+    decoded = decode_files(files, *kinds)
+    return materialize(decoded) if "file_bytes" in files.columns else decoded
 
-def decode_files(files: DataFrame, *kinds: FileKind) -> DataFrame:
-    """Decode those of ``file_name`` and ``file_bytes`` that are of the given kinds, and ignore the others.
 
-    There is a row for each stored row, and one more without a ``row_no`` for each file, which has a ``problem``
-    if the file could not be read. `stored_rows` and `file_outcomes` tell the two apart.
-    """
-    schema = pa.unify_schemas([_PROVENANCE, *(kind.schema for kind in kinds)])
-    name = F.col("file_name")
-    wanted = files.where(name.endswith(".feather") & any_of(name.startswith(kind.prefix) for kind in kinds))
-    return wanted.select("file_name", "file_bytes").mapInArrow(
-        lambda batches: _decode(batches, kinds, schema), from_arrow_schema(schema, prefer_timestamp_ntz=True)
-    )
+def scan_parts(files: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
+    """The rows and the outcome of each part of some listed files."""
+    spark = files.sparkSession
+    listing = Folder(spark, scratch_folder(spark, "files"))
+    files.select("folder", "file_name", "n_bytes").write.mode("append").parquet(listing.path)
+    schema = from_arrow_schema(pa.unify_schemas([PROVENANCE, PART_COLUMNS, *(kind.schema for kind in kinds)]), True)
+    split_bytes = spark.conf.get(SPLIT_BYTES_SETTING, str(SPLIT_BYTES))
+    with feather_format(spark) as feather:
+        reader = spark.read.format(feather).schema(schema)
+        return reader.load(files=listing.uri, kinds=kinds_option(kinds), splitBytes=split_bytes)
 
 
 def stored_rows(decoded: DataFrame, kind: FileKind | None = None) -> DataFrame:
@@ -85,53 +135,15 @@ def file_outcomes(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnull("row_no")).select("source_file", "problem")
 
 
-def _decode(
-    batches: Iterator[pa.RecordBatch], kinds: Sequence[FileKind], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    def flush(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        merged = pa.concat_tables([schema.empty_table(), *tables], promote_options="default")
-        return merged.combine_chunks().to_batches(_BATCH_ROWS)
-
-    for batch in batches:
-        outcomes, pending, n_pending = [], [], 0
-        for file_name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-            kind = next(kind for kind in kinds if file_name.startswith(kind.prefix))
-            problem = None
-            try:
-                pending.append(_read_file(file_name, content.as_buffer() or b"", kind))
-                n_pending += len(pending[-1])
-            except (pa.ArrowException, OSError, ValueError) as error:
-                problem = str(error)
-            outcomes.append({"source_file": file_name, "file_kind": kind.name, "problem": problem})
-            if n_pending >= _BATCH_ROWS:
-                yield from flush(pending)
-                pending, n_pending = [], 0
-        yield from flush([*pending, pa.Table.from_pylist(outcomes, _PROVENANCE)])
-
-
-def _read_file(file_name: str, content: pa.Buffer | bytes, kind: FileKind) -> pa.Table:
-    stored = pa.ipc.open_file(content, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
-    by_name = {name.lower(): column for name, column in zip(stored.column_names, stored.columns)}
-    columns = {
-        "source_file": pa.repeat(file_name, len(stored)),
-        "row_no": pa.array(np.arange(len(stored), dtype=np.int64)),
-        "file_kind": pa.repeat(kind.name, len(stored)),
-    }
-    for name, declared in kind.columns.items():
-        if name not in by_name:
-            raise ValueError(f"Column {name} is missing")
-        by_name[name].validate(full=True)
-        columns[kind.renamed.get(name, name)] = _as_declared(by_name[name], name, declared)
-    return pa.table(columns)
-
-
-def _as_declared(column: pa.ChunkedArray, name: str, declared: pa.DataType) -> pa.ChunkedArray:
-    """Accept the encodings in which writers differ: 64-bit string offsets, and the unit of a timestamp."""
-    found = column.type
-    if found == declared:
-        return column
-    both_text = pa.types.is_large_string(found) and pa.types.is_string(declared)
-    both_times = pa.types.is_timestamp(found) and pa.types.is_timestamp(declared) and found.tz == declared.tz
-    if not (both_text or both_times):
-        raise ValueError(f"Column {name} is {found}, not {declared}")
-    return column.cast(declared, safe=False)
+def _whole_files(scanned: DataFrame) -> DataFrame:
+    """Number rows through their file, and drop those of damaged files. Only the parts of large files are joined."""
+    of_file, part = Window.partitionBy("source_file"), ["source_file", "file_part"]
+    first_row = F.sum("part_rows").over(of_file.orderBy("file_part")) - F.col("part_rows")
+    outcomes = scanned.where(F.isnull("row_no")).select(*part, "file_kind", "part_rows", "problem")
+    outcomes = materialize(outcomes.withColumns({"first_row": first_row, "problem": F.min("problem").over(of_file)}))
+    corrections = outcomes.where("part_rows > 0 AND (first_row > 0 OR problem IS NOT NULL)")
+    rows = stored_rows(scanned)
+    if not corrections.isEmpty():
+        rows = rows.join(materialize(corrections.select(*part, "first_row", "problem")), part, "left")
+        rows = rows.where(F.isnull("problem")).withColumn("row_no", F.col("row_no") + F.zeroifnull("first_row"))
+    return stack([rows, outcomes.where("file_part = 0")])

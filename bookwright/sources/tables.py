@@ -7,15 +7,13 @@ from pyspark.sql.streaming import DataStreamReader
 from bookwright.operators.frames import compute_once
 from bookwright.schemas import INPUT_TABLES
 from bookwright.session import configure
-from bookwright.sources.feather import name_spellings
-from bookwright.sources.folders import escape_glob
+from bookwright.sources.feather import is_named_after
+from bookwright.sources.files import list_files
+from bookwright.sources.folders import Folder, escape_glob
 
 # Keeps the batches of a stream that catches up on a large backlog small enough to retry.
 MAX_BATCH_BYTES = 64 * 2**30
 
-_FEATHER = "*.feather"
-_FILE_NAME = "substring_index(path, '/', -1)"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
@@ -34,29 +32,25 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
 
 
-def read_landed_folder(
-    spark: SparkSession, folder: str, ticker: str | None = None, skipping: DataFrame | None = None
-) -> DataFrame:
-    """The Feather files of a folder, or only those with a ticker in their name, shaped like ``landed_files``.
+def read_landed_folder(spark: SparkSession, folder: str, ticker: str | None = None) -> DataFrame:
+    """The Feather files of a folder, or only those named after a ticker, to be used in place of ``landed_files``.
 
-    Files that ``skipping`` names in ``source_file`` are not opened. A join would come too late for that, so the other
-    paths are fetched first; they are a part of the listing that Spark holds anyway.
+    This is only a listing. A job opens just the files that are left after its own filters and joins.
     """
-    pattern = _FEATHER if ticker is None else f"*_{{{','.join(name_spellings(ticker))}}}{{_*,}}.feather"
-    reader = configure(spark).read.format("binaryFile")
-    files = reader.load(escape_glob(folder), pathGlobFilter=pattern)
-    if skipping is not None:
-        pending = files.select("path").join(skipping, F.expr(f"{_FILE_NAME} = source_file"), "left_anti")
-        paths = [escape_glob(path) for (path,) in pending.collect()]
-        files = reader.load(paths) if paths else files.limit(0)
-    return _as_landed_files(files)
+    is_wanted = F.col("file_name").endswith(".feather") if ticker is None else is_named_after(ticker)
+    return list_files(configure(spark), folder).where(is_wanted)
 
 
 def stream_landed_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_landed_folder` as a stream. Writers should give a file its final name only when it is complete."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = _stream_reader(spark, files_per_batch).format("binaryFile").schema(schema)
-    return _as_landed_files(reader.load(escape_glob(folder), pathGlobFilter=_FEATHER))
+    return reader.load(escape_glob(folder), pathGlobFilter="*.feather").select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("n_bytes"),
+        F.lit(Folder(spark, folder).uri).alias("folder"),
+    )
 
 
 def read_message_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +74,6 @@ def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStre
     return configure(spark).readStream.options(maxFileAge="36500d", **limit)
 
 
-def _as_landed_files(files: DataFrame) -> DataFrame:
-    return files.selectExpr(f"{_FILE_NAME} AS file_name", "modificationTime AS modified_at", "content AS file_bytes")
-
-
 def _as_messages(lines: DataFrame) -> DataFrame:
     fields = "seq bigint, ticker string, ts_p string, payload string, unparsed string"
     line = F.from_json("value", fields, {"columnNameOfCorruptRecord": "unparsed"})
