@@ -14,7 +14,7 @@ from bookwright.functions.times import MINUTE, OPEN_END, eastern_text_with_zone,
 from bookwright.jobs import run_log
 from bookwright.operators.frames import for_ticker, stack
 from bookwright.sources.exports import read_csv, read_feather, write_csv, write_feather, write_named_files
-from bookwright.sources.feather import UPDATE_FILES, decode_files, stored_rows
+from bookwright.sources.feather import UPDATE_FILES, decode_files, name_tag, stored_rows
 from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import TableStore
 from bookwright.sources.tables import read_landed_folder
@@ -69,7 +69,7 @@ def export_snapshots(responses: DataFrame, output: str, version: str, ticker: st
     A file is named ``l2s_<ticker>_<version>_<minute>_<response id>``; the id keeps books of one minute apart.
     """
     store = TableStore(responses.sparkSession, output)
-    with run_log.logged_to(store.spark, output, version) as log, store.export() as tx:
+    with run_log.logged_transaction(store, version, as_export=True) as (tx, log):
         downloads = book_responses.of_endpoint(for_ticker(responses, ticker), book_responses.DOWNLOADED)
         decoded = materialize(book_responses.decode_responses(downloads))
         stem = _file_stem("l2s", version, "ts_p", F.col("response_id"))
@@ -139,4 +139,4 @@ def read_update_files(store: TableStore) -> DataFrame:
 
 def _file_stem(kind: str, version: str, time: Column | str, *more: Column) -> Column:
     minute = F.date_format(time, "yyyyMMdd_HHmm")
-    return F.url_encode(F.concat_ws("_", F.lit(kind), "ticker", F.lit(version), minute, *more))
+    return F.concat_ws("_", F.lit(kind), F.url_encode("ticker"), F.lit(name_tag(version)), minute, *more)

@@ -33,7 +33,7 @@ REJECTED_SNAPSHOTS, REJECTED_UPDATES = "rejected_snapshots", "rejected_updates"
 # The pairs of file and ticker that have been replayed, and the Feather files that need not even be opened again.
 LOADED_UPDATES, LOADED_FILES = "loaded_updates", "loaded_files"
 
-BOOK_LAYOUT = Layout(("ticker",), sort_by=("side", "px_00"))
+BOOK_LAYOUT = Layout(("ticker",), sort_by=("side", "px_00"), bloom_filters=("px_00",))
 
 _RECORDS_OF_A_REPLAY = (SEEDS, LOADED_UPDATES, REJECTED_UPDATES, history_table.OTHER_SOURCES)
 _FILE_OF_TICKER = ["source_file", "ticker"]
@@ -47,7 +47,7 @@ def load_snapshots(snapshots: DataFrame, target: str, version: str, ticker: str
     """
     snapshots = for_ticker(snapshots, ticker)
     store = TableStore(snapshots.sparkSession, target)
-    with run_log.logged_to(store.spark, target, version), store.transaction() as tx:
+    with run_log.logged_transaction(store, version) as (tx, _):
         seed = materialize(book_rows.seed_levels(snapshots))
         _forget(tx, seed, *_RECORDS_OF_A_REPLAY)
         _forget(tx, snapshots, REJECTED_SNAPSHOTS)
@@ -85,12 +85,16 @@ def load_updates(
     The log gets a line per update id and side. With ``log_by_file``, it gets `run_log.file_accounts` instead.
     """
     store = TableStore(updates.sparkSession, target)
-    with run_log.logged_to(store.spark, target, version) as log, store.transaction() as tx:
-        snapshots, updates = for_ticker(snapshots, ticker), for_ticker(updates, ticker)
-        log += _replay(tx, _plan_seeding(store, snapshots, updates.select(_FILE_OF_TICKER)), updates, log_by_file)
+    with run_log.logged_transaction(store, version) as (tx, log):
+        log += replay_into(tx, for_ticker(snapshots, ticker), for_ticker(updates, ticker), log_by_file)
     return store
 
 
+def replay_into(tx: Transaction, snapshots: DataFrame, updates: DataFrame, log_by_file: bool) -> list[DataFrame]:
+    """The work of `load_updates` as a part of a larger transaction. Returns the log entries that describe it."""
+    return _replay(tx, _plan_seeding(tx.store, snapshots, updates.select(_FILE_OF_TICKER)), updates, log_by_file)
+
+
 @scratch_scope()
 def load_day_by_day(snapshots: DataFrame, updates: DataFrame, target: str, version: str) -> TableStore:
     """Work off a backlog of update files in one run per day, oldest first, and log what each file did.
@@ -134,11 +138,11 @@ def load_files(
         files = files.where(feather.is_named_after(ticker))
     if reset:
         reset_store(store, ticker)
-    with run_log.logged_to(store.spark, target, version) as log, store.transaction() as tx:
+    with run_log.logged_transaction(store, version) as (tx, log):
         done = store.read(LOADED_FILES, if_missing="source_file string, only_ticker string")
         done = done.where(F.isnull("only_ticker") | (F.col("only_ticker") == F.lit(ticker)))
         is_listed = F.col("file_name") == F.col("source_file")
-        decoded = materialize(feather.decode_files(files.join(done, is_listed, "left_anti"), *kinds))
+        decoded = feather.decode_once(files.join(done, is_listed, "left_anti"), *kinds)
         outcomes = feather.file_outcomes(decoded)
         used = outcomes.where(F.isnull("problem"))
 
@@ -146,8 +150,7 @@ def load_files(
         seeding = _plan_seeding(store, snapshots, files.select(F.col("file_name").alias("source_file")))
         if seeding.restarted is not None:
             replayed = _loaded_updates(store).join(seeding.restarted, "ticker").join(done, "source_file", "left_semi")
-            again = feather.decode_files(files.join(replayed, is_listed, "left_semi"), *kinds)
-            decoded = stack([decoded, materialize(again)])
+            decoded = stack([decoded, feather.decode_once(files.join(replayed, is_listed, "left_semi"), *kinds)])
             used = without_matches(used, snapshots.join(seeding.refused, "ticker"), ["source_file"])
 
         log += _replay(tx, seeding, for_ticker(_update_rows(decoded, depth_files), ticker))
@@ -159,15 +162,20 @@ def load_files(
 def reset_store(store: TableStore, ticker: str | None = None) -> None:
     """Forget what the loaders have stored for one ticker or for all. No file is deleted, and the log stays."""
     with store.transaction() as tx:
-        if ticker is None:
-            tx.clear(*store.tables)
-            return
-        tickers = store.spark.range(1, numPartitions=1).select(F.lit(ticker).alias("ticker"))
-        _forget(tx, tickers, *_RECORDS_OF_A_REPLAY, REJECTED_SNAPSHOTS)
-        history_table.forget_closed(tx, tickers)
-        tx.clear(LOADED_FILES)
-        for table in (BOOK, history_table.OPEN):
-            tx.clear_partition(table, ticker)
+        forget_loads(tx, ticker)
+
+
+def forget_loads(tx: Transaction, ticker: str | None) -> None:
+    """The work of `reset_store` as a part of a larger transaction."""
+    if ticker is None:
+        tx.clear(*tx.store.tables)
+        return
+    tickers = tx.store.spark.range(1, numPartitions=1).select(F.lit(ticker).alias("ticker"))
+    _forget(tx, tickers, *_RECORDS_OF_A_REPLAY, REJECTED_SNAPSHOTS)
+    history_table.forget_closed(tx, tickers)
+    tx.clear(LOADED_FILES)
+    for table in (BOOK, history_table.OPEN):
+        tx.clear_partition(table, ticker)
 
 
 class _Seeding(NamedTuple):

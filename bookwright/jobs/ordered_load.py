@@ -10,7 +10,7 @@ brought and the id from which a later rewind has made its closings void.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.book import rows as book_rows
@@ -21,7 +21,6 @@ from bookwright.schemas import LEVEL, VERSION
 from bookwright.sources import feather
 from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore, Transaction
-from bookwright.sources.tables import read_landed_folder
 
 BOOK, CLOSED, SPANS = "ordered_book", "ordered_closed_history", "ordered_spans"
 SEEDS, UPDATES = "ordered_seeds", "ordered_updates"
@@ -33,7 +32,7 @@ _ROW_COLUMNS = (*VERSION, *_PREFERENCE)
 _VERSION_COLUMNS = (*HISTORY_COLUMNS, "source_file")
 _LOWEST_ID = -(2**63)
 
-_BY_TICKER = Layout(("ticker",), sort_by=("side", "px_00"))
+_BY_TICKER = Layout(("ticker",), sort_by=("side", "px_00"), bloom_filters=("px_00",))
 
 
 @scratch_scope()
@@ -48,9 +47,9 @@ def load_in_id_order(files: DataFrame, target: str, version: str, ticker: str |
         raise ValueError(f"{target} holds the history of another loader, without the rows to rewind it")
     if ticker is not None:
         files = files.where(feather.is_named_after(ticker))
-    with run_log.logged_to(store.spark, target, version) as log, store.transaction() as tx:
+    with run_log.logged_transaction(store, version) as (tx, log):
         pending = files.join(_processed_files(store), F.col("file_name") == F.col("source_file"), "left_anti")
-        decoded = materialize(feather.decode_files(pending, *_KINDS))
+        decoded = feather.decode_once(pending, *_KINDS)
         outcomes = feather.file_outcomes(decoded)
         readable = outcomes.where(F.isnull("problem")).select("source_file")
         if not (store.has(BOOK) and readable.isEmpty()):
@@ -64,12 +63,6 @@ def load_in_id_order(files: DataFrame, target: str, version: str, ticker: str |
     return store
 
 
-def load_folder(spark: SparkSession, folder: str, target: str, version: str, ticker: str | None = None) -> TableStore:
-    """`load_in_id_order` for a real folder. Processed files and those of other tickers are listed, but not opened."""
-    files = read_landed_folder(spark, folder, ticker, skipping=_processed_files(TableStore(spark, target)))
-    return load_in_id_order(files, target, version, ticker)
-
-
 def read_history(store: TableStore) -> DataFrame:
     """All versions, each with the ``source_file`` of the row that opened it."""
     return _still_valid(store, store.read(CLOSED)).select(*_VERSION_COLUMNS).unionByName(store.read(BOOK))
@@ -121,7 +114,7 @@ def _apply(tx: Transaction, snapshots: DataFrame, updates: DataFrame) -> None:
     versions = materialize(build_versions(start, updates, heavy, _PREFERENCE, carried=["source_file"]))
     closed = versions.where(~is_open()).select(*_VERSION_COLUMNS, "closed_by", F.lit(tx.number).alias("stored_in"))
     tx.together(
-        partial(tx.append, CLOSED, closed, Layout(sort_by=VERSION)),
+        partial(tx.append, CLOSED, closed, Layout(sort_by=VERSION, bloom_filters=("px_00",))),
         partial(tx.replace_partitions, BOOK, versions.where(is_open()).select(*_VERSION_COLUMNS), _BY_TICKER),
         partial(_record_spans, tx, spans),
     )

@@ -1,8 +1,14 @@
-"""The log table that jobs append to, and reports over such a table."""
+"""The log table that jobs append to, and reports over such a table.
+
+The log lies outside all transactions, so that failed runs stay on record. But the lines that tell what a run changed
+must not get lost if it stops right after its commit. So they are written to an outbox that the commit names, and then
+published by one rename. Whoever appends next finishes that if need be, and readers see a committed outbox either way.
+"""
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +17,9 @@ from bookwright.book.rows import drop_repeats, update_defect
 from bookwright.operators.frames import stack
 from bookwright.operators.sequences import accumulate, by_id, last_known
 from bookwright.session import PARQUET_CODEC
-from bookwright.sources.folders import Folder, escape_glob
+from bookwright.sources.folders import Folder, OwnFolder, escape_glob
 from bookwright.sources.scratch import materialize
+from bookwright.sources.store import TableStore, Transaction
 
 LOG_SCHEMA = (
     "log_id bigint, log_time timestamp, p_db_ver string, source_file string, ticker string, side string, "
@@ -26,6 +33,7 @@ FILE_READ = "READING-IN: "
 UPDATE_APPLIED = "Processed lastupdateid %s: %s rows inserted, %s rows updated"
 ROWS_REJECTED = "Rejected rows: %s"
 
+_LOG, _OUTBOX = "run_log", "_outbox"
 _APPLIED_PATTERN = UPDATE_APPLIED % ("[0-9]+", "([0-9]{1,9})", "([0-9]{1,9})")
 
 
@@ -87,19 +95,20 @@ def stamped(rows: DataFrame, version: str) -> DataFrame:
 
 
 def append_to_log(rows: DataFrame, target: str) -> None:
-    """Add stamped entries to the log under a target. It is outside all transactions, so failures stay on record.
+    """Add stamped entries to the log under a target, after all that have been committed there.
 
     ``log_id`` rises, with gaps, from entry to entry and from append to append. Each append has a folder that is named
     after its first id, which is also its ``append_id``, so finding the next id reads only the last append.
     """
-    spark, first_id = rows.sparkSession, 0
-    log = Folder(spark, f"{target}/run_log")
-    if last := log.last_match("first_id=*"):
-        appended = spark.read.schema(LOG_SCHEMA).parquet(escape_glob(f"{log.path}/{last}"))
-        first_id = 1 + max(int(last.removeprefix("first_id=")), appended.agg(F.max("log_id")).first()[0] or 0)
-    numbered = rows.withColumn("append_id", F.lit(first_id).cast("bigint"))
-    numbered = numbered.withColumn("log_id", F.monotonically_increasing_id() + first_id)
-    numbered.write.parquet(f"{log.path}/first_id={first_id:019}", compression=PARQUET_CODEC)
+    publish_outbox(TableStore(rows.sparkSession, target))
+    numbered, name = _numbered(rows, target)
+    numbered.write.parquet(f"{target}/{name}", compression=PARQUET_CODEC)
+
+
+def publish_outbox(store: TableStore) -> None:
+    """Move the entries of the last logged commit into the log, unless they are there already."""
+    if pending := _unpublished(store):
+        store.folder.rename(*pending)
 
 
 def log_load(updates: DataFrame, change_counts: DataFrame, target: str, version: str) -> None:
@@ -109,31 +118,35 @@ def log_load(updates: DataFrame, change_counts: DataFrame, target: str, version:
 
 def read_log(spark: SparkSession, target: str) -> DataFrame:
     """The entries of all runs against a target."""
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{escape_glob(target)}/run_log", recursiveFileLookup=True)
+    folders = [f"{escape_glob(target)}/{name}" for name in (_LOG, *_unpublished(TableStore(spark, target))[:1])]
+    return spark.read.schema(LOG_SCHEMA).parquet(*folders, recursiveFileLookup=True)
+
+
+@contextmanager
+def logged_transaction(
+    store: TableStore, version: str, as_export: bool = False
+) -> Iterator[tuple[Transaction, list[DataFrame]]]:
+    """A transaction as a logged run. Entries added to the list, and the run's end, are committed with its tables."""
+    target, details = store.folder.path, []
+    with _start_and_error(store.spark, version, partial(append_to_log, target=target)):
+        with store.export() if as_export else store.transaction() as tx:
+            yield tx, details
+            numbered, name = _numbered(_with_end(store.spark, details, version), target)
+            outbox = OwnFolder(store.spark, f"{target}/{_OUTBOX}", f"{tx.number}_")
+            numbered.write.parquet(outbox.path, compression=PARQUET_CODEC)
+            tx.notes[_OUTBOX] = [f"{_OUTBOX}/{outbox.name}", name]
+        publish_outbox(store)
 
 
 @contextmanager
 def logged_run(
     spark: SparkSession, version: str, write: Callable[[DataFrame], None], redact: Callable[[str], str] = str
 ) -> Iterator[list[DataFrame]]:
-    """Log a run's start and then its end or its error. Entries added to the list are written if it succeeds."""
-
-    def note(level: str, message: str) -> DataFrame:
-        return entries(spark.range(1, numPartitions=1), level, F.lit(message))
-
-    write(stamped(note("INFO", RUN_STARTED), version))
+    """A logged run whose log is kept elsewhere. Entries added to the list are written after it has succeeded."""
     details: list[DataFrame] = []
-    try:
+    with _start_and_error(spark, version, write, redact):
         yield details
-    except Exception as error:
-        write(stamped(note("ERROR", f"run failed: {type(error).__name__}: {redact(str(error))}"), version))
-        raise
-    write(stamped(stack([*details, note("INFO", RUN_FINISHED)]), version))
-
-
-def logged_to(spark: SparkSession, target: str, version: str) -> AbstractContextManager[list[DataFrame]]:
-    """`logged_run` with the log kept under a target folder."""
-    return logged_run(spark, version, lambda rows: append_to_log(rows, target))
+    write(_with_end(spark, details, version))
 
 
 def level_counts(logs: DataFrame) -> DataFrame:
@@ -221,6 +234,43 @@ def file_report(logs: DataFrame) -> DataFrame:
     return files.join(runs, "append_id").select("source_file", "run_no", *counts)
 
 
+@contextmanager
+def _start_and_error(
+    spark: SparkSession, version: str, write: Callable[[DataFrame], None], redact: Callable[[str], str] = str
+) -> Iterator[None]:
+    write(stamped(_note(spark, "INFO", RUN_STARTED), version))
+    try:
+        yield
+    except Exception as error:
+        write(stamped(_note(spark, "ERROR", f"run failed: {type(error).__name__}: {redact(str(error))}"), version))
+        raise
+
+
+def _note(spark: SparkSession, level: str, message: str) -> DataFrame:
+    return entries(spark.range(1, numPartitions=1), level, F.lit(message))
+
+
+def _with_end(spark: SparkSession, details: list[DataFrame], version: str) -> DataFrame:
+    return stamped(stack([*details, _note(spark, "INFO", RUN_FINISHED)]), version)
+
+
+def _numbered(rows: DataFrame, target: str) -> tuple[DataFrame, str]:
+    """Entries with the ids that come next in the log, and the name of their folder below the target."""
+    spark, first_id = rows.sparkSession, 0
+    log = Folder(spark, f"{target}/{_LOG}")
+    if last := log.last_match("first_id=*"):
+        appended = spark.read.schema(LOG_SCHEMA).parquet(escape_glob(f"{log.path}/{last}"))
+        first_id = 1 + max(int(last.removeprefix("first_id=")), appended.agg(F.max("log_id")).first()[0] or 0)
+    ids = {"append_id": F.lit(first_id).cast("bigint"), "log_id": F.monotonically_increasing_id() + first_id}
+    return rows.withColumns(ids), f"{_LOG}/first_id={first_id:019}"
+
+
+def _unpublished(store: TableStore) -> list[str]:
+    """Where committed entries lie and where they belong, or nothing if they have been published."""
+    names = store.notes.get(_OUTBOX)
+    return names if names and not store.folder.has(names[1]) else []
+
+
 def _stated_number(pattern: str, group: int) -> Column:
     """A number out of a message that has wholly the form of a pattern; null for other messages."""
     return F.regexp_extract("message", rf"\A{pattern}\z", group).try_cast("bigint")

@@ -23,7 +23,7 @@ def import_files(files: DataFrame, target: str, version: str) -> DataFrame:
     Filters cannot reach into Feather files, so it pays to decode them only once.
     """
     store = TableStore(files.sparkSession, target)
-    with run_log.logged_to(store.spark, target, version) as log, store.transaction() as tx:
+    with run_log.logged_transaction(store, version) as (tx, log):
         decoded = tx.replace(IMPORTED, decode_files(files, UPDATE_FILES, SNAPSHOT_FILES)).read()
         log.append(run_log.files_skipped(file_outcomes(decoded)))
     return stored_rows(decoded).withColumn("ts_p", F.col("ts_p").cast("timestamp"))

@@ -105,6 +105,6 @@ def test_a_later_load_reads_and_adds_no_more_than_the_second(spark, tmp_path):
 
 def test_the_log_keeps_the_whole_text_of_an_error(spark, tmp_path):
     text = "outer\n" * 500 + "root cause"
-    with pytest.raises(OSError), run_log.logged_to(spark, str(tmp_path), "v"):
+    with pytest.raises(OSError), run_log.logged_transaction(TableStore(spark, str(tmp_path)), "v"):
         raise OSError(text)
     assert _errors(spark, tmp_path) == [f"run failed: OSError: {text}"]

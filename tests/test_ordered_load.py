@@ -13,8 +13,8 @@ import pytest
 from bookwright import cli
 from bookwright.book.history import with_text_dates
 from bookwright.jobs import ordered_load, run_log
+from bookwright.sources.feather import scan_parts
 from bookwright.sources.store import TableStore
-from bookwright.sources.tables import read_landed_folder
 from tests.rows import as_file, at, feather_bytes, frame, snapshot, update, values
 
 TIME = "%Y-%m-%d %H:%M:%S.%f"
@@ -121,16 +121,26 @@ def test_a_folder_is_loaded_by_ticker_after_a_failure_and_with_an_older_snapshot
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ordered_load, "_record_spans", fail)
         run()
+    opened = []
+
+    def watched(listed, kinds):
+        opened.append([name for (name,) in values(listed, "file_name")])
+        return scan_parts(listed, kinds)
+
+    monkeypatch.setattr("bookwright.sources.feather.scan_parts", watched)
     store = run("--ticker", "A")
     assert _history(store) == [version for version in _replayed(files) if version[0] == "A"]
-    unopened = read_landed_folder(spark, str(raw), skipping=store.read(ordered_load.PROCESSED_FILES))
-    assert sorted(path.rpartition("/")[2] for path in unopened.inputFiles()) == ["depth_a_1.feather", "l2_AB_1.feather"]
     skipped = run_log.read_log(spark, target).where("message LIKE 'Skipped%'")
     assert values(skipped, "source_file", "log_level") == [("depth_a_1.feather", "ERROR")]
 
     files["l2s_A_1.feather"] = feather_bytes(as_file("l2_snapshots", [snapshot(1, "5", "1")]))
     files["l2_A_0.feather"] = _update_file(update(4, "5", "4", 4))
     assert _history(run()) == _history(run()) == _replayed(files)
+    assert opened == [
+        ["depth_a_1.feather", "l2_A_1 [1].feather", "l2s_A_2.feather"],
+        ["depth_a_1.feather", "l2_AB_1.feather", "l2_A_0.feather", "l2s_A_1.feather"],
+        ["depth_a_1.feather"],
+    ]
 
     traced = str(tmp_path / "traced")
     cli.main(["trace-prices", "--target", target, "--prices", "A:5.0", "A:5:bid", "AB:5:ASK", "--output", traced])
