@@ -1,20 +1,24 @@
 """Follow chosen price levels through the raw files, the book and the history.
 
-Levels are independent of each other, so rows are narrowed to the watch list before anything is replayed.
+Levels are independent of each other, so rows are narrowed to the watch list before anything is replayed. The
+list reaches the scans as literals, which skip most of the data, and a semi-join then makes the choice exact.
 """
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.book.current import upsert_book
 from bookwright.book.history import HISTORY_COLUMNS, build_versions
 from bookwright.book.rows import blank_updates, clean_snapshots, clean_updates, heavy_raw_levels, seed_levels
-from bookwright.functions.amounts import amount_value, is_amount
+from bookwright.functions.amounts import AMOUNT, amount_value, is_amount, may_spell
 from bookwright.functions.times import time_text
 from bookwright.operators.frames import stack
 from bookwright.operators.sequences import accumulate, by_event_time, row_number
 from bookwright.schemas import LEVEL, SIDES
 from bookwright.sources.scratch import materialize
+from bookwright.sources.skipping import KeyFilter
 
 
 def watched_levels(watch_list: DataFrame) -> DataFrame:
@@ -28,9 +32,29 @@ def watched_levels(watch_list: DataFrame) -> DataFrame:
     )
 
 
-def at_levels(rows: DataFrame, levels: DataFrame) -> DataFrame:
-    """The rows of any typed book table at the given levels."""
-    return rows.join(levels, list(LEVEL), "left_semi")
+class Watch:
+    """Some stored, distinct ``levels``, and the rows of other tables at them."""
+
+    def __init__(self, levels: DataFrame) -> None:
+        self.levels, self._keys = levels, KeyFilter(levels, "ticker", "px_00")
+
+    def tickers_in(self, rows: DataFrame) -> DataFrame:
+        """At least the rows of the levels' tickers."""
+        return rows.where(self._keys.by_coarse_key())
+
+    def typed_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of a book or history at the levels."""
+        return rows.where(self._keys.by_both_keys(_is_price_among)).join(self.levels, list(LEVEL), "left_semi")
+
+    def raw_rows(self, rows: DataFrame) -> DataFrame:
+        """The raw snapshot or update rows at the levels, however their sides and prices are spelled."""
+        is_named = [
+            rows["ticker"] == self.levels["ticker"],
+            F.upper(rows["side"]) == self.levels["side"],
+            amount_value(rows["price"]) == self.levels["px_00"],
+        ]
+        candidates = rows.where(self._keys.by_both_keys(lambda prices: may_spell("price", prices)))
+        return candidates.join(self.levels, is_named, "left_semi")
 
 
 def at_price(rows: DataFrame, ticker: str, price: str, side: str | None = None) -> DataFrame:
@@ -40,26 +64,16 @@ def at_price(rows: DataFrame, ticker: str, price: str, side: str | None = None)
     return rows.where(is_level)
 
 
-def raw_rows_at(rows: DataFrame, levels: DataFrame) -> DataFrame:
-    """The raw update rows at the given levels, materialized so that only they are validated."""
-    is_named = [
-        rows["ticker"] == levels["ticker"],
-        F.upper(rows["side"]) == levels["side"],
-        amount_value(rows["price"]) == levels["px_00"],
-    ]
-    return materialize(rows.join(levels, is_named, "left_semi"))
-
-
 def trace_levels(snapshots: DataFrame, updates: DataFrame, watch_list: DataFrame) -> DataFrame:
     """For each watched level, its rows in the raw tables and its state in the loaded book."""
-    levels = watched_levels(watch_list)
-    watched = raw_rows_at(updates, levels)
+    watch = Watch(materialize(watched_levels(watch_list)))
+    watched = materialize(watch.raw_rows(updates))
     changes = clean_updates(watched)
-    book = upsert_book(at_levels(seed_levels(snapshots), levels), changes, blank_updates(watched))
+    book = upsert_book(_seed(snapshots, watch), changes, blank_updates(watched))
     sightings = stack(
         [
-            levels,
-            at_levels(clean_snapshots(snapshots), levels).select(*LEVEL, F.lit(True).alias("in_snapshot")),
+            watch.levels,
+            clean_snapshots(watch.raw_rows(snapshots)).select(*LEVEL, F.lit(True).alias("in_snapshot")),
             changes.select(*LEVEL, F.col("lastupdateid").alias("update_id")),
             book,
         ]
@@ -76,10 +90,9 @@ def trace_levels(snapshots: DataFrame, updates: DataFrame, watch_list: DataFrame
 
 def level_timelines(snapshots: DataFrame, updates: DataFrame, watch_list: DataFrame) -> DataFrame:
     """The versions of the watched levels, numbered (``step_no``) in the order in which they ended."""
-    levels = watched_levels(watch_list)
-    watched = raw_rows_at(updates, levels)
-    seed = at_levels(seed_levels(snapshots), levels)
-    return _numbered(build_versions(seed, clean_updates(watched), heavy_raw_levels(watched)))
+    watch = Watch(materialize(watched_levels(watch_list)))
+    watched = materialize(watch.raw_rows(updates))
+    return _numbered(build_versions(_seed(snapshots, watch), clean_updates(watched), heavy_raw_levels(watched)))
 
 
 def trace_stored(book: DataFrame, history: DataFrame, watch_list: DataFrame) -> DataFrame:
@@ -87,13 +100,23 @@ def trace_stored(book: DataFrame, history: DataFrame, watch_list: DataFrame) ->
 
     ``found_in`` names the table. Versions are numbered as in `level_timelines`; a book row has no number and no end.
     """
-    levels = materialize(watched_levels(watch_list))
-    versions = _numbered(at_levels(history, levels)).withColumn("found_in", F.lit("history"))
-    current = at_levels(book, levels).withColumns({"found_in": F.lit("book"), "scd_from_date": F.col("ts_e")})
+    watch = Watch(materialize(watched_levels(watch_list)))
+    versions = _numbered(watch.typed_rows(history)).withColumn("found_in", F.lit("history"))
+    current = watch.typed_rows(book).withColumns({"found_in": F.lit("book"), "scd_from_date": F.col("ts_e")})
     validity = time_text("scd_from_date").alias("from_time"), time_text("scd_to_date").alias("to_time")
     return stack([versions, current]).select(*LEVEL, "found_in", "lastupdateid", "qx_00", *validity, "step_no")
 
 
+def _is_price_among(prices: list[Decimal]) -> Column:
+    listed = ", ".join(f"CAST({price:f} AS {AMOUNT})" for price in prices)
+    return F.expr(f"px_00 IN ({listed})")
+
+
+def _seed(snapshots: DataFrame, watch: Watch) -> DataFrame:
+    """Which snapshot is a ticker's oldest depends on all of its prices, so only other tickers can be skipped."""
+    return seed_levels(watch.tickers_in(snapshots)).join(watch.levels, list(LEVEL), "left_semi")
+
+
 def _numbered(versions: DataFrame) -> DataFrame:
     by_end = by_event_time(LEVEL, "scd_to_date", "lastupdateid")
     return accumulate(versions.select(*HISTORY_COLUMNS), by_end, step_no=row_number())

@@ -4,6 +4,9 @@ The exchange sends them as decimal text. They are compared, added and multiplied
 ``1.5`` and ``1.50000000`` are one price and 99 sorts before 100.
 """
 
+from collections.abc import Iterable
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,15 @@ def amount_value(text: Column) -> Column:
     return text.try_cast(AMOUNT)
 
 
+def may_spell(column: str, values: Iterable[Decimal]) -> Column:
+    """A test of text against literals, which a scan can use, that passes every amount with one of some values.
+
+    Each number of trailing zeros is listed. Needless leading zeros are rare, so all text that has them passes.
+    """
+    spellings = (f"'{value:.{places}f}'" for value in values for places in range(9) if round(value, places) == value)
+    return F.expr(f"{column} IN ({', '.join(spellings)}) OR {column} BETWEEN '00' AND '0:'")
+
+
 def notional(quantity: str = "qx_00") -> Column:
     """The exact worth in USD of a quantity column at the row's price."""
     return F.col("px_00") * F.col(quantity)

@@ -29,8 +29,9 @@ REJECTED_MESSAGES, REJECTED_RESPONSES = "rejected_messages", "rejected_responses
 PUBLISHED_HISTORY, PUBLISHED_BOOK = "history_by_date", "open_versions"
 
 _BY_LEVEL = ("side", "px_00", "lastupdateid")
-_OPEN_LAYOUT = Layout(("ticker",), sort_by=_BY_LEVEL)
-_CLOSED_LAYOUT = Layout(sort_by=("ticker", *_BY_LEVEL))
+_OPEN_LAYOUT = Layout(("ticker",), sort_by=_BY_LEVEL, bloom_filters=("px_00",))
+_CLOSED_LAYOUT = Layout(sort_by=("ticker", *_BY_LEVEL), bloom_filters=("px_00",))
+_PUBLISHED_LAYOUT = Layout(("ticker", "from_date"), sort_by=_BY_LEVEL, bloom_filters=("px_00",))
 
 
 def read(store: TableStore) -> DataFrame:
@@ -146,8 +147,8 @@ def publish(versions: DataFrame, target: str) -> TableStore:
     store = TableStore(versions.sparkSession, target)
     dated = versions.select(*HISTORY_COLUMNS, F.to_date("scd_from_date").alias("from_date"))
     with store.transaction() as tx:
-        written = tx.replace_partitions(PUBLISHED_HISTORY, dated, Layout(("ticker", "from_date"), _BY_LEVEL), depth=1)
-        tx.replace_partitions(PUBLISHED_BOOK, written.read().where(history.is_open()), Layout(("ticker",), _BY_LEVEL))
+        written = tx.replace_partitions(PUBLISHED_HISTORY, dated, _PUBLISHED_LAYOUT, depth=1)
+        tx.replace_partitions(PUBLISHED_BOOK, written.read().where(history.is_open()), _OPEN_LAYOUT)
     return store
 
 
