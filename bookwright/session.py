@@ -28,6 +28,11 @@ PREFERRED_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Split a skewed join partition even if a later step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The state of a stream never expires, so it is kept on disk, and a batch checkpoints only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # These apply only to a session that the library starts itself.

@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Market data arrives repeated, out of order and arbitrarily late, and none of it may be dropped. That rules out
-watermarks, and without them Spark's state store would grow for ever. So the state of these jobs is their output:
-each micro-batch is merged into just the stored partitions that it touches, in one transaction.
+Market data arrives repeated, out of order and arbitrarily late, and none of it may be dropped, so no job has a
+watermark. The book, the candles and the sampled depth are aggregates in Spark's state store, which holds one row per
+row of their result, on disk. The other jobs need more of the past than that, and look it up in stored tables. Either
+way a micro-batch is one transaction.
 
 Every ``start_*`` function returns the running query. Without ``trigger_seconds`` it works off what has arrived
 and stops; started again on the same store, it resumes where it was.

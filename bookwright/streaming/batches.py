@@ -1,13 +1,18 @@
 """Apply each micro-batch to a store exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bookwright.session import configure
 from bookwright.sources.scratch import materialize, scratch_scope
-from bookwright.sources.store import Layout, TableStore, Transaction
+from bookwright.sources.store import TableStore, Transaction
+
+# The time of the batch that brought a row.
+READ_AT = "read_at"
 
 
 def triggered(stream: DataFrame, checkpoint: str, trigger_seconds: int | None) -> DataStreamWriter:
@@ -28,34 +33,56 @@ def start_batches(
     Spark offers a batch again if it stopped between that commit and its own checkpoint; the record makes the
     second offer a no-op. The checkpoint lies inside the store, so that the two cannot be separated.
     """
+    writer = triggered(stream, checkpoint_of(store, name), trigger_seconds)
+    return writer.foreachBatch(partial(_commit_once, store, name, apply)).start()
+
+
+def start_aggregate(
+    aggregated: DataFrame,
+    store: TableStore,
+    name: str,
+    apply: Callable[[Transaction, DataFrame], None],
+    trigger_seconds: int | None = None,
+) -> StreamingQuery:
+    """`start_batches` for a streaming aggregate. Spark keeps its state, and a batch holds the keys that it touched."""
 
+    @scratch_scope()
     def commit(batch: DataFrame, batch_no: int) -> None:
-        store.refresh()
-        if not store.has_batch(name, batch_no):
-            with scratch_scope(), store.transaction() as tx:
-                apply(tx, batch)
-                tx.mark_batch(name, batch_no)
+        # Computing a batch is what advances the state, so that is done exactly once, even for a second offer. What
+        # follows runs in the store's session, because Spark turns adaptive execution off in that of such a stream.
+        _commit_once(store, name, apply, materialize(batch, session=store.spark), batch_no)
 
-    return triggered(stream, f"{store.folder.path}/_checkpoints/{name}", trigger_seconds).foreachBatch(commit).start()
+    configure(aggregated.sparkSession)
+    writer = triggered(aggregated, checkpoint_of(store, name), trigger_seconds)
+    return writer.outputMode("update").foreachBatch(commit).start()
 
 
-def merge_into(
-    tx: Transaction, table: str, rows: DataFrame, layout: Layout, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Upsert rows into a table with one partition column, rewriting only the partitions that they touch.
+def checkpoint_of(store: TableStore, name: str) -> str:
+    """Where the stream of that name keeps its progress and its state."""
+    return f"{store.folder.path}/_checkpoints/{name}"
+
+
+def with_read_time(stream: DataFrame) -> DataFrame:
+    """Add ``READ_AT``. As the last criterion of an aggregate that picks a row, it lets `picked_now` work."""
+    return stream.withColumn(READ_AT, F.current_timestamp())
 
-    ``combine`` reduces rows to one per key and keeps their columns. It is applied to the new rows, and then to
-    those together with the stored ones.
-    """
-    merged = combine(rows)
-    if tx.store.has(table):
-        changes = materialize(merged)
-        (partition,) = layout.partition_by
-        merged = combine(changes.unionByName(partitions_of(tx.store.read(table), changes.select(partition))))
-    tx.replace_partitions(table, merged, layout)
+
+def picked_now(aggregated: DataFrame) -> DataFrame:
+    """The keys whose row is from the current batch. Spark also emits those that got only stale or repeated rows."""
+    return aggregated.where(F.col(READ_AT) == F.current_timestamp()).drop(READ_AT)
 
 
 def partitions_of(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """The stored partitions that the only column of ``wanted`` names. As literals they prune the scan."""
     (partition,) = wanted.columns
     return stored.where(F.col(partition).isin([row[partition] for row in wanted.distinct().collect()]))
+
+
+def _commit_once(
+    store: TableStore, name: str, apply: Callable[[Transaction, DataFrame], None], batch: DataFrame, batch_no: int
+) -> None:
+    store.refresh()
+    if not store.has_batch(name, batch_no):
+        with scratch_scope(), store.transaction() as tx:
+            apply(tx, batch)
+            tx.mark_batch(name, batch_no)

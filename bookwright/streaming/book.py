@@ -9,38 +9,50 @@ from pyspark.sql.streaming import StreamingQuery
 from bookwright.book.current import BOOK_COLUMNS, newest_per_level
 from bookwright.book.history import HISTORY_COLUMNS, RECEIPT_ORDER, as_level_rows, build_versions, is_open
 from bookwright.book.rows import clean_updates, heavy_levels, rejected_updates, seed_levels
-from bookwright.jobs.load import BOOK_LAYOUT
-from bookwright.operators.frames import stack
+from bookwright.book.watch import Watch
+from bookwright.operators.frames import first_per_key, highest_first, stack
 from bookwright.schemas import LEVEL, VERSION
+from bookwright.sources.compaction import append_compacted
 from bookwright.sources.journal import APPEND_NO, Journal
 from bookwright.sources.scratch import materialize
 from bookwright.sources.store import TableStore, Transaction
-from bookwright.streaming.batches import merge_into, partitions_of, start_batches
+from bookwright.streaming.batches import READ_AT, picked_now, start_aggregate, start_batches, with_read_time
+from bookwright.streaming.upserts import UpsertTable
 
 LIVE_BOOK, REJECTS, HISTORY_REJECTS = "live_book", "rejects", "history_rejects"
 SEEN_UPDATES, OPEN, CLOSED, RETRACTED = "seen_updates", "open_versions", "closed_versions", "retracted_versions"
 
+_BOOK = UpsertTable(LIVE_BOOK, LEVEL, newest_per_level)
+_OPEN = UpsertTable(OPEN, LEVEL, lambda versions: first_per_key(versions, LEVEL, [highest_first(APPEND_NO)]))
+
 
 def start_book(
     snapshots: DataFrame, updates: DataFrame, store: TableStore, trigger_seconds: int | None = None
 ) -> StreamingQuery:
-    """Keep each level's row with the highest id. The first batch also brings in each ticker's oldest snapshot."""
+    """Keep each level's row with the highest id. The first batch also brings in each ticker's oldest snapshot.
+
+    Spark's state store holds the newest update of each level. A batch stores only the levels that get a newer one, so
+    late and repeated updates write nothing. The rejected rows travel beside the aggregate and are committed with it.
+    """
+    rows = with_read_time(clean_updates(updates)).withColumn("is_seed", F.lit(False))
+    rejected = rejected_updates(updates).select(F.struct("*").alias("rejected"))
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        rows = clean_updates(batch).withColumn("is_seed", F.lit(False))
+        levels = batch.where(F.isnull("rejected")).drop("rejected")
         if not store.has(LIVE_BOOK):
-            rows = stack([rows, seed_levels(snapshots).withColumn("is_seed", F.lit(True))])
+            levels = newest_per_level(stack([levels, seed_levels(snapshots).withColumn("is_seed", F.lit(True))]))
         tx.together(
-            partial(merge_into, tx, LIVE_BOOK, rows, BOOK_LAYOUT, newest_per_level),
-            partial(tx.append, REJECTS, rejected_updates(batch)),
+            partial(_BOOK.upsert, tx, levels),
+            partial(append_compacted, tx, REJECTS, batch.where(F.isnotnull("rejected")).select("rejected.*")),
         )
 
-    return start_batches(updates, store, LIVE_BOOK, apply, trigger_seconds)
+    changes = stack([picked_now(newest_per_level(rows, READ_AT)), rejected])
+    return start_aggregate(changes, store, LIVE_BOOK, apply, trigger_seconds)
 
 
 def read_book(store: TableStore) -> DataFrame:
     """The book as of the last batch."""
-    return store.read(LIVE_BOOK).select(*BOOK_COLUMNS)
+    return _BOOK.read(store).select(*BOOK_COLUMNS)
 
 
 def start_history(
@@ -50,21 +62,21 @@ def start_history(
 
     A late update can split a closed version or give effect to an update that had changed nothing, so all updates
     are kept. A batch replays each of its levels from its lowest new id only. Closed versions are never rewritten:
-    those that the replay supersedes are listed as retracted, and their successors are appended.
+    those that the replay supersedes are listed as retracted, and their successors are appended. Of the open versions,
+    only those of the replayed levels are written.
     """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         seen, closed = Journal(tx, SEEN_UPDATES, "lastupdateid"), Journal(tx, CLOSED, "closed_by")
         new = seen.append(clean_updates(batch).select(*VERSION, *RECEIPT_ORDER))
         if store.has(OPEN):
-            versions, untouched = _replay_touched_levels(tx, new, seen, closed)
+            versions = _replay_touched_levels(tx, new, seen, closed)
         else:
             versions = materialize(build_versions(seed_levels(snapshots), new, heavy_levels(new)))
-            untouched = versions.limit(0)
         tx.together(
             partial(closed.append, versions.where(~is_open())),
-            partial(tx.replace_partitions, OPEN, versions.where(is_open()).unionByName(untouched), BOOK_LAYOUT),
-            partial(tx.append, HISTORY_REJECTS, rejected_updates(batch)),
+            partial(_OPEN.upsert, tx, versions.where(is_open()).withColumn(APPEND_NO, F.lit(tx.number))),
+            partial(append_compacted, tx, HISTORY_REJECTS, rejected_updates(batch)),
         )
 
     return start_batches(updates, store, "history", apply, trigger_seconds)
@@ -75,16 +87,14 @@ def read_history(store: TableStore) -> DataFrame:
     closed = store.read(CLOSED)
     if store.has(RETRACTED):
         closed = _not_retracted(closed, store.read(RETRACTED))
-    return stack([closed, store.read(OPEN)]).select(*HISTORY_COLUMNS)
+    return stack([closed, _OPEN.read(store)]).select(*HISTORY_COLUMNS)
 
 
-def _replay_touched_levels(
-    tx: Transaction, new: DataFrame, seen: Journal, closed: Journal
-) -> tuple[DataFrame, DataFrame]:
-    """Retract what the new updates supersede. Return the new versions, and the other open ones of their tickers."""
+def _replay_touched_levels(tx: Transaction, new: DataFrame, seen: Journal, closed: Journal) -> DataFrame:
+    """Retract what the new updates supersede, and return the versions that take its place."""
     level, floor = list(LEVEL), F.col("floor")
     floors = materialize(new.groupBy(level).agg(F.min("lastupdateid").alias("floor")))
-    in_force = partitions_of(tx.store.read(OPEN), floors.select("ticker"))
+    in_force = _OPEN.read(tx.store, only=Watch(floors).typed_rows)
     reopened, retracted = closed.overlapping(floors, "closed_by", floor), Journal(tx, RETRACTED, "closed_by")
     if tx.store.has(RETRACTED):
         reopened = _not_retracted(reopened, retracted.overlapping(floors, "closed_by", floor))
@@ -99,7 +109,7 @@ def _replay_touched_levels(
     earlier = seen.overlapping(floors, "lastupdateid", floor)
     above = earlier.join(floors, level).where(F.col("lastupdateid") >= floor)
     versions = build_versions(seed, stack([below, above, new]), heavy_levels(stack([earlier, new])))
-    return materialize(versions), in_force.join(floors, level, "left_anti")
+    return materialize(versions)
 
 
 def _not_retracted(closed: DataFrame, retractions: DataFrame) -> DataFrame:

@@ -1,28 +1,25 @@
 """Keep one current row per candle as the exchange's revisions arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bookwright.market.candles import CANDLE_COLUMNS, CANDLE_KEY, current_candles, revisions
-from bookwright.sources.store import Layout, TableStore, Transaction
-from bookwright.streaming.batches import merge_into, start_batches
+from bookwright.operators.frames import first_per_key, highest_first
+from bookwright.sources.store import TableStore
+from bookwright.streaming.batches import start_aggregate
+from bookwright.streaming.upserts import UpsertTable
 
 CANDLES = "candles"
 
+# Of the stored states of a candle, the last has counted the most messages.
+_TABLE = UpsertTable(CANDLES, CANDLE_KEY, lambda rows: first_per_key(rows, CANDLE_KEY, [highest_first("n_messages")]))
+
 
 def start_candles(messages: DataFrame, store: TableStore, trigger_seconds: int | None = None) -> StreamingQuery:
-    """Upsert each batch of revisions into the days that they belong to."""
-    return start_batches(revisions(messages), store, CANDLES, _upsert, trigger_seconds)
+    """Keep each candle's winning revision in Spark's state store, and store the candles that a batch revises."""
+    return start_aggregate(current_candles(revisions(messages)), store, CANDLES, _TABLE.upsert, trigger_seconds)
 
 
 def read_candles(store: TableStore) -> DataFrame:
     """The candles as of the last batch."""
-    return store.read(CANDLES).select(*CANDLE_COLUMNS)
-
-
-def _upsert(tx: Transaction, batch: DataFrame) -> None:
-    def combine(candles: DataFrame) -> DataFrame:
-        return current_candles(candles).withColumn("day", F.to_date("ts_open"))
-
-    merge_into(tx, CANDLES, batch, Layout(("day",), sort_by=CANDLE_KEY), combine)
+    return _TABLE.read(store).select(*CANDLE_COLUMNS)

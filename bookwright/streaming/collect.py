@@ -13,13 +13,27 @@ from bookwright.functions.amounts import amount_value, notional
 from bookwright.functions.times import HOUR, MINUTE, window_start
 from bookwright.jobs.collect import arrivals, store_arrivals
 from bookwright.operators.frames import first_per_key
-from bookwright.sources.feather import UPDATE_FILES, decode_files, file_outcomes, stored_rows
-from bookwright.sources.scratch import materialize
-from bookwright.sources.store import Layout, TableStore, Transaction
-from bookwright.streaming.batches import merge_into, start_batches, triggered
+from bookwright.session import configure
+from bookwright.sources.compaction import append_compacted
+from bookwright.sources.feather import UPDATE_FILES, decode_once, file_outcomes, is_of_kind, stored_rows
+from bookwright.sources.files import list_files, move_files
+from bookwright.sources.scratch import materialize, scratch_scope
+from bookwright.sources.store import TableStore, Transaction
+from bookwright.streaming.batches import (
+    READ_AT,
+    checkpoint_of,
+    picked_now,
+    start_aggregate,
+    start_batches,
+    triggered,
+    with_read_time,
+)
+from bookwright.streaming.upserts import UpsertTable
 
 SAMPLED_DEPTH, FILE_ROWS, FILE_LEDGER = "sampled_depth", "update_rows", "file_ledger"
 
+_WINDOW = ("ticker", "window_start")
+_SAMPLES = UpsertTable(SAMPLED_DEPTH, _WINDOW, lambda messages: first_per_key(messages, _WINDOW, ["ts_p", "seq"]))
 _LARGE_ORDER_SCHEMA = (
     "seq bigint, ticker string, order_kind string, export_start timestamp, side string, "
     "px_00 decimal(18,8), qx_00 decimal(18,8), val_usd double, ts_e timestamp"
@@ -86,20 +100,25 @@ def read_large_orders(spark: SparkSession, output: str) -> DataFrame:
 def start_depth_sampling(
     messages: DataFrame, store: TableStore, window_seconds: int = 5 * MINUTE, trigger_seconds: int | None = None
 ) -> StreamingQuery:
-    """Keep the first depth message of each ticker and window, for cheap monitoring."""
-    windowed = well_formed(messages, "depth").withColumn("window_start", window_start("ts_p", window_seconds))
-
-    def apply(tx: Transaction, batch: DataFrame) -> None:
-        key = ("day", "ticker", "window_start")
-        merge_into(tx, SAMPLED_DEPTH, batch, Layout(("day",)), lambda rows: first_per_key(rows, key, ["ts_p", "seq"]))
-
-    stream = windowed.withColumn("day", F.to_date("window_start"))
-    return start_batches(stream, store, SAMPLED_DEPTH, apply, trigger_seconds)
+    """Keep the first depth message of each ticker and window, for cheap monitoring.
+
+    Windows never close, so a late message can still come first, and the last window counts from its first message on.
+    A batch stores only the windows whose first message it brings.
+    """
+    order = ["ts_p", "seq", READ_AT]
+    first = F.min_by(F.struct(*order, "lastupdateid", "bids", "asks"), F.struct(*order))
+    windows = (
+        with_read_time(well_formed(messages, "depth"))
+        .groupBy("ticker", F.window("ts_p", f"{window_seconds} seconds"))
+        .agg(first.alias("first"))
+        .select("ticker", F.col("window.start").alias("window_start"), "first.*")
+    )
+    return start_aggregate(picked_now(windows), store, SAMPLED_DEPTH, _SAMPLES.upsert, trigger_seconds)
 
 
 def read_sampled_depth(store: TableStore) -> DataFrame:
     """The levels of the depth messages kept so far."""
-    entries = ladder_entries(store.read(SAMPLED_DEPTH))
+    entries = ladder_entries(_SAMPLES.read(store))
     return entries.select("ticker", "window_start", "side", "pos", "seq", "lastupdateid", "px_00", "qx_00")
 
 
@@ -108,9 +127,37 @@ def start_file_intake(files: DataFrame, store: TableStore, trigger_seconds: int
     return start_batches(files, store, "file_intake", _take_in_files, trigger_seconds)
 
 
+def start_archiving_intake(
+    folder: str, processed: str, store: TableStore, trigger_seconds: int | None = None
+) -> StreamingQuery:
+    """`start_file_intake` that moves each loaded file to the folder ``processed`` once its rows are committed.
+
+    The raw folder is the queue: a trigger lists only what has not been moved, and takes in what the ledger lacks. So no
+    list of past files is held in memory, and the next trigger makes up for a stop between a commit and its moves.
+    Spark's ``cleanSource`` would keep that list, move a batch only when the next starts, and move failed files too.
+
+    A failed file stays in the raw folder, and so does one that lands under the name of a processed one.
+    """
+
+    @scratch_scope()
+    def drain(*_: object) -> None:
+        store.refresh()
+        files = list_files(store.spark, folder).where(is_of_kind(UPDATE_FILES))
+        if files.isEmpty():
+            return
+        known = store.read(FILE_LEDGER, if_missing="file_name string").join(files, "file_name", "left_semi")
+        if not (new := materialize(files.join(known, "file_name", "left_anti"))).isEmpty():
+            with store.transaction() as tx:
+                _take_in_files(tx, new)
+        move_files(files.join(store.read(FILE_LEDGER).where("outcome = 'loaded'"), "file_name"), processed)
+
+    ticks = configure(store.spark).readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return triggered(ticks, checkpoint_of(store, "archiving_intake"), trigger_seconds).foreachBatch(drain).start()
+
+
 def _take_in_files(tx: Transaction, files: DataFrame) -> None:
-    decoded = materialize(decode_files(files, UPDATE_FILES))
-    distinct = tx.append(FILE_ROWS, drop_repeats(stored_rows(decoded))).read()
+    decoded = decode_once(files, UPDATE_FILES)
+    distinct = append_compacted(tx, FILE_ROWS, drop_repeats(stored_rows(decoded))).read()
     sizes = decoded.groupBy("source_file").agg(F.count("row_no").alias("n_rows"), F.max("lastupdateid").alias("max_id"))
     is_loaded = F.isnull("problem")
     ledger = (
@@ -125,4 +172,4 @@ def _take_in_files(tx: Transaction, files: DataFrame) -> None:
             "max_id",
         )
     )
-    tx.append(FILE_LEDGER, ledger)
+    append_compacted(tx, FILE_LEDGER, ledger)

@@ -11,12 +11,17 @@ from bookwright.functions.times import MINUTE, window_start
 from bookwright.operators.frames import first_per_key, stack
 from bookwright.sources.journal import APPEND_NO, Journal
 from bookwright.sources.scratch import materialize
-from bookwright.sources.store import Layout, TableStore, Transaction
-from bookwright.streaming.batches import merge_into, start_batches
+from bookwright.sources.store import TableStore, Transaction
+from bookwright.streaming.batches import start_batches
+from bookwright.streaming.upserts import UpsertTable
 
 ORDER_FLOW = "order_flow"
 
 _FLOW_MEASURES = ("n_trades", "buy_usd", "sell_usd", "quantity")
+_WINDOW = ("ticker", "window_start")
+_FLOW = UpsertTable(
+    ORDER_FLOW, _WINDOW, lambda sums: sums.groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _FLOW_MEASURES))
+)
 
 
 class TradeLedger:
@@ -57,14 +62,17 @@ class TradeLedger:
 def start_order_flow(
     messages: DataFrame, store: TableStore, window_minutes: int = 5, trigger_seconds: int | None = None
 ) -> StreamingQuery:
-    """Keep the worth bought and sold in windows that slide by the minute. Sums are exact, so they never drift."""
+    """Keep the worth bought and sold in windows that slide by the minute.
+
+    A batch stores only what it adds to its windows or takes from them. Sums are exact, so they never drift.
+    """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         entries = TradeLedger(tx, f"{ORDER_FLOW}_trades").enter(batch)
         # Summing per minute first means that minutes, not trades, are copied into each overlapping window.
         sliding = F.window("minute", f"{window_minutes} minutes", "1 minute")["start"]
         changes = _signed_minutes(entries).withColumn("window_start", sliding)
-        merge_into(tx, ORDER_FLOW, changes, Layout(("day",), sort_by=("ticker", "window_start")), _add_up)
+        _FLOW.upsert(tx, _FLOW.combine(changes))
 
     return start_batches(decode(messages, ["trade"]).drop("payload"), store, ORDER_FLOW, apply, trigger_seconds)
 
@@ -72,7 +80,7 @@ def start_order_flow(
 def read_order_flow(store: TableStore) -> DataFrame:
     """The windows with a trade, as of the last batch."""
     bought, sold = F.col("buy_usd").cast("double"), F.col("sell_usd").cast("double")
-    windows = store.read(ORDER_FLOW).where(F.col("n_trades") > 0)
+    windows = _FLOW.read(store).where(F.col("n_trades") > 0)
     vwap = ratio(bought + sold, F.col("quantity")).alias("vwap")
     return windows.select("ticker", "window_start", "n_trades", bought, sold, vwap)
 
@@ -85,8 +93,3 @@ def _signed_minutes(entries: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum(F.when(F.col("side") == "SELL", notional()))).alias("sell_usd"),
         F.sum("qx_00").alias("quantity"),
     )
-
-
-def _add_up(windows: DataFrame) -> DataFrame:
-    key = [F.to_date("window_start").alias("day"), "ticker", "window_start"]
-    return windows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in _FLOW_MEASURES))

@@ -142,6 +142,49 @@ def test_batches_of_one_row_give_the_same_in_both_orders(spark, name, tmp_path):
     run_together(spark, partial(run, 1), partial(run, -1))
 
 
+def _depth(seq: int, seconds: float) -> tuple:
+    return message(seq, "depth", seconds, u=seq, b=[["5", "1"]], a=[])
+
+
+_LEVELS = [update(10, str(price), "1") for price in range(200)]
+_FEW_UPDATES = [update(11, "1", "2"), update(11, "900", "1"), update(9, "2", "5"), _LEVELS[3]]
+
+# A stream's table, a large first batch, a small second one, and how many rows of the table that one changes.
+SMALL_CHANGES = {
+    "stream_book": (book.LIVE_BOOK, _LEVELS, _FEW_UPDATES, 2),
+    "stream_history": (book.OPEN, _LEVELS, _FEW_UPDATES[:2], 2),
+    "depth_throttle": (
+        collect.SAMPLED_DEPTH,
+        [_depth(n, 300 * n + 9) for n in range(100)],
+        [_depth(200, 305), _depth(201, 620), _depth(202, 300_000)],
+        2,
+    ),
+    "stream_order_flow": (
+        trades.ORDER_FLOW,
+        [message(n, "trade", 60 * n, t=n, p="1", q="1", m=True) for n in range(2, 100)],
+        [_trade(1, 0)],
+        5,
+    ),
+}
+
+
+@pytest.mark.parametrize("name", SMALL_CHANGES)
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, name, tmp_path):
+    (start, inputs, read), (stored, *batches, n_changed) = STREAMS[name], SMALL_CHANGES[name]
+    (table,) = set(inputs) & set(STREAMED)
+    whole = write_tables(tmp_path / "whole", **{table: sum(batches, [])})
+    (landed := tmp_path / "landing" / f"{table}.parquet").mkdir(parents=True)
+    on_disk = []
+    for number, rows in enumerate(batches):
+        pq.write_table(arrow_table(table, rows), landed / f"{number}.parquet")
+        stream, store = stream_table(spark, str(landed.parent), table), TableStore(spark, str(tmp_path / "store"))
+        start(*(stream if one == table else read_table(spark, whole, one) for one in inputs), store).awaitTermination()
+        files = (tmp_path / "store" / stored).rglob("*.parquet")
+        on_disk.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert on_disk[0] >= 100 and on_disk[1] - on_disk[0] == n_changed
+    assert_matches(with_text_dates(read(store)), whole, name)
+
+
 def test_streamed_history_with_heavy_levels(splitting_spark, awkward_tables, awkward_dir, tmp_path):
     landing = Landing(splitting_spark, awkward_tables, awkward_dir, tmp_path / "landing")
     landing.land(0, 1, 2)
