@@ -35,10 +35,10 @@ def trades(messages: DataFrame) -> DataFrame:
     return _with_worth_and_times(executions(messages, "trade"), columns)
 
 
-def large_trades(messages: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Aggregate trades worth at least their ticker's threshold."""
+def large_trades(messages: DataFrame, thresholds: DataFrame, *details: str) -> DataFrame:
+    """Aggregate trades worth at least their ticker's threshold, with any further `executions` columns."""
     large = reaching_threshold(executions(messages, "aggTrade"), thresholds)
-    return _with_worth_and_times(large, ["seq", "ticker", "aggr_trade_id", "side", "px_00", "qx_00"])
+    return _with_worth_and_times(large, ["seq", "ticker", "aggr_trade_id", "side", "px_00", "qx_00", *details])
 
 
 def klines(messages: DataFrame) -> DataFrame:
@@ -69,8 +69,8 @@ def large_liquidations(messages: DataFrame, thresholds: DataFrame) -> DataFrame:
     return reaching_threshold(liquidations(messages), thresholds, quantity="filled_qty", inclusive=False)
 
 
-def force_orders(messages: DataFrame) -> DataFrame:
-    """Forced orders with all their fields. The order's time in milliseconds serves as ``lastupdateid``."""
+def force_orders(messages: DataFrame, *texts: str) -> DataFrame:
+    """Forced orders with all their fields, and any amounts as received. The order's epoch is its ``lastupdateid``."""
     return _forced_orders(messages).select(
         "seq",
         "ticker",
@@ -88,6 +88,7 @@ def force_orders(messages: DataFrame) -> DataFrame:
         "ts_p",
         "ts_e",
         time_text("ts_e", EASTERN).alias("ts_e_est"),
+        *texts,
     )
 
 
