@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.book.history import is_open
-from bookwright.book.periods import best_price_first, number_periods, repeat_over_periods
+from bookwright.book.periods import (
+    best_price_first,
+    levels_near_mid,
+    levels_up_to_worth,
+    number_periods,
+    repeat_over_periods,
+)
 from bookwright.functions.amounts import AMOUNT_TOTAL, BASIS_POINTS, notional, ratio, total, usd_total
 from bookwright.functions.times import HOUR, MICROS, MINUTE, micros_between, plus_seconds, window_start
 from bookwright.operators.ordered_joins import range_totals
@@ -15,14 +21,15 @@ from bookwright.schemas import LEVEL, VERSION
 from bookwright.sources.scratch import materialize
 
 
-def depth_imbalance(books: DataFrame, bands_bps: Sequence[int] = (5, 25, 100)) -> DataFrame:
+def depth_imbalance(history: DataFrame, bands_bps: Sequence[int] = (5, 25, 100)) -> DataFrame:
     """The worth resting within each band around the mid price of the books at the marks."""
     price, is_bid = F.col("px_00"), F.col("side") == "BID"
     book = Window.partitionBy("ticker", "as_of")
     # Twice the mid price is an exact decimal, so a level on the edge of a band is placed without rounding.
     twice_mid = F.max(F.when(is_bid, price)).over(book) + F.min(F.when(~is_bid, price)).over(book)
     placed = (
-        books.withColumn("twice_mid", twice_mid)
+        levels_near_mid(history, max(bands_bps))
+        .withColumn("twice_mid", twice_mid)
         .where(F.isnotnull("twice_mid"))
         .withColumn("distance", F.abs(price + price - F.col("twice_mid")) * BASIS_POINTS)
         .withColumn("worth", price.cast("double") * F.col("qx_00").cast("double"))
@@ -52,13 +59,14 @@ def depth_imbalance(books: DataFrame, bands_bps: Sequence[int] = (5, 25, 100)) -
     )
 
 
-def sweep_cost(books: DataFrame, thresholds: DataFrame) -> DataFrame:
+def sweep_cost(history: DataFrame, thresholds: DataFrame) -> DataFrame:
     """What a market order worth the ticker's threshold would take from each side of the books at the marks."""
     side = ("ticker", "as_of", "side")
     before = Window.partitionBy(*side).orderBy(best_price_first()).rowsBetween(Window.unboundedPreceding, -1)
     order, worth, exact_usd = F.col("threshold_usd"), F.col("worth"), "decimal(37,16)"
     reached = (
-        books.where(F.col("px_00") > 0)
+        levels_up_to_worth(history, thresholds)
+        .where(F.col("px_00") > 0)
         .join(thresholds.where(order > 0), "ticker")
         # No level gives more than the whole order, which also keeps the running sum from overflowing.
         .withColumn("worth", F.least(notional(), order.cast(exact_usd)))

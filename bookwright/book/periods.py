@@ -1,21 +1,32 @@
-"""Reconstruct whole books at many points of a history at once.
+"""Reconstruct books at many points of a history at once.
 
 Comparing every version with every point would be quadratic. Instead each ticker's periods are numbered, and the
 state that a level ends a period with is repeated for just those periods that it lasts. The work is the size of
 the history plus the size of the answer. Windows here see one row per period, however busy the ticker is.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookwright.functions.amounts import BASIS_POINTS
+from bookwright.functions.arrow import amount_units
 from bookwright.functions.times import MINUTE, plus_seconds, window_start
 from bookwright.operators.frames import finest_first
 from bookwright.schemas import LEVEL
 from bookwright.sources.scratch import materialize
 
 MARK_SECONDS = 5 * MINUTE
+MARKS_PER_BLOCK = 128
+
+# Levels are preselected with doubles. This is far more than their rounding, so no level that counts exactly is lost.
+_MARGIN = 1e-6
+
+_Choice = Callable[[np.ndarray], np.ndarray]
 
 
 def number_periods(rows: DataFrame) -> DataFrame:
@@ -48,48 +59,85 @@ def live_levels(versions: DataFrame, periods: DataFrame | None = None) -> DataFr
     return repeated.select(*LEVEL, "qx_00", "lastupdateid", "period", "next_period")
 
 
-def books_at_marks(history: DataFrame, seconds: int = MARK_SECONDS) -> DataFrame:
-    """The live levels at the end (``as_of``) of every window in which a version of their ticker starts."""
-    return live_levels(_with_marks(history, seconds)).withColumnRenamed("period", "as_of").drop("next_period")
-
-
 def best_price_first() -> Column:
     """A sort key that starts at the highest bid and at the lowest ask."""
     return F.when(F.col("side") == "BID", -F.col("px_00")).otherwise(F.col("px_00"))
 
 
 def best_levels(
-    history: DataFrame, depth: int = 20, seconds: int = MARK_SECONDS, marks_per_block: int = 128
+    history: DataFrame, depth: int = 20, seconds: int = MARK_SECONDS, marks_per_block: int = MARKS_PER_BLOCK
 ) -> DataFrame:
-    """The ``depth`` best levels of each side of `books_at_marks`, without building those books.
+    """The ``depth`` best live levels of each side at every mark (``as_of``).
 
-    A state is repeated once per block of marks that it lasts into, rather than once per mark. Each block then gives
-    just the best levels of each of its marks.
+    A mark is the end of a window in which a version of the ticker starts.
     """
+    states, marks = _lasting_states(_with_marks(history, seconds))
+    return _chosen_levels(states, marks, ["ticker", "side"], lambda _: lambda live: live[:depth], marks_per_block)
+
+
+def levels_near_mid(history: DataFrame, bps: int, seconds: int = MARK_SECONDS) -> DataFrame:
+    """At every mark with both sides, the best level of each and at least those within ``bps`` of their mid price."""
+
+    def chooser(block: pa.Table) -> _Choice:
+        price, is_bid = amount_units(block["px_00"]), pc.equal(block["side"], "BID").to_numpy()
+
+        def choose(live: np.ndarray) -> np.ndarray:
+            best = [*live[is_bid[live]][:1], *live[~is_bid[live]][:1]]
+            if len(best) < 2:
+                return live[:0]
+            mid = price[best].mean()
+            return np.union1d(best, live[np.abs(price[live] - mid) <= mid * (bps / BASIS_POINTS + _MARGIN)])
+
+        return choose
+
+    return _chosen_levels(*_lasting_states(_with_marks(history, seconds)), ["ticker"], chooser).drop("level_rank")
+
 
-    def rank_block(block: pa.Table) -> pa.Table:
+def levels_up_to_worth(history: DataFrame, thresholds: DataFrame, seconds: int = MARK_SECONDS) -> DataFrame:
+    """At every mark, at least the best levels of each side that together are worth their ticker's threshold."""
+
+    def chooser(block: pa.Table) -> _Choice:
+        worth = amount_units(block["px_00"]) / 1e8 * (amount_units(block["qx_00"]) / 1e8)
+        enough = block["threshold_usd"][0].as_py() * (1 + _MARGIN)
+        return lambda live: live[: np.searchsorted(np.cumsum(worth[live]), enough) + 1]
+
+    states, marks = _lasting_states(_with_marks(history, seconds))
+    return _chosen_levels(states.join(thresholds, "ticker"), marks, ["ticker", "side"], chooser)
+
+
+def _chosen_levels(
+    states: DataFrame,
+    marks: DataFrame,
+    keys: list[str],
+    chooser: Callable[[pa.Table], _Choice],
+    marks_per_block: int = MARKS_PER_BLOCK,
+) -> DataFrame:
+    """Some of the live levels of each mark, without building whole books.
+
+    A state is repeated once per block of marks that it lasts into, rather than once per mark. ``chooser`` gets the
+    states of one key and block, best prices first, and what it returns picks among the rows that are live at a mark.
+    """
+    shown = [*LEVEL, "qx_00", "lastupdateid"]
+
+    def of_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("outward")
-        first, last = block["period_no"].to_numpy(), block["last_no"].to_numpy()
+        choose, first, last = chooser(block), block["period_no"].to_numpy(), block["last_no"].to_numpy()
         numbers = np.arange(first.min(), last.max() + 1, dtype=np.int32)
-        best = [np.flatnonzero((first <= number) & (number <= last))[:depth].copy() for number in numbers]
-        ranked = block.select([*LEVEL, "qx_00", "lastupdateid"]).take(np.concatenate(best))
-        ranks = np.concatenate([np.arange(1, len(rows) + 1, dtype=np.int32) for rows in best])
-        ranked = ranked.append_column("period_no", [numbers.repeat(list(map(len, best)))])
-        return ranked.append_column("level_rank", [ranks])
+        chosen = [choose(np.flatnonzero((first <= number) & (number <= last))).copy() for number in numbers]
+        ranks = np.concatenate([np.arange(1, len(rows) + 1, dtype=np.int32) for rows in chosen])
+        levels = block.select(shown).take(np.concatenate(chosen))
+        levels = levels.append_column("period_no", [numbers.repeat(list(map(len, chosen)))])
+        return levels.append_column("level_rank", [ranks])
 
-    states, marks = _lasting_states(_with_marks(history, seconds))
     blocks = F.sequence(F.col("period_no") - F.col("period_no") % marks_per_block, "last_no", F.lit(marks_per_block))
-    blocked = states.withColumn("block", F.explode(blocks)).select(
-        *LEVEL,
-        "qx_00",
-        "lastupdateid",
-        "block",
-        F.greatest("period_no", "block").alias("period_no"),
-        F.least("last_no", F.col("block") + marks_per_block - 1).alias("last_no"),
-        best_price_first().alias("outward"),
-    )
-    schema = blocked.select(*LEVEL, "qx_00", "lastupdateid", "period_no", F.lit(1).alias("level_rank")).schema
-    ranked = blocked.groupBy("ticker", "side", "block").applyInArrow(rank_block, schema.toNullable())
+    within_block = {
+        "period_no": F.greatest("period_no", "block"),
+        "last_no": F.least("last_no", F.col("block") + marks_per_block - 1),
+        "outward": best_price_first(),
+    }
+    blocked = states.withColumn("block", F.explode(blocks)).withColumns(within_block)
+    schema = blocked.select(*shown, "period_no", F.lit(1).alias("level_rank")).schema
+    ranked = blocked.groupBy(*keys, "block").applyInArrow(of_block, schema.toNullable())
     dated = ranked.join(marks.withColumnRenamed("period", "as_of"), ["ticker", "period_no"])
     return dated.select("ticker", "as_of", "side", "level_rank", "px_00", "qx_00", "lastupdateid")
 
@@ -111,7 +159,7 @@ def _lasting_states(versions: DataFrame, periods: DataFrame | None = None) -> tu
         .withColumn("last_no", F.coalesce(F.lead("period_no").over(in_order) - 1, "n_periods"))
         .where(F.col("qx_00") > 0)
     )
-    return states, numbered
+    return states.select(*LEVEL, "qx_00", "lastupdateid", "period_no", "last_no"), numbered
 
 
 def _with_marks(history: DataFrame, seconds: int) -> DataFrame:

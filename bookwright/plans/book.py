@@ -84,13 +84,12 @@ def spread_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def depth_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worth resting near the mid price on each side, at every five-minute mark."""
-    return liquidity.depth_imbalance(periods.books_at_marks(inputs.history(spark, data_dir)))
+    return liquidity.depth_imbalance(inputs.history(spark, data_dir))
 
 
 def sweep_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep a large market order would reach at every five-minute mark, and what it would pay."""
-    books = periods.books_at_marks(inputs.history(spark, data_dir))
-    return liquidity.sweep_cost(books, inputs.thresholds(spark, data_dir))
+    return liquidity.sweep_cost(inputs.history(spark, data_dir), inputs.thresholds(spark, data_dir))
 
 
 def liquidity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
