@@ -14,10 +14,13 @@ from bookwright.jobs import (
     collect,
     database_load,
     export,
+    feed_files,
     history_table,
     load,
     ordered_load,
+    raw_folder,
     research,
+    resumed,
     run_log,
     updates,
 )
@@ -53,6 +56,9 @@ _STREAMED = ("l2_updates", "feed_messages")
 _OPTIONS = {
     "data": {"help": "folder with the input tables, each as <name>.parquet"},
     "folder": {"help": "folder with landed Feather files"},
+    "root": {"help": f"folder with {raw_folder.RAW}, where files land, and {raw_folder.PROCESSED}"},
+    "processed": {"help": "folder to move each loaded file to; otherwise files stay where they landed"},
+    "resume": {"help": "append to the target and go on where its last run stopped", "action": "store_true"},
     "lines": {"help": "folder of JSON lines with one message each, read in place of the message table"},
     "target": {"help": "folder for the tables or files that the job writes"},
     "version": {"help": "tag that labels what this run writes"},
@@ -92,24 +98,49 @@ def ingest(
 
 
 def collect_throttled(
-    spark: SparkSession, data: str, target: str, version: str = "v1", throttle_seconds: int = 300
+    spark: SparkSession, data: str, target: str, version: str = "v1", throttle_seconds: int = 300, resume: bool = False
 ) -> None:
     """Store all feeds, thinning the depth messages."""
     inputs = read_tables(spark, data, "feed_messages", "thresholds")
-    collect.throttled_collect(*inputs, target, version, throttle_seconds)
+    job = resumed.resume_throttled if resume else collect.throttled_collect
+    job(*inputs, target, version, throttle_seconds)
 
 
-def collect_by_count(spark: SparkSession, data: str, target: str, batch_size: int = 120) -> None:
+def collect_by_count(spark: SparkSession, data: str, target: str, batch_size: int = 120, resume: bool = False) -> None:
     """Export depth, partial-book and funding messages in batches of equal size."""
     inputs = read_tables(spark, data, "feed_messages", "book_responses", "funding_messages")
-    collect.collect_count_batches(*inputs, target, batch_size)
+    job = resumed.resume_count_batches if resume else collect.collect_count_batches
+    job(*inputs, target, batch_size)
 
 
 def archive_feeds(spark: SparkSession, collected: str, target: str) -> None:
-    """Merge the collector's batches into one table per feed, laid out by day, with each message once."""
+    """Merge the collector's new batches into one table per feed, laid out by day, with each message once."""
     archive.archive_feeds(TableStore(spark, collected), target)
 
 
+def export_feeds(
+    spark: SparkSession,
+    data: str,
+    target: str,
+    version: str = "v1",
+    batch_seconds: int = 3600,
+    ticker: str | None = None,
+) -> None:
+    """Write each feed, ticker and batch as a Feather file in the collector's layout, and print their folder."""
+    inputs = read_tables(spark, data, "feed_messages", "book_responses", "thresholds")
+    print(*feed_files.export_feeds(*inputs, target, version, batch_seconds, ticker).locations(feed_files.FILES))
+
+
+def import_feeds(spark: SparkSession, folder: str, target: str, version: str = "v1", ticker: str | None = None) -> None:
+    """Turn a folder of the collector's Feather files into one typed table per feed, taking only new files."""
+    feed_files.import_feeds(read_landed_folder(spark, folder), target, version, ticker)
+
+
+def import_files(spark: SparkSession, folder: str, target: str, version: str = "v1") -> None:
+    """Convert a folder's snapshot and update Feather files to one table that remembers each row's file."""
+    updates.import_files(read_landed_folder(spark, folder), target, version)
+
+
 def export_large_orders(
     spark: SparkSession, data: str, target: str, export_minutes: int = 120, every: int | None = None
 ) -> None:
@@ -162,11 +193,23 @@ def load_folder(
     load.load_files(read_landed_folder(spark, folder, ticker), target, version, reset, ticker, depth_files)
 
 
+def drain_folder(
+    spark: SparkSession, root: str, target: str, version: str = "v1", reset: bool = False, ticker: str | None = None
+) -> None:
+    """Load the files of a raw folder, and move the consumed ones to the processed folder beside it."""
+    raw_folder.drain(spark, root, target, version, reset, ticker)
+
+
+def review_folder(spark: SparkSession, root: str, target: str, output: str | None = None) -> None:
+    """List the files of the raw and the processed folder, with what 'drain-folder' did with each."""
+    _deliver(raw_folder.folder_report(TableStore(spark, target), root).orderBy("folder", "file_name"), output)
+
+
 def load_in_order(
     spark: SparkSession, folder: str, target: str, version: str = "v1", ticker: str | None = None
 ) -> None:
     """Load a folder's new snapshot, update and depth files in id order, however late they have landed."""
-    ordered_load.load_folder(spark, folder, target, version, ticker)
+    ordered_load.load_in_id_order(read_landed_folder(spark, folder), target, version, ticker)
 
 
 def load_days(spark: SparkSession, data: str, target: str, version: str = "v1") -> None:
@@ -244,9 +287,7 @@ def trace_prices(spark: SparkSession, target: str, prices: Sequence[str], output
         raise SystemExit("Write each price as TICKER:PRICE or TICKER:PRICE:SIDE")
     named = [(ticker, side[0] if side else None, price) for ticker, price, *side in entries]
     watch_list = spark.createDataFrame(named, INPUT_TABLES["watch_levels"])
-    tickers = [ticker for ticker, *_ in named]
-    stored = (rows.where(rows["ticker"].isin(tickers)) for rows in _stored_book_and_history(spark, target))
-    _deliver(trace_stored(*stored, watch_list).orderBy(*LEVEL, "step_no"), output)
+    _deliver(trace_stored(*_stored_book_and_history(spark, target), watch_list).orderBy(*LEVEL, "step_no"), output)
 
 
 def show_log(spark: SparkSession, target: str) -> None:
@@ -271,10 +312,15 @@ def tables(spark: SparkSession, target: str) -> None:
         print(f"{name:28} {len(store.locations(name))}")
 
 
-def watch_folder(spark: SparkSession, folder: str, target: str, every: int | None = None) -> None:
+def watch_folder(
+    spark: SparkSession, folder: str, target: str, processed: str | None = None, every: int | None = None
+) -> None:
     """Take in each update file of a folder exactly once."""
-    files = stream_landed_folder(spark, folder)
-    stream_collect.start_file_intake(files, TableStore(spark, target), every).awaitTermination()
+    store = TableStore(spark, target)
+    if processed:
+        stream_collect.start_archiving_intake(folder, processed, store, every).awaitTermination()
+    else:
+        stream_collect.start_file_intake(stream_landed_folder(spark, folder), store, every).awaitTermination()
 
 
 def follow(spark: SparkSession, table: str, data: str, target: str, every: int | None = None) -> None:
@@ -302,6 +348,9 @@ _COMMANDS = (
     collect_throttled,
     collect_by_count,
     archive_feeds,
+    export_feeds,
+    import_feeds,
+    import_files,
     export_large_orders,
     export_snapshots,
     export_updates,
@@ -309,6 +358,8 @@ _COMMANDS = (
     load_snapshots,
     load_updates,
     load_folder,
+    drain_folder,
+    review_folder,
     load_in_order,
     load_days,
     load_messages,

@@ -1,13 +1,17 @@
 """The batch collectors and exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookwright.book.current import loaded_book
 from bookwright.book.history import HISTORY_COLUMNS, with_text_dates
 from bookwright.feeds.tables import trades
-from bookwright.jobs import archive, collect, export
+from bookwright.jobs import archive, collect, export, feed_files, resumed
+from bookwright.operators.frames import stack
 from bookwright.plans import inputs
-from bookwright.sources.scratch import materialize
+from bookwright.session import run_together
 from bookwright.sources.store import TableStore
 from bookwright.sources.tables import read_table, read_tables
 
@@ -28,7 +32,7 @@ def daily_feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of each hour, ticker and feed and the rows that they give, without storing those."""
     messages, responses, thresholds = read_tables(spark, data_dir, *_COLLECTOR_INPUTS)
-    return collect.batch_counts(materialize(collect.arrivals(messages, responses, thresholds)), thresholds)
+    return collect.batch_counts(collect.arrivals(messages, responses, thresholds), thresholds)
 
 
 def throttled_collect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +48,27 @@ def count_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect.collect_count_batches(*feeds, inputs.target(spark)).read(collect.BATCHES)
 
 
+def resumed_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the count-based and the throttling collector day after day, and return what each run wrote and held back."""
+    feeds = read_tables(spark, data_dir, "feed_messages", "book_responses", "funding_messages")
+    targets = {"count": inputs.target(spark), "throttle": inputs.target(spark)}
+    thresholds = inputs.thresholds(spark, data_dir)
+    for messages, responses, funding in resumed.day_by_day(*feeds):
+        run_together(
+            spark,
+            partial(resumed.resume_count_batches, messages, responses, funding, targets["count"]),
+            partial(resumed.resume_throttled, messages, thresholds, targets["throttle"], inputs.VERSION_TAG),
+        )
+    runs = {name: resumed.read_runs(TableStore(spark, target)) for name, target in targets.items()}
+    return stack(rows.select(F.lit(name).alias("collector"), "*") for name, rows in runs.items())
+
+
+def collector_feather_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each feed, ticker and hourly batch as a Feather file, and return control totals from those files."""
+    tables = read_tables(spark, data_dir, *_COLLECTOR_INPUTS)
+    return feed_files.exported_totals(feed_files.export_feeds(*tables, inputs.target(spark), inputs.VERSION_TAG))
+
+
 def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each downloaded book as a Feather and a CSV file, and return control totals from those files."""
     responses = read_table(spark, data_dir, "book_responses")
