@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwright.llm.bpe import encode_texts, load_codec
+from bookwright.llm.chat import TURNS_PER_PART, format_conversations, parse_turns, trained_texts
 from bookwright.llm.decontamination import mark_contamination
 from bookwright.llm.digests import digest_id_lists
 from bookwright.llm.html_extraction import extract_main_text
@@ -18,7 +19,7 @@ from bookwright.llm.joins import look_up
 from bookwright.llm.line_dedup import dedup_lines
 from bookwright.llm.pii import find_personal_data
 from bookwright.llm.prefix_trie import PrefixTrie
-from bookwright.llm.quality_classifier import MIN_SCORE, fit_quality_model
+from bookwright.llm.quality_classifier import MIN_SCORE, fit_and_score
 from bookwright.llm.quality_rules import fails_base_check, fit_rules
 from bookwright.llm.simhash import near_duplicate_groups
 from bookwright.llm.substring_dedup import dedup_substrings
@@ -83,10 +84,10 @@ def tokenize(documents: DataFrame, tokenizer_path: str | None = None) -> DataFra
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned from the documents labelled good outside the held-out quarter."""
-    measured = materialize(measure(read_table(spark, data_dir, "documents")))
-    model = fit_quality_model(measured, training_labels(spark, data_dir).where("is_good"))
-    scored = measured.select("doc_id", is_held_out().alias("held_out"), model.score(F.col("statistics")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+    trusted = training_labels(spark, data_dir).where("is_good")
+    _, scored = fit_and_score(read_table(spark, data_dir, "documents"), trusted)
+    predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +119,28 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def describe_chats(events: DataFrame) -> DataFrame:
+    """Format a chat log, and digest each conversation's turns and trained text as they are read back from that."""
+    # SHA-256 takes one whole string. So the digests, and only they, put together the parts of long conversations.
+    beyond_first_part = events.where(f"turn IS NULL OR turn NOT BETWEEN 0 AND {TURNS_PER_PART - 1}")
+    long_ids = materialize(beyond_first_part.select(F.col("conv_id").alias("long_id")).distinct())
+    short, long = (
+        _read_back(events.join(long_ids, F.expr("conv_id <=> long_id"), how)) for how in ("left_anti", "left_semi")
+    )
+    whole = short.select("conv_id", F.array("part").alias("parts")).union(
+        long.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")))
+    )
+    spelled, trained = F.flatten("parts.turns"), F.array_join(F.flatten("parts.trained"), "")
+    return whole.select(
+        "conv_id",
+        F.size(spelled).cast("bigint").alias("n_turns"),
+        _digest(F.array_join(spelled, "")).alias("turns_sha256"),
+        F.length(trained).cast("bigint").alias("loss_chars"),
+        _digest(trained).alias("loss_sha256"),
+        F.expr("aggregate(parts.n_chars, 0L, (total, n) -> total + n) AS formatted_chars"),
+    )
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, its length, and how much else went as a repeat or for its markup."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
@@ -161,5 +184,18 @@ def list_spans(spans: Column) -> Column:
     return F.array_join(spelled, ",")
 
 
+def _read_back(events: DataFrame) -> DataFrame:
+    def spell(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    part = F.struct(
+        "part",
+        F.transform(parse_turns(F.col("text")), spell).alias("turns"),
+        trained_texts(F.col("text"), F.col("loss_spans")).alias("trained"),
+        F.length("text").alias("n_chars"),
+    )
+    return format_conversations(events).select("conv_id", part.alias("part"))
+
+
 def _digest(text: Column | str) -> Column:
     return F.sha2(text, 256)

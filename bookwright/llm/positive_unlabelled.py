@@ -16,16 +16,22 @@ _LEARNING_RATE = 0.1
 # The chance with which the confidence bound in the estimate of the prior may fail.
 _DOUBT = 0.1
 _PRIOR_RANGE = (0.01, 0.99)
+# With this many positives, the estimate of the prior counts as much as the presumption that all examples are positive.
+_HALF_TRUST = 10
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Each occupied cell as the numbers of the ``terms`` that add up to its margin, and its examples of either kind."""
+    """Each occupied cell as the numbers of the ``terms`` that add up to its margin, and its examples of either kind.
+
+    The weights of the terms are shrunk towards the ``presumed`` ones, the more so the fewer positives there are.
+    """
 
     terms: np.ndarray
     n_terms: int
     positives: np.ndarray
     unlabelled: np.ndarray
+    presumed: np.ndarray | float = 0.0
 
     def shares(self) -> tuple[np.ndarray, np.ndarray]:
         """Each cell's share of the positive and of the unlabelled examples."""
@@ -41,6 +47,7 @@ def estimate_prior(grid: Grid) -> float:
 
     A first model ranks cells by how much they look like the positives rather than the unlabelled. Its top cells hold
     only positives, so there the two kinds' shares differ by just the prior. The cut with the best upper bound counts.
+    A handful of positives always looks special, so their estimate is shrunk towards the highest prior.
     """
     positive, unlabelled = grid.shares()
     ranking = grid.scores(_descend(grid, lambda scores: positive * (scores - 1) + unlabelled * scores))
@@ -48,7 +55,8 @@ def estimate_prior(grid: Grid) -> float:
     top_positive, top_unlabelled = np.maximum(np.cumsum(positive[order]), 1e-12), np.cumsum(unlabelled[order])
     slack = sum(np.sqrt(np.log(4 / _DOUBT) / (2 * counts.sum())) for counts in (grid.positives, grid.unlabelled))
     best = np.argmin((top_unlabelled + slack) / top_positive)
-    return float(np.clip(top_unlabelled[best] / top_positive[best], *_PRIOR_RANGE))
+    estimate = np.clip(top_unlabelled[best] / top_positive[best], *_PRIOR_RANGE)
+    return float(np.average([estimate, _PRIOR_RANGE[1]], weights=[(grid.positives.sum() / _HALF_TRUST) ** 2, 1]))
 
 
 def minimise_risk(grid: Grid, prior: float) -> np.ndarray:
@@ -71,7 +79,7 @@ def _descend(grid: Grid, slopes: Callable[[np.ndarray], np.ndarray]) -> np.ndarr
     ridge = 0.1 / np.sqrt(grid.positives.sum())
     for step in range(1, _STEPS + 1):
         per_term = np.repeat(slopes(grid.scores(weights)), grid.terms.shape[1])
-        gradient = np.bincount(grid.terms.ravel(), per_term, grid.n_terms) + ridge * weights
+        gradient = np.bincount(grid.terms.ravel(), per_term, grid.n_terms) + ridge * (weights - grid.presumed)
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.999 * energy + 0.001 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
         weights = weights - _LEARNING_RATE * (1 - step / _STEPS) * direction

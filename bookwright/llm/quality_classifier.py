@@ -1,96 +1,141 @@
 """A quality score learned from trusted documents and the unlabelled corpus, without any example of a bad document.
 
-The score depends on the text alone, through its quality signals. Training uses every document and samples nothing.
-A first aggregate gives each signal's histogram, which is cut into the four levels that tell trusted documents from
-the corpus best. A second counts the documents in each combination of levels. These counts are all that the risk
-depends on, and there are at most 4^10 of them however large the corpus is. Scoring is a column expression.
+The score depends on the text alone: on the signals of its form, and on how many of its words and letter trigrams are
+unusual in a bounded sample of the trusted documents (`ngrams`). The rest of training uses every document. A first
+aggregate gives each signal's histogram, which is cut into the levels that tell trusted documents from the corpus best.
+A second counts the documents in each combination of levels. These counts are all that the risk depends on, and there
+are at most 2^23 of them however large the corpus is. Scoring is a column expression.
+
+The corpus can only teach the kinds of junk that it has many of. So one more term marks a text as strange if any signal
+lies far beyond those of all trusted documents. Its weight is presumed as low as the chance that a good document does.
 """
 
+import warnings
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookwright.functions.checks import all_of
 from bookwright.llm.batches import with_working_column
+from bookwright.llm.joins import attach, document_key, sift
+from bookwright.llm.ngrams import Vocabulary, learn_vocabulary
 from bookwright.llm.positive_unlabelled import Grid, estimate_prior, minimise_risk
-from bookwright.llm.text_statistics import quality_signals, text_statistics
+from bookwright.llm.text_statistics import measure, quality_signals, text_statistics
 from bookwright.sources.scratch import materialize
 
 MIN_SCORE = 0.7
-MIN_TRUSTED = 30
 
 _LEVELS = 4
+# Each of these has only two levels. Its share starts from some usual n-grams, so a few words cannot make it extreme.
+_NGRAM_SIGNALS = {"rare_words": ("n_rare_words", "n_words", 10), "rare_trigrams": ("n_rare_trigrams", "word_chars", 50)}
 # Histogram bins grow geometrically from this small value on, so a signal has a few hundred at the most.
 _SMALLEST_SIGNAL = 2**-10
 _BINS_PER_DOUBLING = 8
 # The gain in log-likelihood below which a cut is put down to chance.
 _MIN_CUT_GAIN = 5.0
+# A signal is far if it is beyond the trusted ones by a factor of two, and more with fewer documents than about this.
+_WELL_KNOWN = 30
+# Shares up to this bin, about 5%, count as trusted even if no trusted document has one.
+_HARMLESS_BIN = 45
 
 
 @dataclass(frozen=True)
-class QualityModel:
-    """Per signal, the bins at which a new level starts and the weight of each level; and the estimated ``prior``."""
+class Levels:
+    """Per signal, the bins at which a new level starts, and the first and last bin that are not strange."""
 
     cuts: dict[str, list[int]]
-    weights: dict[str, list[float]]
+    fences: dict[str, tuple[int, int]]
+
+    def of(self, bins: dict[str, Column]) -> list[Column]:
+        """The level of each signal, followed by 1 if any of them is strange and otherwise 0."""
+        levels = [sum(((bins[name] >= cut).cast("int") for cut in cuts), F.lit(0)) for name, cuts in self.cuts.items()]
+        return [*levels, (~all_of(bins[name].between(*fence) for name, fence in self.fences.items())).cast("int")]
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The ``weights`` of each of the ``levels``, and the estimated ``prior``."""
+
+    vocabulary: Vocabulary
+    levels: Levels
+    weights: list[list[float]]
     prior: float
 
     def score(self, statistics: Column) -> Column:
-        """The probability that a text with these `text_statistics` is good."""
+        """The probability that a text is good, given its `text_statistics` under the model's vocabulary."""
         if not self.weights:
             return F.lit(1.0)
-        margin = sum(
-            F.lit(self.weights[name])[_level(_bin(signal), self.cuts[name])]
-            for name, signal in quality_signals(statistics).items()
-        )
+        margin = sum(F.lit(weights)[level] for weights, level in zip(self.weights, self.levels.of(_bins(statistics))))
         return 1 / (1 + F.exp(-margin))
 
 
-def fit_quality_model(measured: DataFrame, trusted: DataFrame, prior: float | None = None) -> QualityModel:
-    """Learn from the corpus's ``doc_id`` and ``statistics``, and the ``doc_id`` of the trusted documents in it.
+def fit_and_score(
+    documents: DataFrame, trusted: DataFrame, prior: float | None = None
+) -> tuple[QualityModel, DataFrame]:
+    """Learn from a corpus and the ``doc_id`` of the trusted documents in it, measuring each text once.
 
-    ``prior`` is the share of good documents in the corpus, and is estimated unless given. Null, unknown and repeated
-    trusted ids have no effect. Fewer than `MIN_TRUSTED` trusted documents cannot show what is bad; all then score 1.
+    Beside the model, the result has each document's ``doc_id``, `document_key` and ``score``. ``prior`` is the share of
+    good documents in the corpus, and is estimated unless given. Null, unknown and repeated trusted ids have no effect.
+    Few trusted documents give cautious scores. Without any, nothing can be learned: all score 1, with a warning.
     """
-    bins = {name: _bin(signal) for name, signal in quality_signals(F.col("statistics")).items()}
-    flags = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    binned = measured.select("doc_id", *(value.alias(name) for name, value in bins.items()))
-    examples = materialize(binned.join(flags, "doc_id", "left").drop("doc_id"))
+    flags = materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
+    vocabulary = learn_vocabulary(documents, flags.join(documents, "doc_id", "left_semi"))
+    measured = materialize(measure(documents, vocabulary, *document_key()))
+    binned = measured.select("doc_id", *(value.alias(name) for name, value in _bins(F.col("statistics")).items()))
+    model = _fit(materialize(binned.join(flags, "doc_id", "left").drop("doc_id")), vocabulary, prior)
+    return model, measured.withColumn("score", model.score(F.col("statistics"))).drop("statistics")
 
-    signal, number, positives, unlabelled = _tally(examples, F.posexplode(F.array(*bins)))
-    if positives[signal == 0].sum() < MIN_TRUSTED:
-        return QualityModel({}, {}, 1.0)
-    histograms = {name: signal == place for place, name in enumerate(bins)}
-    cuts = {name: _best_cuts(number[own], positives[own], unlabelled[own]) for name, own in histograms.items()}
 
-    cell = sum(_level(F.col(name), cuts[name]) * _LEVELS**place for place, name in enumerate(bins))
-    cells, positives, unlabelled = _tally(examples, cell.alias("cell"))
-    places = np.arange(len(bins))
-    terms = _LEVELS * places + cells[:, None] // _LEVELS**places % _LEVELS
-    grid = Grid(terms, _LEVELS * len(bins), positives, unlabelled)
-    prior = estimate_prior(grid) if prior is None else prior
-    return QualityModel(cuts, dict(zip(bins, minimise_risk(grid, prior).reshape(-1, _LEVELS).tolist())), prior)
+def keep_like_trusted(documents: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The documents, unchanged, that `fit_and_score` gives at least ``min_score``. Few of those are shuffled."""
+    _, scored = fit_and_score(documents, trusted)
+    rejected = materialize(scored.where(F.col("score") < min_score).select("rank", "tag"))
+    candidates, others = sift(documents, rejected)
+    return attach(candidates, rejected, "left_anti").union(others)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add each document's ``score``, from 0 to 1. Null and empty texts are scored like any other."""
-    measured, name = with_working_column(documents, text_statistics())
+    """Add each document's ``score`` under a model, from 0 to 1. Null and empty texts are scored like any other."""
+    measured, name = with_working_column(documents, text_statistics(model.vocabulary))
     return measured.withColumn("score", model.score(F.col(name))).drop(name)
 
 
-def drop_low_quality(documents: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents, unchanged, that score at least ``min_score``."""
-    measured, name = with_working_column(documents, text_statistics())
-    return measured.where(model.score(F.col(name)) >= min_score).drop(name)
+def _fit(examples: DataFrame, vocabulary: Vocabulary, prior: float | None) -> QualityModel:
+    bins = {name: F.col(name) for name in examples.columns if name != "trusted"}
+    signal, number, positives, unlabelled = _tally(examples, F.posexplode(F.array(*bins)))
+    if not (n_trusted := positives[signal == 0].sum()):
+        warnings.warn("No document is trusted, so the quality model accepts all", stacklevel=3)
+        return QualityModel(vocabulary, Levels({}, {}), [], 1.0)
+    levels, reach = Levels({}, {}), round(_BINS_PER_DOUBLING * np.log2(2 + 2 * _WELL_KNOWN / n_trusted))
+    for place, name in enumerate(bins):
+        own, n_levels = signal == place, 2 if name in _NGRAM_SIGNALS else _LEVELS
+        levels.cuts[name] = _best_cuts(number[own], positives[own], unlabelled[own], n_levels)
+        seen = number[own & (positives > 0)].tolist()
+        levels.fences[name] = min(seen) - reach, max(*seen, _HARMLESS_BIN) + reach
+
+    cell = reduce(lambda higher, level: higher.cast("bigint") * _LEVELS + level, reversed(levels.of(bins)))
+    cells, positives, unlabelled = _tally(examples, cell.alias("cell"))
+    places = np.arange(len(bins) + 1)
+    terms = _LEVELS * places + cells[:, None] // _LEVELS**places % _LEVELS
+    presumed = np.zeros((len(places), _LEVELS))
+    presumed[-1, 1] = -np.log1p(n_trusted)
+    grid = Grid(terms, presumed.size, positives, unlabelled, presumed.ravel())
+    prior = estimate_prior(grid) if prior is None else prior
+    return QualityModel(vocabulary, levels, minimise_risk(grid, prior).reshape(-1, _LEVELS).tolist(), prior)
 
 
-def _bin(signal: Column) -> Column:
-    return F.floor(_BINS_PER_DOUBLING * F.log2(1 + signal / _SMALLEST_SIGNAL)).cast("int")
+def _bins(statistics: Column) -> dict[str, Column]:
+    signals = quality_signals(statistics)
+    for name, (rare, total, n_usual) in _NGRAM_SIGNALS.items():
+        signals[name] = statistics[rare] / (statistics[total] + n_usual)
+    return {name: _bin(signal) for name, signal in signals.items()}
 
 
-def _level(bin_number: Column, cuts: list[int]) -> Column:
-    return sum(((bin_number >= cut).cast("int") for cut in cuts), F.lit(0))
+def _bin(signal: Column) -> Column:
+    return F.floor(_BINS_PER_DOUBLING * F.log2(1 + signal / _SMALLEST_SIGNAL)).cast("int")
 
 
 def _tally(examples: DataFrame, key: Column) -> list[np.ndarray]:
@@ -101,7 +146,7 @@ def _tally(examples: DataFrame, key: Column) -> list[np.ndarray]:
     return [column.to_numpy() for column in counts.sort_by([(name, "ascending") for name in names]).columns]
 
 
-def _best_cuts(bins: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray) -> list[int]:
+def _best_cuts(bins: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, n_levels: int) -> list[int]:
     """Split a histogram, one cut at a time, wherever the share of trusted documents changes most.
 
     One side of a cut must have less than half the usual share. Good documents are all trusted equally often, so only
@@ -118,7 +163,7 @@ def _best_cuts(bins: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray)
         return per_document * (all_before[stop] - all_before[start])
 
     edges = np.array([0, len(bins)])
-    while len(edges) <= _LEVELS and len(places := np.setdiff1d(np.arange(len(bins)), edges)):
+    while len(edges) <= n_levels and len(places := np.setdiff1d(np.arange(len(bins)), edges)):
         start, stop = edges[np.searchsorted(edges, places) - 1], edges[np.searchsorted(edges, places)]
         gains = likelihood(start, places) + likelihood(places, stop) - likelihood(start, stop)
         gains[np.minimum(share(start, places), share(places, stop)) >= share(0, len(bins)) / 2] = 0

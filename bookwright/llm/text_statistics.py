@@ -1,9 +1,11 @@
 """Counts that describe the form of a text in any language, and the signals that the quality models read off them.
 
-Words are what ASCII white space separates. All counts of a null or empty text are zero.
+Words are what ASCII white space separates. All counts of a null or empty text are zero. A text is counted whole,
+which takes about twenty times its size in memory.
 """
 
 import string
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookwright.llm import ngrams
 from bookwright.llm.arrays import as_binary
 from bookwright.llm.batches import Columns, text_record
 from bookwright.llm.words import Words
@@ -31,20 +34,22 @@ _CLASS_OF_BYTE = bytes(sum(number for number, own in enumerate(_CLASSES) if byte
 _COUNTS = ["n_words", "word_chars", "n_short_words", "n_distinct_words", "n_repeat_words", "n_lines", "n_dup_lines"]
 
 
-def text_statistics() -> Column:
+def text_statistics(vocabulary: ngrams.Vocabulary | None = None) -> Column:
     """A struct of counts over the whole ``text``.
 
     ``word_chars`` counts the code points in words. ``n_repeat_words`` counts the words inside five-word windows that
     occur more than once, the first time included. ``n_lines`` counts the lines that have a word, and ``n_dup_lines``
     those of them that equal an earlier line. ``n_symbols`` counts the characters ``#*$%&|<>``, and ``n_punctuation``
-    the other ASCII marks.
+    the other ASCII marks. A ``vocabulary`` adds the counts of unusual n-grams.
     """
-    return text_record(_count, ", ".join(f"{name} bigint" for name in [*_COUNTS, *_COUNTED_BYTES]))
+    names = [*_COUNTS, *_COUNTED_BYTES, *(ngrams.COUNTS if vocabulary else [])]
+    halves = [ngrams.text_half()] if vocabulary else []
+    return text_record(partial(_count, vocabulary), ", ".join(f"{name} bigint" for name in names), *halves)
 
 
-def measure(documents: DataFrame) -> DataFrame:
+def measure(documents: DataFrame, vocabulary: ngrams.Vocabulary | None = None, *carried: Column) -> DataFrame:
     """Each document's ``doc_id`` and ``statistics``, which is all that the quality models learn from."""
-    return documents.select("doc_id", F.explode(F.array(text_statistics())).alias("statistics"))
+    return documents.select("doc_id", *carried, F.explode(F.array(text_statistics(vocabulary))).alias("statistics"))
 
 
 def quality_signals(statistics: Column) -> dict[str, Column]:
@@ -67,7 +72,7 @@ def quality_signals(statistics: Column) -> dict[str, Column]:
     }
 
 
-def _count(texts: pa.Array) -> Columns:
+def _count(vocabulary: ngrams.Vocabulary | None, texts: pa.Array, halves: pa.Array | None = None) -> Columns:
     words = Words(texts)
     *classes, n_continuing = _count_bytes(words)
     word_chars = np.diff(words.offsets[words.bounds]) - words.counts - n_continuing
@@ -80,6 +85,7 @@ def _count(texts: pa.Array) -> Columns:
         words.count_per_text(_in_repeated_window(words, word_ids)),
         *_count_lines(texts),
         *classes,
+        *(vocabulary.count_rare(words, halves.to_numpy()) if vocabulary else []),
     ]
 
 

@@ -1,8 +1,12 @@
 """Each stage's decisions take effect on what the stage before it kept."""
 
+import os
+
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from bookwright.llm.plans import TOKENIZER_FILE
 from bookwright.llm.tables import read_table
 from bookwright.sources.scratch import materialize
 from tests.llm import brute_force
@@ -28,6 +32,13 @@ def test_each_stage_matches_brute_force_on_its_own_input(spark, corpus_dir):
 
 
 def test_a_run_encodes_what_all_stages_keep(spark, tmp_path):
-    documents = [(1, prose(1)), (2, prose(1)), (3, f"{prose(2)} {prose(3, 12)}"), (4, prose(4))]
-    encoded = corpus_pipeline.run(spark, write_tables(tmp_path, documents=documents, benchmark=[(1, prose(3, 12))]))
-    assert_same_rows(encoded.select("doc_id", F.size("token_ids") == F.col("n_tokens")), [(1, True), (4, True)])
+    clean = [(1, prose(1)), *((doc_id, prose(doc_id)) for doc_id in range(4, 60))]
+    # The junk is deliberately corrupted prose.
+    junk = [(doc_id, prose(doc_id).upper().replace(" ", "### ")) for doc_id in range(60, 70)]
+    documents = [*clean, (2, prose(1)), (3, f"{prose(2)} {prose(3, 12)}"), *junk]
+    labels = [(doc_id, 1) for doc_id, _ in clean]
+    folder = write_tables(tmp_path, documents=documents, benchmark=[(1, prose(3, 12))], labels=labels)
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
+    expected = [(doc_id, tokenizer.encode(text, add_special_tokens=False).ids, True) for doc_id, text in clean]
+    encoded = corpus_pipeline.run(spark, folder)
+    assert_same_rows(encoded.select("doc_id", "token_ids", F.size("token_ids") == F.col("n_tokens")), expected)

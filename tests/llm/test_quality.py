@@ -1,17 +1,22 @@
 """The text statistics are exact, and both quality models are right on documents whose labels they never saw."""
 
+import random
+import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from bookwright.llm import plans
+from bookwright.llm import plans, text_statistics
+from bookwright.llm.ngrams import Vocabulary
 from bookwright.llm.positive_unlabelled import Grid, estimate_prior, minimise_risk
-from bookwright.llm.quality_classifier import drop_low_quality, fit_quality_model, score_quality
+from bookwright.llm.quality_classifier import MIN_SCORE, fit_and_score, keep_like_trusted, score_quality
 from bookwright.llm.quality_rules import Condition, DecisionList, Rule, apply_rules, learn_rules
 from bookwright.llm.sampling import bounded_sample
-from bookwright.llm.text_statistics import measure
+from bookwright.llm.tables import read_table, training_labels
 from tests.llm import brute_force
 from tests.llm.corpora import (
     assert_same_rows,
@@ -78,12 +83,44 @@ def test_scoring_and_filtering_keep_other_columns(spark):
     clean = [(doc_id, prose(doc_id)) for doc_id in range(150)]
     noisy = [(doc_id, prose(doc_id).upper().replace(" ", "### ")) for doc_id in range(150, 200)]
     documents = with_clashing_columns(frame(spark, clean + noisy))
-    model = fit_quality_model(measure(documents), documents.where("doc_id < 150 AND doc_id % 2 = 0"))
+    trusted = documents.where("doc_id < 150 AND doc_id % 2 = 0")
+    model, _ = fit_and_score(documents, trusted)
     assert model.prior == pytest.approx(0.75, abs=0.05)
-    assert_same_rows(drop_low_quality(documents, model).select("doc_id", "text"), clean)
+    assert_same_rows(keep_like_trusted(documents, trusted).select("doc_id", "text"), clean)
     assert keeps_clashing_columns(score_quality(documents, model).where("score < 0.5"))
 
 
+@pytest.mark.parametrize("n_trusted", [29, 10_000])
+def test_junk_that_the_corpus_lacks_is_rejected(spark, sample_dir, n_trusted):
+    trusted = training_labels(spark, sample_dir).where("is_good").orderBy("doc_id").limit(n_trusted)
+    model, _ = fit_and_score(read_table(spark, sample_dir, "documents"), trusted)
+    truth, draw = held_out_labels(sample_dir), random.Random(0)
+    good = [text for doc_id, text in read_rows(sample_dir, "documents") if truth.get(doc_id) == 1]
+    # These texts are deliberately corrupted. They have the form of the good ones, but none of their words.
+    scrambled = [re.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), text) for text in good]
+    rows = [(kind, text) for kind, texts in enumerate([good, scrambled, [None, "#### $$$$"]]) for text in texts]
+    accepted = F.avg((F.col("score") >= MIN_SCORE).cast("int"))
+    shares = dict(score_quality(frame(spark, rows), model).groupBy("doc_id").agg(accepted).collect())
+    assert shares[0] >= 0.9 and shares[2] == 0
+    # A few documents know too few trigrams to call any text's unusual.
+    assert shares[1] <= 0.1 or n_trusted < 100
+
+
+def test_without_a_trusted_document_all_are_kept_with_a_warning(spark):
+    documents = frame(spark, [(1, prose(1)), (2, None)])
+    with pytest.warns(UserWarning, match="No document is trusted"):
+        assert keep_like_trusted(documents, documents.limit(0)).count() == 2
+
+
+def test_a_text_of_15_mb_is_measured_in_the_stated_memory():
+    texts = pa.array([f"{prose(1, 20_000)}\n" * 115])
+    tracemalloc.start()
+    n_words, *_ = text_statistics._count(Vocabulary(np.zeros((2, 2, 2**17), np.uint8)), texts, pa.array([0]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_words.tolist() == [20_000 * 115] and peak < 20 * texts.nbytes
+
+
 def test_rules_recover_conjunctions_despite_wrong_labels():
     draw = np.random.default_rng(0)
     signals = {name: draw.random(6000) for name in "abcd"}
