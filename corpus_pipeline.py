@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 from bookwright.llm.decontamination import drop_contaminated
 from bookwright.llm.line_dedup import dedup_lines
 from bookwright.llm.plans import tokenize
-from bookwright.llm.quality_classifier import drop_low_quality, fit_quality_model
+from bookwright.llm.quality_classifier import keep_like_trusted
 from bookwright.llm.simhash import drop_near_duplicates
 from bookwright.llm.tables import read_table, training_labels
-from bookwright.llm.text_statistics import measure
 from bookwright.session import create_session
 from bookwright.sources.scratch import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a classifier accepts that is trained on these documents, with those labelled good as trusted."""
-    return drop_low_quality(docs, fit_quality_model(measure(docs), training_labels(spark, sf_dir).where("is_good")))
+    return keep_like_trusted(docs, training_labels(spark, sf_dir).where("is_good"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
