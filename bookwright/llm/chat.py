@@ -1,7 +1,8 @@
 """Turn the event logs of a chat service into training texts with a loss mask, using built-in functions only.
 
 An event has ``conv_id``, ``turn``, ``message_id``, ``seq``, ``kind``, ``role`` and ``text``. The first three name its
-message; messages are ordered by turn, nulls first, then role and text. In the order of ``seq``, events act by kind:
+message; messages are ordered by turn, nulls first, then by the ``seq`` of their first event, and only then by role and
+text. In the order of ``seq``, events act by kind:
 
 * ``message``, ``edit`` and ``regenerate`` replace the message's text with their own,
 * ``delta`` appends its text, and
@@ -40,7 +41,7 @@ def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART
 
 
 def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text`` of each message after all events."""
+    """The ``conv_id``, ``part``, ``turn``, ``message_id``, ``first_seq``, ``role`` and final ``text`` of messages."""
     log = (
         events.where(F.col("kind").isin(_KINDS))
         .withColumn("part", F.floor(F.col("turn") / turns_per_part))
@@ -59,10 +60,12 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
             F.max(F.when(~is_delta, F.struct("seq", "kind", "text"))).alias("base"),
             F.sort_array(F.collect_set(F.when(F.col("counts"), F.struct("seq", "text")))).alias("deltas"),
             F.max(F.when(F.isnotnull("role"), F.struct("seq", "role")))["role"].alias("role"),
+            F.min("seq").alias("first_seq"),
         )
     )
     return folded.where(~F.col("base.kind").eqNullSafe("delete")).select(
         *_MESSAGE,
+        "first_seq",
         F.coalesce("role", F.lit("")).alias("role"),
         F.concat_ws("", "base.text", "deltas.text").alias("text"),
     )
@@ -76,7 +79,8 @@ def render(messages: DataFrame) -> DataFrame:
     head = F.concat(F.lit(TURN_START), _escape(F.col("role"), _ROLE_ESCAPES), F.lit("\n"))
     turns = messages.withColumns({"head": head, "body": _escape(F.col("text"), _TEXT_ESCAPES)})
     whole = F.concat("head", "body", F.lit(TURN_END))
-    so_far = Window.partitionBy(_PART).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(_PART).orderBy("turn", "first_seq", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     placed = turns.withColumn("end", F.sum(F.length(whole)).over(so_far) - len(TURN_END))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     return placed.groupBy(_PART).agg(

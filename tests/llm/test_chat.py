@@ -60,13 +60,19 @@ def test_hostile_and_odd_turns_come_back_unchanged(spark):
     assert sum(part.text.count("<|") for part in parts) == 2 * len(turns)
 
 
-def test_messages_that_share_a_turn_all_stay_and_are_ordered_by_content(spark):
+def test_messages_that_share_a_turn_and_a_sequence_number_all_stay_and_are_ordered_by_content(spark):
     turns = [("assistant", "z"), ("user", "a"), ("user", "b"), ("user", "b")]
     events = [(1, 0, -place, 0, "message", *turn) for place, turn in enumerate(turns)]
     (whole,) = read_back(format_conversations(log(spark, events)))
     assert whole.turns == turns
 
 
+def test_messages_of_one_turn_follow_their_first_events(spark):
+    events = [(1, 0, 9, 1, "message", "user", "y"), (1, 0, 5, 2, "message", "assistant", "a")]
+    (whole,) = read_back(format_conversations(log(spark, [*events, (1, 0, 9, 3, "edit", None, "z")])))
+    assert whole.turns == [("user", "z"), ("assistant", "a")]
+
+
 def test_a_long_conversation_is_cut_into_parts_with_one_shuffle(spark):
     events = log(spark, [(1, turn, 0, turn, "message", "assistant", str(turn)) for turn in range(100)])
     parts, (whole,) = (read_back(format_conversations(events, size)) for size in (8, 100))
