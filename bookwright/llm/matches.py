@@ -43,26 +43,29 @@ def find_matches(text: Column, pattern: str) -> Column:
     """The leftmost, non-overlapping matches of a pattern that never matches the empty string. A null text has none.
 
     Each has its ``value``, its ``start`` and ``end`` in code points from 0, and the text ``before`` and ``after`` it,
-    which reaches up to the neighbouring match or `CONTEXT_CHARS` far. Positions are the running lengths of the matches
-    and the gaps between them, so the cost does not grow with the product of length and matches.
+    which reaches `CONTEXT_CHARS` far. ``gap`` is its distance from the match before. Positions are the running lengths
+    of the matches and their gaps, so the cost does not grow with the product of length and matches.
     """
 
-    def describe(values: Column, gaps: Column) -> Column:
+    def describe(values: Column, gaps: Column, chunks: Column) -> Column:
         def match(previous_end: Column, number: Column) -> Column:
-            start = previous_end + F.length(gaps[number])
+            start = previous_end + gaps[number]
+            end = start + F.length(values[number])
             return F.struct(
                 start.alias("start"),
-                (start + F.length(values[number])).alias("end"),
+                end.alias("end"),
+                gaps[number].alias("gap"),
                 values[number].alias("value"),
-                F.substring(gaps[number], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-                F.substring(gaps[number + 1], 1, CONTEXT_CHARS).alias("after"),
+                _excerpt(chunks, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start).alias("before"),
+                _excerpt(chunks, end, end + CONTEXT_CHARS).alias("after"),
             )
 
-        steps = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
+        steps = F.transform(values, lambda value, number: gaps[number] + F.length(value))
         return F.transform(running(steps, add), match)
 
     def place(values: Column) -> Column:
-        described = let(F.split(text, pattern), lambda gaps: describe(values, gaps))
+        lengths = F.transform(F.split(text, pattern), lambda gap: F.length(gap))
+        described = let(lengths, lambda gaps: let(_chunks(text), lambda chunks: describe(values, gaps, chunks)))
         return F.when(F.size(values) > 0, described).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
@@ -76,20 +79,26 @@ def mentions(text: Column, words: str) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """A text with each span replaced by its ``kind`` in brackets. Overlapping spans are replaced as one."""
 
-    def replace(characters: Column, ordered: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
-
+    def replace(chunks: Column, ordered: Column) -> Column:
         def up_to(span: Column, done: Column) -> Column:
             label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), label))
+            return F.when(span["start"] >= done, F.concat(_excerpt(chunks, done, span["start"]), label))
 
         pieces = F.zip_with(ordered, running(ordered["end"], F.greatest), up_to)
-        return F.concat_ws("", pieces, between(F.array_max(ordered["end"]), F.size(characters)))
+        return F.concat_ws("", pieces, _excerpt(chunks, F.array_max(ordered["end"]), F.size(chunks) * _BLOCK))
 
     def in_order(ordered: Column) -> Column:
-        characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-        return F.when(F.size(ordered) > 0, let(characters, lambda each: replace(each, ordered))).otherwise(text)
+        return F.when(F.size(ordered) > 0, let(_chunks(text), lambda chunks: replace(chunks, ordered))).otherwise(text)
 
     by_start = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind"))))
     return let(F.sort_array(by_start), in_order)
+
+
+def _chunks(text: Column) -> Column:
+    """A text in pieces of equal length. Spark finds a position in a string only by walking to it from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}+"), 0)
+
+
+def _excerpt(chunks: Column, start: Column, end: Column) -> Column:
+    first, last = (F.floor(position / _BLOCK).cast("int") for position in (start, end))
+    return F.array_join(F.slice(chunks, first + 1, last - first + 1), "").substr(start % _BLOCK + 1, end - start)

@@ -2,7 +2,8 @@
 
 For each kind, a regular expression proposes spans: leftmost and not overlapping within the kind. A validator confirms
 or drops each one; a dropped span is not tried again in part. Words nearby then raise or lower its score. Kinds whose
-shape says little, such as nine digits, start so low that they count only next to a word that announces them.
+shape says little, such as nine digits, start so low that they count only next to a word that announces them, or
+further on in a list that such a word opens. A text is held whole, in a few copies.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.llm.batches import with_working_column
-from bookwright.llm.matches import find_matches, mentions, redact
+from bookwright.llm.matches import find_matches, let, mentions, redact, running
 
 MIN_SCORE = 0.5
 
@@ -20,6 +21,34 @@ MIN_SCORE = 0.5
 _ANNOUNCED = 30
 _DOUBTED = -20
 _DOUBTING_WORDS = "example sample dummy version order invoice serial isbn sku"
+# Spans of one kind that are at most this far apart form a list.
+_LIST_GAP = 8
+
+# The countries of the IBAN registry, by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_FORMS = [
+    *(f"(?:{codes.replace(' ', '|')})..(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items()),
+    "....(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)",
+]
 
 
 @dataclass(frozen=True)
@@ -110,7 +139,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)(?![A-Za-z0-9])",
+        rf"(?=[A-Z][A-Z][0-9][0-9])(?<![A-Za-z0-9])(?:{'|'.join(_IBAN_FORMS)})(?![A-Za-z0-9])",
         passes_mod_97,
         90,
         "iban account bank transfer",
@@ -159,16 +188,26 @@ def _spans(text: Column, min_score: float, recognizers: Sequence[Recognizer]) ->
 
 
 def _recognize(text: Column, recognizer: Recognizer) -> Column:
-    def score(match: Column) -> Column:
-        context = F.concat_ws(" ", match["before"], match["after"])
-        announced, doubted = (mentions(context, words).cast("int") for words in (recognizer.cues, _DOUBTING_WORDS))
-        percent = F.least(recognizer.percent + _ANNOUNCED * announced + _DOUBTED * doubted, F.lit(100))
-        return F.struct(
+    def is_near(match: Column, words: str) -> Column:
+        return mentions(F.concat_ws(" ", match["before"], match["after"]), words)
+
+    def mark(match: Column, number: Column) -> Column:
+        """Odd next to a cue and even where a list starts, so the greatest mark so far tells which came last."""
+        return F.when(is_near(match, recognizer.cues), 2 * number + 1).when(match["gap"] > _LIST_GAP, 2 * number)
+
+    def score(match: Column, last_mark: Column) -> Column:
+        announced = is_near(match, recognizer.cues) | ((match["gap"] <= _LIST_GAP) & (last_mark % 2 == 1))
+        change = _ANNOUNCED * announced.cast("int") + _DOUBTED * is_near(match, _DOUBTING_WORDS).cast("int")
+        span = F.struct(
             F.lit(recognizer.kind).alias("kind"),
             match["start"].alias("start"),
             match["end"].alias("end"),
-            (percent / 100).alias("score"),
+            (F.least(recognizer.percent + change, F.lit(100)) / 100).alias("score"),
         )
+        return F.when(recognizer.confirms(match["value"]), span)
+
+    def confirm(proposed: Column) -> Column:
+        spans = F.zip_with(proposed, running(F.transform(proposed, mark), F.greatest), score)
+        return F.when(F.size(proposed) > 0, F.array_compact(spans)).otherwise(F.array())
 
-    proposed = find_matches(text, recognizer.pattern)
-    return F.transform(F.filter(proposed, lambda match: recognizer.confirms(match["value"])), score)
+    return let(find_matches(text, recognizer.pattern), confirm)

@@ -94,5 +94,19 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     assert keeps_clashing_columns(redacted)
 
 
+def test_lists_and_bank_accounts_of_any_length_are_redacted_whole(spark):
+    numbers = [f"{area}-45-6789" for area in range(101, 131)]
+    filler = "é😀 " * 99
+    cases = {
+        f"SSN: {', '.join(numbers)}. {filler}{numbers[0]}": f"SSN: {', '.join(['[SSN]'] * 30)}. {filler}{numbers[0]}",
+        f"{filler}{numbers[0]} {numbers[1]} (ssn)": f"{filler}[SSN] [SSN] (ssn)",
+        "call 212-555-0100 or 212-555-0101": "call [LOCAL_PHONE] or [LOCAL_PHONE]",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "[IBAN]",
+        "ES91 2100 0418 4502 0005 1332 BANK": "[IBAN] BANK",
+        f"{filler * 10}a@b.test " * 1900: f"{filler * 10}[EMAIL] " * 1900,
+    }
+    assert_same_rows(redact_personal_data(frame(spark, list(enumerate(cases)))), list(enumerate(cases.values())))
+
+
 def test_the_plan_has_no_python_and_no_shuffle(spark, sample_dir):
     assert not re.search("Python|Arrow|Exchange", final_plan(plans.personal_data(spark, sample_dir)))
