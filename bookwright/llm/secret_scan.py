@@ -1,8 +1,8 @@
 """Find leaked credentials, and tell them from the hashes, identifiers and placeholders that look like them.
 
-A generous pattern proposes candidates: assigned values, and long tokens that are not plain words. A random forest,
-trained on labelled findings, then removes the false positives. It sees a candidate's length, how its characters
-change class, how much of it dictionary words cover, the path of its document and the words next to it.
+A generous pattern proposes candidates: passwords in URLs, assigned values, and long tokens that are not plain words. A
+random forest, trained on labelled findings, then removes the false positives. It sees a candidate's length, how its
+characters change class, how much of it dictionary words cover, the path of its document and the words next to it.
 
 The forest is trained by Spark ML and written out as ``IF`` expressions, so a scan is one pass of built-in functions
 without a shuffle.
@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +24,17 @@ from bookwright.llm.sampling import bounded_sample
 from bookwright.sources.scratch import materialize, scratch_scope
 
 MAX_EXAMPLES = 20_000
-DICTIONARY_WORDS = 2_000
+MIN_WORD_SHARE = 1e-5
 MIN_SCORE = 0.5
 
 _TOKEN = "[A-Za-z0-9+/_-]"
-_ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)[^\s"'=:,;]{8,}+"""
+_URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,128}:)[^\s/@]++(?=@)"
+# The long look-behind for aligned assignments is tried only after a tab or two blanks.
+_ASSIGNMENT = r"""(?<=[=:] ?["']?)|(?<=(?:  |\t ?|> )["']?)(?<=[=:]>?[ \t]{1,200}["']?)"""
+_ASSIGNED_VALUE = rf"""(?:{_ASSIGNMENT})(?!//|[0-9]{1,5}/)[^\s"'=:,;]{{8,}}+"""
 _LONG_TOKEN = rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?![A-Z]?[a-z]++(?!{_TOKEN})){_TOKEN}++"
-# The first look-behind is implied by both alternatives, and rules out most places at the cost of one comparison.
-CANDIDATE_PATTERN = rf"(?<![a-z])(?:{_ASSIGNED_VALUE}|{_LONG_TOKEN})={{0,2}}"
+# The first look-behind is implied by all alternatives, and rules out most places at the cost of one comparison.
+CANDIDATE_PATTERN = rf"(?<![a-z])(?:{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})={{0,2}}"
 
 # Words that placeholders are made of. They count as dictionary words in every corpus.
 _PLACEHOLDER_WORDS = "api change changeme dummy example here insert key password placeholder secret test token xxx your"
@@ -51,11 +54,16 @@ class SecretModel:
     votes_sql: str
 
 
-def common_words(documents: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
-    """A dictionary in the corpus's own languages: its most frequent words of three to eight small ASCII letters."""
-    words = F.regexp_extract_all("text", F.lit(r"(?<!\S)[a-z]{3,8}+(?!\S)"), 0)
-    counts = documents.select(F.explode(words).alias("word")).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+@scratch_scope()
+def common_words(documents: DataFrame, min_share: float = MIN_WORD_SHARE) -> list[str]:
+    """A dictionary in the corpus's own languages, of words that have from 3 to 30 small letters of any script.
+
+    It has those that occur twice or more and make up ``min_share`` of all, so there are at most 1 / ``min_share``.
+    """
+    words = F.regexp_extract_all("text", F.lit(r"(?<!\S)\p{Ll}{3,30}+(?!\S)"), 0)
+    counts = materialize(documents.select(F.explode(words).alias("word")).groupBy("word").count())
+    least = max(2, min_share * (counts.agg(F.sum("count")).first()[0] or 0))
+    return sorted(counts.where(F.col("count") >= least).toArrow()["word"].to_pylist())
 
 
 @scratch_scope()
@@ -69,7 +77,8 @@ def fit_secret_model(
     """Train on findings with ``value``, the text ``before`` and ``after`` it, ``path`` and the label ``is_secret``.
 
     At most ``max_examples`` findings are used. Those without a value or a label are ignored, and other nulls are
-    empty. Without any finding nothing can be called a false positive, and every candidate scores 1.
+    empty. A repeated finding counts as often as it occurs, so the majority decides among contradictory ones. Without
+    any finding nothing can be called a false positive, and every candidate scores 1.
     """
     words = tuple(sorted({word.lower() for word in [*dictionary, *_PLACEHOLDER_WORDS.split()] if word}))
     labelled = findings.select("value", "before", "after", "path", "is_secret").dropna(subset=["value", "is_secret"])
@@ -82,9 +91,13 @@ def fit_secret_model(
     # Bootstrap samples are drawn per partition; one partition in a fixed order makes the forest repeatable.
     ordered = examples.coalesce(1).sortWithinPartitions("features", "label")
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=0)
-    forest = learner.fit(ordered.withColumn("features", array_to_vector("features")))
+    return SecretModel(words, forest_sql(learner.fit(ordered.withColumn("features", array_to_vector("features")))))
+
+
+def forest_sql(forest: RandomForestClassificationModel) -> str:
+    """The share of a forest's trees that vote for class 1, as an expression over ``candidate.features``."""
     lines = iter(re.findall(r"If \(.*\)|Predict: .*", forest.toDebugString))
-    return SecretModel(words, f"({' + '.join(_tree_sql(lines) for _ in range(n_trees))}) / {n_trees}")
+    return f"({' + '.join(_tree_sql(lines) for _ in range(forest.getNumTrees))}) / {forest.getNumTrees}"
 
 
 def scan_secrets(
@@ -127,7 +140,8 @@ def _features(match: Column, path: Column, dictionary: Sequence[str]) -> Column:
         value.rlike(_KEY_PREFIXES),
         mentions(path, _SAMPLE_PATHS),
         mentions(path, _SETTINGS_PATHS),
-        before.rlike(r"""[=:] ?["']?\z"""),
+        before.rlike(r"""[=:]>?[ \t]*["']?\z"""),
+        before.endswith(":") & after.startswith("@"),
         mentions(before, _SECRET_CUES),
         mentions(before, _HARMLESS_CUES),
         mentions(after, _HARMLESS_CUES),
@@ -135,13 +149,14 @@ def _features(match: Column, path: Column, dictionary: Sequence[str]) -> Column:
     return F.array(*(feature.cast("double") for feature in features))
 
 
-def _any_word(dictionary: Sequence[str]) -> str:
-    """A pattern for the longest word at a place. Branching on the first letter spares it from trying all words."""
-    ordered = sorted(dictionary, key=lambda word: (word[0], -len(word)))
-    branches = groupby(ordered, key=lambda word: word[0])
-    return "|".join(
-        f"{re.escape(first)}(?:{'|'.join(re.escape(word[1:]) for word in words)})" for first, words in branches
-    )
+def _any_word(words: Sequence[str]) -> str:
+    """A pattern for the longest of some sorted words. It branches on each letter, so their number costs no time."""
+    branches = [
+        re.escape(first) + _any_word([word[1:] for word in alike])
+        for first, alike in groupby(filter(None, words), key=lambda word: word[0])
+    ]
+    branches += [""] * ("" in words)
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
 def _tree_sql(lines: Iterator[str]) -> str:

@@ -5,10 +5,13 @@ import re
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from bookwright.llm.matches import redact
-from bookwright.llm.secret_scan import SecretModel, common_words, fit_secret_model, scan_secrets
+from bookwright.llm.secret_scan import SecretModel, common_words, fit_secret_model, forest_sql, scan_secrets
 from tests.compare import final_plan
 from tests.llm.corpora import assert_same_rows, frame, keeps_clashing_columns, odd_documents, with_clashing_columns
 
@@ -60,9 +63,33 @@ def test_without_findings_every_candidate_is_reported(spark):
     assert redacted == "é pwd=[SECRET]; internationalization [SECRET]"
 
 
-def test_the_dictionary_is_the_most_frequent_words(spark):
-    documents = frame(spark, [(1, "the cat the dog a a a"), (2, None), (3, "The dog ant")])
-    assert common_words(documents, 3) == ["dog", "the", "ant"]
+def test_url_passwords_and_widely_spaced_values_are_candidates(spark):
+    cases = {
+        "postgres://reporting:p4ss@db.example.com:5432/app": "postgres://reporting:[SECRET]@db.example.com:5432/app",
+        'password  =  "Xk7pQ2vLm9"': 'password  =  "[SECRET]"',
+        f"pwd:\tXk7pQ2vLm9 'key' => 'Xk7pQ2vLm9' a ={' ' * 30}Xk7pQ2vLm9": None,
+        "https://example.com:8080/a@b  afterwards": "https://example.com:8080/a@b  afterwards",
+    }
+    scanned = scan_secrets(frame(spark, list(enumerate(cases))), SecretModel(("word",), "1D"))
+    expected = [redacted or text.replace("Xk7pQ2vLm9", "[SECRET]") for text, redacted in cases.items()]
+    assert_same_rows(scanned.select("doc_id", redact(F.col("text"), F.col("secrets"))), list(enumerate(expected)))
+
+
+def test_the_compiled_forest_votes_as_its_trees_do(spark):
+    draw = random.Random(0)
+    rows = [([draw.gauss(0, 10.0**power) for power in (-6, 0, 9)], float(draw.random() < 0.5)) for _ in range(80)]
+    examples = spark.createDataFrame(rows, "numbers array<double>, label double")
+    learner = RandomForestClassifier(numTrees=5, maxDepth=4, seed=0)
+    forest = learner.fit(examples.withColumn("features", array_to_vector("numbers")))
+    candidates = examples.select("numbers", F.struct(F.col("numbers").alias("features")).alias("candidate"))
+    trees = forest.trees
+    expected = [(numbers, sum(tree.predict(Vectors.dense(numbers)) for tree in trees) / 5) for numbers, _ in rows]
+    assert_same_rows(candidates.selectExpr("numbers", forest_sql(forest)), expected)
+
+
+def test_the_dictionary_is_the_frequent_words_of_any_script(spark):
+    documents = frame(spark, [(1, "the cat the übermäßiges a a a"), (2, None), (3, "The übermäßiges the ant")])
+    assert (common_words(documents), common_words(documents, 0.4)) == (["the", "übermäßiges"], ["the"])
 
 
 def test_a_scan_has_no_python_and_no_shuffle(spark, sample_dir, model):
