@@ -14,7 +14,8 @@ A repeat so common that not even its whole path makes it light is scattered over
 marks what it can, and a small aggregate settles the groups' first documents against each other.
 
 The suffixes take several times the room of the texts. So the tree is built in waves, a share of the root's children
-at a time, and the shuffle of each wave is released before the next begins.
+at a time, and the shuffle of each wave is released before the next begins. A child that is too large even for a wave
+of its own is cut into strands, by a hash of the whole path.
 """
 
 from collections.abc import Iterator
@@ -32,7 +33,7 @@ from bookwright.llm import suffix_tree
 from bookwright.llm.arrays import as_binary, as_lists, mix, offsets_of, owners, run_offsets
 from bookwright.llm.batches import Columns, add_columns, derive_rows, map_groups, shuffle_partitions, spare_name
 from bookwright.llm.joins import attach, document_key, materialize_and_release
-from bookwright.llm.words import SPANS_TYPE, Words
+from bookwright.llm.words import SPANS_TYPE, Words, window_hashes
 from bookwright.operators.frames import stack
 from bookwright.sources.scratch import materialize
 
@@ -82,6 +83,8 @@ class _Wave:
 
     depth: int
     symbols: range
+    strand: int
+    n_strands: int
     n_groups: int
     n_buckets: int
     heavy_prefixes: Broadcast
@@ -96,12 +99,21 @@ def _plan_waves(documents: DataFrame, depth: int, group_suffixes: int, min_waves
     n_buckets = max(1, ceil(sampled.sum() * stride / group_suffixes))
     per_group = max(sampled.sum(), 1) / max(n_buckets, min_waves * shuffle_partitions(spark))
     prefixes = sample.select("symbol", F.explode("prefixes").alias("prefix")).groupBy("symbol", "prefix").count()
-    heavy = materialize(prefixes.where(F.col("count") > float(max(_HEAVY_SAMPLES, _HEAVY_SHARE * per_group))))
-
-    for symbols in _share_out(sampled, _count_by_symbol(heavy), min_waves):
-        listed = heavy.where(F.col("symbol").between(symbols[0], symbols[-1])).select("prefix").toArrow()["prefix"]
-        shared = spark.sparkContext.broadcast(np.sort(listed.to_numpy().view(np.uint64)))
-        yield _Wave(depth, symbols, max(1, ceil(sampled[symbols].sum() / per_group)), n_buckets, shared)
+    most_samples = float(max(_HEAVY_SAMPLES, _HEAVY_SHARE * per_group))
+    heavy = materialize(prefixes.where(F.col("count") > most_samples))
+
+    n_heavy = _count_by_symbol(heavy)
+    for symbols in _share_out(sampled, n_heavy, min_waves):
+        listed, n_listed, n_strands = heavy.where(F.col("symbol").isin(*symbols)), n_heavy[symbols].sum(), 1
+        # A strand has only its share of each prefix's suffixes, so fewer prefixes are heavy in it.
+        while n_listed > _MAX_WAVE_PREFIXES:
+            n_strands *= 2
+            listed = listed.where(F.col("count") > most_samples * n_strands)
+            n_listed = listed.count()
+        shared = spark.sparkContext.broadcast(np.sort(listed.select("prefix").toArrow()[0].to_numpy().view(np.uint64)))
+        n_groups = max(1, ceil(sampled[symbols].sum() / per_group / n_strands))
+        for strand in range(n_strands):
+            yield _Wave(depth, symbols, strand, n_strands, n_groups, n_buckets, shared)
         shared.unpersist()
 
 
@@ -113,9 +125,7 @@ def _count_by_symbol(rows: DataFrame) -> np.ndarray:
 
 
 def _share_out(sampled: np.ndarray, n_heavy: np.ndarray, min_waves: int) -> Iterator[range]:
-    """Ranges of first symbols with about equally many suffixes, none with too many heavy prefixes."""
-    if n_heavy.max() > _MAX_WAVE_PREFIXES:
-        raise ValueError("The groups are too small for a corpus of this size; raise group_suffixes")
+    """Ranges of first symbols with about equally many suffixes. One with too many heavy prefixes is one symbol."""
     shares = offsets_of(sampled)[:-1] * min_waves // (sampled.sum() + 1)
     start = 0
     for symbol in range(1, 256):
@@ -163,6 +173,8 @@ def _deal(wave: _Wave, texts: pa.Array, ranks: pa.Array, tags: pa.Array) -> Colu
     hashes, starts = words.hashes(), words.window_starts(wave.depth)
     symbols = suffix_tree.symbols_of(hashes)[starts]
     starts = starts[(symbols >= wave.symbols[0]) & (symbols <= wave.symbols[-1])]
+    if wave.n_strands > 1:
+        starts = starts[mix(window_hashes(hashes, wave.depth)[starts]) % np.uint64(wave.n_strands) == wave.strand]
     rows = words.rows[starts]
 
     paths = suffix_tree.paths_of(hashes, starts, wave.depth)

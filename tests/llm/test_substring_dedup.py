@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from bookwright.llm import plans, suffix_tree
+from bookwright.llm import plans, substring_dedup, suffix_tree
 from bookwright.llm.substring_dedup import dedup_substrings
 from tests.llm import brute_force
 from tests.llm.corpora import assert_same_rows, frame, keeps_clashing_columns, prose, read_rows, with_clashing_columns
@@ -26,6 +26,16 @@ def test_tiny_groups_and_very_common_repeats_give_the_same(spark):
     assert_same_rows(actual, brute_force.dedup_substrings(rows, 5))
 
 
+def test_a_word_with_too_many_heavy_prefixes_is_cut_into_strands(spark, monkeypatch):
+    draw, waves, mark_wave = random.Random(0), [], substring_dedup._mark_wave
+    rows = [(doc_id, " ".join(["a", *draw.choices("abcdefgh", k=2)])) for doc_id in range(100)]
+    monkeypatch.setattr(substring_dedup, "_MAX_WAVE_PREFIXES", 4)
+    monkeypatch.setattr(substring_dedup, "_mark_wave", lambda rows, wave: waves.append(wave) or mark_wave(rows, wave))
+    kept = dedup_substrings(frame(spark, rows), min_words=3, group_suffixes=20, min_waves=1)
+    assert_same_rows(kept.select("doc_id", "n_words", "n_removed", "text"), brute_force.dedup_substrings(rows, 3))
+    assert max(wave.n_strands for wave in waves) > 1
+
+
 def test_passages_are_maximal_and_the_layout_stays(spark):
     rows = [(1, "a b c d e a b c"), (2, "x\ta b\nc d e\n\ny A b c"), (3, "b c")]
     kept = dedup_substrings(with_clashing_columns(frame(spark, rows)), min_words=3, min_waves=1)
