@@ -5,7 +5,8 @@ a text of fewer words is one shingle. A fingerprint has the bits that are set in
 the shingles, repeats included, so a text without words has the fingerprint zero. Documents are linked if their
 fingerprints are close, and a group is whatever links connect.
 
-Texts are read once. From then on exact copies, however many, are one row, and only integers are shuffled.
+Texts are read once. From then on exact copies, however many, are one row, and only integers are shuffled. A text
+is held whole, at about fifteen times its size, and its shingles are hashed a block at a time.
 """
 
 from functools import partial
@@ -29,6 +30,7 @@ MAX_DISTANCE = 3
 ROWS_PER_TASK = 500_000
 
 _SEED = 42
+_BLOCK_SHINGLES = 2**16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -100,14 +102,18 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> Columns:
     lengths = np.minimum(words.counts, shingle_words)
     n_shingles = np.where(words.counts > 0, words.counts - lengths + 1, 0)
     rows, first = owners(n_shingles), ranges(words.bounds[:-1], n_shingles)
-    spans = zip(words.offsets[first].tolist(), (words.offsets[first + lengths[rows]] - 1).tolist())
-    spaced = words.spaced.tobytes()
-    hashes = np.array([xxh64_intdigest(spaced[start:end], _SEED) for start, end in spans], "<u8")
-
-    # Counting each text's byte values, and then their bits, takes 8 passes over the hashes instead of 64.
-    votes = [
-        np.bincount(256 * rows + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
-        for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
-    majority = 2 * np.hstack(votes) > n_shingles[:, None]
+    spaced, votes = words.spaced.tobytes(), np.zeros((len(texts), 64))
+    for done in range(0, len(first), _BLOCK_SHINGLES):
+        own, starts = rows[done : done + _BLOCK_SHINGLES], first[done : done + _BLOCK_SHINGLES]
+        spans = zip(words.offsets[starts].tolist(), (words.offsets[starts + lengths[own]] - 1).tolist())
+        hashes = np.array([xxh64_intdigest(spaced[start:end], _SEED) for start, end in spans], "<u8")
+        votes[own[0] : own[-1] + 1] += _count_bits(hashes, own - own[0])
+    majority = 2 * votes > n_shingles[:, None]
     return [np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()]
+
+
+def _count_bits(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Counting each text's byte values, and then their bits, takes 8 passes over the hashes instead of 64."""
+    by_byte = hashes.view(np.uint8).reshape(-1, 8).T
+    counts = (np.bincount(256 * rows + byte, minlength=256 * (rows[-1] + 1)) for byte in by_byte)
+    return np.hstack([count.reshape(-1, 256) @ _BITS_OF_BYTE for count in counts])
