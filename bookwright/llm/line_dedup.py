@@ -8,7 +8,7 @@ joined, and their text is never shuffled.
 
 An index within ``max_broadcast_bytes`` goes to the documents. A larger one stays where it is: the hashes travel to
 their shard, and each document gets back the fingerprints that it has to drop. Busy shards are probed in several
-copies, so a line that is in every document does not end up in one task.
+copies, so a line that is in every document does not end up in one task. Texts that lose no line mostly stay put.
 """
 
 from collections.abc import Mapping
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bookwright.llm.arrays import as_lists, mix, run_offsets
 from bookwright.llm.batches import Columns, broadcast, derive_rows, spare_name, text_record, with_working_column
-from bookwright.llm.joins import attach, document_key, document_rank
+from bookwright.llm.joins import attach_sparse, document_key, document_rank, materialize_and_release
 from bookwright.llm.perfect_hash import PerfectHash
 from bookwright.sources.scratch import materialize
 
@@ -201,8 +201,8 @@ def _probe_at_shards(documents: DataFrame, index: LineIndex, min_documents: int)
     )
     paired = probes.groupBy("shard", "copy").cogroup(copies.groupBy("shard", "copy"))
     answers = paired.applyInArrow(answer, "rank bigint, tag bigint, low bigint")
-    verdicts = answers.groupBy("rank", "tag").agg(F.collect_set("low").alias(name))
-    probed, result = with_working_column(attach(documents, verdicts), text_record(drop, _RESULT_SCHEMA, name))
+    verdicts = materialize_and_release(answers.groupBy("rank", "tag").agg(F.collect_set("low").alias(name)))
+    probed, result = with_working_column(attach_sparse(documents, verdicts), text_record(drop, _RESULT_SCHEMA, name))
     return probed.drop(name), result
 
 
