@@ -58,7 +58,7 @@ def extract_main_text(pages: DataFrame, min_chars: int = MIN_CHARS, group_tokens
     with scratch_scope():
         verdicts = outside.run(materialize_and_release, _verdicts(keyed, min_chars, group_tokens))
     schema = "text string, n_repeated_chars bigint, n_marked_chars bigint"
-    extracted = add_columns(keyed.join(verdicts, _PAGE, "left"), _unique_runs, schema, "is_boilerplate")
+    extracted = add_columns(_by_page(keyed, verdicts), _unique_runs, schema, "is_boilerplate")
     return extracted.select("page_id", "url", "text", "n_repeated_chars", "n_marked_chars")
 
 
@@ -72,11 +72,16 @@ def _keys() -> list[Column]:
     ]
 
 
+def _by_page(wide: DataFrame, narrow: DataFrame) -> DataFrame:
+    """Join on the page. The narrow side grows with the pages, so it is never broadcast; the wide one is not sorted."""
+    return wide.join(narrow.hint("shuffle_hash"), _PAGE)
+
+
 def _verdicts(keyed: DataFrame, min_chars: int, group_tokens: int) -> DataFrame:
     """Per ``rank`` and ``tag``, the packed bits that tell which of the page's phrases are boilerplate."""
     schema = "rank bigint, tag bigint, host bigint, digest binary, n_tokens bigint, stream binary"
     streams = materialize(derive_rows(keyed, _tokenize, schema, *_PAGE, "host"))
-    grouped = streams.select(*_PAGE, "stream").join(_deal_distinct_pages(streams, group_tokens), _PAGE)
+    grouped = _by_page(streams.select(*_PAGE, "stream"), _deal_distinct_pages(streams, group_tokens))
     supported = materialize_and_release(_with_support(grouped, _counts_across_groups(grouped, min_chars), min_chars))
 
     def judge(group: pa.Table, rotating: pa.Table) -> pa.Table:
