@@ -19,7 +19,7 @@ from bookwright.sources.feather import (
     scan_parts,
     stored_rows,
 )
-from bookwright.sources.feather_source import FeatherSource
+from bookwright.sources.feather_source import feather_format
 from bookwright.sources.tables import read_landed_folder
 from tests.rows import as_file, update, values
 
@@ -58,11 +58,10 @@ def test_a_large_file_is_read_by_several_tasks_and_skipped_whole_if_one_finds_da
 
 def test_only_the_columns_of_the_schema_are_read(spark, tmp_path, large_file):
     (tmp_path / "rotten.feather").write_bytes(_with_last_buffer_damaged(large_file))
-    session = spark.newSession()
-    session.dataSource.register(FeatherSource)
-    narrow = session.read.format("feather").schema("price string, source_file string").load(str(tmp_path))
+    with feather_format(spark):
+        narrow = spark.read.format("feather").schema("price string, source_file string").load(str(tmp_path))
+        whole = spark.read.format("feather").load(str(tmp_path))
     assert values(narrow.where("price = '3999'")) == [("3999", "rotten.feather")]
-    whole = session.read.format("feather").load(str(tmp_path))
     assert whole.columns[-1] == "TimestampEvent"
     with pytest.raises(PySparkException, match="rotten.feather"):
         whole.collect()
