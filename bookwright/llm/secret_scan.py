@@ -31,7 +31,7 @@ _TOKEN = "[A-Za-z0-9+/_-]"
 _URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,128}:)[^\s/@]++(?=@)"
 # The long look-behind for aligned assignments is tried only after a tab or two blanks.
 _ASSIGNMENT = r"""(?<=[=:] ?["']?)|(?<=(?:  |\t ?|> )["']?)(?<=[=:]>?[ \t]{1,200}["']?)"""
-_ASSIGNED_VALUE = rf"""(?:{_ASSIGNMENT})(?!//|[0-9]{1,5}/)[^\s"'=:,;]{{8,}}+"""
+_ASSIGNED_VALUE = rf"""(?:{_ASSIGNMENT})(?!//|[0-9]{{1,5}}/)[^\s"'=:,;]{{8,}}+"""
 _LONG_TOKEN = rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?![A-Z]?[a-z]++(?!{_TOKEN})){_TOKEN}++"
 # The first look-behind is implied by all alternatives, and rules out most places at the cost of one comparison.
 CANDIDATE_PATTERN = rf"(?<![a-z])(?:{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})={{0,2}}"
