@@ -21,7 +21,7 @@ from bookwright.llm.arrays import owners, ranges
 from bookwright.llm.batches import Columns, add_columns, spare_name
 from bookwright.llm.components import label_components
 from bookwright.llm.hamming import spanning_links
-from bookwright.llm.joins import document_key, sift
+from bookwright.llm.joins import document_key, look_up, sift
 from bookwright.llm.words import Words
 from bookwright.sources.scratch import materialize
 
@@ -30,6 +30,7 @@ MAX_DISTANCE = 3
 ROWS_PER_TASK = 500_000
 
 _SEED = 42
+_DOCUMENT = ["rank", "tag"]
 _BLOCK_SHINGLES = 2**16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -52,7 +53,7 @@ def near_duplicate_groups(
     Null and empty texts link like any other. Null ids do not name a group, unless it has no other.
     """
     prints = _stored_fingerprints(documents, shingle_words)
-    grouped = prints.join(_first_of_groups(prints, max_distance, rows_per_task), "fingerprint")
+    grouped = look_up(prints, _first_of_groups(prints, max_distance, rows_per_task), ["fingerprint"], _DOCUMENT)
     return grouped.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
@@ -64,10 +65,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one document of each group, unchanged: the one that names it, or one of the rows that tie for it."""
     prints, stays = _stored_fingerprints(documents, shingle_words), spare_name(documents, "stays")
+    copies = prints.groupBy("fingerprint", *_DOCUMENT).count()
     contested = materialize(
-        prints.groupBy("fingerprint", "rank", "tag")
-        .count()
-        .join(_first_of_groups(prints, max_distance, rows_per_task), "fingerprint")
+        look_up(copies, _first_of_groups(prints, max_distance, rows_per_task), ["fingerprint"], _DOCUMENT)
         .withColumn(stays, F.expr("rank = first.rank AND tag = first.tag"))
         .where(f"count > 1 OR NOT {stays}")
         .select("rank", "tag", stays)
@@ -93,7 +93,7 @@ def _first_of_groups(prints: DataFrame, max_distance: int, rows_per_task: int) -
     leaders = label_components(spanning_links(distinct, max_distance, rows_per_task), rows_per_task)
     leaders = leaders.withColumnRenamed("node", "fingerprint")
     firsts = distinct.join(leaders, "fingerprint").groupBy("leader").agg(F.min("own").alias("first"))
-    grouped = distinct.join(leaders.join(firsts, "leader"), "fingerprint", "left")
+    grouped = distinct.join(look_up(leaders, firsts, ["leader"], ["fingerprint"]), "fingerprint", "left")
     return materialize(grouped.select("fingerprint", "own", F.coalesce("first", "own").alias("first")))
 
 
