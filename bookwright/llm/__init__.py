@@ -1,6 +1,6 @@
 """Operators that prepare text corpora for language-model training.
 
-Unless its docstring says otherwise, an operator takes a DataFrame with an integer ``doc_id`` and a ``text``, and:
+Unless its docstring says otherwise, an operator takes rows of an integer ``doc_id`` and a ``text``, by these rules:
 
 * Every input row is a document and gives one output row, also if rows or ids repeat. No rows give no rows.
 * A null text counts as empty, and a null id as smaller than every other id. Texts are always processed whole.
