@@ -6,6 +6,7 @@ Any text is accepted, in time linear in its length: tags may be left open, close
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -53,6 +54,11 @@ _FURNITURE_WORDS = set(
 _CONTENT_WORDS = set("article content entry main post story".split())
 _LAYOUT_WORDS = set("has no with without category tag".split())
 
+# How many elements above a headline the marking of its article is looked for.
+_HEADLINE_DEPTH = 6
+# Wrappers lie near the top of a page. Looking no deeper for them keeps the time linear.
+_WRAPPER_DEPTH = 40
+
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"<(?:!--(?:-?>|.*?(?:-->|\Z))|[!?][^>]*+>?"
@@ -81,11 +87,13 @@ class _Element(NamedTuple):
     zone: _Zone
     block_name: str
     slot: int
+    place: int
+    attributes: dict[str, str]
 
 
 def page_blocks(page: str) -> list[Block]:
     """The blocks that have any text, in page order. A line break counts as white space."""
-    texts = _Reader().read(page)
+    texts = _read(page)
     zone = _content_zone(texts)
     weights = Counter()
     for text, element in texts:
@@ -103,6 +111,23 @@ def page_blocks(page: str) -> list[Block]:
     return [Block(text, element.slot, role(element)) for text, element in texts]
 
 
+def _read(page: str) -> list[tuple[str, _Element]]:
+    """The texts of a page. If furniture has swallowed its article, it is read again without believing that furniture.
+
+    That happens where a wrapper is named after the layout, such as ``sidebar-left``, or a menu is never closed.
+    """
+
+    def n_content_chars(texts: list[tuple[str, _Element]]) -> int:
+        return sum(len(text) for text, element in texts if element.zone >= _Zone.PLAIN)
+
+    reader = _Reader()
+    texts = reader.read(page)
+    if not reader.suspects or any(element.block_name == "h1" and element.zone >= _Zone.PLAIN for _, element in texts):
+        return texts
+    unwrapped = _Reader(wrappers=reader.suspects).read(page)
+    return unwrapped if n_content_chars(unwrapped) > 2 * n_content_chars(texts) else texts
+
+
 def _content_zone(texts: list[tuple[str, _Element]]) -> _Zone:
     """The narrowest marking that can be believed: it holds a headline or a third of the text, and no mere teaser."""
     n_chars = sum(len(text) for text, element in texts if element.zone >= _Zone.PLAIN)
@@ -114,15 +139,22 @@ def _content_zone(texts: list[tuple[str, _Element]]) -> _Zone:
 
 
 class _Reader:
-    """Follows the open elements of one page, and collects each block's text with the element that it starts in."""
+    """Follows the open elements of one page, and collects each block's text with the element that it starts in.
+
+    Elements are known by their place in the page. ``suspects`` are those around the first marked article whose
+    headline lies in furniture. The ``wrappers`` are not taken for furniture, whatever they are called.
+    """
 
-    def __init__(self) -> None:
-        self._open = [_Element("", _Zone.PLAIN, "", 0)]
+    def __init__(self, wrappers: Container[int] = ()) -> None:
+        self.suspects: set[int] = set()
+        self._wrappers = wrappers
+        self._open = [_Element("", _Zone.PLAIN, "", 0, -1, {})]
         self._n_open = Counter()
         self._texts: list[tuple[str, _Element]] = []
         self._pieces: list[str] = []
         self._holder = self._open[0]
         self._has_links = self._has_other_words = False
+        self._n_article_paragraphs = 0
 
     def read(self, page: str) -> list[tuple[str, _Element]]:
         done = 0
@@ -137,7 +169,7 @@ class _Reader:
                 elif tag["closes"]:
                     self._close(name)
                 else:
-                    self._start(name, tag["attributes"])
+                    self._start(name, tag["attributes"], tag.start())
         self._add_text(page[done:])
         self._end_block()
         return self._texts
@@ -158,9 +190,10 @@ class _Reader:
             holder, only_links = self._holder, self._has_links and not self._has_other_words
             is_menu = only_links and holder.zone < _Zone.MAIN and holder.block_name != "h1"
             self._texts.append((text, holder._replace(zone=_Zone.FURNITURE) if is_menu else holder))
+            self._n_article_paragraphs += holder.zone == _Zone.ARTICLE and holder.block_name == "p"
         self._pieces = []
 
-    def _start(self, name: str, attributes: str) -> None:
+    def _start(self, name: str, attributes: str, place: int) -> None:
         while name in _ENDED_BY.get(self._open[-1].block_name, ()):
             self._close(self._open[-1].block_name)
         if name in _VOID or (name in _UNSEEN and attributes.endswith("/")):
@@ -169,19 +202,45 @@ class _Reader:
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         # Syntax highlighters name their spans after what they hold, such as "comment".
         zone = _zone_of(name, {} if self._n_open["pre"] or self._n_open["code"] else values, parent.zone)
+        if zone == _Zone.FURNITURE < parent.zone and place in self._wrappers:
+            zone = _Zone.ARTICLE if name == "article" else parent.zone
+        elif name == "article" and zone == _Zone.ARTICLE and self._lists_comments(parent):
+            zone = _Zone.FURNITURE
+        elif name == "h1" and zone == _Zone.FURNITURE and not self.suspects:
+            self._suspect_wrappers()
         if name in _BLOCKS:
             kind = re.match(r"[^\s0-9]*", values.get("class", "").strip())[0] if name != "body" and values else ""
-            self._open.append(_Element(name, zone, name, xxh3_64_intdigest(f"{name}.{kind}".encode(), parent.slot)))
+            slot = xxh3_64_intdigest(f"{name}.{kind}".encode(), parent.slot)
+            self._open.append(_Element(name, zone, name, slot, place, values))
         else:
             # Furniture that is no block of its own cannot be judged as one, and is left out of its sentence.
             zone = _Zone.UNSEEN if zone < parent.zone else zone
-            self._open.append(_Element(name, zone, parent.block_name, parent.slot))
+            self._open.append(_Element(name, zone, parent.block_name, parent.slot, place, values))
         self._n_open[name] += 1
 
     def _close(self, name: str) -> None:
         remaining = self._n_open[name] - 1
         while self._n_open[name] > max(remaining, 0):
-            self._n_open[self._open.pop().name] -= 1
+            element = self._open.pop()
+            self._n_open[element.name] -= 1
+            # Furniture by the standard is believed if it has its end tag.
+            if element.place in self.suspects and element.name == name and _is_standard_furniture(element):
+                self.suspects.clear()
+
+    def _lists_comments(self, parent: _Element) -> bool:
+        """By the standard, articles in a section or list that follows an article's own paragraphs comment on it."""
+        return parent.zone == _Zone.ARTICLE and parent.name in ("section", "li") and self._n_article_paragraphs > 1
+
+    def _suspect_wrappers(self) -> None:
+        for depth in reversed(range(len(self._open))[-_HEADLINE_DEPTH:]):
+            element = self._open[depth]
+            if element.name == "article" or _zone_of(element.name, element.attributes, _Zone.PLAIN) >= _Zone.MAIN:
+                self.suspects = {around.place for around in self._open[: min(depth + 1, _WRAPPER_DEPTH)]}
+                return
+
+
+def _is_standard_furniture(element: _Element) -> bool:
+    return element.name in (*_FURNITURE, "header") or element.attributes.get("role", "").lower() in _FURNITURE_ROLES
 
 
 def _zone_of(name: str, attributes: dict[str, str], around: _Zone) -> _Zone:

@@ -163,3 +163,46 @@ def test_odd_rows_each_get_their_text(spark):
 
 def test_no_pages_give_no_rows(spark, tmp_path):
     assert plans.main_texts(spark, write_tables(tmp_path)).isEmpty()
+
+
+STORY = ["Title", "The first paragraph of the story.", "The second one."]
+STORY_HTML = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*STORY)
+TEASER_HTML = "<article><h1>Elsewhere</h1><p>A teaser.</p></article>"
+
+
+def _content(page: str) -> list[str]:
+    return [block.text for block in page_blocks(page) if block.role != Role.FURNITURE]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="layout sidebar-left"><article>{STORY_HTML}</article><div class="sidebar">Side</div></div>',
+        f'<div id="content-sidebar-wrap"><div class="post">{STORY_HTML}</div><div id="sidebar">Side</div></div>',
+        f'<article class="post comments-open">{STORY_HTML}<div class="comments"><p>Nice!</p></div></article>',
+        f'<aside>{TEASER_HTML}</aside><div class="ads-enabled"><article>{STORY_HTML}</article></div>',
+        f'<nav><a href="/">Home</a><article>{STORY_HTML}</article><footer>Imprint</footer>',
+        f"<body><header>The site<article>{STORY_HTML}</article></body>",
+    ],
+)
+def test_an_article_inside_a_misnamed_or_unclosed_wrapper_stays(page):
+    assert _content(page) == STORY
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        (f"<header><h1>The site</h1></header><aside>{TEASER_HTML}</aside>", []),
+        ('<div class="banner"><div class="banner-content"><h1>The site</h1></div></div>', []),
+        (f'<div class="related">{TEASER_HTML}</div><article>{STORY_HTML}</article>', STORY),
+        (f'<div class="related">{TEASER_HTML}</div><article>{STORY_HTML.replace("h1", "h2")}</article>', STORY),
+    ],
+)
+def test_a_headline_in_real_furniture_does_not_make_it_an_article(page, expected):
+    assert _content(page) == expected
+
+
+def test_articles_listed_below_an_article_are_comments_but_a_nested_body_is_not():
+    assert _content(f"<article>{STORY_HTML}<section><article><p>Nice!</p></article></section></article>") == STORY
+    nested = "<article><h1>{}</h1><section><article><p>{}</p><p>{}</p></article></section></article>"
+    assert _content(nested.format(*STORY)) == STORY
