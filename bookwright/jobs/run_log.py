@@ -140,13 +140,21 @@ def logged_transaction(
 
 @contextmanager
 def logged_run(
-    spark: SparkSession, version: str, write: Callable[[DataFrame], None], redact: Callable[[str], str] = str
+    spark: SparkSession,
+    version: str,
+    write: Callable[[DataFrame], None],
+    commit: Callable[[DataFrame], None],
+    redact: Callable[[str], str] = str,
 ) -> Iterator[list[DataFrame]]:
-    """A logged run whose log is kept elsewhere. Entries added to the list are written after it has succeeded."""
+    """A logged run whose log is kept elsewhere.
+
+    ``write`` stores the run's start or its error at once. ``commit`` gets the entries added to the list and the run's
+    end, and has to store them in one transaction with the run's changes.
+    """
     details: list[DataFrame] = []
     with _start_and_error(spark, version, write, redact):
         yield details
-    write(_with_end(spark, details, version))
+        commit(_with_end(spark, details, version))
 
 
 def level_counts(logs: DataFrame) -> DataFrame:

@@ -135,7 +135,8 @@ class Database:
     def upsert(self, changes: Iterable[tuple[SqlTable, DataFrame]]) -> None:
         """Replace or insert rows by key in several tables, all in one transaction.
 
-        The rows are loaded into staging tables first; copies left there by retried tasks are ignored.
+        The rows are loaded into staging tables first; copies left there by retried tasks are ignored. A table without
+        a key just gains the distinct rows.
         """
         staged = [(table.staging_twin(), table, rows) for table, rows in changes]
         self.execute(*(staging.create_statement() for staging, *_ in staged))
@@ -176,11 +177,12 @@ class Database:
         self.append(staging, rows)
         same_key = " AND ".join(f"s.{name} = {table.name}.{name}" for name in table.key)
         columns = ", ".join(table.columns)
-        return [
+        make_room = [
             f"CREATE INDEX {staging.name}_key ON {staging.name} ({', '.join(table.key)})",
             f"DELETE FROM {table.name} WHERE EXISTS (SELECT 1 FROM {staging.name} s WHERE {same_key})",
-            f"INSERT INTO {table.name} ({columns}) SELECT DISTINCT {columns} FROM {staging.name}",
         ]
+        insert = f"INSERT INTO {table.name} ({columns}) SELECT DISTINCT {columns} FROM {staging.name}"
+        return [*make_room, insert] if table.key else [insert]
 
     def _stored_near(self, table: SqlTable, rows: DataFrame) -> DataFrame:
         """The stored rows that could clash with these: those within their range of the table's split column."""

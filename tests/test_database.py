@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from bookwright.book.current import BOOK_COLUMNS
 from bookwright.book.history import HISTORY_COLUMNS, rebuild_history, with_text_dates
@@ -11,7 +12,7 @@ from bookwright.operators.frames import stack
 from bookwright.sources.database import SETTINGS_PREFIX, Database, SqlTable
 from bookwright.sources.tables import read_tables
 from tests.compare import assert_matches, final_plan
-from tests.rows import values
+from tests.rows import frame, update, values
 
 # Made up for the test.
 PASSWORD = "not-a-real-password"
@@ -44,6 +45,23 @@ def test_repeated_partial_and_failed_loads_end_with_the_same_tables(spark, awkwa
     assert values(errors) == [("run failed: ConnectionError: Lost *** with ***",)]
 
 
+@pytest.mark.parametrize("failing", ["INSERT INTO logs", "DROP TABLE"], ids=["in the switch", "after it"])
+def test_a_failure_around_the_commit_neither_loses_nor_doubles_a_log_line(spark, database, monkeypatch, failing):
+    execute = Database.execute
+
+    def fail_there(self, *statements):
+        execute(self, *("no statement" if one.startswith(failing) else one for one in statements))
+
+    updates = frame(spark, "l2_updates", [update(2, "5", "2"), update(3, "5", "3", 1)])
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError):
+        patch.setattr(Database, "execute", fail_there)
+        database_load.load_updates(updates, database, "v")
+    database_load.load_updates(updates, database, "v")
+    details = database.read(query="SELECT message FROM logs WHERE message NOT LIKE 'run %'")
+    assert values(details) == [("Inserted 2 versions and closed 1",), ("READING-IN: l2_A_1.feather",)]
+    assert database.read_table(database_load.HISTORIES["BID"]).count() == 2
+
+
 def test_an_insert_survives_a_task_that_is_lost_after_its_commit(spark, database, monkeypatch):
     table, append = SqlTable("numbers", {"id": "BIGINT"}, ("id",), "id"), Database.append
 
