@@ -2,8 +2,8 @@
 
 Open versions have a table of their own, laid out by ticker. Extending the history replaces the partitions of the
 tickers concerned and appends one folder of closed versions, so its cost does not depend on how long the past is.
-Closed versions are never rewritten: when a ticker's history is replaced, a small table notes from which commit on
-its closed versions count.
+Closed versions never change, though their small folders are merged: when a ticker's history is replaced, a small table
+notes from which commit on its closed versions count.
 """
 
 from functools import partial
@@ -19,6 +19,7 @@ from bookwright.feeds.messages import ENVELOPE, decode
 from bookwright.feeds.tables import depth_levels
 from bookwright.functions.amounts import total
 from bookwright.operators.frames import first_per_key
+from bookwright.sources.compaction import append_compacted
 from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore, Transaction
 
@@ -54,7 +55,7 @@ def extend(tx: Transaction, versions: DataFrame) -> DataFrame:
     stored = versions.select(*HISTORY_COLUMNS)
     closed = stored.where(~history.is_open()).withColumn("stored_in", F.lit(tx.number))
     tx.together(
-        partial(tx.append, CLOSED, closed, _CLOSED_LAYOUT),
+        partial(append_compacted, tx, CLOSED, closed, _CLOSED_LAYOUT),
         partial(tx.replace_partitions, OPEN, stored.where(history.is_open()), _OPEN_LAYOUT),
     )
     return versions
@@ -63,7 +64,7 @@ def extend(tx: Transaction, versions: DataFrame) -> DataFrame:
 def forget_closed(tx: Transaction, tickers: DataFrame) -> None:
     """Void the closed versions that earlier commits stored for these tickers."""
     if tx.store.has(CLOSED):
-        tx.append(RESTARTS, tickers.select("ticker", F.lit(tx.number).alias("stored_in")).distinct())
+        append_compacted(tx, RESTARTS, tickers.select("ticker", F.lit(tx.number).alias("stored_in")).distinct())
 
 
 def replace_tickers(tx: Transaction, versions: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from bookwright.jobs import history_table, run_log
 from bookwright.operators.frames import for_ticker, stack, without_matches
 from bookwright.schemas import LEVEL
 from bookwright.sources import feather
+from bookwright.sources.compaction import append_compacted
 from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore, Transaction
 
@@ -154,7 +155,8 @@ def load_files(
             used = without_matches(used, snapshots.join(seeding.refused, "ticker"), ["source_file"])
 
         log += _replay(tx, seeding, for_ticker(_update_rows(decoded, depth_files), ticker))
-        tx.append(LOADED_FILES, used.select("source_file", F.lit(ticker).cast("string").alias("only_ticker")))
+        only_ticker = F.lit(ticker).cast("string").alias("only_ticker")
+        append_compacted(tx, LOADED_FILES, used.select("source_file", only_ticker))
         log.append(run_log.files_skipped(outcomes))
     return store
 
@@ -220,7 +222,7 @@ def _replay(tx: Transaction, seeding: _Seeding, updates: DataFrame, log_by_file:
             history_table.forget_closed(tx, seeding.restarted)
     clean, rejected = book_rows.sift_updates(without_matches(updates, loaded, _FILE_OF_TICKER))
     files, heavy, *_ = tx.together(
-        lambda: tx.append(LOADED_UPDATES, stack([clean, rejected]).select(_FILE_OF_TICKER).distinct()).read(),
+        lambda: append_compacted(tx, LOADED_UPDATES, stack([clean, rejected]).select(_FILE_OF_TICKER).distinct()).read(),
         partial(book_rows.heavy_levels, clean),
         partial(_record_seed, tx, seed),
         partial(_record_rejected_snapshots, tx, seeding.snapshots),
@@ -238,7 +240,7 @@ def _replay(tx: Transaction, seeding: _Seeding, updates: DataFrame, log_by_file:
     versions, *_ = tx.together(
         lambda: history_table.extend(tx, replay_files(in_force, clean, heavy, with_files=log_by_file)),
         lambda: tx.replace_partitions(BOOK, upsert_book(book, clean, book_rows.blank_updates(rejected)), BOOK_LAYOUT),
-        lambda: tx.append(REJECTED_UPDATES, rejected),
+        lambda: append_compacted(tx, REJECTED_UPDATES, rejected),
     )
     counts = applied_counts(clean, versions)
     if log_by_file:
@@ -274,4 +276,4 @@ def _record_rejected_snapshots(tx: Transaction, snapshots: DataFrame) -> None:
 
 def _append_if_any(tx: Transaction, table: str, rows: DataFrame) -> None:
     if not (tx.store.has(table) and rows.isEmpty()):
-        tx.append(table, rows)
+        append_compacted(tx, table, rows)

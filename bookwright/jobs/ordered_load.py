@@ -19,6 +19,7 @@ from bookwright.jobs import history_table, run_log
 from bookwright.operators.frames import first_per_key, highest_first, stack
 from bookwright.schemas import LEVEL, VERSION
 from bookwright.sources import feather
+from bookwright.sources.compaction import append_aging, append_compacted
 from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import Layout, TableStore, Transaction
 
@@ -56,8 +57,8 @@ def load_in_id_order(files: DataFrame, target: str, version: str, ticker: str |
             snapshots, updates, rejected = _sift(decoded)
             tx.together(
                 partial(_apply, tx, snapshots, updates),
-                partial(tx.append, REJECTED_ROWS, rejected),
-                partial(tx.append, PROCESSED_FILES, readable),
+                partial(append_compacted, tx, REJECTED_ROWS, rejected),
+                partial(append_compacted, tx, PROCESSED_FILES, readable),
             )
         log += [run_log.files_read(readable), run_log.files_skipped(outcomes)]
     return store
@@ -94,7 +95,7 @@ def _apply(tx: Transaction, snapshots: DataFrame, updates: DataFrame) -> None:
     stored_seeds = tx.store.read(SEEDS, if_missing=snapshots.schema).select(*_ROW_COLUMNS)
     new_seeds, updates = tx.together(
         lambda: tx.replace_partitions(SEEDS, _changed_seeds(stored_seeds, snapshots), _BY_TICKER).read(),
-        lambda: tx.append(UPDATES, updates).read(),
+        lambda: append_aging(tx, UPDATES, updates).read(),
     )
     reach = [
         updates.selectExpr("ticker", "lastupdateid AS from_id", "lastupdateid AS last_id"),
@@ -114,7 +115,7 @@ def _apply(tx: Transaction, snapshots: DataFrame, updates: DataFrame) -> None:
     versions = materialize(build_versions(start, updates, heavy, _PREFERENCE, carried=["source_file"]))
     closed = versions.where(~is_open()).select(*_VERSION_COLUMNS, "closed_by", F.lit(tx.number).alias("stored_in"))
     tx.together(
-        partial(tx.append, CLOSED, closed, Layout(sort_by=VERSION, bloom_filters=("px_00",))),
+        partial(append_aging, tx, CLOSED, closed, Layout(sort_by=VERSION, bloom_filters=("px_00",))),
         partial(tx.replace_partitions, BOOK, versions.where(is_open()).select(*_VERSION_COLUMNS), _BY_TICKER),
         partial(_record_spans, tx, spans),
     )

@@ -5,6 +5,9 @@ merged into one, in the transaction of the append that filled it. A row is there
 and the number of folders grows with the logarithm of the table's size, not with the number of appends. Folders whose
 files are large already, or that would make a merge take too long, are left alone for good.
 
+A table that is looked up by commit is merged by age instead. Its newest folders stay apart, and no folder holds more
+appends than have followed it. So a lookup that goes back some commits reads at most twice as many.
+
 A merged folder stays on disk for running readers. If the same store object wrote it, it is removed once
 ``spark.bookwright.retainMergedSeconds`` have passed. Folders of earlier runs are never removed.
 """
@@ -13,11 +16,12 @@ import math
 import time
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from bookwright.sources.folders import Folder
-from bookwright.sources.store import FLAT, Layout, TableStore, Transaction, Written
+from bookwright.sources.store import FLAT, MERGED_COMMITS, Layout, Transaction, Written, commit_of
 
 FAN_IN = 6
 LARGE_FILE_BYTES = 64 * 2**20
@@ -30,6 +34,19 @@ DEFAULT_RETENTION_SECONDS = 3600
 _LOWEST_TIER_BYTES = 8 * 2**10
 
 
+class Vintage(NamedTuple):
+    """The first and the last commit whose rows a folder holds, and how often those rows have been merged."""
+
+    first: int
+    last: int
+    generation: int = 0
+
+    @classmethod
+    def of_merged(cls, parts: Sequence["Vintage"]) -> "Vintage":
+        """The vintage of a folder that is made of others of one generation."""
+        return cls(min(part.first for part in parts), max(part.last for part in parts), parts[0].generation + 1)
+
+
 def append_compacted(
     tx: Transaction,
     table: str,
@@ -42,25 +59,69 @@ def append_compacted(
     ``combine`` reduces merged rows to those that still count. With it large folders are merged too, so that
     superseded rows cannot pile up in them.
     """
-    _remove_expired(tx.store, table)
-    written = [tx.append(table, rows, layout)]
+    _remove_expired(tx, table)
+    written = _append_own(tx, table, rows, layout)
     while len(tx.folders(table)) >= FAN_IN and (names := due_folders(_sizes(tx, table), spare_large=combine is None)):
-        merged = tx.take_folders(table, names)
-        merged = combine(merged) if combine else merged
-        written.append(tx.append(table, merged if layout.grouping else merged.hint("rebalance"), layout))
-    tx.store.own_folders[table].update({one.folder: time.monotonic() for one in written})
-    return written[0]
+        _merge(tx, table, names, layout, combine)
+    return written
+
+
+def append_aging(tx: Transaction, table: str, rows: DataFrame, layout: Layout = FLAT) -> Written:
+    """`append_compacted` for a table that is read with `TableStore.read_commits`: old neighbours are merged."""
+    _remove_expired(tx, table)
+    written, note = _append_own(tx, table, rows, layout), MERGED_COMMITS.format(table)
+    known = tx.notes.get(note, {})
+    vintages = {name: Vintage(*known.get(name, [commit_of(name)] * 2)) for name in tx.folders(table)}
+    while len(vintages) >= 2 * FAN_IN and (names := aged_folders(vintages, _sizes(tx, table))):
+        merged = _merge(tx, table, names, layout)
+        vintages[merged.folder.name] = Vintage.of_merged([vintages.pop(name) for name in names])
+        tx.notes[note] = {name: vintage for name, vintage in vintages.items() if vintage.generation}
+    return written
 
 
 def due_folders(sizes: Mapping[str, Sequence[int]], spare_large: bool = True) -> list[str]:
     """Given the bytes and the files of each folder, the folders of the lowest tier that is full, if any is."""
     tiers = defaultdict(list)
     for name, (n_bytes, n_files) in sizes.items():
-        if not (spare_large and n_bytes >= min(LARGE_FOLDER_BYTES, LARGE_FILE_BYTES * max(n_files, 1))):
+        if not (spare_large and _is_large(n_bytes, n_files)):
             tiers[int(math.log(max(n_bytes / _LOWEST_TIER_BYTES, 1), FAN_IN))].append(name)
     return next((names for _, names in sorted(tiers.items()) if len(names) >= FAN_IN), [])
 
 
+def aged_folders(vintages: Mapping[str, Vintage], sizes: Mapping[str, Sequence[int]]) -> list[str]:
+    """The `FAN_IN` oldest folders of a generation that has as many newer ones, if any has."""
+    generations = defaultdict(list)
+    for name in sorted(vintages, key=vintages.get):
+        if not _is_large(*sizes[name]):
+            generations[vintages[name].generation].append(name)
+    return next((names[:FAN_IN] for names in generations.values() if len(names) >= 2 * FAN_IN), [])
+
+
+def _is_large(n_bytes: int, n_files: int) -> bool:
+    return n_bytes >= min(LARGE_FOLDER_BYTES, LARGE_FILE_BYTES * max(n_files, 1))
+
+
+def _append_own(tx: Transaction, table: str, rows: DataFrame, layout: Layout) -> Written:
+    written = tx.append(table, rows, layout)
+    tx.store.own_folders[table][written.folder] = time.monotonic()
+    return written
+
+
+def _merge(
+    tx: Transaction,
+    table: str,
+    names: Sequence[str],
+    layout: Layout,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> Written:
+    """Replace some folders by one. Sorted files get ranges of their own, so that a lookup skips all but one."""
+    rows = tx.take_folders(table, names)
+    rows = combine(rows) if combine else rows
+    if not layout.grouping:
+        rows = rows.repartitionByRange(*layout.sort_by) if layout.sort_by else rows.hint("rebalance")
+    return _append_own(tx, table, rows, layout)
+
+
 def _sizes(tx: Transaction, table: str) -> dict[str, Sequence[int]]:
     """Each folder is measured once; the commits remember it."""
     store, note = tx.store, f"sizes of {table}"
@@ -72,11 +133,12 @@ def _sizes(tx: Transaction, table: str) -> dict[str, Sequence[int]]:
     return tx.notes[note]
 
 
-def _remove_expired(store: TableStore, table: str) -> None:
+def _remove_expired(tx: Transaction, table: str) -> None:
+    store, last_listed = tx.store, tx.store.own_folders[table]
     retention = float(store.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_SECONDS)))
-    listed, last_listed = set(store.locations(table) if store.has(table) else ()), store.own_folders[table]
+    committed, pending = set(store.locations(table) if store.has(table) else ()), set(tx.folders(table))
     for folder in list(last_listed):
-        if folder.path in listed:
+        if folder.path in committed or folder.name in pending:
             last_listed[folder] = time.monotonic()
         elif time.monotonic() - last_listed[folder] >= retention:
             folder.discard()

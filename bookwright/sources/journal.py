@@ -4,13 +4,14 @@ A side table records how far each append reaches per ticker, in ids or in time.
 the last ones ended, so only the last few appends overlap them and are read. A very late row just makes an older
 append overlap too: nothing expires, and no row is ever too late.
 
-As appends age, their entries in the side table are merged into ever longer spans of commits. So it grows with the
-logarithm of the journal's age, and a late row reads only a fraction more than it has to.
+As appends age, their folders and their entries in the side table are merged into ever longer spans of commits. So both
+grow with the logarithm of the journal's age, and what a late row reads is in proportion to how late it is.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookwright.sources.compaction import append_aging
 from bookwright.sources.scratch import materialize
 from bookwright.sources.store import Layout, Transaction
 
@@ -29,7 +30,7 @@ class Journal:
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, labelled with ``APPEND_NO``, and return them as written."""
         number, layout = self._tx.number, Layout(sort_by=("ticker", self._positions[0]))
-        written = self._tx.append(self._table, rows.withColumn(APPEND_NO, F.lit(number)), layout).read()
+        written = append_aging(self._tx, self._table, rows.withColumn(APPEND_NO, F.lit(number)), layout).read()
         points = [F.expr(f"struct({name} AS low, {name} AS high) AS {name}") for name in self._positions]
         reach = written.select("ticker", F.lit(number).alias("span_start"), F.lit(1).alias("span_length"), *points)
         length = F.expr(f"if({number} - span_start >= {_AGE_PER_LENGTH} * span_length, 2, 1) * span_length")
@@ -58,7 +59,7 @@ class Journal:
         spans, least, first_ticker, last_ticker = hits.selectExpr(
             "collect_set(struct(span_start, span_length))", "string(min(first))", "min(ticker)", "max(ticker)"
         ).first()
-        rows = store.read_commits(self._table, {start + step for start, length in spans for step in range(length)})
+        rows = store.read_commits(self._table, *(range(start, start + length) for start, length in spans))
         # As literals, these bounds skip row groups of the sorted files.
         floor = F.lit(least).cast(rows.schema[position].dataType)
         bounded = rows.where(F.col("ticker").between(first_ticker, last_ticker) & (F.col(position) >= floor))

@@ -9,7 +9,7 @@ and running readers are not disturbed. A store has one writer at a time.
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Container, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -24,9 +24,12 @@ from bookwright.sources.folders import Folder, OwnFolder, escape_glob
 
 T = TypeVar("T")
 
+# The note that tells, per merged folder of a table, the first and the last commit whose rows it holds.
+MERGED_COMMITS = "commits of {}"
+
 _REPLACED = "_replaced"
 # Goes up whenever a job changes how it lays out its tables, so that no run misreads what an older one has stored.
-_FORMAT = 3
+_FORMAT = 4
 # Bloom filters are sized by the values that a row group really has, and a hit costs only a short page.
 _SEARCHABLE = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.page.row.count.limit": 5000}
 
@@ -118,10 +121,15 @@ class TableStore:
             return _no_rows(self.spark, if_missing)
         return _scan(self.spark, f"{self.folder.path}/{table}", self._entry(table))
 
-    def read_commits(self, table: str, commits: Container[int]) -> DataFrame:
-        """The table's rows that the commits of these numbers wrote. The other folders are not even listed."""
-        entry = self._entry(table)
-        folders = [name for name in entry["folders"] if int(re.match(r"commit=(\d+)", name)[1]) in commits]
+    def read_commits(self, table: str, *spans: range) -> DataFrame:
+        """The rows that these commits wrote, and those merged with them. The other folders are not even listed."""
+        entry, merged = self._entry(table), self.notes.get(MERGED_COMMITS.format(table), {})
+
+        def is_wanted(name: str) -> bool:
+            first, last, *_ = merged.get(name) or [commit_of(name)] * 2
+            return any(max(first, span.start) < min(last + 1, span.stop) for span in spans)
+
+        folders = list(filter(is_wanted, entry["folders"]))
         return _scan(self.spark, f"{self.folder.path}/{table}", {**entry, "folders": folders})
 
     @contextmanager
@@ -270,6 +278,11 @@ class Written:
         return _scan(self.spark, self.table_path, self.entry)
 
 
+def commit_of(folder: str) -> int:
+    """The number of the commit that wrote a folder of a table."""
+    return int(re.match(r"commit=(\d+)", folder)[1])
+
+
 def _commit_file(number: int) -> str:
     return f"{number:012}.json"
 

@@ -7,14 +7,23 @@ import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 
-from bookwright.jobs import archive, collect
+from bookwright.book.history import HISTORY_COLUMNS, rebuild_history
+from bookwright.jobs import archive, collect, history_table, load, ordered_load
 from bookwright.sources import compaction
-from bookwright.sources.compaction import FAN_IN, RETENTION_SETTING, append_compacted, due_folders
+from bookwright.sources.compaction import (
+    FAN_IN,
+    RETENTION_SETTING,
+    Vintage,
+    aged_folders,
+    append_compacted,
+    due_folders,
+)
+from bookwright.sources.journal import APPEND_NO, Journal
 from bookwright.sources.store import TableStore
 from bookwright.sources.tables import read_table, stream_table
 from bookwright.streaming.collect import start_ingest
 from tests.compare import assert_matches
-from tests.rows import arrow_table, frame, message, values, write_tables
+from tests.rows import arrow_table, as_file, at, feather_bytes, frame, message, update, values, write_tables
 
 DAY = 86_400
 
@@ -48,6 +57,63 @@ def test_large_files_are_merged_only_to_drop_superseded_rows():
     assert (due_folders(sizes), due_folders(sizes, spare_large=False)) == ([], list(sizes))
 
 
+def test_merging_by_age_keeps_few_folders_and_none_longer_than_it_is_old():
+    vintages = {}
+    for number in range(5000):
+        vintages[str(number)] = Vintage(number, number)
+        while names := aged_folders(vintages, dict.fromkeys(vintages, (1000, 1))):
+            vintages[names[0]] = Vintage.of_merged([vintages.pop(name) for name in names])
+        assert len(vintages) <= 8 * FAN_IN
+        assert all(last - first <= number - last for first, last, _ in vintages.values())
+    assert sum(last - first + 1 for first, last, _ in vintages.values()) == 5000
+
+
+def test_large_files_are_not_merged_for_their_age():
+    vintages = {str(number): Vintage(number, number) for number in range(3 * FAN_IN)}
+    assert aged_folders(vintages, dict.fromkeys(vintages, (2**30, 4))) == []
+
+
+def test_a_merged_journal_gives_each_row_once_and_opens_only_the_folders_near_it(tidy_spark, tmp_path):
+    for n in range(1, 11):
+        with TableStore(tidy_spark, str(tmp_path)).transaction() as tx:
+            Journal(tx, "seen", "n").append(tidy_spark.sql(f"SELECT 'A' AS ticker, {n}L AS n"))
+    store = TableStore(tidy_spark, str(tmp_path))
+    assert len(store.locations("seen")) == 5
+    assert values(store.read("seen"), "n", APPEND_NO) == [(n, n) for n in range(1, 11)]
+    with store.transaction() as tx:
+        for n in (1, 4, 5, 10):
+            found = Journal(tx, "seen", "n").near(tidy_spark.sql(f"SELECT 'A' AS ticker, {n}L AS n"), "n")
+            assert (values(found, "n"), sum("/seen/" in name for name in found.inputFiles())) == ([(n,)], 1)
+
+
+def test_a_second_append_in_a_transaction_leaves_the_first_alone(tidy_spark, tmp_path):
+    store = TableStore(tidy_spark, str(tmp_path))
+    with store.transaction() as tx:
+        for number in range(2):
+            append_compacted(tx, "table", tidy_spark.range(number, number + 1, numPartitions=1))
+    assert values(store.read("table")) == [(0,), (1,)]
+
+
+def test_the_loaders_folders_do_not_grow_with_its_runs(tidy_spark, tmp_path):
+    rows = [update(n, "5", str(n), n, f"l2_A_{n}.feather") for n in range(1, 4)]
+    snapshots = frame(tidy_spark, "l2_snapshots", [])
+    for n in range(1, 4):
+        store = load.load_updates(snapshots, frame(tidy_spark, "l2_updates", rows[:n]), str(tmp_path), "v")
+    assert {len(store.locations(table)) for table in store.tables} == {1}
+    expected = rebuild_history(snapshots, frame(tidy_spark, "l2_updates", rows))
+    assert values(history_table.read(store)) == values(expected, *HISTORY_COLUMNS)
+
+
+def test_a_late_file_rewinds_into_merged_folders(tidy_spark, tmp_path):
+    rows = [update(n, "5", str(n), n, f"l2_A_{n}.feather") for n in (10, 20, 30, 40, 15)]
+    for row in rows:
+        files = frame(tidy_spark, "landed_files", [(row[0], at(0), feather_bytes(as_file("l2_updates", [row])))])
+        store = ordered_load.load_in_id_order(files, str(tmp_path), "v")
+    assert len(store.locations(ordered_load.UPDATES)) == len(store.locations(ordered_load.CLOSED)) == 4
+    expected = rebuild_history(frame(tidy_spark, "l2_snapshots", []), frame(tidy_spark, "l2_updates", rows))
+    assert values(ordered_load.read_history(store), *HISTORY_COLUMNS) == values(expected, *HISTORY_COLUMNS)
+
+
 def test_a_run_removes_only_merged_folders_of_its_own_and_a_failed_merge_none(tidy_spark, tmp_path):
     def append(store: TableStore, number: int, fails: bool = False) -> None:
         with store.transaction() as tx:
