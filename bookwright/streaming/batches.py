@@ -72,12 +72,6 @@ def picked_now(aggregated: DataFrame) -> DataFrame:
     return aggregated.where(F.col(READ_AT) == F.current_timestamp()).drop(READ_AT)
 
 
-def partitions_of(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The stored partitions that the only column of ``wanted`` names. As literals they prune the scan."""
-    (partition,) = wanted.columns
-    return stored.where(F.col(partition).isin([row[partition] for row in wanted.distinct().collect()]))
-
-
 def _commit_once(
     store: TableStore, name: str, apply: Callable[[Transaction, DataFrame], None], batch: DataFrame, batch_no: int
 ) -> None:

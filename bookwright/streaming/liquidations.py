@@ -1,29 +1,29 @@
 """Follow liquidations as they arrive: the cascades that they form, and the trading after large ones."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bookwright.feeds.messages import decode
-from bookwright.feeds.tables import LIQUIDATION_KEY, distinct_liquidations, reaching_threshold
+from bookwright.feeds.tables import LIQUIDATION_KEY, distinct_liquidations, liquidations, reaching_threshold
 from bookwright.functions.amounts import AMOUNT_TOTAL, notional
 from bookwright.functions.times import MICROS, MINUTE, micros_between, plus_seconds, window_start
-from bookwright.operators.frames import first_per_key, stack
+from bookwright.operators.frames import first_per_key, highest_first, stack
 from bookwright.operators.ordered_joins import totals_ahead
-from bookwright.sources.journal import Journal
+from bookwright.sources.journal import APPEND_NO, Journal
 from bookwright.sources.scratch import materialize
-from bookwright.sources.store import Layout, TableStore, Transaction
-from bookwright.streaming.batches import partitions_of, start_batches
+from bookwright.sources.store import TableStore, Transaction
+from bookwright.streaming.batches import READ_AT, picked_now, start_aggregate, start_batches, with_read_time
 from bookwright.streaming.trades import TradeLedger
+from bookwright.streaming.upserts import UpsertTable
 
 CASCADES, AFTERMATH = "cascades", "aftermath"
 
-# How the figures of two parts of a cascade merge.
+# How the figures of two parts of a cascade merge. A liquidation before ``open_until`` would continue it.
 _CASCADE_MEASURES = {
     "start_time": F.min,
     "end_time": F.max,
+    "open_until": F.max,
     "n_liquidations": F.sum,
     "total_usd": F.sum,
     "sell_usd": F.sum,
@@ -32,48 +32,33 @@ _CASCADE_MEASURES = {
 }
 _TRADE_MEASURES = {"n_trades": F.sum, "traded_qty": F.sum, "low_px": F.min, "high_px": F.max}
 
+_CASCADES = UpsertTable(CASCADES, ("ticker", "start_time"), lambda parts: _join_up(parts))
+
 
 def start_cascades(
     messages: DataFrame, store: TableStore, gap_seconds: int = MINUTE, trigger_seconds: int | None = None
 ) -> StreamingQuery:
     """Group each ticker's distinct liquidations that are less than ``gap_seconds`` apart.
 
-    New liquidations are first summed per window of that length, within which they all belong together. Those
-    sums and the stored cascades are then merged as intervals, so a late liquidation can join two cascades, and
-    a ticker contributes at most two rows per gap however violent its cascade is. Cascades are stored by the day on
-    which they end, and a batch rewrites only the days of those that it touches.
+    Spark's state store lets each liquidation through once. A batch stores only the cascades that its new liquidations
+    form among themselves, and reads none. These parts are merged as intervals when the table is read or compacted, so
+    a late liquidation can join two cascades. Liquidations are first summed per window of the gap's length, so a ticker
+    brings at most one row per gap to that merge, however violent its cascade is.
     """
-    figures = [combine(name).alias(name) for name, combine in _CASCADE_MEASURES.items()]
 
-    def join_up(parts: DataFrame) -> DataFrame:
-        # Spark also merges sessions that only touch, so each one ends a microsecond short of the gap.
-        micros = micros_between("start_time", "end_time") + gap_seconds * MICROS - 1
-        session = F.session_window("start_time", F.make_interval(secs=micros.cast("decimal(18,0)") / MICROS))
-        joined = parts.groupBy("ticker", session).agg(*figures).drop("session_window")
-        return joined.withColumn("day", F.to_date("end_time"))
+    def apply(tx: Transaction, unseen: DataFrame) -> None:
+        slots = _merged_by(_as_cascades(unseen, gap_seconds), window_start("start_time", gap_seconds))
+        _CASCADES.upsert(tx, _join_up(slots))
 
-    def apply(tx: Transaction, batch: DataFrame) -> None:
-        journal = Journal(tx, "seen_liquidations", "ts_e")
-        offered = materialize(distinct_liquidations(batch))
-        unseen = journal.append(offered.join(journal.near(offered, "ts_e"), list(LIQUIDATION_KEY), "left_anti"))
-        parts = _as_cascades(unseen).groupBy("ticker", window_start("start_time", gap_seconds).alias("slot"))
-        cascades = join_up(parts.agg(*figures))
-        if store.has(CASCADES):
-            new, stored = materialize(cascades), store.read(CASCADES)
-            days = _days_touched(stored, new, gap_seconds)
-            cascades = join_up(stack([new, stored.where(F.col("day").isin(days))]))
-            # A day's last cascade can grow into the next day and leave nothing behind that would replace it.
-            for day in days:
-                tx.clear_partition(CASCADES, str(day))
-        tx.replace_partitions(CASCADES, cascades, Layout(("day",), sort_by=("ticker", "start_time")))
-
-    return start_batches(decode(messages, ["forceOrder"]).drop("payload"), store, CASCADES, apply, trigger_seconds)
+    deliveries = with_read_time(liquidations(messages)).groupBy(*LIQUIDATION_KEY, "liq_type")
+    first_seen = picked_now(deliveries.agg(F.min(READ_AT).alias(READ_AT)))
+    return start_aggregate(first_seen, store, CASCADES, apply, trigger_seconds)
 
 
 def read_cascades(store: TableStore) -> DataFrame:
     """The cascades as of the last batch, single liquidations included."""
     as_doubles = {name: F.col(name).cast("double") for name in ("total_usd", "sell_usd")}
-    return store.read(CASCADES).drop("day").withColumns(as_doubles)
+    return _CASCADES.read(store).drop("open_until").withColumns(as_doubles)
 
 
 def start_aftermath(
@@ -81,22 +66,19 @@ def start_aftermath(
 ) -> StreamingQuery:
     """Keep, for each large liquidation, what traded in the ``seconds`` from it.
 
-    Either side may come late. A batch recomputes its own liquidations and the stored ones near its trades.
+    Either side may come late. A batch recomputes its own liquidations and the stored ones near its trades, and appends
+    just those. The newest row of a liquidation counts.
     """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         decoded = materialize(batch)
-        ledger = TradeLedger(tx, f"{AFTERMATH}_trades")
+        ledger, journal = TradeLedger(tx, f"{AFTERMATH}_trades"), Journal(tx, AFTERMATH, "ts_e")
         entries = ledger.enter(decoded)
         due = reaching_threshold(distinct_liquidations(decoded), thresholds, quantity="filled_qty", inclusive=False)
-        unchanged = []
         if store.has(AFTERMATH):
-            due, others = _with_affected(store.read(AFTERMATH), due, entries, seconds)
-            unchanged.append(others)
+            due = _with_affected(journal, due, entries, seconds)
         trades = ledger.trades_around(entries, due, F.col("ts_e"), plus_seconds("ts_e", seconds))
-        recomputed = totals_ahead(due, _as_totals(trades), ["ticker"], "ts_e", seconds, _TRADE_MEASURES)
-        rows = stack([recomputed.withColumn("day", F.to_date("ts_e")), *unchanged])
-        tx.replace_partitions(AFTERMATH, rows, Layout(("day",), sort_by=("ticker", "ts_e")))
+        journal.append(totals_ahead(due, _as_totals(trades), ["ticker"], "ts_e", seconds, _TRADE_MEASURES))
 
     stream = decode(messages, ["trade", "forceOrder"]).drop("payload")
     return start_batches(stream, store, AFTERMATH, apply, trigger_seconds)
@@ -104,7 +86,7 @@ def start_aftermath(
 
 def read_aftermath(store: TableStore) -> DataFrame:
     """The large liquidations and the trades that followed them, as of the last batch."""
-    return store.read(AFTERMATH).select(
+    return first_per_key(store.read(AFTERMATH), LIQUIDATION_KEY, [highest_first(APPEND_NO)]).select(
         "seq",
         "ticker",
         "liq_type",
@@ -117,39 +99,38 @@ def read_aftermath(store: TableStore) -> DataFrame:
     )
 
 
-def _days_touched(stored: DataFrame, new: DataFrame, gap_seconds: int) -> list[date]:
-    """The days on which new cascades end, or stored ones that are close enough to merge with them."""
-    reach = new.groupBy("ticker").agg(
-        plus_seconds(F.min("start_time"), -gap_seconds).alias("earliest"),
-        plus_seconds(F.max("end_time"), gap_seconds).alias("latest"),
-    )
-    (first_day,) = reach.agg(F.to_date(F.min("earliest"))).first()
-    recent = stored.where(F.col("day") >= F.lit(first_day))
-    touched = recent.join(reach, "ticker").where("end_time >= earliest AND start_time <= latest")
-    return [row.day for row in stack([touched, new]).select("day").distinct().collect()]
+def _merged_by(parts: DataFrame, period: Column) -> DataFrame:
+    figures = (combine(name).alias(name) for name, combine in _CASCADE_MEASURES.items())
+    return parts.groupBy("ticker", period).agg(*figures).select("ticker", *_CASCADE_MEASURES)
+
+
+def _join_up(parts: DataFrame) -> DataFrame:
+    # Spark also merges sessions that only touch, so each one ends a microsecond short of the gap.
+    micros = micros_between("start_time", "open_until") - 1
+    length = F.make_interval(secs=micros.cast("decimal(18,0)") / MICROS)
+    return _merged_by(parts, F.session_window("start_time", length))
 
 
-def _with_affected(stored: DataFrame, new: DataFrame, entries: DataFrame, seconds: int) -> tuple[DataFrame, DataFrame]:
-    """The liquidations to recompute, new or stored, and the other stored rows of the days that get rewritten."""
+def _with_affected(stored: Journal, new: DataFrame, entries: DataFrame, seconds: int) -> DataFrame:
+    """The liquidations to recompute: the new ones, and the stored ones that the new trades may follow."""
 
     def slot(instant: Column | str) -> Column:
         return window_start(instant, seconds).alias("slot")
 
     reach = entries.select("ticker", F.explode(F.array("ts_e", plus_seconds("ts_e", -seconds))).alias("ts_e"))
-    days = stack([reach, new]).select(F.to_date("ts_e").alias("day"))
-    nearby = partitions_of(stored, days)
+    nearby = stored.near(stack([reach, new]), "ts_e").select(new.columns)
     slots = reach.select("ticker", slot("ts_e")).distinct()
-    stale = nearby.select(*new.columns, slot("ts_e")).join(slots, ["ticker", "slot"], "left_semi").drop("slot")
-    redelivered = nearby.select(new.columns).join(new, list(LIQUIDATION_KEY), "left_semi")
-    due = materialize(first_per_key(stack([new, stale, redelivered]), LIQUIDATION_KEY, ["seq"]))
-    return due, nearby.join(due, list(LIQUIDATION_KEY), "left_anti")
+    stale = nearby.select("*", slot("ts_e")).join(slots, ["ticker", "slot"], "left_semi").drop("slot")
+    redelivered = nearby.join(new, list(LIQUIDATION_KEY), "left_semi")
+    return materialize(first_per_key(stack([new, stale, redelivered]), LIQUIDATION_KEY, ["seq"]))
 
 
-def _as_cascades(liquidations: DataFrame) -> DataFrame:
+def _as_cascades(orders: DataFrame, gap_seconds: int) -> DataFrame:
     worth = notional("filled_qty")
-    return liquidations.select(
+    return orders.select(
         "ticker",
         *(F.col("ts_e").alias(name) for name in ("start_time", "end_time")),
+        plus_seconds("ts_e", gap_seconds).alias("open_until"),
         F.lit(1).alias("n_liquidations"),
         worth.alias("total_usd"),
         F.when(F.col("liq_type") == "S_LIQ", worth).otherwise(0).alias("sell_usd"),

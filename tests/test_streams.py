@@ -148,6 +148,7 @@ def _depth(seq: int, seconds: float) -> tuple:
 
 _LEVELS = [update(10, str(price), "1") for price in range(200)]
 _FEW_UPDATES = [update(11, "1", "2"), update(11, "900", "1"), update(9, "2", "5"), _LEVELS[3]]
+_LIQUIDATIONS = [_liquidation(n, 100 * n) for n in range(100)]
 
 # A stream's table, a large first batch, a small second one, and how many rows of the table that one changes.
 SMALL_CHANGES = {
@@ -165,6 +166,13 @@ SMALL_CHANGES = {
         [_trade(1, 0)],
         5,
     ),
+    "stream_liquidation_cascades": (
+        liquidations.CASCADES,
+        _LIQUIDATIONS,
+        [_liquidation(200, 150), _liquidation(201, 700), _liquidation(202, -60)],
+        2,
+    ),
+    "stream_liquidation_trades": (liquidations.AFTERMATH, _LIQUIDATIONS, [_trade(200, 330), _liquidation(201, 850)], 2),
 }
 
 
@@ -172,7 +180,7 @@ SMALL_CHANGES = {
 def test_a_batch_writes_only_the_rows_that_it_changes(spark, name, tmp_path):
     (start, inputs, read), (stored, *batches, n_changed) = STREAMS[name], SMALL_CHANGES[name]
     (table,) = set(inputs) & set(STREAMED)
-    whole = write_tables(tmp_path / "whole", **{table: sum(batches, [])})
+    whole = write_tables(tmp_path / "whole", thresholds=[("A", 1)], **{table: sum(batches, [])})
     (landed := tmp_path / "landing" / f"{table}.parquet").mkdir(parents=True)
     on_disk = []
     for number, rows in enumerate(batches):
