@@ -221,8 +221,9 @@ def _replay(tx: Transaction, seeding: _Seeding, updates: DataFrame, log_by_file:
             _forget(tx, seeding.restarted, *_RECORDS_OF_A_REPLAY)
             history_table.forget_closed(tx, seeding.restarted)
     clean, rejected = book_rows.sift_updates(without_matches(updates, loaded, _FILE_OF_TICKER))
+    pending = stack([clean, rejected]).select(_FILE_OF_TICKER).distinct()
     files, heavy, *_ = tx.together(
-        lambda: append_compacted(tx, LOADED_UPDATES, stack([clean, rejected]).select(_FILE_OF_TICKER).distinct()).read(),
+        lambda: append_compacted(tx, LOADED_UPDATES, pending).read(),
         partial(book_rows.heavy_levels, clean),
         partial(_record_seed, tx, seed),
         partial(_record_rejected_snapshots, tx, seeding.snapshots),
