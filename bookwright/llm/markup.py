@@ -5,7 +5,7 @@ Any text is accepted, in time linear in its length: tags may be left open, close
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Container
 from enum import IntEnum
 from typing import NamedTuple
@@ -58,6 +58,9 @@ _LAYOUT_WORDS = set("has no with without category tag".split())
 _HEADLINE_DEPTH = 6
 # Wrappers lie near the top of a page. Looking no deeper for them keeps the time linear.
 _WRAPPER_DEPTH = 40
+# The pages of a site repeat their tags, so a task remembers what this many tags of up to this length mean.
+_REMEMBERED_TAGS, _REMEMBERED_CHARS = 4096, 200
+_meanings: dict[tuple, tuple] = {}
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -67,6 +70,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|itemprop|role|style")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to convert numbers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -95,7 +99,7 @@ def page_blocks(page: str) -> list[Block]:
     """The blocks that have any text, in page order. A line break counts as white space."""
     texts = _read(page)
     zone = _content_zone(texts)
-    weights = Counter()
+    weights = defaultdict(int)
     for text, element in texts:
         weights[element.slot] += len(text) * (element.zone >= zone)
     heaviest = max(weights, key=weights.get, default=None)
@@ -149,7 +153,7 @@ class _Reader:
         self.suspects: set[int] = set()
         self._wrappers = wrappers
         self._open = [_Element("", _Zone.PLAIN, "", 0, -1, {})]
-        self._n_open = Counter()
+        self._n_open = defaultdict(int)
         self._texts: list[tuple[str, _Element]] = []
         self._pieces: list[str] = []
         self._holder = self._open[0]
@@ -159,17 +163,19 @@ class _Reader:
     def read(self, page: str) -> list[tuple[str, _Element]]:
         done = 0
         for tag in _MARKUP.finditer(page):
-            self._add_text(page[done : tag.start()])
-            done = tag.end()
+            start, end = tag.span()
+            if start > done:
+                self._add_text(page[done:start])
+            done = end
             if name := (tag["name"] or "").lower():
-                if name in _BLOCKS:
+                if self._pieces and name in _BLOCKS:
                     self._end_block()
                 if name == "br":
                     self._add_text(" ")
                 elif tag["closes"]:
                     self._close(name)
                 else:
-                    self._start(name, tag["attributes"], tag.start())
+                    self._start(name, tag["attributes"], start)
         self._add_text(page[done:])
         self._end_block()
         return self._texts
@@ -199,9 +205,9 @@ class _Reader:
         if name in _VOID or (name in _UNSEEN and attributes.endswith("/")):
             return
         parent = self._open[-1]
-        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        # Syntax highlighters name their spans after what they hold, such as "comment".
-        zone = _zone_of(name, {} if self._n_open["pre"] or self._n_open["code"] else values, parent.zone)
+        telling = attributes if attributes and _TELLING_ATTRIBUTE.search(attributes.lower()) else ""
+        interpret = _remembered_meaning if len(name) + len(telling) <= _REMEMBERED_CHARS else _meaning
+        zone, kind, values = interpret(name, telling, parent.zone, self._n_open["pre"] + self._n_open["code"] > 0)
         if zone == _Zone.FURNITURE < parent.zone and place in self._wrappers:
             zone = _Zone.ARTICLE if name == "article" else parent.zone
         elif name == "article" and zone == _Zone.ARTICLE and self._lists_comments(parent):
@@ -209,9 +215,7 @@ class _Reader:
         elif name == "h1" and zone == _Zone.FURNITURE and not self.suspects:
             self._suspect_wrappers()
         if name in _BLOCKS:
-            kind = re.match(r"[^\s0-9]*", values.get("class", "").strip())[0] if name != "body" and values else ""
-            slot = xxh3_64_intdigest(f"{name}.{kind}".encode(), parent.slot)
-            self._open.append(_Element(name, zone, name, slot, place, values))
+            self._open.append(_Element(name, zone, name, xxh3_64_intdigest(kind, parent.slot), place, values))
         else:
             # Furniture that is no block of its own cannot be judged as one, and is left out of its sentence.
             zone = _Zone.UNSEEN if zone < parent.zone else zone
@@ -243,6 +247,23 @@ def _is_standard_furniture(element: _Element) -> bool:
     return element.name in (*_FURNITURE, "header") or element.attributes.get("role", "").lower() in _FURNITURE_ROLES
 
 
+def _meaning(name: str, attributes: str, around: _Zone, is_code: bool) -> tuple[_Zone, bytes, dict[str, str]]:
+    """The zone that a start tag opens, the kind of element that its slot is named after, and its attributes."""
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    first_class = re.match(r"[^\s0-9]*", values.get("class", "").strip())[0] if name != "body" else ""
+    # Syntax highlighters name their spans after what they hold, such as "comment".
+    return _zone_of(name, {} if is_code else values, around), f"{name}.{first_class}".encode(), values
+
+
+def _remembered_meaning(*tag: object) -> tuple[_Zone, bytes, dict[str, str]]:
+    """`_meaning` behind a cache that, unlike ``lru_cache``, can be sent to executors that lack this module."""
+    if (known := _meanings.get(tag)) is None:
+        if len(_meanings) >= _REMEMBERED_TAGS:
+            _meanings.clear()
+        known = _meanings[tag] = _meaning(*tag)
+    return known
+
+
 def _zone_of(name: str, attributes: dict[str, str], around: _Zone) -> _Zone:
     role, words = attributes.get("role", "").lower(), set()
     if around == _Zone.UNSEEN or name in _UNSEEN:

@@ -206,3 +206,12 @@ def test_articles_listed_below_an_article_are_comments_but_a_nested_body_is_not(
     assert _content(f"<article>{STORY_HTML}<section><article><p>Nice!</p></article></section></article>") == STORY
     nested = "<article><h1>{}</h1><section><article><p>{}</p><p>{}</p></article></section></article>"
     assert _content(nested.format(*STORY)) == STORY
+
+
+def test_a_tag_means_the_same_whether_or_not_it_is_remembered():
+    def page(padding: str) -> str:
+        tag = f'<span data-x="{padding}" CLASS="comment">'
+        return f'<p data-x="{padding}">a{tag}x</span><pre>{tag}# b</span></pre><p>c{tag}y</span>'
+
+    assert page_blocks(page("")) == page_blocks(page("z" * 5000))
+    assert _content(page("")) == ["a", "# b", "c"]
