@@ -71,6 +71,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _TELLING_ATTRIBUTE = re.compile("class|hidden|id|itemprop|role|style")
+_OPEN_SENTENCE = re.compile(r"[\w,(]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to convert numbers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -214,6 +215,8 @@ class _Reader:
             zone = _Zone.FURNITURE
         elif name == "h1" and zone == _Zone.FURNITURE and not self.suspects:
             self._suspect_wrappers()
+        elif name == "a" and zone == _Zone.FURNITURE < parent.zone and self._is_within_sentence():
+            zone = parent.zone
         if name in _BLOCKS:
             self._open.append(_Element(name, zone, name, xxh3_64_intdigest(kind, parent.slot), place, values))
         else:
@@ -231,6 +234,10 @@ class _Reader:
             if element.place in self.suspects and element.name == name and _is_standard_furniture(element):
                 self.suspects.clear()
 
+    def _is_within_sentence(self) -> bool:
+        """Whether the block's own words break off here, so that a link continues them, whatever its class."""
+        return bool(self._pieces and self._has_other_words and _OPEN_SENTENCE.search(self._pieces[-1].rstrip()[-1:]))
+
     def _lists_comments(self, parent: _Element) -> bool:
         """By the standard, articles in a section or list that follows an article's own paragraphs comment on it."""
         return parent.zone == _Zone.ARTICLE and parent.name in ("section", "li") and self._n_article_paragraphs > 1

@@ -208,6 +208,19 @@ def test_articles_listed_below_an_article_are_comments_but_a_nested_body_is_not(
     assert _content(nested.format(*STORY)) == STORY
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ('<p>As our <a class="related-link">last report</a> said.', ["As our last report said."]),
+        ('<p>They agree (<a id="comment-7">one reader</a>).', ["They agree (one reader)."]),
+        ('<p>The story ends. <a class="share">Share</a> <a class="share">Print</a>', ["The story ends."]),
+        ('<p><a class="related-link">Elsewhere</a><p>Text <a class="ad" hidden>x</a>', ["Text"]),
+    ],
+)
+def test_a_link_named_like_furniture_stays_only_if_it_continues_a_sentence(page, expected):
+    assert _content(page) == expected
+
+
 def test_a_tag_means_the_same_whether_or_not_it_is_remembered():
     def page(padding: str) -> str:
         tag = f'<span data-x="{padding}" CLASS="comment">'
