@@ -44,7 +44,7 @@ class Watch:
 
     def typed_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of a book or history at the levels."""
-        return rows.where(self._keys.by_both_keys(_is_price_among)).join(self.levels, list(LEVEL), "left_semi")
+        return rows.where(self._keys.by_keys_or_ranges(_is_price_among)).join(self.levels, list(LEVEL), "left_semi")
 
     def raw_rows(self, rows: DataFrame) -> DataFrame:
         """The raw snapshot or update rows at the levels, however their sides and prices are spelled."""

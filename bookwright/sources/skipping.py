@@ -2,11 +2,15 @@
 
 A join tells a scan nothing about its keys. Literals prune partitions, and skip row groups and pages by their
 statistics, dictionaries and Bloom filters. The filter lets every wanted row pass and perhaps more, so an exact join has
-to follow. It gets coarser as the keys get more, and only a bounded number of them is ever collected.
+to follow. It gets coarser as the keys get more, and only a bounded number of them is ever collected: first the keys
+themselves, then ranges around those that lie close together, such as a ladder of prices near the market.
 """
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
+from itertools import groupby, takewhile
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +21,15 @@ MAX_KEYS = 500
 
 # Parquet skips pages only by the least and the greatest value of a long list, so the lists are kept short and many.
 _MAX_LISTS = 32
+# Ever finer grids, in cells per unit of a key's logarithm. Each one subdivides the cells of the one before.
+_GRIDS = [0, *(4**power for power in range(11))]
 
 
 class KeyFilter:
     """Filters for the keys in two columns: a coarse one, such as the ticker, and a fine one, such as the price."""
 
     def __init__(self, keys: DataFrame, coarse: str, fine: str, max_keys: int = MAX_KEYS) -> None:
+        self._keys, self._fine, self._max_keys = keys, fine, max_keys
         self._coarse, self._wanted = F.col(coarse), defaultdict(list)
         pairs = keys.select(coarse, fine).distinct().take(max_keys + 1)
         self._knows_fine = len(pairs) <= max_keys
@@ -38,12 +45,49 @@ class KeyFilter:
 
     def by_both_keys(self, is_one_of: Callable[[list], Column]) -> Column:
         """A filter on both columns, given one that passes at least the rows with some fine keys."""
-        if not (self._knows_fine and self._wanted):
-            return self.by_coarse_key()
-        values = sorted(self._wanted)
+        return self._by_lists(self._wanted, is_one_of) if self._knows_fine and self._wanted else self.by_coarse_key()
+
+    def by_keys_or_ranges(self, is_one_of: Callable[[list], Column]) -> Column:
+        """`by_both_keys` for rows whose fine key is a number. Keys that are too many to list are enclosed in ranges."""
+        if self._knows_fine or not self._knows_coarse:
+            return self.by_both_keys(is_one_of)
+        return self._by_lists(self._ranges, self._is_within)
+
+    def _by_lists(self, wanted: Mapping[object, list], passes: Callable[[list], Column]) -> Column:
+        values = sorted(wanted)
         size = -(-len(values) // _MAX_LISTS)
         groups = (values[start : start + size] for start in range(0, len(values), size))
         return self.by_coarse_key() & any_of(
-            self._coarse.isin(group) & is_one_of(sorted({detail for value in group for detail in self._wanted[value]}))
+            self._coarse.isin(group) & passes(sorted({detail for value in group for detail in wanted[value]}))
             for group in groups
         )
+
+    @cached_property
+    def _ranges(self) -> dict[object, list[tuple]]:
+        """Per coarse key, the extent of its fine keys in each cell of the finest grid that has few enough cells."""
+        grid = F.col("grid")
+        cell = F.when(grid > 0, F.floor(F.log(self._fine) * grid))
+        cells = (
+            self._keys.select(self._coarse, self._fine, F.explode(F.lit(_GRIDS)).alias("grid"))
+            .groupBy(grid, self._coarse, cell)
+            .agg(F.min(self._fine), F.max(self._fine))
+            .orderBy(grid)
+            .take(len(_GRIDS) * (self._max_keys + 1))
+        )
+        by_grid = (list(own) for _, own in groupby(cells, itemgetter(0)))
+        *_, finest = takewhile(lambda own: len(own) <= self._max_keys, by_grid)
+        ranges = defaultdict(list)
+        for _, value, _, low, high in finest:
+            ranges[value].append((low, high))
+        return ranges
+
+    def _is_within(self, ranges: list[tuple]) -> Column:
+        kind = self._keys.schema[self._fine].dataType.simpleString()
+        within = f"(`{self._fine}` >= CAST('{{}}' AS {kind}) AND `{self._fine}` <= CAST('{{}}' AS {kind}))"
+        return F.expr(_either([within.format(*ends) for ends in ranges]))
+
+
+def _either(conditions: Sequence[str]) -> str:
+    """A balanced disjunction, because Spark and Parquet descend into a filter by recursion."""
+    half = len(conditions) // 2
+    return f"({_either(conditions[:half])} OR {_either(conditions[half:])})" if half else conditions[0]

@@ -14,6 +14,7 @@ from bookwright.functions.times import open_end
 from bookwright.jobs import history_table
 from bookwright.sources.scratch import materialize
 from bookwright.sources.skipping import KeyFilter
+from bookwright.sources.store import TableStore
 from tests.compare import final_plan
 from tests.rows import frame, update, values
 
@@ -40,7 +41,9 @@ def _rows_scanned(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
-def test_a_stored_history_is_searched_by_partition_page_and_bloom_filter(spark, tmp_path):
+@pytest.fixture(scope="module")
+def store(spark, tmp_path_factory) -> TableStore:
+    """Six tickers with two versions of each of 100,000 prices."""
     versions = spark.range(N_VERSIONS, numPartitions=3).select(
         F.expr("'T' || id DIV 200000 AS ticker"),
         F.lit("BID").alias("side"),
@@ -50,7 +53,11 @@ def test_a_stored_history_is_searched_by_partition_page_and_bloom_filter(spark,
         F.timestamp_seconds("id").alias("scd_from_date"),
         F.when(F.col("id") % 2 == 0, F.timestamp_seconds(F.col("id") + 1)).otherwise(open_end()).alias("scd_to_date"),
     )
-    history = history_table.read(history_table.store_history(versions, str(tmp_path)))
+    return history_table.store_history(versions, str(tmp_path_factory.mktemp("history")))
+
+
+def test_a_stored_history_is_searched_by_partition_page_and_bloom_filter(spark, store):
+    history, folder = history_table.read(store), store.folder.path.removeprefix("file:")
     found = _watch(spark, WATCHED).typed_rows(history)
     assert values(found, "ticker", "px_00") == [("T1", 17), ("T1", 17), ("T4", 90_000), ("T4", 90_000)]
     assert _rows_scanned(found) < N_VERSIONS / 10
@@ -59,7 +66,7 @@ def test_a_stored_history_is_searched_by_partition_page_and_bloom_filter(spark,
 
     # Statistics cannot rule this price out, because it lies between two that are stored.
     assert _rows_scanned(_watch(spark, [("T1", None, "17.5")]).typed_rows(history)) < 10
-    chunks = duckdb.sql(f"FROM parquet_metadata('{tmp_path}/*_history/**/*.parquet') WHERE path_in_schema = 'px_00'")
+    chunks = duckdb.sql(f"FROM parquet_metadata('{folder}/*_history/**/*.parquet') WHERE path_in_schema = 'px_00'")
     assert chunks.aggregate("bool_and(bloom_filter_offset IS NOT NULL)").fetchall() == [(True,)]
     book = history.withColumnRenamed("scd_from_date", "ts_e").drop("scd_to_date").limit(0)
     assert trace_stored(book, history, frame(spark, "watch_levels", WATCHED)).count() == 4
@@ -86,3 +93,21 @@ def test_a_long_watch_list_stays_exact(spark):
     rows = spark.range(3000).selectExpr("'A' AS ticker", "'BID' AS side", "CAST(id AS decimal(18,8)) AS px_00")
     found = _watch(spark, [("A", None, str(price)) for price in range(0, 3000, 3)]).typed_rows(rows)
     assert values(found, "px_00") == [(Decimal(price),) for price in range(0, 3000, 3)]
+
+
+def test_long_ladders_of_prices_are_searched_by_their_ranges(spark, store):
+    ladders = [(f"T{ticker}", 40_000 + step) for ticker in range(6) for step in range(200)]
+    ladders += [("T0", 0), ("T5", 99_999)]
+    watch = _watch(spark, [(ticker, "BID", str(price)) for ticker, price in ladders])
+    found = watch.typed_rows(history_table.read(store))
+    assert values(found, "ticker", "px_00") == sorted(ladders * 2)
+    assert _rows_scanned(found) < N_VERSIONS / 5
+
+
+@pytest.mark.parametrize(("max_keys", "n_passing"), [(2, 2 * 9020), (10, 2 * 42)])
+def test_ranges_enclose_every_key_and_leave_out_the_wide_gaps(spark, max_keys, n_passing):
+    columns = "string(id % 3) AS ticker", "id DIV 3 AS step", "CAST(id DIV 3 * 0.00000001 AS decimal(18,8)) AS price"
+    rows = spark.range(30_000).selectExpr(*columns)
+    keys = rows.where("ticker < '2' AND (step < 2 OR step BETWEEN 500 AND 519 OR step BETWEEN 9000 AND 9019)")
+    passing = rows.where(KeyFilter(keys, "ticker", "price", max_keys).by_keys_or_ranges(F.col("price").isin))
+    assert keys.subtract(passing).isEmpty() and passing.count() == n_passing
