@@ -3,6 +3,9 @@
 The log lies outside all transactions, so that failed runs stay on record. But the lines that tell what a run changed
 must not get lost if it stops right after its commit. So they are written to an outbox that the commit names, and then
 published by one rename. Whoever appends next finishes that if need be, and readers see a committed outbox either way.
+
+A watcher appends a few lines every time it runs. So appends are filed in volumes, and each full volume gets a merged
+copy that readers take instead. An append lists only the open volume, and nothing is moved under a running reader.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,7 +36,9 @@ FILE_READ = "READING-IN: "
 UPDATE_APPLIED = "Processed lastupdateid %s: %s rows inserted, %s rows updated"
 ROWS_REJECTED = "Rejected rows: %s"
 
-_LOG, _OUTBOX = "run_log", "_outbox"
+APPENDS_PER_VOLUME = 200
+
+_LOG, _MERGED, _OUTBOX = "run_log", "run_log_merged", "_outbox"
 _APPLIED_PATTERN = UPDATE_APPLIED % ("[0-9]+", "([0-9]{1,9})", "([0-9]{1,9})")
 
 
@@ -100,9 +105,24 @@ def append_to_log(rows: DataFrame, target: str) -> None:
     ``log_id`` rises, with gaps, from entry to entry and from append to append. Each append has a folder that is named
     after its first id, which is also its ``append_id``, so finding the next id reads only the last append.
     """
-    publish_outbox(TableStore(rows.sparkSession, target))
+    store = TableStore(rows.sparkSession, target)
+    publish_outbox(store)
     numbered, name = _numbered(rows, target)
     numbered.write.parquet(f"{target}/{name}", compression=PARQUET_CODEC)
+    # The first append of a volume may have come through the outbox.
+    if len(_open_volume(store.folder)[1]) <= 2:
+        merge_volumes(store)
+
+
+def merge_volumes(store: TableStore) -> None:
+    """Give each full volume its merged copy, ordered by ``log_id``. A copy appears whole or not at all."""
+    merged = set(Folder(store.spark, f"{store.folder.path}/{_MERGED}").matches("volume=*"))
+    for name in Folder(store.spark, f"{store.folder.path}/{_LOG}").matches("volume=*")[:-1]:
+        if name not in merged:
+            draft = OwnFolder(store.spark, f"{store.folder.path}/{_MERGED}", "_draft_")
+            lines = _read_folders(store.spark, store.folder.path, f"{_LOG}/{name}")
+            lines.orderBy("log_id").write.parquet(draft.path, compression=PARQUET_CODEC)
+            store.folder.rename(f"{_MERGED}/{draft.name}", f"{_MERGED}/{name}")
 
 
 def publish_outbox(store: TableStore) -> None:
@@ -118,8 +138,10 @@ def log_load(updates: DataFrame, change_counts: DataFrame, target: str, version:
 
 def read_log(spark: SparkSession, target: str) -> DataFrame:
     """The entries of all runs against a target."""
-    folders = [f"{escape_glob(target)}/{name}" for name in (_LOG, *_unpublished(TableStore(spark, target))[:1])]
-    return spark.read.schema(LOG_SCHEMA).parquet(*folders, recursiveFileLookup=True)
+    store = TableStore(spark, target)
+    copies = (name for folder in (_LOG, _MERGED) for name in store.folder.matches(f"{folder}/volume=*"))
+    volumes = {name.partition("/")[2]: name for name in copies}
+    return _read_folders(spark, target, *(volumes.values() or [_LOG]), *_unpublished(store)[:1])
 
 
 @contextmanager
@@ -264,13 +286,30 @@ def _with_end(spark: SparkSession, details: list[DataFrame], version: str) -> Da
 
 def _numbered(rows: DataFrame, target: str) -> tuple[DataFrame, str]:
     """Entries with the ids that come next in the log, and the name of their folder below the target."""
-    spark, first_id = rows.sparkSession, 0
-    log = Folder(spark, f"{target}/{_LOG}")
-    if last := log.last_match("first_id=*"):
-        appended = spark.read.schema(LOG_SCHEMA).parquet(escape_glob(f"{log.path}/{last}"))
-        first_id = 1 + max(int(last.removeprefix("first_id=")), appended.agg(F.max("log_id")).first()[0] or 0)
+    volume, appends = _open_volume(Folder(rows.sparkSession, target))
+    first_id = int((appends[-1] if appends else volume).rpartition("=")[2])
+    if appends:
+        last_id = _read_folders(rows.sparkSession, target, appends[-1]).agg(F.max("log_id")).first()[0]
+        first_id = 1 + max(first_id, last_id or 0)
+    if len(appends) >= APPENDS_PER_VOLUME:
+        volume = _volume_from(first_id)
     ids = {"append_id": F.lit(first_id).cast("bigint"), "log_id": F.monotonically_increasing_id() + first_id}
-    return rows.withColumns(ids), f"{_LOG}/first_id={first_id:019}"
+    return rows.withColumns(ids), f"{volume}/first_id={first_id:019}"
+
+
+def _volume_from(first_id: int) -> str:
+    return f"{_LOG}/volume={first_id:019}"
+
+
+def _open_volume(root: Folder) -> tuple[str, list[str]]:
+    """The folder of the last volume, and those of its appends."""
+    volume = root.last_match(f"{_LOG}/volume=*") or _volume_from(0)
+    return volume, root.matches(f"{volume}/first_id=*")
+
+
+def _read_folders(spark: SparkSession, target: str, *names: str) -> DataFrame:
+    folders = (escape_glob(f"{target}/{name}") for name in names)
+    return spark.read.schema(LOG_SCHEMA).parquet(*folders, recursiveFileLookup=True)
 
 
 def _unpublished(store: TableStore) -> list[str]:

@@ -29,7 +29,7 @@ MERGED_COMMITS = "commits of {}"
 
 _REPLACED = "_replaced"
 # Goes up whenever a job changes how it lays out its tables, so that no run misreads what an older one has stored.
-_FORMAT = 4
+_FORMAT = 5
 # Bloom filters are sized by the values that a row group really has, and a hit costs only a short page.
 _SEARCHABLE = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.page.row.count.limit": 5000}
 

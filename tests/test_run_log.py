@@ -54,3 +54,32 @@ def test_a_failure_between_commit_and_log_leaves_the_report_of_a_clean_run(spark
     assert history_table.read(load.load_day_by_day(*inputs)).count() == 3
     report = run_log.file_report(run_log.read_log(spark, str(tmp_path)))
     assert values(report) == [("l2_a", 1, 1, 0, 1, 1, 0), ("l2_b", 2, 1, 0, 1, 1, 0)]
+
+
+def test_full_volumes_are_read_from_merged_copies_even_after_a_merge_was_stopped(spark, tmp_path, monkeypatch):
+    target, rename = str(tmp_path), Folder.rename
+
+    def run(name: str) -> None:
+        with run_log.logged_transaction(TableStore(spark, target), "v") as (_, log):
+            log.append(run_log.entries(spark.range(1, numPartitions=1), "INFO", F.lit(name)))
+
+    def stop_merges(folder: Folder, name: str, new_name: str) -> None:
+        (_kill if new_name.startswith("run_log_merged/") else rename)(folder, name, new_name)
+
+    monkeypatch.setattr(run_log, "APPENDS_PER_VOLUME", 3)
+    run("a")
+    run("b")
+    earlier_reader = run_log.read_log(spark, target)
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(Folder, "rename", stop_merges)
+        run("stopped")
+    assert run_log.read_log(spark, target).count() == 7
+    run("c")
+    run("d")
+
+    log, (start, end) = run_log.read_log(spark, target), (run_log.RUN_STARTED, run_log.RUN_FINISHED)
+    lines = values(log, "log_id", "message")
+    assert list(dict(lines).values()) == [start, "a", end, start, "b", end, start, start, "c", end, start, "d", end]
+    assert lines == values(spark.read.parquet(f"{target}/run_log"), "log_id", "message")
+    assert sum("/run_log_merged/" in path for path in log.inputFiles()) == 2
+    assert earlier_reader.count() == 6
