@@ -9,10 +9,13 @@
 
 Small hosts share a task. A large one is dealt over several suffix arrays, whose counts are added up per substring and
 per slot, so the result does not depend on how it was dealt. Only tokens are shuffled for this. The verdicts, a bit per
-phrase, then meet the pages in one join, and the pages are parsed again rather than stored.
+phrase, then meet the pages in one join. They bring the outline of each page, the places of its content blocks, so that
+a page is parsed only once and its text is never stored in between.
 """
 
+from collections.abc import Iterator
 from contextvars import copy_context
+from itertools import islice
 from math import ceil
 
 import numpy as np
@@ -25,7 +28,7 @@ from xxhash import xxh3_128_digest
 from bookwright.llm.arrays import as_lists, offsets_of
 from bookwright.llm.batches import Columns, add_columns, derive_rows, map_groups, shuffle_partitions
 from bookwright.llm.joins import look_up, materialize_and_release
-from bookwright.llm.markup import Role, page_blocks
+from bookwright.llm.markup import Block, Role, block_text, page_blocks
 from bookwright.llm.page_streams import TOKEN, Repeats, Streams, phrases, token_stream
 from bookwright.sources.scratch import materialize, scratch_scope
 
@@ -57,8 +60,7 @@ def extract_main_text(pages: DataFrame, min_chars: int = MIN_CHARS, group_tokens
     outside = copy_context()
     with scratch_scope():
         verdicts = outside.run(materialize_and_release, _verdicts(keyed, min_chars, group_tokens))
-    schema = "text string, n_repeated_chars bigint, n_marked_chars bigint"
-    extracted = add_columns(_by_page(keyed, verdicts), _unique_runs, schema, "is_boilerplate")
+    extracted = add_columns(_by_page(keyed, verdicts), _unique_runs, "text string", "outline", "is_boilerplate")
     return extracted.select("page_id", "url", "text", "n_repeated_chars", "n_marked_chars")
 
 
@@ -78,8 +80,8 @@ def _by_page(wide: DataFrame, narrow: DataFrame) -> DataFrame:
 
 
 def _verdicts(keyed: DataFrame, min_chars: int, group_tokens: int) -> DataFrame:
-    """Per ``rank`` and ``tag``, the packed bits that tell which of the page's phrases are boilerplate."""
-    schema = "rank bigint, tag bigint, host bigint, digest binary, n_tokens bigint, stream binary"
+    """Per ``rank`` and ``tag``, the page's ``outline``, which of the phrases in it are boilerplate, and the counts."""
+    schema = "rank bigint, tag bigint, host bigint, digest binary, n_tokens bigint, stream binary, outline binary"
     streams = materialize(derive_rows(keyed, _tokenize, schema, *_PAGE, "host"))
     grouped = _by_page(streams.select(*_PAGE, "stream"), _deal_distinct_pages(streams, group_tokens))
     supported = materialize_and_release(_with_support(grouped, _counts_across_groups(grouped, min_chars), min_chars))
@@ -87,14 +89,23 @@ def _verdicts(keyed: DataFrame, min_chars: int, group_tokens: int) -> DataFrame:
     def judge(group: pa.Table, rotating: pa.Table) -> pa.Table:
         own = Streams(group["stream"].to_pylist())
         slots = rotating["slot"].to_numpy().view(np.uint64)
-        covered = own.boilerplate(_support_of(group), group["host_pages"].to_numpy(), slots)[own.is_phrase]
-        cuts = offsets_of(np.bincount(own.pages[own.is_phrase], minlength=len(group)))
-        bits = [np.packbits(covered[start:stop]).tobytes() for start, stop in zip(cuts, cuts[1:])]
-        return pa.table({"digest": group["digest"], "is_boilerplate": pa.array(bits, pa.binary())})
+        covered = own.boilerplate(_support_of(group), group["host_pages"].to_numpy(), slots)
+        is_content = own.is_phrase & (own.roles != Role.FURNITURE)
+        of_content, cuts = covered[is_content], offsets_of(np.bincount(own.pages[is_content], minlength=len(group)))
+        bits = [np.packbits(of_content[start:stop]).tobytes() for start, stop in zip(cuts, cuts[1:])]
+        return pa.table(
+            {
+                "digest": group["digest"],
+                "is_boilerplate": pa.array(bits, pa.binary()),
+                "n_repeated_chars": own.text_lengths(own.is_phrase) - own.text_lengths(~covered),
+                "n_marked_chars": own.text_lengths(~covered & ~is_content),
+            }
+        )
 
     paired = supported.groupBy("group").cogroup(_rotating_slots(supported).groupBy("group"))
-    judged = paired.applyInArrow(judge, "digest binary, is_boilerplate binary")
-    return look_up(streams.select(*_PAGE, "digest").distinct(), judged, ["digest"], spread_by=_PAGE).drop("digest")
+    schema = "digest binary, is_boilerplate binary, n_repeated_chars bigint, n_marked_chars bigint"
+    outlines = streams.select(*_PAGE, "digest", "outline").distinct()
+    return look_up(outlines, paired.applyInArrow(judge, schema), ["digest"], spread_by=_PAGE).drop("digest")
 
 
 def _deal_distinct_pages(streams: DataFrame, group_tokens: int) -> DataFrame:
@@ -165,9 +176,23 @@ def _rotating_slots(supported: DataFrame) -> DataFrame:
 
 
 def _tokenize(pages: pa.Array, ranks: pa.Array, tags: pa.Array, hosts: pa.Array) -> Columns:
-    streams = [token_stream(page_blocks(page), host) for page, host in zip(pages.to_pylist(), hosts.to_pylist())]
+    streams, outlines = [], []
+    for blocks, host in zip(map(page_blocks, pages.to_pylist()), hosts.to_pylist()):
+        streams.append(token_stream(blocks, host))
+        outlines.append(_outline(blocks))
     n_tokens = [len(stream) // TOKEN.itemsize for stream in streams]
-    return ranks, tags, hosts, list(map(xxh3_128_digest, streams)), n_tokens, streams
+    return ranks, tags, hosts, list(map(xxh3_128_digest, streams)), n_tokens, streams, outlines
+
+
+def _outline(blocks: list[Block]) -> bytes:
+    """The packed bounds of each block that is no furniture, each led by their number."""
+    content = (block.bounds for block in blocks if block.role != Role.FURNITURE)
+    return np.array([number for bounds in content for number in (len(bounds), *bounds)], "<u4").tobytes()
+
+
+def _outlined_texts(page: str, outline: bytes) -> Iterator[str]:
+    numbers = iter(np.frombuffer(outline, "<u4").tolist())
+    return (block_text(page, list(islice(numbers, n_bounds))) for n_bounds in numbers)
 
 
 def _each_once(group: pa.Table) -> pa.Table:
@@ -185,18 +210,13 @@ def _support_of(group: pa.Table) -> np.ndarray:
     return pc.list_flatten(group["support"]).to_numpy()
 
 
-def _unique_runs(pages: pa.Array, verdicts: pa.Array) -> Columns:
-    return list(zip(*map(_main_text, pages.to_pylist(), verdicts.to_pylist())))
+def _unique_runs(pages: pa.Array, outlines: pa.Array, verdicts: pa.Array) -> Columns:
+    return [list(map(_main_text, pages.to_pylist(), outlines.to_pylist(), verdicts.to_pylist()))]
 
 
-def _main_text(page: str, verdict: bytes) -> tuple[str, int, int]:
-    is_boilerplate = iter(np.unpackbits(np.frombuffer(verdict, np.uint8)).tolist())
-    kept, n_repeated, n_marked = [], 0, 0
-    for block in page_blocks(page):
-        unique = " ".join(phrase for phrase, covered in zip(phrases(block), is_boilerplate) if not covered)
-        n_repeated += len(block.text) - len(unique)
-        if block.role == Role.FURNITURE:
-            n_marked += len(unique)
-        elif unique:
-            kept.append(unique)
-    return "\n\n".join(kept), n_repeated, n_marked
+def _main_text(page: str, outline: bytes, verdict: bytes) -> str:
+    texts = _outlined_texts(page, outline)
+    if any(verdict):
+        covered = iter(np.unpackbits(np.frombuffer(verdict, np.uint8)).tolist())
+        texts = (" ".join(phrase for phrase, goes in zip(phrases(text), covered) if not goes) for text in texts)
+    return "\n\n".join(filter(None, texts))

@@ -6,7 +6,7 @@ Any text is accepted, in time linear in its length: tags may be left open, close
 import html
 import re
 from collections import defaultdict
-from collections.abc import Container
+from collections.abc import Container, Sequence
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -24,11 +24,15 @@ class Role(IntEnum):
 
 
 class Block(NamedTuple):
-    """Text with single spaces and decoded references. Blocks below the same elements and classes share a ``slot``."""
+    """Text with single spaces and decoded references. Blocks below the same elements and classes share a ``slot``.
+
+    ``bounds`` are where each piece of the text starts and ends in the page, from which `block_text` gets it again.
+    """
 
     text: str
     slot: int
     role: Role
+    bounds: Sequence[int] = ()
 
 
 # Element names and ARIA roles of the HTML standard.
@@ -96,12 +100,16 @@ class _Element(NamedTuple):
     attributes: dict[str, str]
 
 
+# A block's text, the element that it starts in, and its bounds.
+_Texts = list[tuple[str, _Element, list[int]]]
+
+
 def page_blocks(page: str) -> list[Block]:
     """The blocks that have any text, in page order. A line break counts as white space."""
     texts = _read(page)
     zone = _content_zone(texts)
     weights = defaultdict(int)
-    for text, element in texts:
+    for text, element, _ in texts:
         weights[element.slot] += len(text) * (element.zone >= zone)
     heaviest = max(weights, key=weights.get, default=None)
 
@@ -112,32 +120,38 @@ def page_blocks(page: str) -> list[Block]:
             return Role.ARTICLE if zone == _Zone.ARTICLE else Role.BODY
         return Role.INSET if zone == _Zone.ARTICLE else Role.MARGIN
 
-    has_headline = any(element.block_name == "h1" and element.zone >= zone for _, element in texts)
-    return [Block(text, element.slot, role(element)) for text, element in texts]
+    has_headline = any(element.block_name == "h1" and element.zone >= zone for _, element, _ in texts)
+    return [Block(text, element.slot, role(element), bounds) for text, element, bounds in texts]
+
+
+def block_text(page: str, bounds: Sequence[int]) -> str:
+    """The text of a block of this page, without reading the markup again. An empty piece is a line break."""
+    pieces = [_decoded(page[start:end] or " ") for start, end in zip(bounds[::2], bounds[1::2])]
+    return " ".join("".join(pieces).split())
 
 
-def _read(page: str) -> list[tuple[str, _Element]]:
+def _read(page: str) -> _Texts:
     """The texts of a page. If furniture has swallowed its article, it is read again without believing that furniture.
 
     That happens where a wrapper is named after the layout, such as ``sidebar-left``, or a menu is never closed.
     """
 
-    def n_content_chars(texts: list[tuple[str, _Element]]) -> int:
-        return sum(len(text) for text, element in texts if element.zone >= _Zone.PLAIN)
+    def n_content_chars(texts: _Texts) -> int:
+        return sum(len(text) for text, element, _ in texts if element.zone >= _Zone.PLAIN)
 
     reader = _Reader()
     texts = reader.read(page)
-    if not reader.suspects or any(element.block_name == "h1" and element.zone >= _Zone.PLAIN for _, element in texts):
+    if not reader.suspects or any(holder.block_name == "h1" and holder.zone >= _Zone.PLAIN for _, holder, _ in texts):
         return texts
     unwrapped = _Reader(wrappers=reader.suspects).read(page)
     return unwrapped if n_content_chars(unwrapped) > 2 * n_content_chars(texts) else texts
 
 
-def _content_zone(texts: list[tuple[str, _Element]]) -> _Zone:
+def _content_zone(texts: _Texts) -> _Zone:
     """The narrowest marking that can be believed: it holds a headline or a third of the text, and no mere teaser."""
-    n_chars = sum(len(text) for text, element in texts if element.zone >= _Zone.PLAIN)
+    n_chars = sum(len(text) for text, element, _ in texts if element.zone >= _Zone.PLAIN)
     for zone in (_Zone.ARTICLE, _Zone.MAIN):
-        inside = [(len(text), element.block_name) for text, element in texts if element.zone >= zone]
+        inside = [(len(text), element.block_name) for text, element, _ in texts if element.zone >= zone]
         if 3 * sum(size for size, _ in inside) > n_chars or any(name == "h1" for _, name in inside):
             return zone
     return _Zone.PLAIN
@@ -155,38 +169,40 @@ class _Reader:
         self._wrappers = wrappers
         self._open = [_Element("", _Zone.PLAIN, "", 0, -1, {})]
         self._n_open = defaultdict(int)
-        self._texts: list[tuple[str, _Element]] = []
+        self._texts: _Texts = []
         self._pieces: list[str] = []
+        self._bounds: list[int] = []
         self._holder = self._open[0]
         self._has_links = self._has_other_words = False
         self._n_article_paragraphs = 0
 
-    def read(self, page: str) -> list[tuple[str, _Element]]:
+    def read(self, page: str) -> _Texts:
         done = 0
         for tag in _MARKUP.finditer(page):
             start, end = tag.span()
             if start > done:
-                self._add_text(page[done:start])
+                self._add_text(page[done:start], done, start)
             done = end
             if name := (tag["name"] or "").lower():
                 if self._pieces and name in _BLOCKS:
                     self._end_block()
                 if name == "br":
-                    self._add_text(" ")
+                    self._add_text(" ", start, start)
                 elif tag["closes"]:
                     self._close(name)
                 else:
                     self._start(name, tag["attributes"], start)
-        self._add_text(page[done:])
+        self._add_text(page[done:], done, len(page))
         self._end_block()
         return self._texts
 
-    def _add_text(self, text: str) -> None:
+    def _add_text(self, text: str, start: int, end: int) -> None:
         if not text or self._open[-1].zone == _Zone.UNSEEN or (text.isspace() and not self._pieces):
             return
         if not self._pieces:
             self._holder, self._has_links, self._has_other_words = self._open[-1], False, False
         self._pieces.append(_decoded(text))
+        self._bounds += start, end
         if self._n_open["a"]:
             self._has_links = True
         elif not self._has_other_words:
@@ -196,9 +212,9 @@ class _Reader:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             holder, only_links = self._holder, self._has_links and not self._has_other_words
             is_menu = only_links and holder.zone < _Zone.MAIN and holder.block_name != "h1"
-            self._texts.append((text, holder._replace(zone=_Zone.FURNITURE) if is_menu else holder))
+            self._texts.append((text, holder._replace(zone=_Zone.FURNITURE) if is_menu else holder, self._bounds))
             self._n_article_paragraphs += holder.zone == _Zone.ARTICLE and holder.block_name == "p"
-        self._pieces = []
+        self._pieces, self._bounds = [], []
 
     def _start(self, name: str, attributes: str, place: int) -> None:
         while name in _ENDED_BY.get(self._open[-1].block_name, ()):

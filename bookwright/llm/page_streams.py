@@ -34,9 +34,9 @@ _PAGES_NEEDED = {
 _MIN_REMAINDER = 0.2
 
 
-def phrases(block: Block) -> list[str]:
+def phrases(text: str) -> list[str]:
     """A block's text, cut at the spaces that follow a sentence or a separator."""
-    return _PHRASE_END.split(block.text)
+    return _PHRASE_END.split(text)
 
 
 def token_stream(blocks: list[Block], host: int) -> bytes:
@@ -44,7 +44,7 @@ def token_stream(blocks: list[Block], host: int) -> bytes:
     tokens = []
     for block in blocks:
         tokens.append((block.slot, _MARKUP_CHARS, block.role))
-        tokens += [(xxh3_64_intdigest(phrase.encode()), len(phrase), 0) for phrase in phrases(block)]
+        tokens += [(xxh3_64_intdigest(phrase.encode()), len(phrase), 0) for phrase in phrases(block.text)]
     stream = np.array([*tokens, (1, _MARKUP_CHARS, Role.FURNITURE)], TOKEN)
     stream["symbol"] ^= np.uint64(host % 2**64)
     return stream.tobytes()
@@ -92,6 +92,11 @@ class Streams:
         whole, cut = (np.bincount(self.blocks, self.n_chars * own) for own in (self.is_phrase, covered))
         return covered | (whole - cut < _MIN_REMAINDER * whole)[self.blocks]
 
+    def text_lengths(self, chosen: np.ndarray) -> np.ndarray:
+        """Per page, the characters of the chosen phrases and of the spaces that join them within their blocks."""
+        of_blocks = np.bincount(self.blocks, (self.n_chars + 1) * (chosen & self.is_phrase))
+        return np.bincount(self.pages[~self.is_phrase], np.maximum(of_blocks - 1, 0)).astype(np.int64)
+
     def _mostly(self, chosen: np.ndarray, among: np.ndarray) -> np.ndarray:
         """For each token, whether over half of some of its page's text is chosen."""
         balance = np.where(chosen, self.n_chars, -self.n_chars) * (among & self.is_phrase)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bookwright.llm import plans
 from bookwright.llm.html_extraction import extract_main_text
-from bookwright.llm.markup import Block, Role, page_blocks
+from bookwright.llm.markup import Block, Role, block_text, page_blocks
 from bookwright.llm.page_streams import TOKEN, Repeats, Streams, token_stream
 from bookwright.llm.suffix_array import suffix_array
 from tests.llm.corpora import assert_same_rows, frame, prose, read_rows, with_clashing_columns, write_tables
@@ -226,5 +226,21 @@ def test_a_tag_means_the_same_whether_or_not_it_is_remembered():
         tag = f'<span data-x="{padding}" CLASS="comment">'
         return f'<p data-x="{padding}">a{tag}x</span><pre>{tag}# b</span></pre><p>c{tag}y</span>'
 
-    assert page_blocks(page("")) == page_blocks(page("z" * 5000))
+    assert [block[:3] for block in page_blocks(page(""))] == [block[:3] for block in page_blocks(page("z" * 5000))]
     assert _content(page("")) == ["a", "# b", "c"]
+
+
+SCRAPS = "<p>|</p>|<br>|<b>|</b>|<nav>|<a>|</a>|<button>|</button>|<!-- x -->|&am|p;|&#1;|&nbsp;|a. |😀|\n|<".split("|")
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=30).map("".join))
+def test_the_bounds_of_a_block_give_its_text_again(page):
+    assert all(block_text(page, block.bounds) == block.text for block in page_blocks(page))
+
+
+def test_removed_text_is_counted_as_repeated_or_as_marked(spark):
+    notice = "This notice is the same on every page of the site. So is its second sentence, word for word."
+    pages = [f"<p>{prose(n)}<div>{notice}</div><nav>Page {n}. Back</nav>" for n in range(3)]
+    extracted = extract_main_text(frame(spark, [(n, "http://a.test", page) for n, page in enumerate(pages)], "pages"))
+    assert_same_rows(extracted.drop("url"), [(n, prose(n), len(notice), len("Page 0. Back")) for n in range(3)])
