@@ -42,9 +42,10 @@ class Watch:
         """At least the rows of the levels' tickers."""
         return rows.where(self._keys.by_coarse_key())
 
-    def typed_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows of a book or history at the levels."""
-        return rows.where(self._keys.by_keys_or_ranges(_is_price_among)).join(self.levels, list(LEVEL), "left_semi")
+    def typed_rows(self, rows: DataFrame, with_ranges: bool = True) -> DataFrame:
+        """The rows of a book or history at the levels. Ranges take a job, and pay only if they leave much out."""
+        narrowed = self._keys.by_keys_or_ranges if with_ranges else self._keys.by_both_keys
+        return rows.where(narrowed(_is_price_among)).join(self.levels, list(LEVEL), "left_semi")
 
     def raw_rows(self, rows: DataFrame) -> DataFrame:
         """The raw snapshot or update rows at the levels, however their sides and prices are spelled."""

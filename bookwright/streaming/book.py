@@ -94,7 +94,7 @@ def _replay_touched_levels(tx: Transaction, new: DataFrame, seen: Journal, close
     """Retract what the new updates supersede, and return the versions that take its place."""
     level, floor = list(LEVEL), F.col("floor")
     floors = materialize(new.groupBy(level).agg(F.min("lastupdateid").alias("floor")))
-    in_force = _OPEN.read(tx.store, only=Watch(floors).typed_rows)
+    in_force = _OPEN.read(tx.store, only=partial(Watch(floors).typed_rows, with_ranges=False))
     reopened, retracted = closed.overlapping(floors, "closed_by", floor), Journal(tx, RETRACTED, "closed_by")
     if tx.store.has(RETRACTED):
         reopened = _not_retracted(reopened, retracted.overlapping(floors, "closed_by", floor))
