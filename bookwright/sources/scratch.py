@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from bookwright.session import PARQUET_CODEC, is_single_process
 from bookwright.sources.folders import TemporaryFolder, escape_glob
@@ -47,5 +48,16 @@ def materialize(rows: DataFrame, *partition_by: str, session: SparkSession | Non
     """
     spark = session or rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.mode("append").partitionBy(*partition_by).parquet(folder, compression=PARQUET_CODEC)
+    # Listed texts, such as the entries of a ladder, seldom repeat, so a dictionary of them is slow and saves little.
+    plain = {f"parquet.enable.dictionary#{path}.list.element": False for path in _text_lists(rows.schema)}
+    rows.write.mode("append").options(**plain).partitionBy(*partition_by).parquet(folder, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def _text_lists(schema: StructType) -> Iterator[str]:
+    """The dotted paths of the fields that are lists of strings."""
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from (f"{field.name}.{path}" for path in _text_lists(field.dataType))
+        elif isinstance(field.dataType, ArrayType) and field.dataType.elementType == StringType():
+            yield field.name
