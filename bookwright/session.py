@@ -35,6 +35,13 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark sizes a task by compressed bytes, but market data is up to fifty times as large in a sort or a hash table. So
+# each of these sizes is lowered to a ceiling, which has a setting of its own and a default.
+TASK_SIZE_CEILINGS = {
+    "spark.sql.files.maxPartitionBytes": ("spark.bookwright.maxScanBytes", "8m"),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": ("spark.bookwright.maxShuffleBytes", "16m"),
+}
+
 # These apply only to a session that the library starts itself.
 STARTUP_SETTINGS = {
     # The first two cut the fixed cost of each query.
@@ -64,6 +71,10 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    n_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for key, (setting, default) in TASK_SIZE_CEILINGS.items():
+        ceiling = spark.conf.get(setting, default)
+        spark.conf.set(key, min(spark.conf.get(key, ceiling), ceiling, key=n_bytes))
     return spark
 
 
