@@ -24,6 +24,7 @@ ARCHIVED = "archived_messages"
 
 _TABLES = (*FEEDS, ORDER_BOOK)
 _MESSAGE = ["feed", "ticker", "position", "content"]
+_DELIVERY = ["feed", "seq", "is_archived"]
 
 # The integer that rises along each feed. Where it is no id, all columns but those of the delivery tell messages apart.
 _POSITIONS = {
@@ -59,17 +60,23 @@ def daily_counts(collected: TableStore, archive: TableStore) -> DataFrame:
     """Per feed, ticker and day of receipt, the rows and batches collected, and which of them the archive holds."""
     offered = _deliveries(collected).drop("seq")
     kept = _deliveries(archive).drop("batch_start")
-    return (
+    day, arrivals = ["feed", "ticker", "receipt_date"], {"first_seq": F.min, "last_seq": F.max}
+    # Counting batch by batch first lets Spark hash the rows. For a set of batches per day it would sort them.
+    per_batch = (
         stack([offered, kept])
-        .groupBy("feed", "ticker", "receipt_date")
+        .groupBy(*day, "batch_start")
         .agg(
             F.count("batch_start").alias("n_rows"),
-            F.size(F.collect_set("batch_start")).cast("bigint").alias("n_batches"),
             F.count("seq").alias("n_kept"),
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
+            *(pick("seq").alias(name) for name, pick in arrivals.items()),
         )
     )
+    return per_batch.groupBy(day).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("batch_start").alias("n_batches"),
+        F.sum("n_kept").alias("n_kept"),
+        *(pick(name).alias(name) for name, pick in arrivals.items()),
+    )
 
 
 def _copies(rows: DataFrame, feed: str) -> DataFrame:
@@ -91,13 +98,26 @@ def _choose_copies(tx: Transaction, offered: DataFrame) -> tuple[DataFrame, Data
     known = journal.near(offered, "position").join(offered.select(_MESSAGE).distinct(), _MESSAGE, "left_semi")
     archived = first_per_key(known.select(offered.columns), _MESSAGE, ["seq"])
     rivals = stack([offered.withColumn("is_archived", F.lit(False)), archived.withColumn("is_archived", F.lit(True))])
-    firsts = materialize(first_per_key(rivals, _MESSAGE, ["seq", ~F.col("is_archived")]))
+    sole, contested = _split_contested(rivals)
+    firsts = first_per_key(contested, _MESSAGE, ["seq", ~F.col("is_archived")])
+    beaten = materialize(contested.join(firsts, _DELIVERY, "left_anti"))
+    # Copies are dropped by arrival number, so one that shares its number with a kept message has to stay.
+    spared = sole.join(beaten, _DELIVERY, "left_semi")
     return tx.together(
-        partial(journal.append, firsts.where("NOT is_archived").drop("is_archived")),
-        partial(materialize, rivals.join(firsts, ["feed", "seq", "is_archived"], "left_anti").drop(*_MESSAGE[1:])),
+        partial(journal.append, stack([sole, firsts]).where("NOT is_archived").drop("is_archived")),
+        partial(materialize, beaten.join(spared, _DELIVERY, "left_anti")),
     )
 
 
+def _split_contested(copies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The copies that are the only ones of their message, and the others. Only those few have to be ranked."""
+    message = F.struct(*_MESSAGE)
+    repeated = materialize(copies.groupBy(_MESSAGE).count().where("count > 1").select(message.alias("message")))
+    matched = copies.join(repeated, message == F.col("message"), "left")
+    marked = materialize(matched.select(*copies.columns, F.isnull("message").alias("is_sole")))
+    return marked.where("is_sole").drop("is_sole"), marked.where("NOT is_sole").drop("is_sole")
+
+
 def _rewrite_days(tx: Transaction, feed: str, days: list[date], fresh: DataFrame, dropped: DataFrame) -> None:
     """Only the dropped copies are joined. While they are few, Spark does so without a shuffle."""
     rows = [fresh.withColumns({"receipt_date": F.to_date("ts_p"), "is_archived": F.lit(False)})]
