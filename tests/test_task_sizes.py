@@ -17,6 +17,7 @@ N_SHARES = 12
 # These sort or hash the rows of a scan before they shuffle them.
 COMBINING_PLANS = [
     "update_batches",
+    "prepare_updates",
 ]
 
 
