@@ -18,6 +18,7 @@ N_SHARES = 12
 COMBINING_PLANS = [
     "update_batches",
     "prepare_updates",
+    "dedup_updates",
 ]
 
 
