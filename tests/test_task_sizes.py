@@ -19,6 +19,7 @@ COMBINING_PLANS = [
     "update_batches",
     "prepare_updates",
     "dedup_updates",
+    "book_upsert",
 ]
 
 
