@@ -20,6 +20,7 @@ COMBINING_PLANS = [
     "prepare_updates",
     "dedup_updates",
     "book_upsert",
+    "csv_export",
 ]
 
 
