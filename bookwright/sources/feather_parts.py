@@ -49,42 +49,52 @@ class FilePart(NamedTuple):
 def decode_parts(
     parts: Iterable[FilePart], kinds: Sequence[FileKind], schema: pa.Schema, with_outcomes: bool = True
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of the parts, numbered within each, in the columns of a schema. One part is held at a time.
+    """The rows of the parts, numbered within each, in the columns of a schema.
 
-    With outcomes, each part also gives a row without a ``row_no`` that tells how it went, and a part that cannot be
-    read gives only that. Without them, such a part fails the task.
+    With outcomes, each part also gives a row without a ``row_no`` that tells how it went. A part that cannot be read
+    gives only that, so one part is held at a time. Without them, such a part fails the task, and each record batch
+    is passed on as it is read.
     """
 
     def flush() -> list[pa.RecordBatch]:
         told = [pa.Table.from_pylist(outcomes, _OUTCOME)] if outcomes else []
         merged = pa.concat_tables([schema.empty_table(), *pending, *told], promote_options="default")
+        outcomes.clear()
+        pending.clear()
         return merged.select(schema.names).combine_chunks().to_batches(_BATCH_ROWS)
 
     outcomes, pending, n_pending = [], [], 0
     for part in parts:
         kind = next(kind for kind in kinds if part.file_name.startswith(kind.prefix))
         labels = {"source_file": part.file_name, "file_kind": kind.name, "file_part": part.number}
-        problem, n_rows = None, 0
+        problem, n_rows, n_earlier = None, 0, len(pending)
         # A file that cannot even be opened is not damaged, so that error is left to Spark's retries.
         with part.open() as source:
             try:
-                pending.append(_read_part(source, part, kind, labels))
-                n_rows = len(pending[-1])
+                for rows in _read_part(source, part, kind, labels):
+                    pending.append(rows)
+                    n_rows, n_pending = n_rows + len(rows), n_pending + len(rows)
+                    if n_pending >= _BATCH_ROWS and not with_outcomes:
+                        yield from flush()
+                        n_pending = 0
             except (pa.ArrowException, OSError, ValueError) as error:
-                problem = str(error)
+                problem, n_rows = str(error), 0
+                del pending[n_earlier:]
         if with_outcomes:
             outcomes.append({**labels, "problem": problem, "part_rows": n_rows})
         elif problem is not None:
             raise ValueError(f"{part.file_name}: {problem}")
-        n_pending += n_rows + 1
+        n_pending += 1
         if n_pending >= _BATCH_ROWS:
             yield from flush()
-            outcomes, pending, n_pending = [], [], 0
+            n_pending = 0
     yield from flush()
 
 
-def _read_part(source: pa.NativeFile, part: FilePart, kind: FileKind, labels: Mapping[str, object]) -> pa.Table:
-    """Only the kind's columns are fetched and decompressed."""
+def _read_part(
+    source: pa.NativeFile, part: FilePart, kind: FileKind, labels: Mapping[str, object]
+) -> Iterator[pa.Table]:
+    """One record batch after the other. Only the kind's columns are fetched and decompressed."""
     reader = pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(use_threads=False))
     places = {name.lower(): place for place, name in enumerate(reader.schema.names)}
     if missing := [name for name in kind.columns if name not in places]:
@@ -93,14 +103,18 @@ def _read_part(source: pa.NativeFile, part: FilePart, kind: FileKind, labels: Ma
     if len(wanted) < len(reader.schema):
         reader = pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(use_threads=False, included_fields=wanted))
     first, stop = (reader.num_record_batches * number // part.n_parts for number in (part.number, part.number + 1))
-    stored = pa.Table.from_batches(map(reader.get_batch, range(first, stop)), reader.schema)
-    stored.validate(full=True)
-
-    columns = {name: pa.repeat(value, len(stored)) for name, value in labels.items()}
-    columns["row_no"] = pa.array(np.arange(len(stored), dtype=np.int64))
-    for name, declared in kind.columns.items():
-        columns[kind.renamed.get(name, name)] = _as_declared(stored[wanted.index(places[name])], name, declared)
-    return pa.table(columns)
+    batches = (pa.Table.from_batches([reader.get_batch(number)]) for number in range(first, stop))
+
+    n_read = 0
+    # The types of a part without batches are checked all the same.
+    for stored in batches if first < stop else [reader.schema.empty_table()]:
+        stored.validate(full=True)
+        columns = {name: pa.repeat(value, len(stored)) for name, value in labels.items()}
+        columns["row_no"] = pa.array(np.arange(n_read, n_read + len(stored), dtype=np.int64))
+        for name, declared in kind.columns.items():
+            columns[kind.renamed.get(name, name)] = _as_declared(stored[wanted.index(places[name])], name, declared)
+        n_read += len(stored)
+        yield pa.table(columns)
 
 
 def _as_declared(column: pa.ChunkedArray, name: str, declared: pa.DataType) -> pa.ChunkedArray:

@@ -19,9 +19,10 @@ from bookwright.sources.feather import (
     scan_parts,
     stored_rows,
 )
+from bookwright.sources.feather_parts import FileKind, FilePart, decode_parts
 from bookwright.sources.feather_source import feather_format
 from bookwright.sources.tables import read_landed_folder
-from tests.rows import as_file, update, values
+from tests.rows import as_file, feather_bytes, update, values
 
 # How every LZ4 frame begins.
 FRAME_START = bytes.fromhex("04224d18")
@@ -88,3 +89,15 @@ def test_a_tickers_files_are_told_from_those_of_similar_tickers(spark):
     others = [f"l2_btc_v1_{minute}", f"l2_BTC_USD_v1_{minute}", f"depth_btc_usd_{minute}_v1", f"depth_BTC_{minute}_v1"]
     names = spark.createDataFrame([(f"{name}.feather",) for name in own + others], "file_name string")
     assert values(names.where(is_named_after("BTC"))) == sorted((f"{name}.feather",) for name in own)
+
+
+def test_a_plain_read_holds_only_a_few_batches_of_a_large_file():
+    table = pa.table({"n": pa.array(range(2_000_000))})
+    part = FilePart("large.feather", partial(pa.BufferReader, feather_bytes(table)))
+    kind, schema = FileKind("file", "", {"n": pa.int64()}), pa.schema({"row_no": pa.int64(), "n": pa.int64()})
+    before, n_rows = pa.total_allocated_bytes(), 0
+    for batch in decode_parts([part], [kind], schema, with_outcomes=False):
+        assert pa.total_allocated_bytes() - before < table.nbytes / 2
+        assert batch["row_no"] == batch["n"] and batch["n"][0].as_py() == n_rows
+        n_rows += len(batch)
+    assert n_rows == len(table)
