@@ -21,6 +21,7 @@ COMBINING_PLANS = [
     "dedup_updates",
     "book_upsert",
     "csv_export",
+    "sides_per_update",
 ]
 
 
