@@ -22,6 +22,7 @@ COMBINING_PLANS = [
     "book_upsert",
     "csv_export",
     "sides_per_update",
+    "change_counts",
 ]
 
 
