@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bookwright.book.rows import clean_updates, heavy_levels, heavy_raw_levels, seed_levels
+from bookwright.functions.checks import any_of
 from bookwright.functions.times import open_end, time_text
 from bookwright.operators.frames import finest_first, first_per_key, highest_first, stack
 from bookwright.operators.heavy_keys import HeavyKeys
@@ -166,22 +167,28 @@ def merge_changes(merged: DataFrame) -> DataFrame:
     return merged.where(~(F.col("is_seed") & is_open())).select(*VERSION, change_type, *VERSION_VALUES)
 
 
-def corrections(stored: DataFrame, authoritative: DataFrame) -> DataFrame:
-    """The 'insert', 'delete' and 'update' rows that turn a stored history into the authoritative one."""
-    old = stored.select(*VERSION, F.struct(*VERSION_VALUES).alias("old"))
-    new = authoritative.select(*VERSION, F.struct(*VERSION_VALUES).alias("new"))
-    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    return (
-        old.join(new, list(VERSION), "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*VERSION, change_type.alias("change_type"), F.coalesce("new", "old").alias("values"))
-        .select(*VERSION, "change_type", "values.*")
-    )
+def compare(stored: DataFrame, authoritative: DataFrame) -> DataFrame:
+    """Every version of either history, with the ``change_type`` that the stored one needs; null if it is right.
+
+    The values are the authoritative ones, or the stored ones for a 'delete'.
+    """
+    old = stored.select(*VERSION, *(F.col(name).alias(f"old_{name}") for name in VERSION_VALUES))
+    new = authoritative.select(*HISTORY_COLUMNS, F.lit(True).alias("is_wanted"))
+    differs = any_of(~F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in VERSION_VALUES)
+    change_type = F.when(F.isnull("is_stored"), "insert").when(F.isnull("is_wanted"), "delete").when(differs, "update")
+    values = (F.expr(f"if(is_wanted, {name}, old_{name}) AS {name}") for name in VERSION_VALUES)
+    matched = old.withColumn("is_stored", F.lit(True)).join(new, list(finest_first(VERSION)), "full")
+    return matched.select(*VERSION, change_type.alias("change_type"), *values)
+
+
+def corrections(compared: DataFrame) -> DataFrame:
+    """The 'insert', 'delete' and 'update' rows of `compare`, which turn the stored history into the right one."""
+    return compared.where(F.isnotnull("change_type"))
 
 
-def apply_corrections(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """A history with the rows of `corrections` carried out."""
-    untouched = stored.join(changes, list(VERSION), "left_anti")
+def apply_corrections(compared: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored history with its `corrections` carried out. `compare` has marked what stays, so nothing is joined."""
+    untouched = compared.where(F.isnull("change_type"))
     return stack([untouched, changes.where(F.col("change_type") != "delete")]).select(*HISTORY_COLUMNS)
 
 

@@ -52,12 +52,7 @@ def read_open(store: TableStore) -> DataFrame:
 def extend(tx: Transaction, versions: DataFrame) -> DataFrame:
     """Store the outcome of a replay that started from all open versions of its tickers, and return it materialized."""
     versions = materialize(versions)
-    stored = versions.select(*HISTORY_COLUMNS)
-    closed = stored.where(~history.is_open()).withColumn("stored_in", F.lit(tx.number))
-    tx.together(
-        partial(append_compacted, tx, CLOSED, closed, _CLOSED_LAYOUT),
-        partial(tx.replace_partitions, OPEN, stored.where(history.is_open()), _OPEN_LAYOUT),
-    )
+    _write_versions(tx, versions)
     return versions
 
 
@@ -79,7 +74,7 @@ def store_history(versions: DataFrame, target: str) -> TableStore:
     """Store a history, replacing that of its tickers."""
     store = TableStore(versions.sparkSession, target)
     with store.transaction() as tx:
-        _note_other_source(tx, replace_tickers(tx, versions))
+        _note_other_source(tx, replace_tickers(tx, versions.select(*HISTORY_COLUMNS)))
     return store
 
 
@@ -96,15 +91,20 @@ def merge_updates(store: TableStore, updates: DataFrame) -> DataFrame:
     return history.merge_changes(merged)
 
 
+@scratch_scope()
 def repair(store: TableStore, authoritative: DataFrame) -> DataFrame:
     """Correct the stored history where it differs from the authoritative one, and return the corrections.
 
     They are kept in ``CORRECTIONS``, and only the tickers that they concern are rewritten.
     """
     with store.transaction() as tx:
-        changes = tx.append(CORRECTIONS, history.corrections(read(store), authoritative)).read()
-        affected = read(store).join(changes.select("ticker").distinct(), "ticker", "left_semi")
-        replace_tickers(tx, history.apply_corrections(affected, changes))
+        compared = materialize(history.compare(read(store), authoritative))
+        changes = tx.append(CORRECTIONS, history.corrections(compared)).read()
+        # Stored, the tickers have a known size, so Spark broadcasts them instead of shuffling the history by ticker.
+        tickers = materialize(changes.select("ticker").distinct())
+        repaired = history.apply_corrections(compared.join(tickers, "ticker", "left_semi"), changes)
+        _write_versions(tx, repaired)
+        forget_closed(tx, repaired)
     return changes
 
 
@@ -173,6 +173,16 @@ def published_partitions(store: TableStore) -> DataFrame:
     )
 
 
+def _write_versions(tx: Transaction, versions: DataFrame) -> None:
+    """The versions are read twice."""
+    stored = versions.select(*HISTORY_COLUMNS)
+    closed = stored.where(~history.is_open()).withColumn("stored_in", F.lit(tx.number))
+    tx.together(
+        partial(append_compacted, tx, CLOSED, closed, _CLOSED_LAYOUT),
+        partial(tx.replace_partitions, OPEN, stored.where(history.is_open()), _OPEN_LAYOUT),
+    )
+
+
 def _note_other_source(tx: Transaction, versions: DataFrame) -> None:
     noted = tx.store.read(OTHER_SOURCES, if_missing="ticker string")
     tx.replace(OTHER_SOURCES, versions.select("ticker").union(noted).distinct())
