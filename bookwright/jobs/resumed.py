@@ -3,6 +3,8 @@
 A run appends to the output of the earlier ones, and stores in the same transaction what the next one needs: held-back
 messages, batch numbers or clocks. A journal of arrival numbers tells which messages have been taken before. So the
 input of a run may overlap earlier input in any way, and a repeated run changes nothing.
+
+Both collectors take raw messages, or the materialized result of `screen`, which they then read where it lies.
 """
 
 from collections.abc import Iterator
@@ -16,6 +18,7 @@ from bookwright.functions.times import DAY, MINUTE, plus_seconds
 from bookwright.jobs import collect
 from bookwright.operators.frames import stack
 from bookwright.operators.sequences import accumulate, by_id, row_number
+from bookwright.session import run_together
 from bookwright.sources.journal import Journal
 from bookwright.sources.scratch import materialize, scratch_scope
 from bookwright.sources.store import TableStore, Transaction
@@ -30,6 +33,25 @@ _RUN_SCHEMA = (
 )
 
 
+@scratch_scope()
+def resume_both(
+    messages: DataFrame,
+    responses: DataFrame,
+    funding: DataFrame,
+    thresholds: DataFrame,
+    count_output: str,
+    throttled_output: str,
+    version: str,
+) -> list[TableStore]:
+    """Run `resume_count_batches` and `resume_throttled` side by side, on messages that are decoded once for both."""
+    screened = materialize(screen(messages, thresholds))
+    return run_together(
+        messages.sparkSession,
+        partial(resume_count_batches, screened, responses, funding, count_output),
+        partial(resume_throttled, screened, thresholds, throttled_output, version),
+    )
+
+
 @scratch_scope()
 def resume_count_batches(
     messages: DataFrame, responses: DataFrame, funding: DataFrame, output: str, batch_size: int = 120
@@ -37,7 +59,9 @@ def resume_count_batches(
     """Queue new messages by arrival number behind those held back, and append each full batch under the next number."""
     store, feeds = _resumable(messages, output), collect.counted_feeds(messages, responses, funding)
     with store.transaction() as tx:
-        new = _take_new(tx, collect.stack_feeds(feeds), [*_QUEUE, "seq"])
+        ready = {"depth": feeds["depth"]} if _is_screened(messages) else {}
+        decoded = materialize(collect.stack_feeds({feed: rows for feed, rows in feeds.items() if feed not in ready}))
+        new = _take_new(tx, stack([collect.stack_feeds(ready), decoded]) if ready else decoded, [*_QUEUE, "seq"])
         if new is None:
             return store
         offered = new.groupBy(_QUEUE).agg(F.count("*").alias("n_new"), F.to_date(F.max("ts_p")).alias("run_date"))
@@ -74,7 +98,8 @@ def resume_throttled(
     """
     store = _resumable(messages, output)
     with store.transaction() as tx:
-        new = _take_new(tx, screen(messages, thresholds), ["ticker", "seq"])
+        screened = messages if _is_screened(messages) else materialize(screen(messages, thresholds))
+        new = _take_new(tx, screened, ["ticker", "seq"])
         if new is None:
             return store
         running = store.read(CLOCKS, if_missing="ticker string, clock_start timestamp")
@@ -119,11 +144,20 @@ def _resumable(messages: DataFrame, output: str) -> TableStore:
     return store
 
 
+def _is_screened(messages: DataFrame) -> bool:
+    return {"defect", "reason"} <= set(messages.columns)
+
+
 def _take_new(tx: Transaction, offered: DataFrame, key: list[str]) -> DataFrame | None:
-    """The messages that no run has taken yet, which are hereby taken; None if there are none."""
-    journal, new = Journal(tx, TAKEN, "seq"), materialize(offered)
-    if tx.store.has(TAKEN) and not (known := materialize(journal.near(new, "seq"))).isEmpty():
-        new = materialize(new.join(known, key, "left_anti"))
+    """Of materialized messages, those that no run has taken yet, which are hereby taken; None if there are none.
+
+    Their keys are looked up first, so the messages themselves are copied only if some have to be left out.
+    """
+    journal, new = Journal(tx, TAKEN, "seq"), offered
+    if tx.store.has(TAKEN):
+        known = materialize(journal.near(offered, "seq").join(offered, key, "left_semi"))
+        if not known.isEmpty():
+            new = materialize(offered.join(known, key, "left_anti"))
     if new.isEmpty():
         return None
     journal.append(new.select(key))

@@ -1,7 +1,5 @@
 """The batch collectors and exports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from bookwright.feeds.tables import trades
 from bookwright.jobs import archive, collect, export, feed_files, resumed
 from bookwright.operators.frames import stack
 from bookwright.plans import inputs
-from bookwright.session import run_together
 from bookwright.sources.store import TableStore
 from bookwright.sources.tables import read_table, read_tables
 
@@ -53,12 +50,8 @@ def resumed_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = read_tables(spark, data_dir, "feed_messages", "book_responses", "funding_messages")
     targets = {"count": inputs.target(spark), "throttle": inputs.target(spark)}
     thresholds = inputs.thresholds(spark, data_dir)
-    for messages, responses, funding in resumed.day_by_day(*feeds):
-        run_together(
-            spark,
-            partial(resumed.resume_count_batches, messages, responses, funding, targets["count"]),
-            partial(resumed.resume_throttled, messages, thresholds, targets["throttle"], inputs.VERSION_TAG),
-        )
+    for of_day in resumed.day_by_day(*feeds):
+        resumed.resume_both(*of_day, thresholds, targets["count"], targets["throttle"], inputs.VERSION_TAG)
     runs = {name: resumed.read_runs(TableStore(spark, target)) for name, target in targets.items()}
     return stack(rows.select(F.lit(name).alias("collector"), "*") for name, rows in runs.items())
 

@@ -1,11 +1,16 @@
 """Resumed collectors carry their state from run to run, and stops, repeats and overlaps change nothing."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from bookwright import cli
+from bookwright.feeds import messages
 from bookwright.jobs import collect, resumed
+from bookwright.plans.collectors import resumed_collection
 from bookwright.sources.folders import Folder
 from bookwright.sources.store import TableStore
+from tests.compare import assert_matches
 from tests.rows import at, frame, message, values, write_tables
 
 
@@ -59,3 +64,10 @@ def test_an_output_without_a_record_of_its_messages_is_not_resumed(spark, tmp_pa
     collect.quarantine(*inputs, str(tmp_path))
     with pytest.raises(ValueError, match="where it stopped"):
         resumed.resume_throttled(*inputs, str(tmp_path), "v")
+
+
+def test_both_collectors_share_one_decoding_of_the_messages(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, feed_messages=[_depth(seq, 5 * seq) for seq in range(130)])
+    monkeypatch.setattr(messages, "parse_payloads", parse := Mock(wraps=messages.parse_payloads))
+    assert_matches(resumed_collection(spark, folder), folder, "resumed_collection")
+    assert parse.call_count == 1
