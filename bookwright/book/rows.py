@@ -45,15 +45,47 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
 
 def sift_updates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """`clean_updates` and `rejected_updates` from one materialized pass, for jobs that need both or read twice."""
-    is_bad = F.isnotnull("reason")
-    sifted = materialize(
-        updates.withColumn("reason", update_defect()).select(
+    return split_sifted(materialize(sifted(updates)))
+
+
+def sifted(updates: DataFrame, *carried: str) -> DataFrame:
+    """Every update row, typed or else marked ``is_bad``, beside its ``carried`` columns. Sifted rows pass through."""
+    if is_sifted(updates):
+        return updates
+    is_bad, shared = F.isnotnull("reason"), ("source_file", "ticker")
+    typed = F.struct(*_typed_update_columns()).dropFields(*shared, "price", "quantity")
+    return (
+        updates.withColumn("reason", update_defect())
+        .select(
+            *shared,
+            *carried,
             is_bad.alias("is_bad"),
-            F.when(~is_bad, F.struct(*_typed_update_columns()).dropFields("price", "quantity")).alias("clean"),
-            F.when(is_bad, F.struct("*")).alias("rejected"),
+            F.when(~is_bad, typed).alias("clean"),
+            F.when(is_bad, F.struct(*updates.drop(*carried).columns, "reason")).alias("rejected"),
         )
+        .select(*shared, "clean.*", "rejected", *carried, "is_bad")
     )
-    return sifted.where("NOT is_bad").select("clean.*"), sifted.where("is_bad").select("rejected.*")
+
+
+def is_sifted(updates: DataFrame) -> bool:
+    """Whether update rows come from `sifted`."""
+    return {"is_bad", "rejected"} <= set(updates.columns)
+
+
+def split_sifted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean and the rejected updates among `sifted` rows."""
+    return rows.where("NOT is_bad").drop("is_bad", "rejected"), rows.where("is_bad").select("rejected.*")
+
+
+def file_days(updates: DataFrame) -> DataFrame:
+    """The UTC ``day`` of each file's last usable receipt; null if it has no usable row.
+
+    The rows of an update share their times, so those are checked and parsed per update and not per row.
+    """
+    has_level = F.bool_or(all_of(_level_checks(UPDATE_COLUMNS).values()))
+    receipts = updates.groupBy("source_file", "ts_p_text", "timestampevent").agg(has_level.alias("has_level"))
+    received = F.when(F.col("has_level") & _update_checks()["bad_time"], times.receipt_instant(F.col("ts_p_text")))
+    return receipts.groupBy("source_file").agg(F.to_date(F.max(received)).alias("day"))
 
 
 def clean_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from bookwright.book.audit import applied_counts
 from bookwright.book.current import BOOK_COLUMNS, upsert_book
 from bookwright.book.history import as_level_rows, opening_versions
 from bookwright.book.replay import replay_files
-from bookwright.functions.times import eastern_text_with_zone, receipt_instant
+from bookwright.functions.times import eastern_text_with_zone
 from bookwright.jobs import history_table, run_log
 from bookwright.operators.frames import for_ticker, stack, without_matches
 from bookwright.schemas import LEVEL
@@ -84,6 +84,7 @@ def load_updates(
     """Replay the update files that are not loaded yet, in name order. Unknown tickers are seeded first.
 
     The log gets a line per update id and side. With ``log_by_file``, it gets `run_log.file_accounts` instead.
+    The updates are raw rows, or materialized ones from `book_rows.sifted`.
     """
     store = TableStore(updates.sparkSession, target)
     with run_log.logged_transaction(store, version) as (tx, log):
@@ -110,9 +111,8 @@ def load_day_by_day(snapshots: DataFrame, updates: DataFrame, target: str, versi
     else:
         store = load_snapshots(snapshots, target, version)
     pending = without_matches(updates, _loaded_updates(store), _FILE_OF_TICKER)
-    received = F.when(F.isnull(book_rows.update_defect()), receipt_instant(F.col("ts_p_text")))
-    days = materialize(pending.groupBy("source_file").agg(F.to_date(F.max(received)).alias("day")))
-    by_day = materialize(pending.join(days, "source_file"), "day")
+    days = materialize(book_rows.file_days(pending))
+    by_day = materialize(book_rows.sifted(pending.join(days, "source_file"), "day"), "day", "is_bad")
     for (day,) in days.select("day").distinct().orderBy(F.asc_nulls_last("day")).collect():
         of_day = by_day.where(F.col("day").eqNullSafe(day)).drop("day")
         store = load_updates(snapshots.limit(0), of_day, target, version, log_by_file=True)
@@ -220,8 +220,8 @@ def _replay(tx: Transaction, seeding: _Seeding, updates: DataFrame, log_by_file:
         if not seeding.restarted.isEmpty():
             _forget(tx, seeding.restarted, *_RECORDS_OF_A_REPLAY)
             history_table.forget_closed(tx, seeding.restarted)
-    clean, rejected = book_rows.sift_updates(without_matches(updates, loaded, _FILE_OF_TICKER))
-    pending = stack([clean, rejected]).select(_FILE_OF_TICKER).distinct()
+    sifted, pending = _sift_pending(updates, loaded)
+    clean, rejected = book_rows.split_sifted(sifted)
     files, heavy, *_ = tx.together(
         lambda: append_compacted(tx, LOADED_UPDATES, pending).read(),
         partial(book_rows.heavy_levels, clean),
@@ -249,6 +249,16 @@ def _replay(tx: Transaction, seeding: _Seeding, updates: DataFrame, log_by_file:
     return [run_log.files_read(files), run_log.updates_applied(counts), *notes]
 
 
+def _sift_pending(updates: DataFrame, loaded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sifted rows that are not loaded yet, and their files. Rows that come sifted are copied only to drop some."""
+    if book_rows.is_sifted(updates):
+        offered = materialize(updates.select(_FILE_OF_TICKER).distinct())
+        if offered.intersect(loaded.select(_FILE_OF_TICKER)).isEmpty():
+            return updates, offered
+    sifted = materialize(book_rows.sifted(without_matches(updates, loaded, _FILE_OF_TICKER)))
+    return sifted, sifted.select(_FILE_OF_TICKER).distinct()
+
+
 def _loaded_updates(store: TableStore) -> DataFrame:
     return store.read(LOADED_UPDATES, if_missing="source_file string, ticker string")
 

@@ -67,7 +67,7 @@ def snapshots_unused(tickers: DataFrame) -> DataFrame:
 
 def updates_applied(counts: DataFrame, *context: str) -> DataFrame:
     """An entry for each update id and side, with its ``n_inserted`` and ``n_closed`` versions."""
-    message = F.format_string(UPDATE_APPLIED, "lastupdateid", "n_inserted", "n_closed")
+    message = _filled_in(UPDATE_APPLIED, "lastupdateid", "n_inserted", "n_closed")
     return entries(counts, "INFO", message, "ticker", "side", "lastupdateid", *context)
 
 
@@ -318,6 +318,14 @@ def _unpublished(store: TableStore) -> list[str]:
     return names if names and not store.folder.has(names[1]) else []
 
 
+def _filled_in(template: str, *names: str) -> Column:
+    """``format_string`` for a template with only ``%s`` in it, which is not parsed again for every row."""
+    first, *rest = map(F.lit, template.split("%s"))
+    values = (F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in names)
+    return F.concat(first, *(part for pair in zip(values, rest, strict=True) for part in pair))
+
+
 def _stated_number(pattern: str, group: int) -> Column:
     """A number out of a message that has wholly the form of a pattern; null for other messages."""
-    return F.regexp_extract("message", rf"\A{pattern}\z", group).try_cast("bigint")
+    # A cast of the empty text that other messages give would raise and catch an exception for each of them.
+    return F.nullif(F.regexp_extract("message", rf"\A{pattern}\z", group), F.lit("")).try_cast("bigint")

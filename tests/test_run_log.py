@@ -1,10 +1,14 @@
 """The log tells what was committed, no more and no less, wherever a run stops."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from bookwright.book import rows as book_rows
 from bookwright.jobs import history_table, load, run_log
 from bookwright.sources.folders import Folder
+from bookwright.sources.scratch import materialize
 from bookwright.sources.store import TableStore
 from tests.rows import frame, snapshot, update, values
 
@@ -83,3 +87,24 @@ def test_full_volumes_are_read_from_merged_copies_even_after_a_merge_was_stopped
     assert lines == values(spark.read.parquet(f"{target}/run_log"), "log_id", "message")
     assert sum("/run_log_merged/" in path for path in log.inputFiles()) == 2
     assert earlier_reader.count() == 6
+
+
+def test_a_backlog_is_sifted_once_and_unusable_rows_date_no_file(spark, tmp_path, monkeypatch):
+    rows = [update(2, "5", "2", 0, "l2_b"), update(3, "5", "3", 86_400, "l2_a")]
+    # Prices spoilt for the test.
+    rows += [update(2, "x", "2", 0, "l2_b"), update(4, "x", "2", 200_000, "l2_b"), update(5, None, "1", 0, "l2_0")]
+    inputs = frame(spark, "l2_snapshots", [snapshot(1, "5", "1")]), frame(spark, "l2_updates", rows)
+    monkeypatch.setattr(book_rows, "update_defect", check := Mock(wraps=book_rows.update_defect))
+    load.load_day_by_day(*inputs, str(tmp_path), "v")
+    report = run_log.file_report(run_log.read_log(spark, str(tmp_path)))
+    assert values(report) == [("l2_0", 3, 0, 0, 0, 0, 1), ("l2_a", 2, 1, 0, 1, 1, 0), ("l2_b", 1, 1, 0, 1, 1, 2)]
+    assert check.call_count == 1
+
+
+def test_sifted_rows_of_loaded_files_are_left_out(spark, tmp_path):
+    updates = frame(spark, "l2_updates", [update(2, "5", "2", 0, "l2_a"), update(3, "5", "3", 1, "l2_b")])
+    sifted = materialize(book_rows.sifted(updates))
+    for offered in (sifted.where("source_file = 'l2_a'"), sifted):
+        load.load_updates(frame(spark, "l2_snapshots", []), offered, str(tmp_path), "v", log_by_file=True)
+    report = run_log.file_report(run_log.read_log(spark, str(tmp_path)))
+    assert values(report) == [("l2_a", 1, 1, 0, 1, 0, 0), ("l2_b", 2, 1, 0, 1, 1, 0)]
