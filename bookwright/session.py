@@ -1,5 +1,6 @@
 """The Spark session, and the settings that the library depends on."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -42,6 +43,12 @@ TASK_SIZE_CEILINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": ("spark.bookwright.maxShuffleBytes", "16m"),
 }
 
+# Market data is about this many times as large in a shuffle as in Parquet.
+_SHUFFLED_PER_STORED_BYTE = 5
+# Beyond this, tracking the partitions costs more than letting them spill. The user can still choose more.
+_MOST_SHUFFLE_PARTITIONS = 20_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # These apply only to a session that the library starts itself.
 STARTUP_SETTINGS = {
     # The first two cut the fixed cost of each query.
@@ -71,13 +78,26 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    n_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    n_bytes = _size_parser(spark)
     for key, (setting, default) in TASK_SIZE_CEILINGS.items():
         ceiling = spark.conf.get(setting, default)
         spark.conf.set(key, min(spark.conf.get(key, ceiling), ceiling, key=n_bytes))
     return spark
 
 
+def fit_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Let shuffles start with enough partitions for a table of that size. Their number is never lowered.
+
+    Spark merges small partitions, but does not split large ones for an aggregate or a window. With a fixed number of
+    them, what one task sorts or hashes would grow with the table.
+    """
+    ceiling = spark.conf.get(*TASK_SIZE_CEILINGS["spark.sql.adaptive.advisoryPartitionSizeInBytes"])
+    needed = math.ceil(stored_bytes * _SHUFFLED_PER_STORED_BYTE / _size_parser(spark)(ceiling))
+    chosen = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(spark.conf.get(_INITIAL_PARTITIONS, "1")))
+    if (wanted := min(needed, _MOST_SHUFFLE_PARTITIONS)) > chosen:
+        spark.conf.set(_INITIAL_PARTITIONS, wanted)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The number of rows above which one ticker or price level is spread over several tasks."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
@@ -93,3 +113,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _size_parser(spark: SparkSession) -> Callable[[str], int]:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes

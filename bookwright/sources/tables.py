@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from bookwright.operators.frames import compute_once
 from bookwright.schemas import INPUT_TABLES
-from bookwright.session import configure
+from bookwright.session import configure, fit_shuffles
 from bookwright.sources.feather import is_named_after
 from bookwright.sources.files import list_files
 from bookwright.sources.folders import Folder, escape_glob
@@ -16,7 +16,8 @@ MAX_BATCH_BYTES = 64 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
+    """Read ``<data_dir>/<name>.parquet``, and fit the session's shuffles to its size."""
+    _fit_to_table(spark, data_dir, name)
     return configure(spark).read.schema(INPUT_TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
@@ -27,6 +28,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream that picks up files as they are added."""
+    _fit_to_table(spark, data_dir, name)
     reader = _stream_reader(spark, files_per_batch).schema(INPUT_TABLES[name])
     # A stream's path must be a folder unless it is a pattern; the braces let the table be a single file too.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
@@ -68,6 +70,11 @@ def stream_message_lines(spark: SparkSession, folder: str, files_per_batch: int
     return _as_messages(_stream_reader(spark, files_per_batch).text(escape_glob(folder)))
 
 
+def _fit_to_table(spark: SparkSession, data_dir: str, name: str) -> None:
+    if Folder(spark, str(data_dir)).has(f"{name}.parquet"):
+        fit_shuffles(spark, Folder(spark, f"{data_dir}/{name}.parquet").size()[0])
+
+
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     # By default Spark overlooks a file whose modification time is a week behind the newest one.

@@ -1,5 +1,6 @@
 """What one task holds does not grow with the input, however well that is compressed. All updates are made up."""
 
+import re
 import uuid
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 
 from bookwright.plans import catalogue
 from bookwright.session import configure
-from tests.compare import assert_matches
+from tests.compare import assert_matches, final_plan
 from tests.rows import arrow_table, snapshot, update, write_tables
 
 SCAN_SIZE, SHUFFLE_SIZE = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -63,3 +64,14 @@ def test_even_one_core_takes_the_updates_in_bounded_shares(spark, updates_dir, n
     tracker = context.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= N_SHARES
+
+
+@pytest.mark.parametrize("name", ["prepare_updates"])
+def test_shuffles_get_as_many_partitions_as_the_updates_need(spark, updates_dir, name):
+    session, n_bytes = spark.newSession(), Path(updates_dir, "l2_updates.parquet").stat().st_size
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set("spark.bookwright.maxShuffleBytes", n_bytes // N_SHARES)
+    rows = catalogue()[name](session, updates_dir)
+    counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", final_plan(rows))
+    assert counts and min(map(int, counts)) >= N_SHARES
+    assert_matches(rows, updates_dir, name)
