@@ -66,7 +66,7 @@ def test_even_one_core_takes_the_updates_in_bounded_shares(spark, updates_dir, n
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= N_SHARES
 
 
-@pytest.mark.parametrize("name", ["prepare_updates", "dedup_updates"])
+@pytest.mark.parametrize("name", ["prepare_updates", "dedup_updates", "change_counts"])
 def test_shuffles_get_as_many_partitions_as_the_updates_need(spark, updates_dir, name):
     session, n_bytes = spark.newSession(), Path(updates_dir, "l2_updates.parquet").stat().st_size
     session.conf.set("spark.sql.shuffle.partitions", 2)
