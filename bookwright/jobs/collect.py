@@ -28,7 +28,7 @@ BATCH_LOG, KEPT_DEPTH, BATCHES, REJECTED_LINES = "batch_log", "kept_depth", "bat
 
 BY_RECEIPT_DATE = Layout(("receipt_date",), sort_by=("ticker", "ts_p"), spread_by=("ticker",))
 
-_BY_TICKER_AND_BATCH = Layout(("ticker", "batch_start"), sort_by=("ts_p",))
+_BY_TICKER_AND_BATCH = Layout(("ticker", "batch_start"), sort_by=("ts_p",), bundle_by=("ticker", "date(batch_start)"))
 _BATCH_KEY = ("batch_start", "ticker", "feed")
 
 

@@ -17,6 +17,7 @@ from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookwright.session import PARQUET_CODEC, run_together
@@ -32,6 +33,9 @@ _REPLACED = "_replaced"
 _FORMAT = 5
 # Bloom filters are sized by the values that a row group really has, and a hit costs only a short page.
 _SEARCHABLE = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.page.row.count.limit": 5000}
+# On a mounted disk Hadoop puts a checksum file beside every file. Parquet pages have their own, which scans verify.
+_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+_VERIFIED = {"parquet.page.verify-checksum.enabled": True}
 
 
 @dataclass(frozen=True)
@@ -41,12 +45,17 @@ class Layout:
     Rebalancing before the write gives a small partition one file and spreads a large one over many tasks. Rows
     that also agree on ``spread_by`` are kept together as far as their number allows. The columns in ``bloom_filters``
     get Parquet Bloom filters, by which a search for single values skips the row groups that lack them.
+
+    With many small partitions, creating files and folders costs more than filling them. ``bundle_by`` then gives SQL
+    expressions over the partition columns. Partitions that agree on them are written by one task as far as their size
+    allows, so that few tasks make each parent folder, and no checksum files are put beside their files.
     """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     spread_by: Sequence[str] = ()
     bloom_filters: Sequence[str] = ()
+    bundle_by: Sequence[str] = ()
 
     @property
     def grouping(self) -> tuple[str, ...]:
@@ -57,7 +66,7 @@ class Layout:
     def parquet_options(self) -> dict[str, object]:
         """The options of the writer."""
         filters = {f"parquet.bloom.filter.enabled#{column}": True for column in self.bloom_filters}
-        return filters | _SEARCHABLE if filters else {}
+        return (filters | _SEARCHABLE if filters else {}) | (_NO_SIDE_FILES if self.bundle_by else {})
 
 
 FLAT = Layout()
@@ -251,7 +260,10 @@ class Transaction:
 
     def _write(self, table: str, rows: DataFrame, layout: Layout) -> "Written":
         folder = self._new_folder(table)
-        if layout.grouping:
+        if layout.bundle_by:
+            bundle = F.xxhash64(*map(F.expr, layout.bundle_by))
+            rows = rows.withColumn("_bundle", bundle).hint("rebalance", "_bundle").drop("_bundle")
+        elif layout.grouping:
             rows = rows.hint("rebalance", *layout.grouping)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
@@ -297,6 +309,6 @@ def _scan(spark: SparkSession, table_path: str, entry: dict) -> DataFrame:
     if not entry["folders"]:
         return _no_rows(spark, schema)
     paths = [escape_glob(f"{table_path}/{name}") for name in entry["folders"]]
-    rows = spark.read.schema(schema).option("basePath", table_path).parquet(*paths).select(*schema.names)
+    rows = spark.read.schema(schema).options(basePath=table_path, **_VERIFIED).parquet(*paths).select(*schema.names)
     # Spark reads an empty string in a folder name back as null; partition columns here are never null.
     return rows.fillna("", entry["partition_by"]) if entry["partition_by"] else rows
