@@ -6,13 +6,13 @@ instant ``ts_p`` and an event instant ``ts_e``.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.functions import times
 from bookwright.functions.amounts import amount_value, is_amount
 from bookwright.functions.checks import all_of, first_failure, none_null
-from bookwright.operators.frames import first_per_key
+from bookwright.operators.frames import finest_first, first_per_key
 from bookwright.operators.heavy_keys import HeavyKeys, find_heavy_keys
 from bookwright.schemas import LEVEL, SIDES
 from bookwright.sources.scratch import materialize
@@ -113,8 +113,15 @@ def oldest_levels(rows: DataFrame, preference: Sequence[str] = ("ts_p", "qx_00",
 
 
 def drop_repeats(updates: DataFrame) -> DataFrame:
-    """Raw update rows without those that repeat another row of the same file in every column."""
-    return updates.select(*UPDATE_COLUMNS).distinct()
+    """Raw update rows without those that repeat another row of the same file in every column.
+
+    The rows are shuffled before any task holds them. Few are repeats, so combining them first would save little and
+    keep a task's whole scan in memory, which is as large as the row groups of the input make it.
+    """
+    keys = finest_first(UPDATE_COLUMNS)
+    copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy(keys[0]))
+    numbered = updates.select(*UPDATE_COLUMNS).repartition(*keys).withColumn("copy_no", copy_no)
+    return numbered.where(F.col("copy_no") == 1).drop("copy_no")
 
 
 def keep_known_sides(rows: DataFrame) -> DataFrame:
