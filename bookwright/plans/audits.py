@@ -24,7 +24,9 @@ def book_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and levels that each update id offers to each side."""
-    return audit.update_batches(clean_updates(read_table(spark, data_dir, "l2_updates")))
+    # Scratch tables have small row groups, so what one task hashes does not depend on those of the input.
+    clean = materialize(clean_updates(read_table(spark, data_dir, "l2_updates")).select(*VERSION))
+    return audit.update_batches(clean)
 
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
